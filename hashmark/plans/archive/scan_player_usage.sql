@@ -1,0 +1 @@
+SELECT * FROM ${flatten_usage} WHERE exclude_garbage_time = 'true'

@@ -1,0 +1 @@
+SELECT * FROM ${week_range} WHERE season_type = 'regular'

@@ -1,0 +1 @@
+SELECT * FROM ${union_grid} WHERE down = 1

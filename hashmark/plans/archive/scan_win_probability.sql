@@ -1,0 +1,3 @@
+SELECT * REPLACE (if(isnan(win_prob), NULL, win_prob) AS win_prob)
+FROM win_probability
+WHERE spread_adjusted = 'true' AND game_id IN (SELECT id FROM games)

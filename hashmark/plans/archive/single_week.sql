@@ -1,0 +1 @@
+SELECT * FROM ${scan_games} WHERE week = 1

@@ -1,0 +1 @@
+SELECT * FROM box_scores

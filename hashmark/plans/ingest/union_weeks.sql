@@ -1,0 +1 @@
+SELECT * FROM ${games_without_nan} UNION ALL BY NAME SELECT * FROM ${ingest_json}

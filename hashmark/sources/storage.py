@@ -1,0 +1,83 @@
+"""Folders on whatever file system the cluster shares, and intermediate results kept there."""
+
+from __future__ import annotations
+
+import logging
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
+
+_SHARED_DIR_SETTING = "spark.checkpoint.dir"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def escape(path: str) -> str:
+    """A glob pattern that matches only this path; Spark's readers take patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, relative to it and sorted."""
+    file_system, location = _locate(spark, f"{escape(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting unset; it then gets a temporary folder.
+    """
+    folder = spark.conf.get(_SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"set {_SHARED_DIR_SETTING} to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hashmark-"))
+        folder = spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
+    """The folder that a job writes to: the requested one, or else a new shared one."""
+    if requested is not None:
+        return str(requested).rstrip("/")
+    folder = f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"
+    log.info("%s writes to %s", job, folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder and return a scan of them.
+
+    This cuts the lineage in a way that survives the loss of executors, and it tells the planner
+    the true size of the rows, so that it broadcasts them exactly when they are small. The folder
+    is new, belongs to this application, and is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(escape(folder))
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,121 @@
+"""Live tables in which a late or corrected row takes back what an earlier one contributed.
+
+A streaming aggregate cannot retract, so each batch looks up what it displaces in a stored history
+and writes just the difference. The lookup is limited to the batch's range of ids, which lets the
+scan skip the files of older games.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hashmark.analytics.betting import LINE_KEYS, spread_moves
+from hashmark.analytics.plays import with_verdict
+from hashmark.operators.joins import append
+from hashmark.operators.versions import latest, newer_than
+from hashmark.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct
+from hashmark.sources.storage import materialize
+from hashmark.sources.tables import Table
+from hashmark.streaming.runner import LiveTable
+
+_TEAM = ["year", "team"]
+_SUMS = ("play_count", "successes", "runs", "successful_ppa")
+# Decimal sums are exact, so withdrawing a play restores a total to the last digit.
+_EXACT = "decimal(38, 18)"
+
+_SNAPSHOT = [*LINE_KEYS, "fetched_at"]
+_ALERTS = struct(
+    game_id=BIGINT,
+    provider=STRING,
+    fetched_at=TIMESTAMP,
+    previous_fetched_at=TIMESTAMP,
+    spread=DOUBLE,
+    previous_spread=DOUBLE,
+    spread_move=DOUBLE,
+    withdrawn=BOOLEAN,
+)
+
+
+def team_efficiency(plays: DataFrame, output_dir: str) -> LiveTable:
+    """Each offense's season efficiency over the latest versions of its plays, as prepared."""
+    spark = plays.sparkSession
+    contributions = with_verdict(plays).select(
+        "play_id",
+        "fetched_at",
+        "kept",
+        "year",
+        F.col("offense").alias("team"),
+        F.lit(1).alias("play_count"),
+        F.col("success").alias("successes"),
+        F.col("run_attempt").alias("runs"),
+        (F.col("ppa") * F.col("success")).try_cast(_EXACT).alias("successful_ppa"),
+    )
+    counted = Table(spark, f"{output_dir}/counted.parquet", contributions.schema, keys=["play_id"])
+    schema = _team_rows(contributions).schema
+    teams = Table(spark, f"{output_dir}/team_efficiency.parquet", schema, keys=_TEAM)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        arrived = materialize(latest(batch, ["play_id"]))
+        known = _history_of(arrived, counted.read(before=number), ["play_id"])
+        accepted = newer_than(arrived, known, ["play_id"]).drop("action")
+        withdrawn = known.join(accepted, "play_id", "left_semi").withColumns(
+            {name: -F.col(name) for name in _SUMS}
+        )
+        changes = _team_rows(append([accepted, withdrawn]).where("kept"))
+        before = teams.read(before=number).join(changes, _TEAM, "left_semi")
+        teams.merge(_team_rows(append([before, changes])), number)
+        counted.merge(accepted, number)
+
+    def read() -> DataFrame:
+        active = teams.read().where(F.col("play_count") > 0)
+        return active.select(*_TEAM, "play_count", "success_rate", "run_rate", "isoppp")
+
+    return LiveTable(contributions, write_batch, read, output_dir)
+
+
+def line_moves(lines: DataFrame, output_dir: str, min_move: float = 1.0) -> LiveTable:
+    """An alert for each snapshot whose spread is ``min_move`` or more from the one before it.
+
+    Snapshots follow each other by ``fetched_at``, so a late one may add, change or withdraw alerts.
+    """
+    spark = lines.sparkSession
+    quoted = lines.dropna(subset="spread").select(*_SNAPSHOT, "spread")
+    snapshots = Table(spark, f"{output_dir}/snapshots.parquet", quoted.schema, keys=_SNAPSHOT)
+    alerts = Table(spark, f"{output_dir}/alerts.parquet", _ALERTS, keys=_SNAPSHOT)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        arrived = materialize(batch.distinct())
+        known = _history_of(arrived, snapshots.read(before=number), LINE_KEYS)
+        raised = _history_of(arrived, alerts.read(before=number).where("NOT withdrawn"), LINE_KEYS)
+        due = materialize(
+            spread_moves(append([known, arrived]).distinct())
+            .where(F.abs("spread_move") >= min_move)
+            .withColumn("withdrawn", F.lit(False))
+            .select(*raised.columns)
+        )
+        lapsed = raised.join(due, _SNAPSHOT, "left_anti").withColumn("withdrawn", F.lit(True))
+        alerts.merge(append([due.subtract(raised), lapsed]), number)
+        snapshots.merge(arrived, number)
+
+    def read() -> DataFrame:
+        return alerts.read().where("NOT withdrawn").drop("withdrawn")
+
+    return LiveTable(quoted, write_batch, read, output_dir)
+
+
+def _team_rows(parts: DataFrame) -> DataFrame:
+    """Add up plays, or earlier sums, into each team's sums and the rates that follow from them."""
+    sums = (F.sum(name).alias(name) for name in _SUMS)
+    rates = {
+        "success_rate": F.try_divide("successes", "play_count"),
+        "run_rate": F.try_divide("runs", "play_count"),
+        "isoppp": F.try_divide(F.col("successful_ppa").cast("double"), "successes"),
+    }
+    return parts.groupBy(*_TEAM).agg(*sums).withColumns(rates)
+
+
+def _history_of(arrived: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows that share their keys, of which the first is an id, with an arrived row."""
+    low, high = arrived.agg(F.min(keys[0]), F.max(keys[0])).first()
+    return stored.where(F.col(keys[0]).between(low, high)).join(arrived, list(keys), "left_semi")

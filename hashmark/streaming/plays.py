@@ -1,0 +1,74 @@
+"""Live tables over the play feed. Arrival order, batch sizes and restarts do not affect them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hashmark.operators.versions import latest
+from hashmark.sources.tables import Table
+from hashmark.streaming.runner import LiveTable
+
+
+def scoreboard(plays: DataFrame, output_dir: str) -> LiveTable:
+    """One row per game, from its last play that names both teams and the score."""
+    at_home = F.col("offense") == F.col("home")
+    own, other = F.col("offense_score"), F.col("defense_score")
+    usable = plays.dropna(subset=["home", "away", "offense_score", "defense_score"]).where(
+        at_home | (F.col("offense") == F.col("away"))
+    )
+    states = usable.select(
+        "game_id",
+        "play_id",
+        "home",
+        "away",
+        F.when(at_home, own).otherwise(other).alias("home_score"),
+        F.when(at_home, other).otherwise(own).alias("away_score"),
+        "offense",
+        "period",
+        "down",
+        "distance",
+        "play_type",
+        "fetched_at",
+    )
+    games = latest(states, ["game_id"], ["play_id", "fetched_at"]).drop("fetched_at")
+    return _updated(games, ["game_id"], output_dir, "scoreboard")
+
+
+def momentum(
+    plays: DataFrame, output_dir: str, length: str = "30 minutes", slide: str = "10 minutes"
+) -> LiveTable:
+    """The number, total ppa and best ppa of each offense's plays in sliding windows of real time.
+
+    Every delivery counts, and a window stays open to late rows for good.
+    """
+    windows = (
+        plays.dropna(subset=["wallclock", "offense", "ppa"])
+        .groupBy("game_id", "offense", F.window("wallclock", length, slide))
+        .agg(
+            F.count("*").alias("play_count"),
+            F.sum("ppa").alias("total_ppa"),
+            F.max("ppa").alias("best_ppa"),
+        )
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+    )
+    keys = ["game_id", "offense", "window_start"]
+    rows = windows.select(*keys, "window_end", "play_count", "total_ppa", "best_ppa")
+    return _updated(rows, keys, output_dir, "momentum")
+
+
+def credited_plays(plays: DataFrame, play_stats: DataFrame, output_dir: str) -> LiveTable:
+    """Every version of a play with every distinct credit on it, whichever of them comes first."""
+    versions = plays.select("play_id", "fetched_at", "game_id", "offense", "play_type", "ppa")
+    credits = play_stats.select("play_id", "player_id", "stat_type_id", "stat")
+    matches = versions.dropDuplicates(["play_id", "fetched_at"]).join(
+        credits.dropna(subset=["player_id", "stat_type_id"]).dropDuplicates(), "play_id"
+    )
+    table = Table(plays.sparkSession, f"{output_dir}/credited_plays.parquet", matches.schema)
+    return LiveTable(matches, table.append, table.read, output_dir)
+
+
+def _updated(rows: DataFrame, keys: list[str], output_dir: str, name: str) -> LiveTable:
+    """Keep a streaming aggregate in a table; a batch writes only the rows that it changed."""
+    table = Table(rows.sparkSession, f"{output_dir}/{name}.parquet", rows.schema, keys=keys)
+    return LiveTable(rows, table.merge, table.read, output_dir, "update")
