@@ -21,6 +21,7 @@ from hashmark.functions.numbers import finite
 _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TEXTS = T.ArrayType(T.StringType())
+_MEMBERS = T.MapType(T.StringType(), T.StringType())
 
 _INTEGER = r"\A *-?(?:0|[1-9][0-9]*) *\z"
 _NUMBER = r"\A *-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
@@ -62,12 +63,13 @@ def whole_array(text: Column) -> Column:
 
 def whole_document(text: Column, names: Sequence[str]) -> Column:
     """Like ``whole_array``, but for one object that has a member of one of these names."""
+    return _once(whole_value(text), lambda value: F.when(has_any(value, names), F.array(value)))
 
-    def if_named(value: Column) -> Column:
-        named = F.exists(entries(value), lambda entry: entry["name"].isin(*names))
-        return F.when(named, F.array(value))
 
-    return _once(whole_value(text), if_named)
+def has_any(value: Column, names: Sequence[str]) -> Column:
+    """Whether the value is an object with a member of one of these names, be it null."""
+    found = F.map_keys(F.from_json(value, _MEMBERS))
+    return is_object(value) & F.arrays_overlap(found, F.lit([_MARK + name for name in names]))
 
 
 def is_string(value: Column) -> Column:
@@ -126,8 +128,7 @@ def entries(value: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(unrepeated)
 
-    parsed = F.from_json(value, T.MapType(T.StringType(), T.StringType()))
-    return F.when(is_object(value), _once(parsed, last_of_each_name))
+    return F.when(is_object(value), _once(F.from_json(value, _MEMBERS), last_of_each_name))
 
 
 def read_as(value: Column, data_type: T.DataType) -> Column:

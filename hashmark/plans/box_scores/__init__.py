@@ -75,12 +75,16 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the same two sections reduced to the figures of the whole game."""
-    return box_scores.team_rows(scan_box_scores(spark, data_dir), sections=_SUFFIXED)
+    aligned = _aligned_teams(spark, data_dir)
+    fields = box_scores.without_suffixed_teams(box_scores.team_fields(aligned, _SUFFIXED))
+    return nested.select_fields(aligned, TEAM_KEYS, box_scores.for_period(fields))
 
 
 def first_column_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the other team sections, in which the first column of each name wins."""
-    return box_scores.team_rows(scan_box_scores(spark, data_dir), sections=_UNSUFFIXED)
+    aligned = _aligned_teams(spark, data_dir)
+    fields = nested.first_of_each_name(box_scores.team_fields(aligned, _UNSUFFIXED))
+    return nested.select_fields(aligned, TEAM_KEYS, fields)
 
 
 def _aligned_teams(spark: SparkSession, data_dir: str) -> DataFrame:

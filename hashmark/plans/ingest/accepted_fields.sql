@@ -17,9 +17,9 @@ WITH elements AS (
 )
 SELECT *, try_cast(whole AS INT) AS small
 FROM readings
-QUALIFY bool_or(whole IS NOT NULL AND field = CASE dataset
-    WHEN 'games' THEN 'id'
-    WHEN 'betting_lines' THEN 'game_id'
-    WHEN 'predicted_points' THEN 'yard_line'
-    ELSE 'play_id'
+QUALIFY bool_or(CASE dataset
+    WHEN 'games' THEN field = 'id' AND whole IS NOT NULL
+    WHEN 'betting_lines' THEN field = 'game_id' AND whole IS NOT NULL
+    WHEN 'predicted_points' THEN field = 'yard_line' AND small IS NOT NULL
+    ELSE field = 'play_id' AND whole IS NOT NULL
 END) OVER (PARTITION BY response_id, record_index)

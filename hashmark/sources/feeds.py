@@ -62,9 +62,9 @@ def read_payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Decode a folder of JSON files, each an array of records or a single record.
 
     Values are read by the rules of ``json_text.read_as``, and folder names win over fields of the
-    same name. A file that is not JSON, or a record without any of the feed's fields, such as an
-    error message, fails the job with the name of the file. To set such answers aside instead, load
-    them as responses.
+    same name. Elements without any of the feed's fields are no records and are skipped. A file that
+    is no payload at all, such as an error message, fails the job with its name; to set such answers
+    aside instead, load them as responses.
     """
     files = _read_files(spark, folder)
     in_folders = [field for field in feed.schema if field.name in files.columns]
@@ -72,17 +72,15 @@ def read_payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     names = [field.name for field in in_records]
 
     text = json_text.mark(F.col("_text"))
-    payload = F.coalesce(json_text.whole_array(text), F.array(json_text.whole_value(text)))
-    parsed = F.col("_members")
-    known = F.coalesce(*(json_text.member(parsed, name) for name in names)).isNotNull()
-    complaint = F.raise_error(F.concat(F.lit(f"not a record of {feed.name} in "), "_path"))
+    complaint = F.raise_error(F.concat(F.lit(f"not a payload of {feed.name}: "), "_path"))
+    listed = F.filter(json_text.whole_array(text), lambda item: json_text.has_any(item, names))
+    records = F.coalesce(listed, json_text.whole_document(text, names), complaint)
     return (
-        files.withColumn("_record", F.explode(payload))
+        files.withColumn("_record", F.explode(records))
         .withColumn("_members", json_text.members(F.col("_record"), names))
-        .withColumn("_members", F.when(known, parsed).otherwise(complaint))
         .select(
             *(F.col(field.name).cast(field.dataType) for field in in_folders),
-            *json_text.read_members(parsed, in_records),
+            *json_text.read_members(F.col("_members"), in_records),
         )
         .select(*feed.schema.names)
     )

@@ -34,6 +34,12 @@ def keyed(frame, *keys):
     return found
 
 
+def final_plan(frame):
+    """Run a DataFrame and return the physical plan that it ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Assert equal column names, types and rows of two DataFrames or Arrow tables."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
