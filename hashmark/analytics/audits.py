@@ -114,12 +114,13 @@ def missing_downloads(
         .dropna(subset=["home_points", "away_points"])
         .withColumn("dataset", F.explode(F.lit(list(datasets))))
     )
-    present = append_labelled("dataset", {n: rows.select("game_id") for n, rows in datasets.items()})
+    ids = {name: rows.select("game_id") for name, rows in datasets.items()}
+    present = append_labelled("dataset", ids).distinct()
     attempts = responses.groupBy(*keys).agg(
         F.count("*").alias("attempts"), F.max("fetched_at").alias("last_attempt_at")
     )
     return (
-        expected.join(present.select(*keys).distinct(), keys, "left_anti")
+        expected.join(present, keys, "left_anti")
         .join(attempts, keys, "left")
         .select(*keys, "year", "season_type", "week", "attempts", "last_attempt_at")
         .fillna({"attempts": 0})

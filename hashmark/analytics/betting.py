@@ -64,10 +64,9 @@ def opening_and_closing(lines: DataFrame, games: DataFrame) -> DataFrame:
 
 def market_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each game's ``spread`` and ``total``: the medians of its providers' closing quotes."""
-    return (
-        opening_and_closing(lines, games)
-        .groupBy("game_id")
-        .agg(F.median("closing_spread").alias("spread"), F.median("closing_over_under").alias("total"))
+    quotes = opening_and_closing(lines, games)
+    return quotes.groupBy("game_id").agg(
+        F.median("closing_spread").alias("spread"), F.median("closing_over_under").alias("total")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from hashmark.functions.numbers import mean_where, sum_where
 from hashmark.operators.bootstrap import ratio_intervals
 from hashmark.operators.joins import lookup
 from hashmark.operators.nested import stack
-from hashmark.operators.ranking import with_percentile_rank
+from hashmark.operators.ranking import with_percentile_rank, with_percentile_ranks
 from hashmark.operators.sketches import QUANTILE_ACCURACY
 from hashmark.sources.storage import materialize
 
@@ -60,28 +62,15 @@ def season_to_date(prepared: DataFrame) -> DataFrame:
         return (week >= F.col("week")) & F.coalesce(week < F.col("next_week"), F.lit(True))
 
     change = F.when(F.col("as_of") == F.col("week"), F.col("change")).otherwise(0.0)
-    row = ["year", "week", "team", "play_count", "success_change"]
-    measures = {"success": {"value": F.col("success_rate")}, "isoppp": {"value": F.col("isoppp")}}
-    values = (
+    standing = (
         lookup(played, calendar, ["year"])
         .withColumn("as_of", F.explode(F.filter("weeks", still_stands)))
         .withColumns({"week": F.col("as_of"), "success_change": change})
-        .select(*row, stack(**measures))
+        .select("year", "week", "team", "play_count", "success_rate", "isoppp", "success_change")
     )
-
-    def of(measure: str, column: str) -> Column:
-        return F.max(F.when(F.col("kind") == measure, F.col(column)))
-
-    return (
-        with_percentile_rank(values, "value", "rank", ["year", "week", "kind"])
-        .groupBy(*row[:-1])
-        .agg(
-            of("success", "value").alias("success_rate"),
-            of("success", "rank").alias("success_rank"),
-            of("isoppp", "value").alias("isoppp"),
-            of("isoppp", "rank").alias("isoppp_rank"),
-            F.max("success_change").alias("success_change"),
-        )
+    ranks = {"success_rate": "success_rank", "isoppp": "isoppp_rank"}
+    return with_percentile_ranks(materialize(standing), ranks, "team", ["year", "week"]).select(
+        "year", "week", "team", "play_count", *chain(*ranks.items()), "success_change"
     )
 
 

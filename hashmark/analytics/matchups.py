@@ -10,6 +10,7 @@ from hashmark.analytics.efficiency import offense_totals
 from hashmark.analytics.games import margin, results
 from hashmark.analytics.recruiting import roster_talent
 from hashmark.functions.football import season_phase
+from hashmark.functions.numbers import pick
 from hashmark.operators.joins import lookup
 
 SIDE_MEASURES = ("games", "form", "success", "talent")
@@ -47,23 +48,18 @@ def pregame(
         (earlier("successes") / earlier("plays")).alias("success"),
     ).join(roster_talent(team_recruiting), ["year", "team"], "left")
 
-    def of(side: str, value: Column) -> Column:
-        return F.max(F.when(F.col("is_home") == (side == "home"), value))
-
+    venues = {"home": F.col("is_home"), "away": ~F.col("is_home")}
+    described = {side: pick(is_side, "team") for side, is_side in venues.items()}
+    for name in SIDE_MEASURES:
+        described |= {f"{side}_{name}": pick(is_side, name) for side, is_side in venues.items()}
     return (
         lookup(sides, known, team_week)
         .groupBy("game_id")
         .agg(
             F.max("year").alias("year"),
-            *(of(side, F.col("team")).alias(side) for side in ("home", "away")),
-            *(
-                of(side, F.col(name)).alias(f"{side}_{name}")
-                for name in SIDE_MEASURES
-                for side in ("home", "away")
-            ),
-            of("home", margin()).try_cast("int").alias("_margin"),
+            *(value.alias(name) for name, value in described.items()),
+            pick(venues["home"], margin()).try_cast("int").alias("home_margin"),
         )
-        .join(market_lines(lines, games).drop("total"), "game_id", "left")
-        .withColumn("home_margin", F.col("_margin"))
-        .drop("_margin")
+        .join(market_lines(lines, games), "game_id", "left")
+        .select("game_id", "year", *described, "spread", "home_margin")
     )

@@ -93,11 +93,11 @@ def leaders(logs: DataFrame, places: int = 10) -> DataFrame:
 
 
 def efficiency_by_role(play_stats: DataFrame, plays: DataFrame) -> DataFrame:
-    """Credit the success and ppa of current, prepared plays to their rushers, passers, receivers."""
+    """Credit the success and ppa of current, prepared plays to their players, by role."""
     credits = play_stats.select("play_id", "player_id", _coded(ROLES).alias("role")).dropna()
-    judged = current_prepared(plays, "year", "success", "ppa")
+    valued = current_prepared(plays, "year", "success", "ppa")
     seasons = (
-        lookup(credits.distinct(), judged, ["play_id"], "inner")
+        lookup(credits.distinct(), valued, ["play_id"], "inner")
         .groupBy("year", "player_id", "role")
         .agg(
             F.count("*").alias("play_count"),

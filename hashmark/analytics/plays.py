@@ -40,8 +40,8 @@ def prepare(
 ) -> DataFrame:
     """Keep complete scrimmage plays outside garbage time, repaired and labelled.
 
-    A gap in any column drops a play, even in one that nothing else reads. Pass
-    ``subset=NEEDED_COLUMNS`` to be more lenient, which also lets Spark skip the other columns.
+    A gap in any column drops a play, even in one that nothing else reads. With a ``subset``, only
+    its columns and ``NEEDED_COLUMNS`` must have values, which also lets Spark skip the others.
     Adds ``yards_dist``, ``success`` and ``run_attempt``.
     """
     require_columns(plays, NEEDED_COLUMNS)
@@ -58,7 +58,8 @@ def is_kept(
     plays: DataFrame, rules: PlayRules = DEFAULT_RULES, subset: Sequence[str] | None = None
 ) -> Column:
     """Whether ``prepare`` keeps a row."""
-    return football.is_scrimmage(rules) & is_complete(plays, subset) & football.is_competitive(rules)
+    complete = is_complete(plays, None if subset is None else [*NEEDED_COLUMNS, *subset])
+    return football.is_scrimmage(rules) & complete & football.is_competitive(rules)
 
 
 def repair(plays: DataFrame) -> DataFrame:
@@ -90,8 +91,8 @@ def mirror_overrun(plays: DataFrame) -> DataFrame:
 
 def label(plays: DataFrame, rules: PlayRules = DEFAULT_RULES) -> DataFrame:
     """Add ``yards_dist``, ``success`` and ``run_attempt`` to repaired plays."""
-    judged = force_failures(with_success(with_gain_ratio(plays), rules), rules)
-    return with_run_attempt(judged, rules)
+    labelled = force_failures(with_success(with_gain_ratio(plays), rules), rules)
+    return with_run_attempt(labelled, rules)
 
 
 def with_gain_ratio(plays: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from hashmark.functions.football import DEFAULT_RULES, PlayRules
 from hashmark.functions.numbers import mean_where
 from hashmark.operators.filters import require_columns
 from hashmark.operators.nested import stack
-from hashmark.operators.ranking import with_percentile_rank
+from hashmark.operators.ranking import with_percentile_ranks
+from hashmark.sources.storage import materialize
 
 
 class Measure(NamedTuple):
@@ -79,26 +80,22 @@ def measure_teams(
     other side still counts in that side's ranks. A measure without a qualifying play is null.
     """
     measures = {name: MEASURES[name] for name in names}
-    sides = {m.side: {"team": F.col(m.side)} for m in measures.values()}
-    statistics = {m.statistic: {"value": F.col(m.statistic)} for m in measures.values()}
-    means = _means(rules)
-    values = (
-        prepared.select("*", stack(**sides).alias("_side", "_team"))
-        .groupBy(*by, "_side", F.col("_team").alias("team"))
-        .agg(*(means[statistic].alias(statistic) for statistic in statistics))
-        .select(*by, "_side", "team", stack(**statistics).alias("_statistic", "_mean"))
+    sides = {measure.side: {"team": F.col(measure.side)} for measure in measures.values()}
+    samples, side = _samples(rules), F.col("_side")
+    teams = (
+        prepared.withColumns({m.statistic: samples[m.statistic] for m in measures.values()})
+        .select("*", stack(**sides).alias("_side", "_team"))
+        .groupBy(*by, F.col("_team").alias("team"))
+        .agg(
+            F.bool_or(side == next(iter(sides))).alias("_listed"),
+            *(mean_where(side == m.side, m.statistic).alias(name) for name, m in measures.items()),
+        )
     )
-    if ranked:
-        values = with_percentile_rank(values, "_mean", "_rank", [*by, "_side", "_statistic"])
-
-    columns = []
-    for name, measure in measures.items():
-        its_row = (F.col("_side") == measure.side) & (F.col("_statistic") == measure.statistic)
-        columns.append(F.max(F.when(its_row, F.col("_mean"))).alias(name))
-        if ranked and measure.rank:
-            columns.append(F.max(F.when(its_row, F.col("_rank"))).alias(measure.rank))
-    appears = F.bool_or(F.col("_side") == next(iter(sides))).alias("_appears")
-    return values.groupBy(*by, "team").agg(appears, *columns).where("_appears").drop("_appears")
+    ranks = {name: measure.rank for name, measure in measures.items() if ranked and measure.rank}
+    if ranks:
+        teams = with_percentile_ranks(materialize(teams), ranks, "team", by)
+    columns = (column for name in names for column in (name, ranks.get(name)) if column)
+    return teams.where("_listed").select(*by, "team", *columns)
 
 
 def join_measures(first: DataFrame, *others: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -119,15 +116,18 @@ def with_display_names(profiles: DataFrame) -> DataFrame:
     return profiles.withColumnsRenamed({name: name.replace("_", " ") for name in names})
 
 
-def _means(rules: PlayRules) -> dict[str, Column]:
-    passed, ran, succeeded = football.is_pass(rules), football.is_run(rules), football.is_successful()
+def _samples(rules: PlayRules) -> dict[str, Column]:
+    """What a play contributes to each statistic; null if it does not qualify."""
+    passed, ran = football.is_pass(rules), football.is_run(rules)
+    success, run_attempt = F.col("success"), F.col("run_attempt")
+    explosiveness = F.when(football.is_successful(), F.col("ppa"))
     return {
-        "success": F.avg("success"),
-        "pass_success": mean_where(passed, "success"),
-        "rush_success": mean_where(ran, "success"),
-        "isoppp": mean_where(succeeded, "ppa"),
-        "pass_isoppp": mean_where(succeeded & passed, "ppa"),
-        "rush_isoppp": mean_where(succeeded & ran, "ppa"),
-        "standard_run_rate": mean_where(football.is_standard_down(), "run_attempt"),
-        "passing_run_rate": mean_where(football.is_passing_down(), "run_attempt"),
+        "success": success,
+        "pass_success": F.when(passed, success),
+        "rush_success": F.when(ran, success),
+        "isoppp": explosiveness,
+        "pass_isoppp": F.when(passed, explosiveness),
+        "rush_isoppp": F.when(ran, explosiveness),
+        "standard_run_rate": F.when(football.is_standard_down(), run_attempt),
+        "passing_run_rate": F.when(football.is_passing_down(), run_attempt),
     }

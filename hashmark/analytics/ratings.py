@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import groupby
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.analytics.games import count_results, margin, results, win_credit
-from hashmark.functions.football import season_phase
+from hashmark.analytics.games import count_results, margin, results
+from hashmark.functions.numbers import pick, sum_where
 from hashmark.operators import linear
 from hashmark.operators.components import connected_components
 from hashmark.operators.joins import append, lookup
@@ -56,7 +54,9 @@ def by_win_graph(
     factor, so it is left out of the system and restored by the final scaling.
     """
     meetings = _meetings(games)
-    teams = meetings.groupBy(*_TEAM).agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    teams = meetings.groupBy(*_TEAM).agg(
+        F.sum("wins").alias("wins"), F.sum("losses").alias("losses")
+    )
     losers = teams.select("year", F.col("team").alias("opponent"), F.col("losses").alias("defeats"))
     beaten = lookup(meetings.where(F.col("wins") > 0), losers, ["year", "opponent"])
     share = damping * F.col("wins") / F.col("defeats")
@@ -103,52 +103,20 @@ def adjusted_success(
     links = _terms(weighted, F.col("node"), F.col("source"), -F.col("plays") / weight)
     solved = linear.solve(append([constants, links]), ["year"], block_terms)
 
-    def of(side: str, value: Column) -> Column:
-        return F.max(F.when(F.col("kind") == side, value))
-
+    offense, defense = F.col("kind") == "offense", F.col("kind") == "defense"
     adjusted = F.col("mean") + F.col("value")
     return (
         units.join(solved, ["year", "node"])
         .groupBy(*_TEAM)
         .agg(
-            F.coalesce(of("offense", F.col("all_plays")), F.lit(0)).alias("off_plays"),
-            F.coalesce(of("defense", F.col("all_plays")), F.lit(0)).alias("def_plays"),
-            of("offense", adjusted).alias("adjusted_offense"),
-            of("defense", adjusted).alias("adjusted_defense"),
+            sum_where(offense, "all_plays").alias("off_plays"),
+            sum_where(defense, "all_plays").alias("def_plays"),
+            pick(offense, adjusted).alias("adjusted_offense"),
+            pick(defense, adjusted).alias("adjusted_defense"),
         )
     )
 
 
-def by_elo(games: DataFrame, start: float = 1500.0, step: float = 32.0) -> DataFrame:
-    """Carry Elo ratings through all weeks, and report each team's final and peak per season.
-
-    All games of a week use the ratings from before it, and a team moves by the mean of its games.
-    Weeks depend on each other, so each is one distributed step over its own games.
-    """
-    week = ["year", "phase", "week"]
-    meetings = materialize(
-        results(games)
-        .groupBy("year", season_phase().alias("phase"), "week", "team", "opponent")
-        .agg(F.count("*").alias("games"), F.sum(win_credit()).alias("credit"))
-        # With each week in files of its own, a step skips the games of all the others.
-        .hint("rebalance", *week)
-        .sortWithinPartitions(*week)
-    )
-    calendar = sorted(meetings.select(*week).distinct().collect())
-
-    unplayed = {"game_count": F.lit(0).cast("bigint"), "peak_rating": F.lit(None).cast("double")}
-    ratings = materialize(meetings.select("team").distinct().withColumn("rating", F.lit(start)))
-    seasons = [ratings.withColumns({"year": F.lit(0), **unplayed})]
-    for year, weeks in groupby(calendar, lambda entry: entry.year):
-        ratings = ratings.withColumns(unplayed)
-        for _, phase, number in weeks:
-            now = (F.col("year") == year) & (F.col("phase") == phase) & (F.col("week") == number)
-            ratings = materialize(_after_week(ratings, meetings.where(now), step))
-        seasons.append(ratings.withColumn("year", F.lit(year)))
-    played = append(seasons).where(F.col("game_count") > 0)
-    return played.select(*_TEAM, "game_count", "rating", "peak_rating")
-
-
 def schedule_groups(games: DataFrame, catch_all: str | None = "Unaffiliated") -> DataFrame:
     """The groups of teams that chains of regular-season games connect within a season.
 
@@ -180,24 +148,3 @@ def _meetings(games: DataFrame) -> DataFrame:
 def _terms(rows: DataFrame, node: Column, source: Column | None, weight: Column) -> DataFrame:
     source = F.lit(None).cast("string") if source is None else source
     return rows.select("year", node.alias("node"), source.alias("source"), weight.alias("weight"))
-
-
-def _after_week(ratings: DataFrame, meetings: DataFrame, step: float) -> DataFrame:
-    own = ratings.select("team", F.col("rating").alias("own"))
-    other = ratings.select(F.col("team").alias("opponent"), F.col("rating").alias("other"))
-    expected = F.col("games") / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / 400))
-    surprises = (
-        meetings.join(own, "team", "left")
-        .join(other, "opponent", "left")
-        .select("team", "games", (F.col("credit") - expected).alias("surprise"))
-    )
-    moved = F.max("rating") + step * F.sum("surprise") / F.sum("games")
-    return (
-        append([ratings, surprises])
-        .groupBy("team")
-        .agg(
-            F.coalesce(moved, F.max("rating")).alias("rating"),
-            F.sum(F.coalesce("game_count", "games")).alias("game_count"),
-            F.greatest(moved, F.max("peak_rating")).alias("peak_rating"),
-        )
-    )

@@ -51,7 +51,7 @@ def talent_effects(team_recruiting: DataFrame, prepared: DataFrame, games: DataF
     team = ["year", "team"]
     efficiency = measure_teams(prepared, _PERFORMANCE, by=["year"], ranked=False)
     winning = season_records(results(games)).select(*team, "win_share")
-    values = append(table.unpivot(team, None, "measure", "value") for table in (efficiency, winning))
+    values = append(rows.unpivot(team, None, "measure", "value") for rows in (efficiency, winning))
 
     def varies(name: str) -> Column:
         return F.round(F.min(name), _DECIMALS) != F.round(F.max(name), _DECIMALS)

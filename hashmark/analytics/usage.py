@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.numbers import nan_to_null, sum_where, wide
+from hashmark.functions.numbers import nan_to_null, pick, sum_where, wide
 from hashmark.operators.joins import lookup
 from hashmark.operators.ranking import with_place
 
@@ -32,12 +32,8 @@ def garbage_time_shift(usage: DataFrame) -> DataFrame:
         .groupBy(*_PLAYER_SEASON, variant)
         .agg(F.max("share").alias("share"))
     )
-
-    def both(name: str) -> tuple[Column, Column]:
-        everything = counts_garbage_time()
-        return F.max(F.when(everything, F.col(name))), F.max(F.when(~everything, F.col(name)))
-
-    (all_usage, competitive_usage), (all_place, competitive_place) = both("share"), both("place")
+    everything = counts_garbage_time()
+    all_usage, competitive_usage = pick(everything, "share"), pick(~everything, "share")
     return (
         with_place(shares, "share", "place", ["year", "team", variant])
         .groupBy(*_PLAYER_SEASON)
@@ -45,8 +41,8 @@ def garbage_time_shift(usage: DataFrame) -> DataFrame:
             all_usage.alias("all_usage"),
             competitive_usage.alias("competitive_usage"),
             (competitive_usage - all_usage).alias("shift"),
-            all_place.alias("all_place"),
-            competitive_place.alias("competitive_place"),
+            pick(everything, "place").alias("all_place"),
+            pick(~everything, "place").alias("competitive_place"),
         )
     )
 

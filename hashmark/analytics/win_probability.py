@@ -66,9 +66,8 @@ def top_swings(win_probability: DataFrame, plays: DataFrame, count: int = 10) ->
     # The texts are the bulk of the plays, so they are fetched afterwards, for these rows only.
     version = ["play_id", "fetched_at"]
     texts = plays.join(top, version, "left_semi").select(*version, "offense", "play_text")
-    return top.join(texts.distinct(), version).select(
-        *SEASON_WEEK, "place", "game_id", "play_number", "play_id", "offense", "play_text", "home_wpa"
-    )
+    described = ["game_id", "play_number", "play_id", "offense", "play_text", "home_wpa"]
+    return top.join(texts.distinct(), version).select(*SEASON_WEEK, "place", *described)
 
 
 def calibration(win_probability: DataFrame, games: DataFrame) -> DataFrame:

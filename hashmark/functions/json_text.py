@@ -38,7 +38,7 @@ def mark(raw: Column) -> Column:
 
 def unmark(value: Column) -> Column:
     """The plain JSON text of an element or member."""
-    wrapped = F.to_json(F.array(_content(value)))
+    wrapped = F.to_json(F.array(content(value)))
     return (
         F.when(value.isNull(), "null")
         .when(is_string(value), F.regexp_extract(wrapped, r"(?s)\A\[(.*)\]\z", 1))
@@ -109,26 +109,31 @@ def members(value: Column, names: Iterable[str]) -> Column:
 
 
 def member(parsed: Column, name: str) -> Column:
-    """One value from the result of ``members``."""
+    """One value from the result of ``members`` or ``all_members``."""
     return parsed[_MARK + name]
 
 
-def entries(value: Column) -> Column:
-    """All members of an object as (name, value) structs; of a repeated name the last counts."""
+def all_members(value: Column) -> Column:
+    """All members of an object as a map, to be read with ``member``; null for any other value.
 
-    def last_of_each_name(parsed: Column) -> Column:
+    Of a repeated name the last counts.
+    """
+
+    def without_repeats(parsed: Column) -> Column:
         names = F.map_keys(parsed)
-        pairs = F.transform(
+        last_of_each = F.filter(
             F.map_entries(parsed),
-            lambda pair: F.struct(_content(pair.key).alias("name"), pair.value.alias("value")),
-        )
-        unrepeated = F.filter(
-            pairs,
-            lambda _, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), names[at]),
+            lambda pair, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), pair.key),
         )
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(unrepeated)
+        repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(repeats, F.map_from_entries(last_of_each)).otherwise(parsed)
 
-    return F.when(is_object(value), _once(F.from_json(value, _MEMBERS), last_of_each_name))
+    return F.when(is_object(value), _once(F.from_json(value, _MEMBERS), without_repeats))
+
+
+def content(string: Column) -> Column:
+    """The text of a string value or of a member's name."""
+    return F.substr(string, F.lit(len(_MARK) + 1))
 
 
 def read_as(value: Column, data_type: T.DataType) -> Column:
@@ -139,9 +144,9 @@ def read_as(value: Column, data_type: T.DataType) -> Column:
     exactly, and any other value gives its JSON text.
     """
     if isinstance(data_type, T.StringType):
-        return F.when(is_string(value), _content(value)).otherwise(_unmark_nested(value))
+        return F.when(is_string(value), content(value)).otherwise(_unmark_nested(value))
     if isinstance(data_type, T.IntegralType):
-        return F.when(value.rlike(_INTEGER), value.try_cast(data_type))
+        return F.when(~is_string(value) | value.rlike(_INTEGER), value.try_cast(data_type))
     if isinstance(data_type, T.FractionalType):
         return F.when(is_number(value), finite(value.try_cast(data_type)))
     if isinstance(data_type, T.BooleanType):
@@ -158,14 +163,10 @@ def read_as(value: Column, data_type: T.DataType) -> Column:
 
 
 def read_members(parsed: Column, fields: Iterable[T.StructField]) -> list[Column]:
-    """One typed, named column per field, from the result of ``members``."""
+    """One typed, named column per field, read with ``member``."""
     return [read_as(member(parsed, f.name), f.dataType).alias(f.name) for f in fields]
 
 
-def _content(string: Column) -> Column:
-    return F.substr(string, F.lit(len(_MARK) + 1))
-
-
 def _unmark_nested(value: Column) -> Column:
     return F.regexp_replace(value, r'(?<!\\)" ', '"')
 

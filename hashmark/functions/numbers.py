@@ -34,3 +34,8 @@ def mean_where(condition: Column, name: str) -> Column:
 def sum_where(condition: Column, name: str) -> Column:
     """Aggregate: the sum of a column over the rows that meet a condition, 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
+
+
+def pick(condition: Column, value: Column | str) -> Column:
+    """Aggregate: the value on the group's one row that meets a condition, null if none does."""
+    return F.max(F.when(condition, F.col(value) if isinstance(value, str) else value))

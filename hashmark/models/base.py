@@ -47,7 +47,7 @@ class LinearModel(ABC):
     def predict(self) -> Column:
         """The prediction as an expression over a row."""
         features = {INTERCEPT: F.lit(1.0), **self.features()}
-        terms = (features[name].cast("double") * self.weights[name] for name in sorted(self.weights))
+        terms = (features[name].cast("double") * w for name, w in sorted(self.weights.items()))
         return sum(terms, F.lit(0.0))
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from hashmark.analytics.expected_points import CELL, first_down_at, situation, w
 from hashmark.analytics.fourth_downs import call, is_decision
 from hashmark.analytics.plays import current
 from hashmark.functions import football
-from hashmark.functions.numbers import clamp, wide
+from hashmark.functions.numbers import clamp, pick, wide
 from hashmark.models import features
 from hashmark.models.base import ChanceModel, LinearModel
-from hashmark.models.games import WinProbabilityModel, game_state, urgency
+from hashmark.models.games import WinProbabilityModel, game_state, urgency, with_outcome
 from hashmark.operators.joins import lookup
 from hashmark.operators.nested import stack
 from hashmark.operators.series import Series, with_next
@@ -97,10 +97,11 @@ class FourthDownAdvisor:
     grid: DataFrame
 
     @classmethod
-    def fit(cls, plays: DataFrame, games: DataFrame, grid: DataFrame) -> Self:
-        """Learn all four models from raw plays and game listings."""
-        tries = materialize(_late_down_outcomes(plays))
-        states = _with_grid_points(WinProbabilityModel.examples(plays, games), grid)
+    def fit(cls, snaps: DataFrame, games: DataFrame, grid: DataFrame) -> Self:
+        """Learn all four models from the rows of ``current_snaps`` and the game listings."""
+        tries = materialize(_late_downs(snaps))
+        with_score = snaps.where(football.is_regulation() & football.lead().isNotNull())
+        states = _with_grid_points(with_outcome(with_score, games), grid)
         return cls(
             ConversionModel.fit(tries.where(F.col("call") == "go")),
             FieldGoalModel.fit(tries.where(F.col("call") == "kick")),
@@ -109,24 +110,24 @@ class FourthDownAdvisor:
             grid,
         )
 
-    def advise(self, plays: DataFrame) -> DataFrame:
-        """One row per current fourth down: each choice's win chance, the best, and what was lost."""
-        row = ["play_id", "game_id", "year", "team", "period", "to_go", "spot", "lead", "choice"]
-        decisions = current(
-            plays,
-            "game_id",
-            "year",
-            F.col("offense").alias("team"),
-            F.when(is_decision(), call()).alias("choice"),
-            *game_state(),
-        ).where(F.col("choice").isNotNull())
+    def advise(self, snaps: DataFrame) -> DataFrame:
+        """One row per fourth down: each choice's win chance, the best one, and what was lost."""
         odds = {"converts": self.conversion.predict(), "scores": self.field_goal.predict()}
-        facts = {"to_go": F.col("distance"), "spot": F.col("yard_line"), "lead": football.lead()}
-        outcomes = decisions.withColumns(odds | facts).select(*row, *odds, "clock", self._outcomes())
+        facts = {
+            "team": F.col("offense"),
+            "to_go": F.col("distance"),
+            "spot": F.col("yard_line"),
+            "lead": football.lead(),
+            "choice": F.col("call"),
+        }
+        row = ["play_id", "game_id", "year", "period", *facts]
+        decisions = snaps.where("is_decision").withColumns(odds | facts)
+        outcomes = decisions.select(*row, *odds, "clock", self._outcomes())
 
         def after(outcome: str) -> Column:
-            own = F.when(F.col("keeps_ball"), F.col("win_chance")).otherwise(1 - F.col("win_chance"))
-            return F.max(F.when(F.col("kind") == outcome, own))
+            chance = F.col(self.winning.prediction)
+            own = F.when(F.col("keeps_ball"), chance).otherwise(1 - chance)
+            return pick(F.col("kind") == outcome, own)
 
         def gamble(chance: str, outcome: str) -> Column:
             return F.max(chance) * after(outcome) + (1 - F.max(chance)) * after("failure")
@@ -167,6 +168,25 @@ class FourthDownAdvisor:
         )
 
 
+def current_snaps(plays: DataFrame) -> DataFrame:
+    """The current runs, passes, punts and field goals with their game state, computed once."""
+    kept_ball = football.has_type("Rush", "Pass Reception", "Fumble Recovery (Own)")
+    reached = kept_ball & (F.col("yards_gained") >= F.col("distance"))
+    converted = football.has_type(*football.TOUCHDOWN_TYPES) | reached
+    versions = current(
+        plays,
+        "game_id",
+        "year",
+        "offense",
+        *game_state(),
+        call().alias("call"),
+        is_decision().alias("is_decision"),
+        converted.cast("int").alias("converted"),
+        football.has_type("Field Goal Good").cast("int").alias("kick_good"),
+    )
+    return materialize(versions.dropna(subset="call"))
+
+
 def with_team_totals(advice: DataFrame) -> DataFrame:
     """Add the number of the team's decisions that season and the win chance that they lost."""
     advice = materialize(advice)
@@ -201,28 +221,15 @@ def _after_ordinary_punt() -> Column:
     return F.greatest(100 - _NET_PUNT - wide("yard_line"), F.lit(_TOUCHBACK_YARD))
 
 
-def _late_down_outcomes(plays: DataFrame) -> DataFrame:
-    """Current third- and fourth-down snaps with the labels of the three outcome models."""
-    kept_ball = football.has_type("Rush", "Pass Reception", "Fumble Recovery (Own)")
-    reached = kept_ball & (F.col("yards_gained") >= F.col("distance"))
-    converted = football.has_type(*football.TOUCHDOWN_TYPES) | reached
-    snaps = current(
-        plays,
-        "game_id",
-        "offense",
-        "down",
-        "distance",
-        football.spot().alias("yard_line"),
-        call().alias("call"),
-        converted.cast("int").alias("converted"),
-        football.has_type("Field Goal Good").cast("int").alias("kick_good"),
-    ).where(F.col("call").isNotNull())
+def _late_downs(snaps: DataFrame) -> DataFrame:
+    """The sound third and fourth downs, with ``punt_return`` taken from the game's next snap."""
+    in_order = Series.numbered(["game_id"], "play_id")
     received = (F.col("next.offense") != F.col("offense")) & F.col("next.yard_line").between(1, 99)
     punt_return = F.when(received, F.col("next.yard_line") - _after_ordinary_punt())
     return (
-        with_next(snaps, Series.numbered(["game_id"], "play_id"), next=F.struct("offense", "yard_line"))
+        with_next(snaps, in_order, next=F.struct("offense", "yard_line"))
         .where(F.col("down").isin(3, 4) & F.col("yard_line").between(1, 99))
         .dropna(subset=["distance", "converted"])
         .withColumn("punt_return", punt_return)
-        .drop("next")
+        .select("call", "distance", "yard_line", "converted", "kick_good", "punt_return")
     )

@@ -25,6 +25,14 @@ def game_state() -> list[Column | str]:
     return [*unchanged, football.spot().alias("yard_line"), venue.alias("venue")]
 
 
+def with_outcome(snaps: DataFrame, games: DataFrame) -> DataFrame:
+    """Keep the snaps whose offense won or lost the game, and add ``offense_won`` as 1 or 0."""
+    decided = results(games).where(F.col("result") != "T")
+    won = (F.col("result") == "W").cast("int").alias("offense_won")
+    outcomes = decided.select("game_id", F.col("team").alias("offense"), won)
+    return lookup(snaps, outcomes, ["game_id", "offense"], "inner")
+
+
 def urgency() -> Column:
     """How much a point is worth: what luck can still change shrinks with the root of the time."""
     return 1 / F.sqrt(features.game_left() + 0.02)
@@ -43,17 +51,7 @@ class WinProbabilityModel(ChanceModel):
         """Current scrimmage plays in regulation, garbage time included, of games with a winner."""
         usable = football.is_scrimmage() & football.is_regulation() & football.lead().isNotNull()
         columns = ["game_id", "year", "offense", usable.alias("usable"), *game_state()]
-        outcomes = (
-            results(games)
-            .where(F.col("result") != "T")
-            .select(
-                "game_id",
-                F.col("team").alias("offense"),
-                (F.col("result") == "W").cast("int").alias("offense_won"),
-            )
-        )
-        snaps = current(plays, *columns).where("usable").drop("usable")
-        return lookup(snaps, outcomes, ["game_id", "offense"], "inner")
+        return with_outcome(current(plays, *columns).where("usable").drop("usable"), games)
 
     @staticmethod
     def features() -> dict[str, Column]:

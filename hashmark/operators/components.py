@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import append, lookup
+from hashmark.operators.joins import lookup
 from hashmark.sources.storage import materialize
 
 
@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         The ``by`` columns, ``node``, the smallest node of its component as ``group_name``, and
         ``group_size``.
     """
-    backwards = edges.select(*by, F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    links = materialize(append([edges.select(*backwards.columns), backwards]).distinct())
+    both_ways = edges.select(*by, "node", "neighbour").union(edges.select(*by, "neighbour", "node"))
+    links = materialize(both_ways.distinct())
     labels = links.select(*by, "node").distinct().withColumn("_label", F.col("node"))
 
     proper = F.col("node") != F.col("neighbour")

@@ -100,9 +100,8 @@ def _median_cuts(members: DataFrame, dimensions: int) -> DataFrame:
 
 def _visits(seekers: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """One row per point and foreign cell that is nearer to it than its radius."""
-    visits = seekers.withColumns(
-        {"home": F.col("cell"), "cell": _root(), "gaps": F.transform("vector", lambda _: F.lit(0.0))}
-    )
+    no_gaps = F.array_repeat(F.lit(0.0), F.size("vector"))
+    visits = seekers.withColumns({"home": F.col("cell"), "cell": _root(), "gaps": no_gaps})
     beyond = _coordinate() - F.col("cut")
     gap = F.when(F.col("upper") == 1, -beyond - _NUDGE).otherwise(beyond)
     gaps = F.transform(

@@ -3,18 +3,19 @@
 Rows are first counted per distinct value, so ties collapse before the shuffle. The counts are
 summed in blocks of neighbouring values, and the result is joined back. No task sees a whole group.
 
-The input is read more than once: materialize it first if it is costly.
+The input is read more than once and must give the same values each time. So materialize it first if
+it sums doubles, whose last digits depend on the order in which shuffle blocks arrive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.functions.numbers import nan_to_null
-from hashmark.operators.joins import lookup
+from hashmark.functions.numbers import nan_to_null, pick
+from hashmark.operators.joins import append, lookup
 from hashmark.operators.series import Series, with_totals
 
 # Means that agree to this many decimals tie; beyond it they vary with the order of summation.
@@ -38,6 +39,23 @@ def with_percentile_rank(
     return counted.withColumn(name, rank).drop("_value", "_ties", "_below", "_all")
 
 
+def with_percentile_ranks(
+    rows: DataFrame, names: Mapping[str, str], key: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Rank several columns with the shuffles that one would take.
+
+    Args:
+        names: the name of each rank by the name of its column.
+        key: the column that identifies a row within its group.
+    """
+    identity = [*by, key]
+    values = rows.unpivot(identity, list(names), "_column", "_number")
+    ranks = with_percentile_rank(values, "_number", "_rank", [*by, "_column"])
+    kept = (F.max(name).alias(name) for name in rows.columns if name not in identity)
+    added = (pick(F.col("_column") == value, "_rank").alias(name) for value, name in names.items())
+    return append([rows, ranks]).groupBy(*identity).agg(*kept, *added)
+
+
 def with_place(rows: DataFrame, value: str, name: str, by: Sequence[str]) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater value; null has no place."""
     counted = _with_counts(rows, F.col(value), by)

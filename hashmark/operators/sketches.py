@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which take the place of sorting or of exact distinct counts."""
+"""Estimates from mergeable sketches, in place of sorting or of exact distinct counts."""
 
 from __future__ import annotations
 
@@ -63,7 +63,8 @@ def distinct_counts(
         F.count("*").alias("rows"),
         *(F.hll_sketch_agg(source, _REGISTER_BITS).alias(n) for n, source in counts.items()),
     )
-    totals = {"rows": F.sum("rows")} | {n: F.hll_sketch_estimate(F.hll_union_agg(n)) for n in counts}
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counts}
+    totals = {"rows": F.sum("rows"), **estimates}
     merged = [F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()]
     tables = {level: sketches.groupBy(*columns).agg(*merged) for level, columns in levels.items()}
     return append_labelled("level", tables).select("level", *finest, *totals)

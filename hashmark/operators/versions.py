@@ -17,7 +17,7 @@ def latest(
     task through the shuffle. All columns travel along: select the needed ones beforehand.
     """
     values = F.struct(*(name for name in rows.columns if name not in keys))
-    newest = F.max_by(values, F.struct(*order)).alias("_newest")
+    newest = F.max_by(values, F.struct(*order) if len(order) > 1 else order[0]).alias("_newest")
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
 
 

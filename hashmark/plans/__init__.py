@@ -4,8 +4,8 @@ A job is a public function of ``(spark, data_dir)`` that returns a DataFrame. It
 are its parameters. Those that store tables take an ``output_dir``, and without one write to a new
 folder under ``spark.checkpoint.dir``.
 
-Where a result can be stated in SQL, ``<job>.sql`` lies beside the job. It is a plain, single-machine
-statement of the same result for DuckDB, and the tests compare the two.
+Where a result can be stated in SQL, ``<job>.sql`` lies beside the job. It states the same result
+plainly for DuckDB, and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by its name."""
-    subjects = (importlib.import_module(m.name) for m in pkgutil.iter_modules(__path__, f"{__name__}."))
+    packages = pkgutil.iter_modules(__path__, f"{__name__}.")
+    subjects = (importlib.import_module(package.name) for package in packages)
     return {
         name: member
         for subject in subjects

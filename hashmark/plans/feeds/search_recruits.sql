@@ -1,5 +1,7 @@
 WITH class AS (
-    SELECT * REPLACE (if(isnan(rating), NULL, rating) AS rating) FROM player_recruiting WHERE year = 2019
+    SELECT * REPLACE (if(isnan(rating), NULL, rating) AS rating)
+    FROM player_recruiting
+    WHERE year = 2019
 ), school AS (
     SELECT * FROM class WHERE classification = 'HighSchool'
 )

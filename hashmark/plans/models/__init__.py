@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.models.base import LinearModel, split_latest_season
-from hashmark.models.fourth_downs import FourthDownAdvisor, with_team_totals
+from hashmark.models.fourth_downs import FourthDownAdvisor, current_snaps, with_team_totals
 from hashmark.models.games import GameMarginModel, WinProbabilityModel
 from hashmark.models.plays import ExpectedPointsModel, PlaySuccessModel, RunCallModel
 from hashmark.plans.games import pregame_matchups
@@ -70,9 +70,9 @@ def fourth_down_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This looks back on all seasons, so its models learn from all of them.
     """
-    plays, games = read_feed(spark, data_dir, PLAYS), read_feed(spark, data_dir, GAMES)
-    advisor = FourthDownAdvisor.fit(plays, games, read_feed(spark, data_dir, PREDICTED_POINTS))
-    return with_team_totals(advisor.advise(plays))
+    snaps = current_snaps(read_feed(spark, data_dir, PLAYS))
+    games, grid = read_feed(spark, data_dir, GAMES), read_feed(spark, data_dir, PREDICTED_POINTS)
+    return with_team_totals(FourthDownAdvisor.fit(snaps, games, grid).advise(snaps))
 
 
 def _fit_and_score(

@@ -120,7 +120,8 @@ def arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conditional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every row of the feed its kind of down and the share that a success needs."""
-    kind = F.when(football.is_standard_down(), "standard").when(football.is_passing_down(), "passing")
+    standard, passing = football.is_standard_down(), football.is_passing_down()
+    kind = F.when(standard, "standard").when(passing, "passing")
     return read_feed(spark, data_dir, PLAYS).select(
         *_DELIVERY, kind.alias("down_kind"), football.needed_share().alias("needed_share")
     )

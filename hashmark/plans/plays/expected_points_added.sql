@@ -1,6 +1,6 @@
 WITH grid AS (
-    SELECT DISTINCT down AS d, distance AS n, yard_line AS x, if(isnan(g.predicted_points), NULL, g.predicted_points)
-        AS p
+    SELECT DISTINCT down AS d, distance AS n, yard_line AS x,
+        if(isnan(g.predicted_points), NULL, g.predicted_points) AS p
     FROM predicted_points g
 ), fresh AS (
     SELECT x, p FROM grid WHERE d = 1 AND n = least(10, 100 - x)

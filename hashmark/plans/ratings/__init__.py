@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.analytics import ratings
+from hashmark.analytics import elo, ratings
 from hashmark.plans.plays import prepare_plays
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import GAMES
@@ -22,7 +22,7 @@ def opponent_adjusted_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry an Elo rating for every team, week by week, through all seasons."""
-    return ratings.by_elo(read_feed(spark, data_dir, GAMES))
+    return elo.season_ratings(read_feed(spark, data_dir, GAMES))
 
 
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hashmark.sources.feeds import stream_feed
 from hashmark.sources.schemas import BETTING_LINES, GAME_PLAY_STATS, PLAY_STATS, PLAYS, RESPONSES
 from hashmark.sources.storage import output_folder
-from hashmark.streaming import corrections, plays, responses
+from hashmark.streaming import aggregates, incremental, responses
 
 
 def stream_play_stat_ingest(
@@ -29,7 +29,7 @@ def stream_team_efficiency(
 ) -> DataFrame:
     """Keep each offense's season efficiency current through repeats and corrections."""
     folder = _folder(spark, output_dir, "stream_team_efficiency")
-    return corrections.team_efficiency(stream_feed(spark, data_dir, PLAYS), folder).catch_up()
+    return incremental.team_efficiency(stream_feed(spark, data_dir, PLAYS), folder).catch_up()
 
 
 def stream_live_scoreboard(
@@ -37,7 +37,7 @@ def stream_live_scoreboard(
 ) -> DataFrame:
     """Keep the latest score and situation of every game."""
     folder = _folder(spark, output_dir, "stream_live_scoreboard")
-    return plays.scoreboard(stream_feed(spark, data_dir, PLAYS), folder).catch_up()
+    return aggregates.scoreboard(stream_feed(spark, data_dir, PLAYS), folder).catch_up()
 
 
 def stream_game_momentum(
@@ -45,7 +45,7 @@ def stream_game_momentum(
 ) -> DataFrame:
     """Follow each offense's ppa in windows of 30 minutes that start every 10."""
     folder = _folder(spark, output_dir, "stream_game_momentum")
-    return plays.momentum(stream_feed(spark, data_dir, PLAYS), folder).catch_up()
+    return aggregates.momentum(stream_feed(spark, data_dir, PLAYS), folder).catch_up()
 
 
 def stream_line_moves(
@@ -53,7 +53,7 @@ def stream_line_moves(
 ) -> DataFrame:
     """Keep a table of alerts for the spreads that a provider moved by a point or more."""
     folder = _folder(spark, output_dir, "stream_line_moves")
-    return corrections.line_moves(stream_feed(spark, data_dir, BETTING_LINES), folder).catch_up()
+    return incremental.line_moves(stream_feed(spark, data_dir, BETTING_LINES), folder).catch_up()
 
 
 def stream_credited_plays(
@@ -61,8 +61,8 @@ def stream_credited_plays(
 ) -> DataFrame:
     """Join the live plays with the live credits of players, whichever arrives first."""
     folder = _folder(spark, output_dir, "stream_credited_plays")
-    credits = stream_feed(spark, data_dir, PLAY_STATS)
-    return plays.credited_plays(stream_feed(spark, data_dir, PLAYS), credits, folder).catch_up()
+    plays, credits = stream_feed(spark, data_dir, PLAYS), stream_feed(spark, data_dir, PLAY_STATS)
+    return incremental.credited_plays(plays, credits, folder).catch_up()
 
 
 def _folder(spark: SparkSession, output_dir: str | None, job: str) -> str:

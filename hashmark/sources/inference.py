@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hashmark.functions import json_text
-from hashmark.operators.joins import append, lookup
+from hashmark.operators.joins import lookup
 from hashmark.sources.responses import Intake, screen
 from hashmark.sources.schemas import BIGINT, BOOLEAN, DOUBLE, RAW_FEEDS, STRING, TIMESTAMP, Feed
 from hashmark.sources.storage import materialize
@@ -70,11 +70,11 @@ def schema_drift(responses: DataFrame, feeds: Sequence[Feed] = RAW_FEEDS) -> Dat
     )
     fields = materialize(
         records.accepted()
-        .select("dataset", "response_id", F.inline(json_text.entries(F.col("record"))))
-        .select("dataset", "response_id", F.col("name").alias("field"), kind.alias("kind"))
-        .groupBy("dataset", "field", "response_id")
+        .select("dataset", "response_id", F.explode(json_text.all_members(F.col("record"))))
+        .withColumn("kind", kind)
+        .groupBy("dataset", "key", "response_id")
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in _DRIFT_KINDS))
-        .groupBy("dataset", "field")
+        .groupBy("dataset", json_text.content(F.col("key")).alias("field"))
         .agg(*(F.sum(name).alias(name) for name in _DRIFT_KINDS), F.count("*").alias("responses"))
         .withColumn("present", sum(map(F.col, _DRIFT_KINDS)))
     )
@@ -137,34 +137,36 @@ def inferred_records(intake: Intake) -> DataFrame:
     request = always + [name for name in request if filled[name] and name not in always]
 
     schema = infer_schema(intake)
-    members = F.map_from_entries(json_text.entries(F.col("record")))
-    return accepted.withColumn("record", members).select(
-        *request,
-        *(
-            json_text.read_as(F.col("record")[field.name], field.dataType).alias(name)
-            for field, name in zip(schema, _free_names(schema.names, request))
-        ),
+    return (
+        accepted.withColumn("record", json_text.all_members(F.col("record")))
+        .select(*request, *json_text.read_members(F.col("record"), schema))
+        .toDF(*request, *_free_names(schema.names, request))
     )
 
 
 def _children(values: DataFrame) -> DataFrame:
     """The members of the objects and the elements of the arrays among the values."""
-    parent, value = ["response_id", "path"], F.col("value")
-    members = values.select(*parent, F.posexplode(json_text.entries(value)).alias("place", "entry"))
-    items = values.select(*parent, F.explode(json_text.elements(value)).alias("value"))
-    return append([members.select(*parent, "place", "entry.*"), items]).select(
-        "response_id", F.array_append("path", F.col("name")).alias("path"), "place", "value"
+    value = F.col("value")
+    items = json_text.elements(value)
+    no_names = F.array_repeat(F.lit(None).cast(STRING), F.size(items))
+    children = F.coalesce(
+        F.map_entries(json_text.all_members(value)),
+        F.arrays_zip(no_names.alias("key"), items.alias("value")),
     )
+    path = F.array_append("path", json_text.content(F.col("child.key"))).alias("path")
+    found = values.select("response_id", "path", F.posexplode(children).alias("place", "child"))
+    return found.select("response_id", path, "place", "child.value")
 
 
 def _kind(value: Column) -> Column:
+    is_whole = ~value.contains(".") & json_text.read_as(value, BIGINT).isNotNull()
+    whole_or_not = F.when(is_whole, _Seen.INTEGER.value).otherwise(_Seen.FRACTION.value)
     return (
         F.when(value.isNull(), 0)
         .when(json_text.is_object(value), _Seen.OBJECT.value)
         .when(json_text.is_array(value), _Seen.ARRAY.value)
         .when(json_text.is_boolean(value), _Seen.BOOLEAN.value)
-        .when(json_text.read_as(value, BIGINT).isNotNull(), _Seen.INTEGER.value)
-        .when(json_text.is_number(value), _Seen.FRACTION.value)
+        .when(json_text.is_number(value), whole_or_not)
         .when(F.trim(json_text.read_as(value, STRING)).isin(*PLACEHOLDERS), 0)
         .when(json_text.read_as(value, TIMESTAMP).isNotNull(), _Seen.TIMESTAMP.value)
         .otherwise(_Seen.TEXT.value)

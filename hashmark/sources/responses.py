@@ -79,7 +79,7 @@ class Intake:
         return rejected.select("response_id", "dataset", "record_index", "element")
 
     def summary(self) -> DataFrame:
-        """One row per response with its status and its numbers of accepted and rejected elements."""
+        """Each response with its status and its numbers of accepted and rejected elements."""
         return self.rows.groupBy("response_id", "dataset", "status").agg(
             F.count_if("accepted").alias("accepted"), F.count_if(_is_rejected()).alias("rejected")
         )

@@ -6,6 +6,8 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,12 +71,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the rows, so that it broadcasts them exactly when they are small. The folder
     is new, belongs to this application, and is removed when the application ends.
     """
+    folder, scan = _write_scratch(rows)
+    file_system, location = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return scan
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the folder is removed after the block, as a long stream needs."""
+    folder, scan = _write_scratch(rows)
+    try:
+        yield scan
+    finally:
+        file_system, location = _locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+
+
+def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
+    """The write fails if its folder exists, so the folder returned is always one made here."""
     spark = rows.sparkSession
     folder = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(escape(folder))
+    rows.write.parquet(folder, mode="errorifexists")
+    return folder, spark.read.schema(rows.schema).parquet(escape(folder))
 
 
 def _locate(spark: SparkSession, path: str):

@@ -14,7 +14,7 @@ at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -29,12 +29,18 @@ from hashmark.sources import storage
 # Spark's default JSON timestamp format stops at milliseconds.
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "mode": "FAILFAST"},
+    "json": {
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+        "timeZone": "UTC",
+        "mode": "FAILFAST",
+    },
 }
 
 _REPLACE, _APPEND, _PARTITIONS, _MERGE = "replace", "append", "partitions", "merge"
 _VERSION_FOLDERS = "[0-9]*-*-*"
 _VERSION = "_version"
+# The folder name for empty text, which Spark would otherwise file under null.
+_EMPTY_TEXT = "__EMPTY__"
 
 
 class _Version(NamedTuple):
@@ -68,7 +74,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._live())
+        return any(self._newest_first())
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -109,35 +115,40 @@ class Table:
         """The replaced and abandoned folders that ``read()`` no longer needs."""
         live = self._live()
         newest = live[-1].number if live else -1
-        written = map(self._version, storage.find(self.spark, self.path, _VERSION_FOLDERS))
-        return [v.folder for v in written if v.number <= newest and v not in live]
+        return [v.folder for v in self._written() if v.number <= newest and v not in live]
 
     def _version(self, name: str) -> _Version:
         number, kind, _ = name.split("-", 2)
         return _Version(int(number), kind, f"{self.path}/{name}")
 
+    def _written(self) -> list[_Version]:
+        return sorted(map(self._version, storage.find(self.spark, self.path, _VERSION_FOLDERS)))
+
+    def _newest_first(self, before: int | None = None) -> Iterator[_Version]:
+        """One complete folder per version number, back to the last full version."""
+        for version in reversed(self._written()):
+            wanted = before is None or version.number < before
+            if wanted and storage.exists(self.spark, f"{version.folder}/_SUCCESS"):
+                yield version
+                if version.kind == _REPLACE:
+                    return
+                before = version.number
+
     def _live(self, before: int | None = None) -> list[_Version]:
-        """One complete folder per version number, from the last full version on."""
-        markers = storage.find(self.spark, self.path, f"{_VERSION_FOLDERS}/_SUCCESS")
-        live: list[_Version] = []
-        for version in sorted(self._version(marker.split("/")[0]) for marker in markers):
-            if before is not None and version.number >= before:
-                break
-            if version.kind == _REPLACE:
-                live = [version]
-            elif not live or live[-1].number < version.number:
-                live.append(version)
-        return live
+        return sorted(self._newest_first(before))
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> int:
-        live = self._live()
-        if kind != _REPLACE and any(v.kind not in (_REPLACE, kind) for v in live):
-            raise ValueError(f"{self.path} takes '{live[-1].kind}' writes, not '{kind}'")
+        last = next(self._newest_first(), None)
+        if last and kind != _REPLACE and last.kind not in (_REPLACE, kind):
+            raise ValueError(f"{self.path} takes '{last.kind}' writes, not '{kind}'")
         if number is None:
-            number = live[-1].number + 1 if live else 0
+            number = last.number + 1 if last else 0
+        elif last and number < last.number:
+            raise ValueError(f"{self.path} is already at version {last.number}, beyond {number}")
         if self.partition_by:
             # Gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.replace("", _EMPTY_TEXT, list(self.partition_by))
         (
             rows.write.format(self.format)
             .options(**FORMAT_OPTIONS[self.format])
@@ -155,14 +166,15 @@ class Table:
             **FORMAT_OPTIONS[self.format],
             **options,
         )
+        if self.partition_by:
+            rows = rows.replace(_EMPTY_TEXT, "", list(self.partition_by))
         return rows.to(self.schema.toNullable()) if self.schema else rows
 
     def _no_rows(self) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self.spark.range(0).select(
-            [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        )
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(1).select(*nulls).limit(0)
 
     def _newest_partitions(self, versions: Sequence[_Version]) -> DataFrame:
         if not self.partition_by:

@@ -1,4 +1,4 @@
-"""Live tables over the play feed. Arrival order, batch sizes and restarts do not affect them."""
+"""Streaming aggregates of the play feed, which arrival order and restarts do not affect."""
 
 from __future__ import annotations
 
@@ -57,17 +57,6 @@ def momentum(
     return _updated(rows, keys, output_dir, "momentum")
 
 
-def credited_plays(plays: DataFrame, play_stats: DataFrame, output_dir: str) -> LiveTable:
-    """Every version of a play with every distinct credit on it, whichever of them comes first."""
-    versions = plays.select("play_id", "fetched_at", "game_id", "offense", "play_type", "ppa")
-    credits = play_stats.select("play_id", "player_id", "stat_type_id", "stat")
-    matches = versions.dropDuplicates(["play_id", "fetched_at"]).join(
-        credits.dropna(subset=["player_id", "stat_type_id"]).dropDuplicates(), "play_id"
-    )
-    table = Table(plays.sparkSession, f"{output_dir}/credited_plays.parquet", matches.schema)
-    return LiveTable(matches, table.append, table.read, output_dir)
-
-
 def _updated(rows: DataFrame, keys: list[str], output_dir: str, name: str) -> LiveTable:
     """Keep a streaming aggregate in a table; a batch writes only the rows that it changed."""
     table = Table(rows.sparkSession, f"{output_dir}/{name}.parquet", rows.schema, keys=keys)

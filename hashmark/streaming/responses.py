@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from hashmark.sources.responses import Intake, decode, quarantine_dir
 from hashmark.sources.schemas import Feed
+from hashmark.sources.storage import staged
 from hashmark.sources.tables import Table
 from hashmark.streaming.runner import LiveTable
 
@@ -17,8 +18,9 @@ def records(responses: DataFrame, feed: Feed, output_dir: str) -> LiveTable:
     table = Table(responses.sparkSession, path, decoded.records(feed).schema)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        intake = Intake(batch).materialized()
-        intake.set_aside(quarantine_dir(output_dir, feed), number)
-        table.append(intake.records(feed), number)
+        with staged(batch) as rows:
+            intake = Intake(rows)
+            intake.set_aside(quarantine_dir(output_dir, feed), number)
+            table.append(intake.records(feed), number)
 
     return LiveTable(decoded.rows, write_batch, table.read, output_dir)

@@ -57,7 +57,8 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     edges = [(1, a, b) for a, b in zip(chain, chain[1:])]
     edges += [(1, f"s{number}", "😀") for number in range(50)] * 2
     edges += [(1, "lone", "lone"), (2, "c007", "s1")]
-    found = connected_components(frame(spark, "year int, node string, neighbour string", edges), ["year"])
+    graph = frame(spark, "year int, node string, neighbour string", edges)
+    found = connected_components(graph, ["year"])
     sizes = found.groupBy("year", "group_name", "group_size").count().collect()
     assert sorted(sizes) == [
         (1, "c000", 300, 300),

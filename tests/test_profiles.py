@@ -3,11 +3,11 @@
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from hashmark.analytics.plays import NEEDED_COLUMNS, prepare
 from hashmark.analytics.profiles import measure_teams, profile_teams, with_display_names
 from hashmark.functions.football import FAILURE_TYPES, PlayRules
+from hashmark.plans.plays import prepare_plays
 from hashmark.plans.teams import team_profiles
 from tests.builders import feed, frame, play
 from tests.compare import dicts, final_plan, keyed
@@ -141,7 +141,13 @@ def test_display_names_have_spaces(plays):
     assert not any("_" in name for name in names)
 
 
-def test_profiles_scan_the_plays_once_and_never_gather_rows_in_one_task(spark, small_data):
-    plan = final_plan(team_profiles(spark, small_data))
-    assert plan.count("FileScan") == 1
+def test_all_measures_take_one_scan_and_one_shuffle_of_the_plays(spark, small_data):
+    plan = final_plan(measure_teams(prepare_plays(spark, small_data), ranked=False))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_ranks_come_from_stored_means_and_never_gather_in_one_task(spark, small_data):
+    profiles = team_profiles(spark, small_data)
+    assert not any(path.endswith("/plays.parquet") for path in profiles.inputFiles())
+    plan = final_plan(profiles)
     assert "SinglePartition" not in plan and "Python" not in plan

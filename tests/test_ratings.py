@@ -6,7 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hashmark.analytics import elo
 from hashmark.plans import plays, ratings, sql_for
+from hashmark.sources.feeds import read_feed
+from hashmark.sources.schemas import GAMES
 from tests.builders import play, write_feeds
 from tests.chaos import chaotic_feeds
 from tests.compare import keyed, run_sql
@@ -72,7 +75,8 @@ def test_adjusted_success_is_the_ridge_solution(spark, data):
     assert_rated(ratings.opponent_adjusted_success(spark, data), expected)
 
 
-def test_elo_follows_the_weeks_in_order(spark, data, results):
+@pytest.mark.parametrize("task_meetings", [elo.TASK_MEETINGS, 16])
+def test_elo_follows_the_weeks_in_order_however_they_are_split(spark, data, results, task_meetings):
     rating, expected = defaultdict(lambda: 1500.0), {}
     weeks = results.groupby([results.year, results.season_type != "regular", results.week])
     for (year, _, _), week in weeks:
@@ -86,7 +90,8 @@ def test_elo_follows_the_weeks_in_order(spark, data, results):
             rating[team] += 32 * np.mean(surprises)
             played, _, peak = expected.get((year, team), (0, None, -np.inf))
             expected[year, team] = played + len(games), rating[team], max(peak, rating[team])
-    assert_rated(ratings.elo_ratings(spark, data), expected)
+    listings = read_feed(spark, data, GAMES)
+    assert_rated(elo.season_ratings(listings, task_meetings=task_meetings), expected)
 
 
 def test_drive_chances_solve_the_chain(spark, data):
@@ -96,7 +101,7 @@ def test_drive_chances_solve_the_chain(spark, data):
             CASE WHEN distance <= 3 THEN 'short' WHEN distance <= 7 THEN 'medium' ELSE 'long' END,
             (spot // 10)::VARCHAR
         ]::VARCHAR AS state,
-        coalesce(lead(state) OVER (PARTITION BY game_id, drive_number ORDER BY play_id), result) AS to
+        lead(state, 1, result) OVER (PARTITION BY game_id, drive_number ORDER BY play_id) AS to
         FROM ({sql_for("snaps")}) JOIN ({sql_for("drive_summaries")}) USING (game_id, drive_number)
         WHERE down BETWEEN 1 AND 4 AND distance IS NOT NULL AND spot BETWEEN 1 AND 99
     """

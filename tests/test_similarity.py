@@ -87,7 +87,9 @@ def test_clusters_do_not_depend_on_row_order(spark):
     assert grouping(frame(spark, columns, rows)) == grouping(shuffled)
 
 
-@pytest.mark.parametrize("values", [[0.0] * 60 + [0.001, 0.1, 10.0, 1000.0], [1.0, 1.0, 2.0], [3.0], []])
+@pytest.mark.parametrize(
+    "values", [[0.0] * 60 + [0.001, 0.1, 10.0, 1000.0], [1.0, 1.0, 2.0], [3.0], []]
+)
 def test_few_distinct_points_each_get_their_own_cluster(spark, values):
     rows = frame(spark, "id int, x double, y double", [(n, x, 0.1) for n, x in enumerate(values)])
     found = dicts(cluster(rows, ["id"], ["x", "y"], 5))

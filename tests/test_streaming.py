@@ -9,7 +9,7 @@ from hashmark.plans import sql_for, streams
 from hashmark.sources.feeds import stream_feed
 from hashmark.sources.schemas import PLAYS
 from hashmark.sources.tables import Table
-from hashmark.streaming.plays import scoreboard
+from hashmark.streaming.aggregates import scoreboard
 from tests.builders import at, line, play, response, write_feeds
 from tests.chaos import chaotic_feeds
 from tests.compare import assert_same_rows, run_sql

@@ -81,7 +81,7 @@ def test_merges_replace_by_key_and_are_folded_when_they_pile_up(table, rows):
 @pytest.mark.parametrize("format", ["parquet", "json"])
 def test_partitions_are_replaced_one_by_one(spark, table, rows, format):
     stored = table(partition_by=["key"], format=format)
-    odd = [(None, 1), ("007", 1), ("x/y=[z]* ", 1)]
+    odd = [(None, 1), ("", 1), ("007", 1), ("x/y=[z]* ", 1)]
     stored.replace(frame(spark, "key string, value int", [("a", 1), ("a", 1), *odd]))
     stored.replace_partitions(rows(a=2, c=2))
     stored.replace_partitions(rows())
@@ -93,7 +93,9 @@ def test_changes_that_a_table_cannot_take_are_refused(table, rows):
         table().merge(rows(a=1))
     with pytest.raises(ValueError, match="no partitions"):
         table().replace_partitions(rows(a=1))
-    table().append(rows(a=1))
+    table().append(rows(a=1), version=5)
+    with pytest.raises(ValueError, match="already at version 5"):
+        table().append(rows(a=2), version=0)
     with pytest.raises(ValueError, match="takes 'append' writes"):
         table(keys=["key"]).merge(rows(a=2))
 
