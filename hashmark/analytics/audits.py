@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.analytics.games import current_games
-from hashmark.analytics.plays import current
+from hashmark.analytics.plays import current, is_complete
 from hashmark.functions import football, text
 from hashmark.functions.football import DEFAULT_RULES, PlayRules
 from hashmark.functions.numbers import wide
 from hashmark.operators.filters import is_present
-from hashmark.operators.joins import append_labelled
-from hashmark.operators.series import Series, with_previous
+from hashmark.operators.joins import append, append_labelled, lookup
+from hashmark.operators.series import Series, with_next, with_previous
 from hashmark.sources.schemas import SEASON_WEEK
+from hashmark.sources.storage import materialize
+
+# The columns without which a snap cannot be placed in its drive and on the field.
+_PLACING = ("drive_number", "offense", "away", "yard_line")
 
 
 def filter_losses(plays: DataFrame, rules: PlayRules = DEFAULT_RULES) -> DataFrame:
@@ -104,6 +108,56 @@ def feed_gaps(plays: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def field_direction(plays: DataFrame) -> DataFrame:
+    """Test in each game whether the ball moves the way that the gains say.
+
+    A run, catch or sack that gains or loses yards is compared with the drive's next snap. It counts
+    as ``forward`` if the spot moved by exactly its gain, and as ``backward`` if by the opposite. A
+    game with more of the latter counts its yard lines from the wrong goal.
+    """
+    known = football.has_type(*football.SNAP_TYPES) & is_complete(plays, _PLACING)
+    moves_ball = football.has_type("Rush", "Pass Reception", "Sack") & (F.col("yards_gained") != 0)
+    gain = F.when(moves_ball, wide("yards_gained")).alias("gain")
+    drive = ["game_id", "drive_number", "offense"]
+    snaps = current(plays, *drive, football.spot().alias("spot"), gain, where=known)
+    moved = wide("next_spot") - F.col("spot")
+    return (
+        with_next(snaps, Series.numbered(drive, "play_id"), next_spot=F.col("spot"))
+        .groupBy("game_id")
+        .agg(
+            F.count(moved + F.col("gain")).alias("compared"),
+            F.count_if(moved == F.col("gain")).alias("forward"),
+            F.count_if(moved == -F.col("gain")).alias("backward"),
+        )
+        .withColumn("mirrored", F.col("backward") > F.col("forward"))
+    )
+
+
+def name_variants(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """The team names that differ from a commoner one only by ASCII case or surrounding spaces.
+
+    Names compare exactly everywhere, so each such variant becomes a team of its own in profiles and
+    ratings. Of equally common spellings, the smallest counts as the usual one.
+    """
+    named = (
+        rows.select(F.explode(F.array(*sides)).alias("team"))
+        for rows, sides in ((plays, ("offense", "defense")), (games, ("home", "away")))
+    )
+    spellings = materialize(
+        append(named)
+        .dropna()
+        .groupBy("team")
+        .agg(F.count("*").alias("mentions"))
+        .withColumn("folded", text.ascii_lower(F.trim("team")))
+    )
+    usual = spellings.groupBy("folded").agg(
+        F.min_by("team", F.struct(-F.col("mentions"), "team")).alias("usual_team"),
+        F.max("mentions").alias("usual_mentions"),
+    )
+    variants = lookup(spellings, usual, ["folded"]).where(F.col("team") != F.col("usual_team"))
+    return variants.drop("folded")
+
+
 def missing_downloads(
     games: DataFrame, datasets: Mapping[str, DataFrame], responses: DataFrame
 ) -> DataFrame:

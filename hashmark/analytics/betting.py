@@ -90,5 +90,27 @@ def records_against_spread(lines: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def provider_errors(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """By how many points each provider's lines missed the finished games of a season, on average.
+
+    ``home_bias`` is signed: above 0, home teams did better than the closing spread said.
+    """
+    points = wide("points_for") + F.col("points_against")
+    finished = results(games).where("is_home")
+    scores = finished.select("game_id", "year", margin().alias("margin"), points.alias("points"))
+    closing_miss = F.col("margin") + F.col("closing_spread")
+    return (
+        lookup(opening_and_closing(lines, games), scores, ["game_id"], "inner")
+        .groupBy("year", "provider")
+        .agg(
+            F.count("*").alias("game_count"),
+            F.avg(F.abs(F.col("margin") + F.col("opening_spread"))).alias("opening_error"),
+            F.avg(F.abs(closing_miss)).alias("closing_error"),
+            F.avg(closing_miss).alias("home_bias"),
+            F.avg(F.abs(F.col("points") - F.col("closing_over_under"))).alias("over_under_error"),
+        )
+    )
+
+
 def _snapshots(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEYS, "fetched_at", "spread", "over_under").distinct()

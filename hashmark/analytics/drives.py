@@ -81,8 +81,7 @@ def scoring_chances(plays: DataFrame) -> DataFrame:
 def _snaps(plays: DataFrame, *columns: Column) -> DataFrame:
     """The current snaps of all drives, each with the ``result`` if the drive ended there."""
     is_snap = has_type(*football.SNAP_TYPES) & F.col("drive_number").isNotNull()
-    versions = current(plays, *DRIVE_KEYS, is_snap.alias("is_snap"), _result(), *columns)
-    return versions.where("is_snap").drop("is_snap")
+    return current(plays, *DRIVE_KEYS, _result(), *columns, where=is_snap)
 
 
 def _result() -> Column:

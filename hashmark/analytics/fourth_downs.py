@@ -43,9 +43,9 @@ def tendencies(plays: DataFrame) -> DataFrame:
             F.col("offense").alias("team"),
             clamp(F.col("distance"), 1, 10).alias("to_go"),
             football.ten_yard_zone(football.spot()).alias("zone"),
-            F.when(is_decision(), call()).alias("choice"),
+            call().alias("choice"),
+            where=is_decision(),
         )
-        .where(choice.isNotNull())
         .groupBy(*situation, "team")
         .agg(
             F.count_if(choice == "punt").alias("punts"),

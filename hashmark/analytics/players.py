@@ -124,7 +124,8 @@ def yard_discrepancies(logs: DataFrame, play_stats: DataFrame) -> DataFrame:
         .agg(F.max("stat").alias("credited_yards"))
         .withColumn("stat", _coded(YARD_STATS))
     )
-    covered = logs.select("game_id").distinct().intersect(play_stats.select("game_id").distinct())
+    in_logs, in_credits = (rows.select("game_id").distinct() for rows in (logs, play_stats))
+    covered = in_logs.join(in_credits, "game_id")
     log_yards, credited_yards = F.col("log_yards"), F.col("credited_yards")
     finding = (
         F.when(credited_yards.isNull(), "log_only")

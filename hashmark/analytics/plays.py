@@ -16,7 +16,9 @@ from hashmark.functions import football, text
 from hashmark.functions.football import DEFAULT_RULES, PlayRules
 from hashmark.functions.numbers import wide
 from hashmark.operators.filters import is_present, require_columns
+from hashmark.operators.sketches import with_approximate_rank
 from hashmark.operators.versions import latest
+from hashmark.sources.storage import materialize
 
 NEEDED_COLUMNS = (
     "offense",
@@ -117,13 +119,20 @@ def with_run_attempt(plays: DataFrame, rules: PlayRules = DEFAULT_RULES) -> Data
     return plays.withColumn("run_attempt", F.when(football.is_run(rules), 1).otherwise(0))
 
 
-def current(plays: DataFrame, *columns: str | Column) -> DataFrame:
-    """``play_id`` and the given columns of each play's latest version.
+def current(plays: DataFrame, *columns: str | Column, where: Column | None = None) -> DataFrame:
+    """``play_id`` and the given columns of each play's latest version, if that meets a condition.
 
-    Expressions are evaluated before the shuffle, so only their results pass through it.
+    An older version never stands in. The expressions are evaluated before the shuffle, and a
+    version that fails the condition sends only its id and its time through it.
     """
-    chosen = plays.select("play_id", F.col("fetched_at").alias("_fetched_at"), *columns)
-    return latest(chosen, ["play_id"], ["_fetched_at"]).drop("_fetched_at")
+    values = F.struct(*columns) if where is None else F.when(where, F.struct(*columns))
+    return (
+        plays.select("play_id", "fetched_at", values.alias("values"))
+        .groupBy("play_id")
+        .agg(F.max_by("values", "fetched_at").alias("values"))
+        .where(F.col("values").isNotNull())
+        .select("play_id", "values.*")
+    )
 
 
 def current_with_history(plays: DataFrame) -> DataFrame:
@@ -143,7 +152,13 @@ def with_verdict(plays: DataFrame, rules: PlayRules = DEFAULT_RULES) -> DataFram
 
 def current_prepared(plays: DataFrame, *columns: str | Column) -> DataFrame:
     """Like ``current``, for the plays whose latest version ``prepare`` keeps, as prepared."""
-    return current(with_verdict(plays), "kept", *columns).where("kept").drop("kept")
+    return current(with_verdict(plays), *columns, where=F.col("kept"))
+
+
+def ppa_percentiles(plays: DataFrame) -> DataFrame:
+    """Each current play that has a ppa, with its approximate percentile rank in its season."""
+    valued = current(plays, "year", "ppa", where=is_present(plays, "ppa"))
+    return with_approximate_rank(materialize(valued), "ppa", "ppa_rank", ["year"])
 
 
 def participants(plays: DataFrame) -> DataFrame:
@@ -161,4 +176,5 @@ def participants(plays: DataFrame) -> DataFrame:
         F.when(has_other, text.name_after(description, phrase)).alias("other_player"),
         "text_yards",
         (F.col("text_yards") == F.col("yards_gained")).alias("yards_agree"),
-    ).where(F.col("action").isNotNull())
+        where=phrase.isNotNull(),
+    )

@@ -183,8 +183,9 @@ def current_snaps(plays: DataFrame) -> DataFrame:
         is_decision().alias("is_decision"),
         converted.cast("int").alias("converted"),
         football.has_type("Field Goal Good").cast("int").alias("kick_good"),
+        where=call().isNotNull(),
     )
-    return materialize(versions.dropna(subset="call"))
+    return materialize(versions)
 
 
 def with_team_totals(advice: DataFrame) -> DataFrame:

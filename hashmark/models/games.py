@@ -50,8 +50,8 @@ class WinProbabilityModel(ChanceModel):
     def examples(plays: DataFrame, games: DataFrame) -> DataFrame:
         """Current scrimmage plays in regulation, garbage time included, of games with a winner."""
         usable = football.is_scrimmage() & football.is_regulation() & football.lead().isNotNull()
-        columns = ["game_id", "year", "offense", usable.alias("usable"), *game_state()]
-        return with_outcome(current(plays, *columns).where("usable").drop("usable"), games)
+        snaps = current(plays, "game_id", "year", "offense", *game_state(), where=usable)
+        return with_outcome(snaps, games)
 
     @staticmethod
     def features() -> dict[str, Column]:

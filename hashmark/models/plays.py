@@ -39,7 +39,7 @@ class ExpectedPointsModel(LinearModel):
         score = F.when(scores, F.struct("offense", football.points_scored().alias("points")))
         second_half = (F.col("period") > 2).alias("second_half")
         columns = ["game_id", "year", "offense", "kept", *_FIELD, second_half, score.alias("score")]
-        versions = current(with_verdict(plays), *columns)
+        versions = current(with_verdict(plays), *columns, where=F.col("kept") | scores)
         halves = Series.numbered(["game_id", "second_half"], "play_id")
 
         upcoming = F.coalesce("score", "later_score")

@@ -30,3 +30,9 @@ def against_the_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each team's season record against the closing spread and the over/under."""
     lines, games = read_feed(spark, data_dir, BETTING_LINES), read_feed(spark, data_dir, GAMES)
     return betting.records_against_spread(lines, games)
+
+
+def provider_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the providers by how far their opening and closing lines miss the results."""
+    lines, games = read_feed(spark, data_dir, BETTING_LINES), read_feed(spark, data_dir, GAMES)
+    return betting.provider_errors(lines, games)

@@ -68,13 +68,10 @@ def refresh_late_weeks(
         table.replace(plays.where(F.col("fetched_at") < F.lit(since)))
 
     before = table.read().groupBy(*SEASON_WEEK).agg(F.count("*").alias("rows_before"))
-    touched = refresh_partitions(table, plays, since).withColumn("rewritten", F.lit(True))
+    rewritten = refresh_partitions(table, plays, since).alias("rewritten")
     after = table.read().groupBy(*SEASON_WEEK).agg(F.count("*").alias("rows_after"))
-    return (
-        lookup(lookup(after, before, SEASON_WEEK), touched, SEASON_WEEK)
-        .select(*SEASON_WEEK, "rows_before", "rows_after", "rewritten")
-        .fillna({"rows_before": 0, "rewritten": False})
-    )
+    weeks = lookup(after, before, SEASON_WEEK).fillna({"rows_before": 0})
+    return weeks.select(*SEASON_WEEK, "rows_before", "rows_after", rewritten)
 
 
 def upsert_plays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

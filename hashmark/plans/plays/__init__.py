@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.analytics import audits, drives, expected_points, fourth_downs, plays
-from hashmark.operators.sketches import with_approximate_rank
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import GAMES, PLAYS, PREDICTED_POINTS
 
@@ -35,6 +34,17 @@ def play_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.feed_gaps(read_feed(spark, data_dir, PLAYS), read_feed(spark, data_dir, GAMES))
 
 
+def yard_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find games whose yard lines are mirrored, which would spoil every field-based measure."""
+    return audits.field_direction(read_feed(spark, data_dir, PLAYS))
+
+
+def team_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stray spellings of team names, each of which would count as a team of its own."""
+    games = read_feed(spark, data_dir, GAMES)
+    return audits.name_variants(read_feed(spark, data_dir, PLAYS), games)
+
+
 def play_text_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the action, the players and the yardage from the play descriptions."""
     return plays.participants(read_feed(spark, data_dir, PLAYS))
@@ -48,8 +58,7 @@ def expected_points_added(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_play_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the percentile rank of every current play's ppa within its season."""
-    valued = plays.current(read_feed(spark, data_dir, PLAYS), "year", "ppa").dropna(subset="ppa")
-    return with_approximate_rank(valued, "ppa", "ppa_rank", ["year"])
+    return plays.ppa_percentiles(read_feed(spark, data_dir, PLAYS))
 
 
 def drive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ def _take_in(
         .withColumn("status", _status(feeds))
         .withColumn("body", F.when(_has_failed(), F.col("body")))
         .select("*", F.posexplode_outer("_elements").alias("record_index", "_element"))
-        .withColumn("_members", json_text.members(F.col("_element"), wanted))
+        # Behind a generator, the parse is not copied into every filter that mentions its result.
+        .withColumn("_members", F.explode(F.array(json_text.members(F.col("_element"), wanted))))
         .withColumn("accepted", _is_accepted(feeds))
     )
     return Intake(

@@ -37,7 +37,7 @@ FORMAT_OPTIONS = {
 }
 
 _REPLACE, _APPEND, _PARTITIONS, _MERGE = "replace", "append", "partitions", "merge"
-_VERSION_FOLDERS = "[0-9]*-*-*"
+_VERSION_FOLDERS = "[0-9]" * 8 + "-{replace,append,partitions,merge}-*"
 _VERSION = "_version"
 # The folder name for empty text, which Spark would otherwise file under null.
 _EMPTY_TEXT = "__EMPTY__"

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import lookup
 from hashmark.operators.versions import latest, newer_than
 from hashmark.sources.storage import materialize
 from hashmark.sources.tables import Table
@@ -21,15 +20,23 @@ def upsert(table: Table, records: DataFrame) -> DataFrame:
     """
     stored = table.read()
     newest = latest(records, table.keys, ["fetched_at", "response_id", "record_index"])
-    taken = materialize(newer_than(newest.select(*stored.columns), stored, table.keys))
+    # Unlike an outer join, this lets a few records be broadcast instead of shuffling the table.
+    rivals = stored.join(records.select(*table.keys), list(table.keys), "left_semi")
+    taken = materialize(newer_than(newest.select(*stored.columns), rivals, table.keys))
     if not taken.isEmpty():
         table.merge(taken.drop("action"))
     return taken.select(*table.keys, "action")
 
 
-def refresh_partitions(table: Table, source: DataFrame, since: datetime) -> DataFrame:
-    """Rewrite the partitions that have a source row fetched since then, and return their keys."""
-    late = source.where(F.col("fetched_at") >= F.lit(since))
-    touched = materialize(late.select(*table.partition_by).distinct())
-    table.replace_partitions(lookup(source, touched, table.partition_by, "inner"))
-    return touched
+def refresh_partitions(table: Table, source: DataFrame, since: datetime) -> Column:
+    """Rewrite the partitions that have a source row fetched since then.
+
+    Returns the condition that a row lies in one of them. It lists the partitions literally, one per
+    folder, so that a partitioned source skips all its other folders.
+    """
+    partition = F.struct(*table.partition_by)
+    late = source.where(F.col("fetched_at") >= F.lit(since)).select(*table.partition_by).distinct()
+    keys = (F.struct(*map(F.lit, row)).cast(late.schema.toNullable()) for row in late.collect())
+    rewritten = partition.isin(*keys)
+    table.replace_partitions(source.where(rewritten))
+    return rewritten
