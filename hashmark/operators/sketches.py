@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import append_labelled, lookup
@@ -63,8 +63,13 @@ def distinct_counts(
         F.count("*").alias("rows"),
         *(F.hll_sketch_agg(source, _REGISTER_BITS).alias(n) for n, source in counts.items()),
     )
-    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counts}
+    estimates = {name: _estimate(F.hll_union_agg(name)) for name in counts}
     totals = {"rows": F.sum("rows"), **estimates}
     merged = [F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()]
     tables = {level: sketches.groupBy(*columns).agg(*merged) for level, columns in levels.items()}
     return append_labelled("level", tables).select("level", *finest, *totals)
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged remembers its order of insertion; a self-union erases that."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

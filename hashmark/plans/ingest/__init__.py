@@ -28,6 +28,7 @@ from hashmark.sources.schemas import (
     RAW_FEEDS,
     RESPONSES,
     Feed,
+    feed_named,
 )
 from hashmark.sources.storage import output_folder
 from hashmark.sources.tables import store
@@ -137,7 +138,7 @@ def ingest_with_inferred_schema(
 
 def ingest_json(spark: SparkSession, data_dir: str, dataset: str = "games") -> DataFrame:
     """Decode the responses of one dataset with its declared schema, storing nothing."""
-    feed = {feed.name: feed for feed in RAW_FEEDS}[dataset]
+    feed = feed_named(dataset, RAW_FEEDS)
     return decode(read_feed(spark, data_dir, RESPONSES), feed).records(feed)
 
 

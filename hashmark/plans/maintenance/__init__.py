@@ -31,7 +31,7 @@ def sink_partitioned(
     The output folder can serve as the data folder of other jobs.
     """
     output_dir = output_folder(spark, output_dir, "sink_partitioned")
-    feed = schemas.FEEDS[dataset]
+    feed = schemas.feed_named(dataset)
     table = feed_table(spark, output_dir, feed, format)
     table.replace(read_feed(spark, data_dir, feed))
     return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -38,6 +39,9 @@ class Feed:
     required: str | None = None
     sections: tuple[str, ...] = ()
 
+    def __repr__(self) -> str:
+        return f"<feed {self.name}>"
+
 
 def struct(**fields: T.DataType) -> T.StructType:
     """A struct of nullable fields in the order given."""
@@ -271,21 +275,26 @@ RESPONSES = Feed(
 # The feeds that arrive as raw responses.
 RAW_FEEDS = (PLAYS, GAMES, BETTING_LINES, GAME_PLAY_STATS, PREDICTED_POINTS, BOX_SCORES)
 
-# The tables of a data folder, by name.
-FEEDS = {
-    feed.name: feed
-    for feed in (
-        PLAYS,
-        GAMES,
-        BETTING_LINES,
-        BOX_SCORES,
-        PLAYER_GAME_LOGS,
-        PLAY_STATS,
-        WIN_PROBABILITY,
-        PREDICTED_POINTS,
-        TEAM_RECRUITING,
-        PLAYER_RECRUITING,
-        PLAYER_USAGE,
-        RESPONSES,
-    )
-}
+# The tables of a data folder.
+STORED_FEEDS = (
+    PLAYS,
+    GAMES,
+    BETTING_LINES,
+    BOX_SCORES,
+    PLAYER_GAME_LOGS,
+    PLAY_STATS,
+    WIN_PROBABILITY,
+    PREDICTED_POINTS,
+    TEAM_RECRUITING,
+    PLAYER_RECRUITING,
+    PLAYER_USAGE,
+    RESPONSES,
+)
+
+
+def feed_named(name: str, among: Sequence[Feed] = STORED_FEEDS) -> Feed:
+    """The feed of this name; raises ``ValueError`` if there is none."""
+    for feed in among:
+        if feed.name == name:
+            return feed
+    raise ValueError(f"'{name}' is not one of {', '.join(feed.name for feed in among)}")

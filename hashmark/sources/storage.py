@@ -28,6 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at the path, or just an empty folder."""
+    file_system, location = _locate(spark, path)
+    return not file_system.exists(location) or len(file_system.listStatus(location)) == 0
+
+
 def escape(path: str) -> str:
     """A glob pattern that matches only this path; Spark's readers take patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -139,6 +139,8 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> int:
         last = next(self._newest_first(), None)
+        if last is None and not self._written() and not storage.is_vacant(self.spark, self.path):
+            raise ValueError(f"{self.path} holds other files, which a table there would hide")
         if last and kind != _REPLACE and last.kind not in (_REPLACE, kind):
             raise ValueError(f"{self.path} takes '{last.kind}' writes, not '{kind}'")
         if number is None:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hashmark.sources.schemas import FEEDS
+from hashmark.sources.schemas import feed_named
 
 NAN = float("nan")
 WEEK = {"year": 2019, "season_type": "regular", "week": 1}
@@ -80,7 +80,8 @@ def arrow(schema, rows):
 
 def feed(spark, name, rows):
     """A DataFrame of a feed, in which the columns that a row leaves out are null."""
-    return spark.createDataFrame(arrow(FEEDS[name].schema, rows), FEEDS[name].schema)
+    schema = feed_named(name).schema
+    return spark.createDataFrame(arrow(schema, rows), schema)
 
 
 def frame(spark, columns, rows):
@@ -95,7 +96,7 @@ def write_feeds(folder, **feeds):
         target = Path(folder, f"{name}.parquet")
         target.mkdir(parents=True, exist_ok=True)
         number = len(list(target.iterdir()))
-        pq.write_table(arrow(FEEDS[name].schema, rows), target / f"part-{number:03d}.parquet")
+        pq.write_table(arrow(feed_named(name).schema, rows), target / f"part-{number:03d}.parquet")
     return str(folder)
 
 

@@ -7,13 +7,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from hashmark.sources.schemas import FEEDS
+from hashmark.sources.schemas import STORED_FEEDS
 
 
 def run_sql(sql, data_dir):
     """The result of a DuckDB statement over the feeds of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in FEEDS:
+        for name in (feed.name for feed in STORED_FEEDS):
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

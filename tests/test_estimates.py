@@ -7,7 +7,7 @@ import pytest
 
 from hashmark.analytics import efficiency, players
 from hashmark.operators.bootstrap import ratio_intervals
-from hashmark.operators.sketches import with_approximate_rank
+from hashmark.operators.sketches import distinct_counts, with_approximate_rank
 from hashmark.plans import plays, sql_for, teams
 from tests.builders import WEEK, feed, frame
 from tests.compare import assert_same_rows, dicts, keyed, run_sql
@@ -80,6 +80,13 @@ def test_distinct_counts_merge_across_levels(spark):
         assert estimates == pytest.approx(distinct, rel=0.03)
 
 
+def test_distinct_counts_ignore_repeats_and_row_order(spark):
+    rows = spark.range(50_000, numPartitions=1)
+    repeated = rows.union(rows).repartition(7)
+    once, twice = (distinct_counts(r, {"all": []}, {"ids": "id"}).first() for r in (rows, repeated))
+    assert once.ids == twice.ids
+
+
 def test_no_credits_still_give_the_overall_row(spark):
     found = players.coverage(feed(spark, "play_stats", [])).collect()
     assert found == [("all", -1, "all", -1, 0, 0, 0)]

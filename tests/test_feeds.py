@@ -8,7 +8,7 @@ from hashmark.plans import feeds
 from hashmark.plans.box_scores import team_box_scores
 from hashmark.plans.maintenance import sink_partitioned
 from hashmark.sources.feeds import read_feed
-from hashmark.sources.schemas import BIGINT, FEEDS, PLAYS, RESPONSES, STRING, struct
+from hashmark.sources.schemas import BIGINT, PLAYS, RESPONSES, STORED_FEEDS, STRING, struct
 from tests.builders import NAN, feed, game, play, to_json, write_feeds, write_file
 from tests.chaos import chaotic_feeds
 from tests.compare import assert_same_rows, dicts, final_plan, keyed
@@ -73,16 +73,17 @@ def test_win_probability_takes_ids_and_flags_in_several_forms(spark, tmp_path):
     assert (numbers(), numbers([])) == ([35], [])
 
 
-@pytest.mark.parametrize("name", [name for name in FEEDS if name != RESPONSES.name])
-def test_payload_files_give_the_same_rows_as_a_table(spark, tmp_path, name):
+@pytest.mark.parametrize("declared", [f for f in STORED_FEEDS if f is not RESPONSES], ids=repr)
+def test_payload_files_give_the_same_rows_as_a_table(spark, tmp_path, declared):
+    name = declared.name
     rows = without_nan(chaotic_feeds(seed=2)[name][:30])
-    folders = FEEDS[name].partition_by
+    folders = declared.partition_by
     for number, row in enumerate(rows):
         folder = tmp_path.joinpath(name, *(f"{column}={row[column]}" for column in folders))
         record = {column: value for column, value in row.items() if column not in folders}
-        payload = record if FEEDS[name].sections else [record]
+        payload = record if declared.sections else [record]
         write_file(folder / f"{number}.json", to_json(payload, indent=1))
-    assert_same_rows(read_feed(spark, str(tmp_path), FEEDS[name]), feed(spark, name, rows))
+    assert_same_rows(read_feed(spark, str(tmp_path), declared), feed(spark, name, rows))
 
 
 def test_payloads_may_quote_numbers_lack_fields_and_repeat(spark, tmp_path):

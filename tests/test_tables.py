@@ -100,6 +100,19 @@ def test_changes_that_a_table_cannot_take_are_refused(table, rows):
         table(keys=["key"]).merge(rows(a=2))
 
 
+def test_a_table_is_not_started_on_top_of_plain_files(table, rows):
+    rows(a=1).write.parquet(table().path)
+    with pytest.raises(ValueError, match="holds other files"):
+        table().replace(rows(b=2))
+
+
+def test_staged_rows_are_removed_after_their_block(spark, rows):
+    with storage.staged(rows(a=1)) as kept:
+        files = kept.inputFiles()
+        assert kept.collect() == [("a", 1)]
+    assert files and not any(storage.exists(spark, path) for path in files)
+
+
 def test_materialized_rows_lie_in_the_folder_that_the_session_names(spark, rows):
     kept = storage.materialize(rows(a=1))
     assert kept.collect() == [("a", 1)]
