@@ -147,13 +147,16 @@ def _search(
 def _closest(
     seekers: pd.DataFrame, members: pd.DataFrame, keys: list[str], count: int, unlike: str
 ) -> pd.DataFrame:
-    axes = zip(np.stack(seekers["vector"]).T, np.stack(members["vector"]).T)
-    distances = np.sqrt(sum(np.subtract.outer(mine, theirs) ** 2 for mine, theirs in axes))
+    mine, theirs = np.stack(seekers["vector"]), np.stack(members["vector"])
+    # Squared distances less a constant per seeker: enough to choose by, and one matrix product.
+    remoteness = (theirs**2).sum(axis=1) - 2 * mine @ theirs.T
     kinds, _ = pd.factorize(pd.concat([seekers[unlike], members[unlike]]))
-    distances[np.equal.outer(kinds[: len(seekers)], kinds[len(seekers) :])] = np.inf
+    alike = np.equal.outer(kinds[: len(seekers)], kinds[len(seekers) :])
+    remoteness[alike] = np.inf
 
-    best = np.argsort(distances, axis=1, kind="stable")[:, :count]
-    nearest = np.take_along_axis(distances, best, axis=1)
+    best = np.argpartition(remoteness, min(count, len(members)) - 1, axis=1)[:, :count]
+    nearest = np.linalg.norm(mine[:, None] - theirs[best], axis=2)
+    nearest[np.take_along_axis(alike, best, axis=1)] = np.inf
     seeker, place = np.nonzero(nearest < seekers[["radius"]].to_numpy())
     similar = {f"similar_{key}": members[key].to_numpy()[best[seeker, place]] for key in keys}
     return seekers[keys].iloc[seeker].assign(**similar, distance=nearest[seeker, place])
