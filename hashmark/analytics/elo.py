@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hashmark.analytics.games import results, win_credit
 from hashmark.functions.football import season_phase
 from hashmark.operators.joins import append, lookup
+from hashmark.sources.schemas import SEASON_WEEK
 from hashmark.sources.storage import materialize
 
 # The task code travels with the job, so that executors need no copy of this package.
@@ -46,12 +47,14 @@ def season_ratings(
 ) -> DataFrame:
     """Each team's number of games, final rating and peak rating in every season that it played.
 
-    After a week, a team moves by ``step`` times its mean of score minus expected score.
+    After a week, a team moves by ``step`` times its mean of score minus expected score. A game
+    whose week is unknown has no place in the order and is left out.
     """
     # The week's place in its season, as one number.
     turn = (season_phase().cast("bigint") * 2**32 + F.col("week")).alias("turn")
     meetings = materialize(
         results(games)
+        .dropna(subset=SEASON_WEEK)
         .groupBy("year", turn, "team", "opponent")
         .agg(F.count("*").alias("games"), F.sum(win_credit()).alias("credit"))
         # With each large week in files of its own, a step skips the games of all the others.

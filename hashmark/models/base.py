@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from hashmark.functions.numbers import clamp
 from hashmark.sources.storage import materialize
 from hashmark.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 
 # Log odds are limited to this, which keeps every chance strictly between 0 and 1.
@@ -81,6 +84,7 @@ class LinearModel(ABC):
             *(F.min(name) < F.max(name) for name in features),
         ).first()
         if size is None or (cls.family == "binomial" and mean in (0, 1)):
+            log.warning("%s has nothing to learn from and predicts a constant", cls.__name__)
             return {}
 
         names = [name for name, varying in zip(features, varies) if varying]

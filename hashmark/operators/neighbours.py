@@ -38,7 +38,7 @@ def nearest_neighbours(
     unlike: str,
     cell_points: int = CELL_POINTS,
 ) -> DataFrame:
-    """Find each point's ``count`` nearest points by Euclidean distance.
+    """Find each point's ``count`` nearest points by Euclidean distance; of ties, any may be taken.
 
     Args:
         keys: the non-null columns that identify a point.
@@ -148,7 +148,9 @@ def _closest(
     seekers: pd.DataFrame, members: pd.DataFrame, keys: list[str], count: int, unlike: str
 ) -> pd.DataFrame:
     mine, theirs = np.stack(seekers["vector"]), np.stack(members["vector"])
-    # Squared distances less a constant per seeker: enough to choose by, and one matrix product.
+    # Squared distances less a constant per seeker are enough to choose by, and take one matrix
+    # product. Measuring from the middle of the cell keeps that precise.
+    mine, theirs = mine - theirs.mean(axis=0), theirs - theirs.mean(axis=0)
     remoteness = (theirs**2).sum(axis=1) - 2 * mine @ theirs.T
     kinds, _ = pd.factorize(pd.concat([seekers[unlike], members[unlike]]))
     alike = np.equal.outer(kinds[: len(seekers)], kinds[len(seekers) :])

@@ -42,10 +42,10 @@ def write_partitioned_plays(
 ) -> DataFrame:
     """Store the plays by season and week in both formats, and sum up each folder as read back."""
     output_dir = output_folder(spark, output_dir, "write_partitioned_plays")
-    checksums = {
-        format: week_checksums(sink_partitioned(spark, data_dir, output_dir, PLAYS.name, format))
-        for format in ("json", "parquet")
-    }
+    checksums = {}
+    for format in ("json", "parquet"):
+        stored = sink_partitioned(spark, data_dir, f"{output_dir}/{format}", PLAYS.name, format)
+        checksums[format] = week_checksums(stored)
     return append_labelled("format", checksums)
 
 

@@ -1,6 +1,6 @@
 """Reading the feeds of a data folder with their declared schemas.
 
-A feed may be stored in any of three forms, which are looked for in this order:
+A feed is stored in one of three forms:
 
 * ``<feed>.parquet``: a Parquet file, a folder of them, or a table that a job has written;
 * ``<feed>.jsonl``: the same with one JSON object per line;
@@ -11,6 +11,8 @@ Folders named ``column=value`` supply that column, and filters on it skip the ot
 
 from __future__ import annotations
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
         return read(spark, f"{data_dir}/{feed.name}", feed)
     if table.exists():
         return without_nan(table.read())
+    if table.was_started():
+        raise FileNotFoundError(f"the first write to {table.path} has not been completed")
     options = FORMAT_OPTIONS[table.format]
     rows = spark.read.load(storage.escape(table.path), table.format, feed.schema, **options)
     return without_nan(rows.select(*feed.schema.names))
@@ -47,7 +51,7 @@ def stream_feed(
 ) -> DataFrame:
     """The Parquet or JSON-lines files of a feed as a stream, in the order of their arrival."""
     table = _stored_table(spark, data_dir, feed)
-    if table is None or table.exists():
+    if table is None or table.was_started():
         raise ValueError(f"{feed.name} can only be streamed from plain Parquet or JSON-lines files")
     path = storage.escape(table.path)
     if not storage.is_folder(spark, table.path):
@@ -62,9 +66,10 @@ def read_payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Decode a folder of JSON files, each an array of records or a single record.
 
     Values are read by the rules of ``json_text.read_as``, and folder names win over fields of the
-    same name. Elements without any of the feed's fields are no records and are skipped. A file that
-    is no payload at all, such as an error message, fails the job with its name; to set such answers
-    aside instead, load them as responses.
+    same name. A record without ``fetched_at`` was fetched when its file was last modified. Elements
+    without any of the feed's fields are no records and are skipped. A file that is no payload at
+    all, such as an error message, fails the job with its name; to set such answers aside instead,
+    load them as responses.
     """
     files = _read_files(spark, folder)
     in_folders = [field for field in feed.schema if field.name in files.columns]
@@ -75,15 +80,18 @@ def read_payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     complaint = F.raise_error(F.concat(F.lit(f"not a payload of {feed.name}: "), "_path"))
     listed = F.filter(json_text.whole_array(text), lambda item: json_text.has_any(item, names))
     records = F.coalesce(listed, json_text.whole_document(text, names), complaint)
-    return (
+    rows = (
         files.withColumn("_record", F.explode(records))
         .withColumn("_members", json_text.members(F.col("_record"), names))
         .select(
+            "_modified",
             *(F.col(field.name).cast(field.dataType) for field in in_folders),
             *json_text.read_members(F.col("_members"), in_records),
         )
-        .select(*feed.schema.names)
     )
+    if "fetched_at" in names:
+        rows = rows.withColumn("fetched_at", F.coalesce("fetched_at", "_modified"))
+    return rows.select(*feed.schema.names)
 
 
 def read_response_files(spark: SparkSession, folder: str, feed: Feed = RESPONSES) -> DataFrame:
@@ -98,22 +106,24 @@ def read_response_files(spark: SparkSession, folder: str, feed: Feed = RESPONSES
         "fetched_at": F.col("_modified"),
         "body": F.col("_text"),
     }
-    path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    whole_path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    path = F.substring_index(whole_path, f"/{PurePosixPath(folder).name}/", -1)
     for field in feed.schema:
-        in_path = F.regexp_substr(path, F.lit(f"(?<=/{field.name}=)[^/]+(?=/)"))
+        in_path = F.regexp_substr(path, F.lit(f"(?<=(?:^|/){field.name}=)[^/]+(?=/)"))
         given.setdefault(field.name, in_path.try_cast(field.dataType))
     return files.select(*(given[name].alias(name) for name in feed.schema.names))
 
 
 def _stored_table(spark: SparkSession, data_dir: str, feed: Feed) -> Table | None:
     """The feed's Parquet or JSON-lines location, or ``None`` if it is a folder of payloads."""
-    for format in _SUFFIXES:
-        table = feed_table(spark, data_dir, feed, format)
-        if storage.exists(spark, table.path):
-            return table
-    if not storage.exists(spark, f"{data_dir}/{feed.name}"):
+    tables = (feed_table(spark, data_dir, feed, format) for format in _SUFFIXES)
+    forms = {f"{data_dir}/{feed.name}": None, **{table.path: table for table in tables}}
+    found = [path for path in forms if storage.exists(spark, path)]
+    if not found:
         raise FileNotFoundError(f"{data_dir} holds no feed named {feed.name}")
-    return None
+    if len(found) > 1:
+        raise ValueError(f"{feed.name} is stored more than once: {', '.join(found)}")
+    return forms[found[0]]
 
 
 def _read_files(spark: SparkSession, folder: str, **options: bool) -> DataFrame:

@@ -91,8 +91,10 @@ class Intake:
             ("rejected_elements", self.rejected_elements()),
         ):
             table = Table(rows.sparkSession, f"{output_dir}/{name}.parquet")
-            write = table.replace if batch is None else table.append
-            write(rows, batch)
+            if batch is None:
+                table.replace(rows)
+            else:
+                table.append(rows, batch)
 
     def require_clean(self) -> None:
         """Raise ``BadResponseError`` for the first response that failed or lost an element."""

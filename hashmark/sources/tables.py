@@ -1,9 +1,10 @@
 """Stored tables that change in whole steps and never lose what was written before.
 
-Every write is an ordinary Spark write into a new, numbered folder below the table::
+Every write is an ordinary Spark write into a new folder below the table. Its name tells the range
+of versions that it stands for and what kind of change it is::
 
-    plays.parquet/00000000-replace-1f3a9c02/year=2019/season_type=regular/week=1/part-...
-    plays.parquet/00000001-partitions-77b0e4d1/year=2019/season_type=regular/week=9/part-...
+    plays.parquet/v0-0-replace-1f3a9c02/year=2019/season_type=regular/week=1/part-...
+    plays.parquet/v1-1-partitions-77b0e4d1/year=2019/season_type=regular/week=9/part-...
 
 A folder counts once Spark has put its ``_SUCCESS`` file there. So readers never see half a write,
 and a job that stops midway leaves the previous table readable. Nothing is deleted here:
@@ -37,14 +38,14 @@ FORMAT_OPTIONS = {
 }
 
 _REPLACE, _APPEND, _PARTITIONS, _MERGE = "replace", "append", "partitions", "merge"
-_VERSION_FOLDERS = "[0-9]" * 8 + "-{replace,append,partitions,merge}-*"
-_VERSION = "_version"
+_FOLDERS = "v[0-9]*-[0-9]*-{replace,append,partitions,merge}-*"
 # The folder name for empty text, which Spark would otherwise file under null.
 _EMPTY_TEXT = "__EMPTY__"
 
 
-class _Version(NamedTuple):
-    number: int
+class _Write(NamedTuple):
+    first: int
+    last: int
     kind: str
     folder: str
 
@@ -53,15 +54,16 @@ class _Version(NamedTuple):
 class Table:
     """A stored table. Between two calls of ``replace`` it takes only one kind of change.
 
-    Each writing method takes an optional ``version`` number. Writing a number again has the effect
-    of writing it once, which lets a stream use its batch id to write exactly once.
+    ``append`` and ``merge`` take an optional ``version`` number. Writing the latest number again
+    has the effect of writing it once, which lets a stream use its batch id to write exactly once.
 
     Attributes:
         schema: the columns to read; Parquet tables that hold rows can do without.
         partition_by: the columns that name the folders of a write.
         keys: the columns that identify a row for ``merge``.
         format: "parquet", or "json" for one object per line.
-        max_merges: the number of merges after which they are folded into one full version.
+        fold_every: so many appends or merges are folded into one, and so many folds in turn. A long
+            stream thus leaves few folders to read and rewrites each row only a few times.
     """
 
     spark: SparkSession
@@ -70,83 +72,90 @@ class Table:
     partition_by: Sequence[str] = ()
     keys: Sequence[str] = ()
     format: str = "parquet"
-    max_merges: int = 32
+    fold_every: int = 16
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return any(self._newest_first())
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, _REPLACE, version)
+    def was_started(self) -> bool:
+        """Whether any write has been begun, completed or not."""
+        return bool(self._writes())
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows to the table."""
-        self._write(rows, _APPEND, version)
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._write(rows, _REPLACE, 0, self._next_version(_REPLACE))
 
-    def replace_partitions(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that has one of these rows, and leave the others alone."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
-        self._write(rows, _PARTITIONS, version)
+        version = self._next_version(_PARTITIONS)
+        self._write(rows, _PARTITIONS, version, version)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows to the table."""
+        self._add(rows, _APPEND, version)
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key, writing only them; a key must not come twice."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to merge by")
-        number = self._write(rows, _MERGE, version)
-        if len(self._live()) > self.max_merges:
-            self.replace(self.read(before=number + 1), number)
+        self._add(rows, _MERGE, version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the table now, or as they were before a version."""
-        versions = self._live(before)
-        if not versions:
-            return self._no_rows()
-        if len(versions) > 1 and versions[-1].kind == _PARTITIONS:
-            return self._newest_partitions(versions)
-        if len(versions) > 1 and versions[-1].kind == _MERGE:
-            return self._newest_rows(versions)
-        if self.partition_by:
-            return reduce(DataFrame.unionByName, (self._scan([v.folder]) for v in versions))
-        return self._scan([v.folder for v in versions])
+        return self._combine(sorted(self._newest_first(before)))
 
     def superseded(self) -> list[str]:
-        """The replaced and abandoned folders that ``read()`` no longer needs."""
-        live = self._live()
-        newest = live[-1].number if live else -1
-        return [v.folder for v in self._written() if v.number <= newest and v not in live]
-
-    def _version(self, name: str) -> _Version:
-        number, kind, _ = name.split("-", 2)
-        return _Version(int(number), kind, f"{self.path}/{name}")
-
-    def _written(self) -> list[_Version]:
-        return sorted(map(self._version, storage.find(self.spark, self.path, _VERSION_FOLDERS)))
-
-    def _newest_first(self, before: int | None = None) -> Iterator[_Version]:
-        """One complete folder per version number, back to the last full version."""
-        for version in reversed(self._written()):
-            wanted = before is None or version.number < before
-            if wanted and storage.exists(self.spark, f"{version.folder}/_SUCCESS"):
-                yield version
-                if version.kind == _REPLACE:
-                    return
-                before = version.number
-
-    def _live(self, before: int | None = None) -> list[_Version]:
-        return sorted(self._newest_first(before))
-
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> int:
-        last = next(self._newest_first(), None)
-        if last is None and not self._written() and not storage.is_vacant(self.spark, self.path):
-            raise ValueError(f"{self.path} holds other files, which a table there would hide")
-        if last and kind != _REPLACE and last.kind not in (_REPLACE, kind):
-            raise ValueError(f"{self.path} takes '{last.kind}' writes, not '{kind}'")
-        if number is None:
-            number = last.number + 1 if last else 0
-        elif last and number < last.number:
-            raise ValueError(f"{self.path} is already at version {last.number}, beyond {number}")
+        """The folders that neither the current version nor the one before it needs."""
+        current = list(self._newest_first())
+        if not current:
+            return []
+        needed = {*current, *self._newest_first(before=current[0].last)}
+        return [w.folder for w in self._writes() if w.last <= current[0].last and w not in needed]
+
+    def _writes(self) -> list[_Write]:
+        """All folders, the newest first, and of equally new ones that with the widest range."""
+        writes = []
+        for name in storage.find(self.spark, self.path, _FOLDERS):
+            first, last, kind, _ = name.removeprefix("v").split("-", 3)
+            writes.append(_Write(int(first), int(last), kind, f"{self.path}/{name}"))
+        return sorted(writes, key=lambda write: (-write.last, write.first))
+
+    def _newest_first(self, before: int | None = None) -> Iterator[_Write]:
+        """The complete folders that cover every version once."""
+        for write in self._writes():
+            wanted = before is None or write.last < before
+            if wanted and storage.exists(self.spark, f"{write.folder}/_SUCCESS"):
+                yield write
+                before = write.first
+
+    def _next_version(self, kind: str, requested: int | None = None) -> int:
+        newest = next(self._newest_first(), None)
+        if newest is None:
+            if not self.was_started() and not storage.is_vacant(self.spark, self.path):
+                raise ValueError(f"{self.path} holds other files, which a table there would hide")
+            return requested or 0
+        if kind != _REPLACE and newest.kind not in (_REPLACE, kind):
+            raise ValueError(f"{self.path} takes '{newest.kind}' writes, not '{kind}'")
+        if requested is not None and requested < newest.last:
+            raise ValueError(f"{self.path} is already at version {newest.last}")
+        return newest.last + 1 if requested is None else requested
+
+    def _add(self, rows: DataFrame, kind: str, requested: int | None) -> None:
+        version = self._next_version(kind, requested)
+        self._write(rows, kind, version, version)
+        span = 1
+        while (version + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        if span > 1:
+            recent = (w for w in self._newest_first() if w.kind == kind and w.last > version - span)
+            parts = sorted(recent)
+            if len(parts) > 1:
+                self._write(self._combine(parts), kind, parts[0].first, version)
+
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> None:
         if self.partition_by:
             # Gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -156,61 +165,65 @@ class Table:
             .options(**FORMAT_OPTIONS[self.format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
-            .save(f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
+            .save(f"{self.path}/v{first}-{last}-{kind}-{uuid.uuid4().hex[:8]}")
         )
-        return number
 
-    def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
-        rows = self.spark.read.load(
-            [storage.escape(folder) for folder in folders],
-            self.format,
-            self.schema,
-            **FORMAT_OPTIONS[self.format],
-            **options,
-        )
+    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            return self._no_rows()
+        if len(writes) > 1 and writes[-1].kind == _PARTITIONS:
+            return self._newest_partitions(writes)
+        if len(writes) > 1 and writes[-1].kind == _MERGE:
+            return self._newest_rows(writes)
         if self.partition_by:
-            rows = rows.replace(_EMPTY_TEXT, "", list(self.partition_by))
-        return rows.to(self.schema.toNullable()) if self.schema else rows
+            return reduce(DataFrame.unionByName, (self._scan([w.folder]) for w in writes))
+        return self._scan([write.folder for write in writes])
 
-    def _no_rows(self) -> DataFrame:
-        if self.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    def _newest_partitions(self, versions: Sequence[_Version]) -> DataFrame:
+    def _newest_partitions(self, writes: Sequence[_Write]) -> DataFrame:
         if not self.partition_by:
             raise ValueError(f"reading {self.path} needs its partition columns")
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
         seen: set[str] = set()
         scans = []
-        for version in reversed(versions):
-            fresh = sorted(set(storage.find(self.spark, version.folder, pattern)) - seen)
+        for write in reversed(writes):
+            fresh = sorted(set(storage.find(self.spark, write.folder, pattern)) - seen)
             if fresh:
-                folders = [f"{version.folder}/{partition}" for partition in fresh]
-                scans.append(self._scan(folders, basePath=version.folder))
+                folders = [f"{write.folder}/{partition}" for partition in fresh]
+                scans.append(self._scan(folders, basePath=write.folder))
                 seen.update(fresh)
         return reduce(DataFrame.unionByName, scans) if scans else self._no_rows()
 
-    def _newest_rows(self, versions: Sequence[_Version]) -> DataFrame:
-        """The first version, which is the large one, is only filtered and never aggregated."""
+    def _newest_rows(self, writes: Sequence[_Write]) -> DataFrame:
+        """The first folder, which is the large one, is only filtered and never aggregated."""
         if not self.keys:
             raise ValueError(f"reading {self.path} needs its keys")
-        first, *later = versions
+        oldest, *later = writes
         merged = reduce(
             DataFrame.unionByName,
-            (self._scan([v.folder]).withColumn(_VERSION, F.lit(v.number)) for v in later),
+            (self._scan([w.folder]).withColumn("_version", F.lit(w.last)) for w in later),
         )
-        base = self._scan([first.folder])
+        base = self._scan([oldest.folder])
         untouched = base.join(merged.select(*self.keys), list(self.keys), "left_anti")
-        changed = latest(merged, self.keys, [_VERSION]) if len(later) > 1 else merged
-        return untouched.unionByName(changed.drop(_VERSION)).select(*base.columns)
+        changed = latest(merged, self.keys, ["_version"]) if len(later) > 1 else merged
+        return untouched.unionByName(changed.drop("_version")).select(*base.columns)
+
+    def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
+        paths = [storage.escape(folder) for folder in folders]
+        options |= FORMAT_OPTIONS[self.format]
+        rows = self.spark.read.load(paths, self.format, self.schema, **options)
+        if self.partition_by:
+            rows = rows.replace(_EMPTY_TEXT, "", list(self.partition_by))
+        return rows.to(self.schema.toNullable()) if self.schema else rows
+
+    def _no_rows(self) -> DataFrame:
+        if self.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(1).select(*nulls).limit(0)
 
 
-def store(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), format: str = "parquet"
-) -> DataFrame:
-    """Make rows the content of the table at a path, and return them as read back from it."""
-    table = Table(rows.sparkSession, path, rows.schema, partition_by, format=format)
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make rows the content of the Parquet table at a path, and return them as read back."""
+    table = Table(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
     return table.read()

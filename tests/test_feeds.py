@@ -7,6 +7,7 @@ import pytest
 from hashmark.plans import feeds
 from hashmark.plans.box_scores import team_box_scores
 from hashmark.plans.maintenance import sink_partitioned
+from hashmark.plans.teams import team_profiles
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import BIGINT, PLAYS, RESPONSES, STORED_FEEDS, STRING, struct
 from tests.builders import NAN, feed, game, play, to_json, write_feeds, write_file
@@ -111,9 +112,10 @@ def test_the_declared_schema_can_be_replaced(spark, tmp_path):
 
 
 def test_response_files_take_their_request_from_the_folders(spark, tmp_path):
-    write_file(tmp_path / "responses/dataset=plays" / WEEK_FOLDER / "a b+.json", "[1]")
-    write_file(tmp_path / "responses/dataset=box_scores/game_id=7/a.json", "{}")
-    found = keyed(read_feed(spark, str(tmp_path), RESPONSES), "dataset")
+    data = tmp_path / "dataset=football" / "year=2024"
+    write_file(data / "responses/dataset=plays" / WEEK_FOLDER / "a b+.json", "[1]")
+    write_file(data / "responses/dataset=box_scores/game_id=7/a.json", "{}")
+    found = keyed(read_feed(spark, str(data), RESPONSES), "dataset")
     plays, box_score = found["plays"], found["box_scores"]
     assert (plays["year"], plays["week"], plays["game_id"], plays["body"]) == (2019, 1, None, "[1]")
     assert (box_score["year"], box_score["game_id"]) == (None, 7)
@@ -147,3 +149,21 @@ def test_an_unknown_period_is_refused(spark, small_data):
 def test_a_missing_feed_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no feed named plays"):
         read_feed(spark, str(tmp_path), PLAYS)
+
+
+def test_payloads_without_a_fetch_time_still_give_profiles(spark, tmp_path):
+    as_sent = {name: value for name, value in play(1).items() if name not in PLAYS.request}
+    write_file(tmp_path / "plays" / WEEK_FOLDER / "a.json", to_json([as_sent]))
+    assert values(team_profiles(spark, str(tmp_path)), "offense_success") == [1.0]
+
+
+def test_a_feed_stored_in_two_forms_is_refused(spark, tmp_path):
+    write_file(tmp_path / "plays.jsonl", '{"play_id": 1}')
+    with pytest.raises(ValueError, match="stored more than once"):
+        read_feed(spark, write_feeds(tmp_path, plays=[play(2)]), PLAYS)
+
+
+def test_a_table_whose_first_write_never_finished_is_refused(spark, tmp_path):
+    (tmp_path / "plays.parquet" / "v0-0-replace-stopped").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="has not been completed"):
+        read_feed(spark, str(tmp_path), PLAYS)

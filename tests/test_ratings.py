@@ -10,7 +10,7 @@ from hashmark.analytics import elo
 from hashmark.plans import plays, ratings, sql_for
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import GAMES
-from tests.builders import play, write_feeds
+from tests.builders import feed, game, play, write_feeds
 from tests.chaos import chaotic_feeds
 from tests.compare import keyed, run_sql
 
@@ -94,6 +94,12 @@ def test_elo_follows_the_weeks_in_order_however_they_are_split(spark, data, resu
     assert_rated(elo.season_ratings(listings, task_meetings=task_meetings), expected)
 
 
+def test_elo_leaves_out_a_game_without_a_week(spark):
+    games = feed(spark, "games", [game(1), game(2, week=None)])
+    expected = {(2019, "A"): (1, 1516, 1516), (2019, "B"): (1, 1484, 1484)}
+    assert_rated(elo.season_ratings(games), expected)
+
+
 def test_drive_chances_solve_the_chain(spark, data):
     moves = f"""
         SELECT [

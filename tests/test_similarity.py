@@ -53,6 +53,12 @@ def test_neighbours_are_exact_however_the_cells_fall(spark, configure, size, cel
     assert_true_neighbours(found, points, 5)
 
 
+def test_neighbours_are_exact_for_large_integer_coordinates(spark):
+    points = {(1, f"t{n}"): np.array([10**9 + n * n]) for n in range(12)}
+    rows = frame(spark, "year int, team string, x int", [(*key, *x) for key, x in points.items()])
+    assert_true_neighbours(nearest_neighbours(rows, ["year", "team"], ["x"], 2, "team"), points, 2)
+
+
 def test_similar_teams_are_the_true_nearest(spark, medium_data):
     found = teams.similar_teams(spark, medium_data)
     assert_true_neighbours(found, season_points(medium_data, RANKS), 5)

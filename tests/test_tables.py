@@ -40,7 +40,9 @@ def test_replacing_keeps_the_old_files_and_reports_them(table, rows):
     earlier = stored.read()
     stored.replace(rows(b=2))
     assert (content(stored), earlier.collect()) == ([("b", 2)], [("a", 1)])
-    assert [Path(folder).name[:16] for folder in stored.superseded()] == ["00000000-replace"]
+    assert stored.superseded() == []
+    stored.replace(rows(c=3))
+    assert [Path(folder).name[:12] for folder in stored.superseded()] == ["v0-0-replace"]
 
 
 def test_a_version_that_is_written_twice_counts_once(table, rows):
@@ -64,18 +66,28 @@ def test_files_without_the_success_marker_are_invisible(table, rows):
     stored = table()
     stored.replace(rows(a=1))
     unmarked = rows(a=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{stored.path}/00000001-replace-stopped")
+    unmarked.parquet(f"{stored.path}/v0-1-replace-stopped")
     assert content(stored) == [("a", 1)]
 
 
-def test_merges_replace_by_key_and_are_folded_when_they_pile_up(table, rows):
-    stored = table(keys=["key"], max_merges=3)
-    for batch in (rows(a=1, b=1), rows(b=2, c=2), rows(c=None)):
-        stored.merge(batch)
-    assert (content(stored), stored.superseded()) == ([("a", 1), ("b", 2), ("c", None)], [])
-    stored.merge(rows(a=4))
-    assert (content(stored), len(stored.superseded())) == ([("a", 4), ("b", 2), ("c", None)], 4)
-    assert content(stored, before=3) == [("a", 1), ("b", 2), ("c", None)]
+@pytest.mark.parametrize("kind", ["append", "merge"])
+def test_small_writes_are_folded_in_tiers_and_the_first_is_never_rewritten(table, rows, kind):
+    stored = table(keys=["key"], fold_every=2)
+    stored.replace(rows(a=0, z=0))
+    history = [[("a", 0), ("z", 0)]]
+    for version, key in enumerate("abacbad", start=1):
+        value = None if version == 5 else version
+        for _ in range(2 if version == 3 else 1):
+            getattr(stored, kind)(rows(**{key: value}), version)
+        earlier = [row for row in history[-1] if kind == "append" or row[0] != key]
+        history.append(sorted([*earlier, (key, value)], key=repr))
+        assert content(stored) == history[-1]
+
+    assert content(stored, before=7) == history[6]
+    read = {Path(path).parent.name[:4] for path in stored.read().inputFiles()}
+    assert read == {"v0-0", "v1-7"}
+    still_needed = {Path(path).parent.name for path in stored.read(before=7).inputFiles()}
+    assert still_needed.isdisjoint(Path(folder).name for folder in stored.superseded())
 
 
 @pytest.mark.parametrize("format", ["parquet", "json"])
