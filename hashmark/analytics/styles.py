@@ -29,5 +29,5 @@ def similar_seasons(prepared: DataFrame, count: int = 5) -> DataFrame:
 
 def playing_styles(prepared: DataFrame, count: int = 5) -> DataFrame:
     """Cluster the seasons by efficiency, explosiveness and run tendency."""
-    points = measure_teams(prepared, STYLE_MEASURES, by=["year"], ranked=False).dropna()
+    points = measure_teams(prepared, STYLE_MEASURES, by=["year"], ranked=False)
     return cluster(points, _SEASON, STYLE_MEASURES, count).withColumnRenamed("cluster", "style")

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hashmark.functions.numbers import finite
 from hashmark.operators.joins import lookup
 from hashmark.sources.storage import materialize
 
@@ -24,9 +25,10 @@ def cluster(
 
     Each feature is standardised by its mean and population standard deviation, and a constant one
     becomes 0. A centre is the mean of its points. The grouping depends only on the values, not on
-    the order or the partitioning of the rows.
+    the order or the partitioning of the rows. A row with a missing or infinite feature is no point.
     """
-    points = materialize(points.select(*keys, *features))
+    known = (finite(F.col(name)).alias(name) for name in features)
+    points = materialize(points.select(*keys, *known).dropna(subset=list(features)))
     size, *moments = points.agg(F.count("*"), *map(_moments, features)).first()
     scaled = points.select(*keys, *map(_standardised, features, moments))
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from hashmark.sources.schemas import STORED_FEEDS
 
@@ -16,8 +17,9 @@ def run_sql(sql, data_dir):
         for name in (feed.name for feed in STORED_FEEDS):
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                # Read by Arrow: Parquet statistics leave out NaN, and DuckDB would trust them.
+                connection.register("arrived", pq.read_table(path))
+                connection.execute(f"CREATE TABLE {name} AS SELECT * FROM arrived")
         return connection.sql(sql).to_arrow_table()
 
 

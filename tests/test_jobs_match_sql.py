@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hashmark.plans import all_jobs, sql_for
@@ -11,17 +13,33 @@ JOBS = {name: job for name, job in all_jobs().items() if sql_for(name)}
 
 
 @pytest.fixture(scope="module")
-def chaotic_data(tmp_path_factory):
-    return write_feeds(tmp_path_factory.mktemp("chaos"), **chaotic_feeds(seed=1))
+def folders(tmp_path_factory, medium_data):
+    awkward = write_feeds(tmp_path_factory.mktemp("chaos"), **chaotic_feeds(seed=1))
+    return {"awkward": awkward, "realistic": medium_data}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql_on_awkward_rows(spark, chaotic_data, name):
-    expected = run_sql(sql_for(name), chaotic_data)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of every selected case. One tiny job leaves most cores idle."""
+
+    def run(name, rows):
+        return JOBS[name](spark, folders[rows]).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["rows"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        *((name, "awkward") for name in JOBS),
+        *((name, "realistic") for name in ("team_profiles", "upsert_plays", "pregame_matchups")),
+    ],
+)
+def test_job_matches_its_sql(folders, results, name, rows):
+    expected = run_sql(sql_for(name), folders[rows])
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, chaotic_data), expected)
-
-
-@pytest.mark.parametrize("name", ["team_profiles", "upsert_plays", "pregame_matchups"])
-def test_job_matches_its_sql_on_realistic_rows(spark, medium_data, name):
-    assert_same_rows(JOBS[name](spark, medium_data), run_sql(sql_for(name), medium_data))
+    assert_same_rows(results[name, rows].result(), expected)

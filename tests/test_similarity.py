@@ -97,7 +97,8 @@ def test_clusters_do_not_depend_on_row_order(spark):
     "values", [[0.0] * 60 + [0.001, 0.1, 10.0, 1000.0], [1.0, 1.0, 2.0], [3.0], []]
 )
 def test_few_distinct_points_each_get_their_own_cluster(spark, values):
-    rows = frame(spark, "id int, x double, y double", [(n, x, 0.1) for n, x in enumerate(values)])
+    points = [(n, x, 0.1) for n, x in enumerate([*values, None, float("inf")])]
+    rows = frame(spark, "id int, x double, y double", points)
     found = dicts(cluster(rows, ["id"], ["x", "y"], 5))
     assert len({row["cluster"] for row in found}) == len(set(values))
     assert [row["centre_distance"] for row in found] == pytest.approx([0] * len(values), abs=1e-9)
