@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import append, lookup
-from hashmark.sources.storage import materialize
+from hashmark.sources.storage import materialize, staged
 
 # The task code travels with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,25 +67,39 @@ def solve(
         return sweep(terms)
 
     crosses = F.col("source").isNotNull() & (block_of("source") != block_of("node"))
-    state, guess, remembered = materialize(sweep(terms.where(~crosses))), F.col("value"), []
-    for number in range(max_sweeps):
-        known = state.select(*by, F.col("node").alias("source"), guess.alias("_known"))
-        inflow = (
-            lookup(terms.where(crosses), known, [*by, "source"])
-            .groupBy(*keys)
-            .agg(F.sum(F.col("weight") * F.col("_known")).alias("weight"))
-        )
-        remembered = remembered[1 - _MIXED_SWEEPS :]
-        outcome = F.struct("value", (F.col("value") - F.col("_guess")).alias("change"))
-        state = materialize(
-            sweep(append([terms.where(~crosses), inflow]))
-            .transform(lookup, state.select(*keys, *remembered, guess.alias("_guess")), keys)
-            .select(*keys, "value", *remembered, outcome.alias(f"_sweep{number}"))
-        )
-        remembered.append(f"_sweep{number}")
-        movement, guess = _mix(state, remembered)
-        if movement <= tolerance:
-            return state.select(*keys, "value")
+    return _iterate(sweep, terms.where(~crosses), terms.where(crosses), by, tolerance, max_sweeps)
+
+
+def _iterate(
+    sweep: Callable[[DataFrame], DataFrame],
+    inner: DataFrame,
+    crossing: DataFrame,
+    by: Sequence[str],
+    tolerance: float,
+    max_sweeps: int,
+) -> DataFrame:
+    """Sweep until the values settle; the terms that cross blocks enter each sweep as constants."""
+    keys = [*by, "node"]
+    state, guess, remembered = materialize(sweep(inner)), F.col("value"), []
+    with ExitStack() as stored:
+        for number in range(max_sweeps):
+            known = state.select(*by, F.col("node").alias("source"), guess.alias("_known"))
+            inflow = (
+                lookup(crossing, known, [*by, "source"])
+                .groupBy(*keys)
+                .agg(F.sum(F.col("weight") * F.col("_known")).alias("weight"))
+            )
+            remembered = remembered[1 - _MIXED_SWEEPS :]
+            earlier = state.select(*keys, *remembered, guess.alias("_guess"))
+            outcome = F.struct("value", (F.col("value") - F.col("_guess")).alias("change"))
+            swept = lookup(sweep(append([inner, inflow])), earlier, keys)
+            remembered.append(f"_sweep{number}")
+            # The previous state is given up as soon as the next one is written.
+            with stored.pop_all():
+                state = stored.enter_context(staged(swept.withColumn(remembered[-1], outcome)))
+            movement, guess = _mix(state, remembered)
+            if movement <= tolerance:
+                return materialize(state.select(*keys, "value"))
     raise RuntimeError(f"the system did not settle within {max_sweeps} sweeps")
 
 

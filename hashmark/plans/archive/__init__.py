@@ -9,69 +9,69 @@ from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import GAMES
 
 
-def scan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def regular_season_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the plays of regular weeks 1 to 14 of all seasons."""
     return feeds.season_plays(spark, data_dir, year=None)
 
 
-def scan_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def regular_season_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the game listings of regular weeks 1 to 14 of all seasons."""
     return feeds.season_games(spark, data_dir, year=None)
 
 
-def scan_betting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def regular_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the betting lines of regular weeks 1 to 14 of all seasons."""
     return feeds.season_betting_lines(spark, data_dir, year=None)
 
 
-def scan_player_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def regular_season_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the player game logs of regular weeks 1 to 14 of all seasons."""
     return feeds.season_player_game_logs(spark, data_dir, year=None)
 
 
-def scan_team_recruiting(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_team_recruiting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the team recruiting rankings of all years."""
     return feeds.team_recruiting_class(spark, data_dir, year=None)
 
 
-def scan_player_recruiting(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_high_school_recruits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the high school recruits of all years."""
     return feeds.player_recruiting_class(spark, data_dir, year=None)
 
 
-def scan_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_adjusted_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the spread-adjusted win probability of every listed game."""
     listed = read_feed(spark, data_dir, GAMES).select("id")
     return feeds.game_win_probability(spark, data_dir, listed, spread_adjusted=True)
 
 
-def scan_player_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_outside_garbage_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flattened usage outside garbage time of all seasons."""
     return feeds.season_player_usage(spark, data_dir, year=None, exclude_garbage_time=True)
 
 
-def flatten_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_player_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the whole usage feed, in both of its variants."""
     return feeds.season_player_usage(spark, data_dir, year=None, exclude_garbage_time=None)
 
 
-def scan_predicted_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_down_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the predicted points of first downs."""
     return feeds.predicted_points_for_down(spark, data_dir, down=1)
 
 
-def union_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_predicted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the predicted points of all four downs as one flat table."""
     return feeds.predicted_points_for_down(spark, data_dir, down=range(1, 5))
 
 
-def week_range(
+def plays_of_weeks(
     spark: SparkSession, data_dir: str, week_start: int = 1, week_end: int = 15
 ) -> DataFrame:
     """Load the plays of a range of weeks, from all seasons and season types."""
     return feeds.season_plays(spark, data_dir, None, week_start, week_end, season_type=None)
 
 
-def single_week(spark: SparkSession, data_dir: str, week: int = 1) -> DataFrame:
+def games_of_week(spark: SparkSession, data_dir: str, week: int = 1) -> DataFrame:
     """Load the game listings of one regular week of all seasons."""
     return feeds.season_games(spark, data_dir, year=None, week_start=week, week_end=None)

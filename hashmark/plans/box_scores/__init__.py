@@ -15,7 +15,7 @@ _SUFFIXED = {name: suffix for name, suffix in TEAM_SECTIONS.items() if suffix}
 _UNSUFFIXED = {name: suffix for name, suffix in TEAM_SECTIONS.items() if not suffix}
 
 
-def scan_box_scores(spark: SparkSession, data_dir: str, game_id: int | None = None) -> DataFrame:
+def nested_box_scores(spark: SparkSession, data_dir: str, game_id: int | None = None) -> DataFrame:
     """Load the nested box score of one game, or those of all games."""
     return where_equal(read_feed(spark, data_dir, BOX_SCORES), game_id=game_id)
 
@@ -24,7 +24,7 @@ def team_box_scores(
     spark: SparkSession, data_dir: str, game_id: int | None = None, period: str = "total"
 ) -> DataFrame:
     """Flatten the box score of one game, or of all, into one wide row per team."""
-    return box_scores.team_rows(scan_box_scores(spark, data_dir, game_id), period)
+    return box_scores.team_rows(nested_box_scores(spark, data_dir, game_id), period)
 
 
 def first_half_box_scores(
@@ -36,51 +36,51 @@ def first_half_box_scores(
 
 def player_box_scores(spark: SparkSession, data_dir: str, game_id: int | None = None) -> DataFrame:
     """Flatten the box score of one game, or of all, into wide player rows."""
-    return box_scores.player_rows(scan_box_scores(spark, data_dir, game_id))
+    return box_scores.player_rows(nested_box_scores(spark, data_dir, game_id))
 
 
 def section_rows(spark: SparkSession, data_dir: str, section: str = "players.ppa") -> DataFrame:
     """List the entries of one section of all box scores."""
-    entries = nested.section_rows(scan_box_scores(spark, data_dir), ["game_id"], section, "entry")
+    entries = nested.section_rows(nested_box_scores(spark, data_dir), ["game_id"], section, "entry")
     return nested.flatten_struct(entries, "entry")
 
 
-def zip_team_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def teams_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which team each section has at each position, to spot sections in another order."""
     aligned = _aligned_teams(spark, data_dir)
     teams = (aligned[name]["team"].alias(f"team_{name}") for name in TEAM_SECTIONS)
     return aligned.select(*TEAM_KEYS, *teams)
 
 
-def join_player_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the player sections side by side, with every column of each."""
-    aligned = box_scores.align_players(scan_box_scores(spark, data_dir))
+    aligned = box_scores.align_players(nested_box_scores(spark, data_dir))
     fields = (f for name in PLAYER_SECTIONS for f in nested.fields_of(aligned, name, f"_{name}"))
     return nested.select_fields(aligned, PLAYER_KEYS, fields)
 
 
-def suffix_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the explosiveness and ppa sections under their suffixed names, for every period."""
     aligned = _aligned_teams(spark, data_dir)
     fields = box_scores.team_fields(aligned, _SUFFIXED)
     return nested.select_fields(aligned, TEAM_KEYS, nested.leaves(fields))
 
 
-def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the same two sections without their copies of the team name."""
     aligned = _aligned_teams(spark, data_dir)
     fields = box_scores.without_suffixed_teams(box_scores.team_fields(aligned, _SUFFIXED))
     return nested.select_fields(aligned, TEAM_KEYS, nested.leaves(fields))
 
 
-def extract_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_game_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the same two sections reduced to the figures of the whole game."""
     aligned = _aligned_teams(spark, data_dir)
     fields = box_scores.without_suffixed_teams(box_scores.team_fields(aligned, _SUFFIXED))
     return nested.select_fields(aligned, TEAM_KEYS, box_scores.for_period(fields))
 
 
-def first_column_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def plain_team_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the other team sections, in which the first column of each name wins."""
     aligned = _aligned_teams(spark, data_dir)
     fields = nested.first_of_each_name(box_scores.team_fields(aligned, _UNSUFFIXED))
@@ -88,4 +88,4 @@ def first_column_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _aligned_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return box_scores.align_teams(scan_box_scores(spark, data_dir))
+    return box_scores.align_teams(nested_box_scores(spark, data_dir))

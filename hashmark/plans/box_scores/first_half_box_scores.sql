@@ -4,4 +4,4 @@ SELECT whole.* REPLACE (
     passing_ppa_first_half AS passing_ppa,
     rushing_ppa_first_half AS rushing_ppa
 )
-FROM ${team_box_scores} whole JOIN ${suffix_section} USING (game_id, position)
+FROM ${team_box_scores} whole JOIN ${period_sections} USING (game_id, position)

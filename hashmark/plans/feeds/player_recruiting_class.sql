@@ -1 +1 @@
-SELECT * FROM ${scan_player_recruiting} WHERE year = 2019
+SELECT * FROM ${all_high_school_recruits} WHERE year = 2019

@@ -1 +1 @@
-SELECT * FROM ${union_grid} WHERE down = 3
+SELECT * FROM ${all_predicted_points} WHERE down = 3

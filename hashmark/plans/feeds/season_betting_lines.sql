@@ -1 +1 @@
-SELECT * FROM ${scan_betting_lines} WHERE year = 2019
+SELECT * FROM ${regular_season_lines} WHERE year = 2019

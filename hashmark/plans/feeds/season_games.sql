@@ -1 +1 @@
-SELECT * FROM ${scan_games} WHERE year = 2019
+SELECT * FROM ${regular_season_games} WHERE year = 2019

@@ -1 +1 @@
-SELECT * FROM ${scan_player_game_logs} WHERE year = 2019
+SELECT * FROM ${regular_season_game_logs} WHERE year = 2019

@@ -1 +1 @@
-SELECT * FROM ${scan_plays} WHERE year = 2019
+SELECT * FROM ${regular_season_plays} WHERE year = 2019

@@ -1 +1 @@
-SELECT * FROM ${scan_team_recruiting} WHERE year = 2019
+SELECT * FROM ${all_team_recruiting} WHERE year = 2019

@@ -136,25 +136,26 @@ def ingest_with_inferred_schema(
     return store(inference.inferred_records(intake), f"{output_dir}/inferred_{dataset}.parquet")
 
 
-def ingest_json(spark: SparkSession, data_dir: str, dataset: str = "games") -> DataFrame:
+def decoded_responses(spark: SparkSession, data_dir: str, dataset: str = "games") -> DataFrame:
     """Decode the responses of one dataset with its declared schema, storing nothing."""
     feed = feed_named(dataset, RAW_FEEDS)
     return decode(read_feed(spark, data_dir, RESPONSES), feed).records(feed)
 
 
-def stamp_grid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoded_grid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every grid record ever fetched, with the down and distance of its request."""
-    return ingest_json(spark, data_dir, PREDICTED_POINTS.name)
+    return decoded_responses(spark, data_dir, PREDICTED_POINTS.name)
 
 
-def union_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoded_play_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the credits, which are fetched one game at a time, into a single table."""
     return decode(read_feed(spark, data_dir, RESPONSES), GAME_PLAY_STATS).records(GAME_PLAY_STATS)
 
 
-def union_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_and_waiting_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the weeks of games that wait as responses to the stored ones, by column name."""
-    return append([read_feed(spark, data_dir, GAMES), ingest_json(spark, data_dir, GAMES.name)])
+    waiting = decoded_responses(spark, data_dir, GAMES.name)
+    return append([read_feed(spark, data_dir, GAMES), waiting])
 
 
 def _store_records(responses: DataFrame, feed: Feed, output_dir: str) -> DataFrame:

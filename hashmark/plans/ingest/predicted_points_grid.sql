@@ -8,4 +8,4 @@ WITH newest AS (
     )
 )
 SELECT down, distance, yard_line, predicted_points, response_id
-FROM ${stamp_grid_keys} JOIN newest USING (response_id)
+FROM ${decoded_grid_records} JOIN newest USING (response_id)

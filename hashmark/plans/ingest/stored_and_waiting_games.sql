@@ -1 +1 @@
-SELECT * FROM ${games_without_nan} UNION ALL BY NAME SELECT * FROM ${ingest_json}
+SELECT * FROM ${games_without_nan} UNION ALL BY NAME SELECT * FROM ${decoded_responses}

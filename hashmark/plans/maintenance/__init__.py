@@ -19,7 +19,7 @@ from hashmark.sources.storage import output_folder
 from hashmark.sources.updates import refresh_partitions, upsert
 
 
-def sink_partitioned(
+def copy_feed(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
@@ -30,7 +30,7 @@ def sink_partitioned(
 
     The output folder can serve as the data folder of other jobs.
     """
-    output_dir = output_folder(spark, output_dir, "sink_partitioned")
+    output_dir = output_folder(spark, output_dir, "copy_feed")
     feed = schemas.feed_named(dataset)
     table = feed_table(spark, output_dir, feed, format)
     table.replace(read_feed(spark, data_dir, feed))
@@ -44,7 +44,7 @@ def write_partitioned_plays(
     output_dir = output_folder(spark, output_dir, "write_partitioned_plays")
     checksums = {}
     for format in ("json", "parquet"):
-        stored = sink_partitioned(spark, data_dir, f"{output_dir}/{format}", PLAYS.name, format)
+        stored = copy_feed(spark, data_dir, f"{output_dir}/{format}", PLAYS.name, format)
         checksums[format] = week_checksums(stored)
     return append_labelled("format", checksums)
 

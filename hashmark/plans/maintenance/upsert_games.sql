@@ -4,7 +4,7 @@ SELECT * EXCLUDE (response_id, record_index),
         WHEN id IN (SELECT id FROM games) THEN 'updated'
         ELSE 'inserted'
     END AS action
-FROM ${union_weeks}
+FROM ${stored_and_waiting_games}
 QUALIFY 1 = row_number() OVER (
     PARTITION BY id ORDER BY fetched_at DESC, response_id DESC NULLS FIRST, record_index DESC
 )

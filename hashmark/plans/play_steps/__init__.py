@@ -101,14 +101,14 @@ def passing_downs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_plays(spark, data_dir).where(football.is_passing_down())
 
 
-def text_contains(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every row of the feed which of the two keywords its text holds."""
     return read_feed(spark, data_dir, PLAYS).select(
         *_DELIVERY, football.is_pass().alias("has_pass"), football.is_run().alias("has_run")
     )
 
 
-def arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+def margins_and_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every row of the feed the score margin, the spot and the unrepaired gain ratio."""
     return plays.with_gain_ratio(read_feed(spark, data_dir, PLAYS)).select(
         *_DELIVERY,
@@ -118,7 +118,7 @@ def arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conditional(spark: SparkSession, data_dir: str) -> DataFrame:
+def down_demands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every row of the feed its kind of down and the share that a success needs."""
     standard, passing = football.is_standard_down(), football.is_passing_down()
     kind = F.when(standard, "standard").when(passing, "passing")

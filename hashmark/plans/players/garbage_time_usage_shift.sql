@@ -2,7 +2,7 @@ WITH shares AS (
     SELECT year, team, player_id,
         max(overall) FILTER (exclude_garbage_time = 'false') AS all_usage,
         max(overall) FILTER (exclude_garbage_time = 'true') AS competitive_usage
-    FROM ${flatten_usage}
+    FROM ${all_player_usage}
     WHERE team IS NOT NULL AND overall IS NOT NULL AND exclude_garbage_time IN ('true', 'false')
     GROUP BY ALL
 )

@@ -1,6 +1,6 @@
 WITH rosters AS (
     SELECT year, team, player_id, coalesce(max(overall), 0) AS weight
-    FROM ${flatten_usage}
+    FROM ${all_player_usage}
     WHERE exclude_garbage_time = 'false' AND team IS NOT NULL
     GROUP BY ALL
 ), fates AS (

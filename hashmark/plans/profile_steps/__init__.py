@@ -82,7 +82,7 @@ def passing_down_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unranked(spark, data_dir, "pass_downs_run_rate")
 
 
-def percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def offense_success_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the offenses by success rate."""
     return _ranked(spark, data_dir, "offense_success")
 
@@ -117,23 +117,23 @@ def defense_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(spark, data_dir, *DEFENSE_MEASURES)
 
 
-def join_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def offense_success_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each offense's success rates on passes and on runs beside its overall one."""
     return _unranked(spark, data_dir, "offense_success", "passing_o_success", "rushing_o_success")
 
 
-def join_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+def profiles_from_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the defensive half to the offensive one, as for halves that were built apart."""
     halves = offense_profile(spark, data_dir), defense_profile(spark, data_dir)
     return profiles.join_measures(*halves)
 
 
-def metric_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_for_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all fourteen measures, without ranks, under their display names."""
     return profiles.with_display_names(_unranked(spark, data_dir, *MEASURES))
 
 
-def order_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_in_team_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all fourteen measures, without ranks, in team order."""
     return profiles.in_team_order(_unranked(spark, data_dir, *MEASURES))
 

@@ -8,7 +8,7 @@ WITH careers AS (
         END AS tier,
         max(u.overall) AS peak, min(u.year - r.year) AS wait
     FROM player_recruiting r
-    LEFT JOIN ${flatten_usage} u ON u.player_id = r.player_id AND u.year >= r.year
+    LEFT JOIN ${all_player_usage} u ON u.player_id = r.player_id AND u.year >= r.year
         AND u.exclude_garbage_time = 'false' AND u.overall IS NOT NULL
     GROUP BY ALL
 )

@@ -1 +1 @@
-SELECT * FROM ${union_games}
+SELECT * FROM ${decoded_play_stats}

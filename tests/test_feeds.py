@@ -6,7 +6,7 @@ import pytest
 
 from hashmark.plans import feeds
 from hashmark.plans.box_scores import team_box_scores
-from hashmark.plans.maintenance import sink_partitioned
+from hashmark.plans.maintenance import copy_feed
 from hashmark.plans.teams import team_profiles
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import BIGINT, PLAYS, RESPONSES, STORED_FEEDS, STRING, struct
@@ -128,7 +128,7 @@ def test_a_stored_feed_serves_as_input_and_its_folders_are_pruned(
 ):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     source = write_feeds(tmp_path / "in", plays=[play(n, week=n % 3) for n in range(9)])
-    sink_partitioned(spark, source, str(tmp_path / "out"), "plays", format)
+    copy_feed(spark, source, str(tmp_path / "out"), "plays", format)
     stored = feeds.season_plays(spark, str(tmp_path / "out"))
     assert_same_rows(stored, feeds.season_plays(spark, source))
     assert "< 15" in final_plan(stored).split("PartitionFilters")[1].split("PushedFilters")[0]

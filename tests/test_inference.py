@@ -18,7 +18,7 @@ def intake_of(spark, *bodies):
 
 
 def test_inferred_plays_equal_those_decoded_with_the_declared_schema(spark, medium_data):
-    declared = ingest.ingest_json(spark, medium_data, "plays")
+    declared = ingest.decoded_responses(spark, medium_data, "plays")
     inferred = ingest.ingest_with_inferred_schema(spark, medium_data)
     widened = {
         name: declared[name].cast(re.sub(r"\bint\b", "bigint", kind))
