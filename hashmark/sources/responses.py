@@ -144,7 +144,8 @@ def _take_in(
 ) -> Intake:
     wanted = dict.fromkeys([*names, *(feed.required for feed in feeds if feed.required)])
     elements = (
-        responses.withColumn("_elements", _elements(feeds))
+        _spread(responses)
+        .withColumn("_elements", _elements(feeds))
         .withColumn("status", _status(feeds))
         .withColumn("body", F.when(_has_failed(), F.col("body")))
         .select("*", F.posexplode_outer("_elements").alias("record_index", "_element"))
@@ -165,6 +166,14 @@ def _take_in(
     )
 
 
+def _spread(responses: DataFrame) -> DataFrame:
+    """Bodies compress so well that a scan with too few tasks for the cores can be much work."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.isStreaming or 2 * responses.rdd.getNumPartitions() > cores:
+        return responses
+    return responses.repartition(cores, "response_id")
+
+
 def _by_dataset(values: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("dataset") == name, value) for name, value in values.items()))
 
