@@ -15,6 +15,7 @@ from hashmark.operators.joins import lookup
 from hashmark.sources.storage import materialize
 
 _POINTS_PER_TASK = 200_000
+_MIN_TASKS = 4
 _SEEDS = range(5)
 
 
@@ -31,22 +32,7 @@ def cluster(
     points = materialize(points.select(*keys, *known).dropna(subset=list(features)))
     size, *moments = points.agg(F.count("*"), *map(_moments, features)).first()
     scaled = points.select(*keys, *map(_standardised, features, moments))
-
-    # The starting centres are drawn per partition, so the partitions are made reproducible. The
-    # last decimals, which vary with the order of summation, are kept out of it too.
-    vector = array_to_vector(F.array(*(F.round(name, 9) for name in features)))
-    arranged = (
-        scaled.repartition(max(math.ceil(size / _POINTS_PER_TASK), 1), *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("features", vector)
-    )
-    assigned = scaled.withColumn("cluster", F.lit(0))
-    for seed in _SEEDS if size > 1 else ():
-        k_means = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=30)
-        model = k_means.setSeed(seed).fit(arranged)
-        assigned = model.transform(scaled.withColumn("features", vector))
-        if sum(map(bool, model.summary.clusterSizes)) == len(model.clusterCenters()):
-            break
+    assigned = _assign(scaled, keys, features, clusters, size)
 
     centres = assigned.groupBy("cluster").agg(*(F.avg(n).alias(f"_centre_{n}") for n in features))
     squares = sum((F.col(name) - F.col(f"_centre_{name}")) ** 2 for name in features)
@@ -56,6 +42,26 @@ def cluster(
     )
 
 
+def _assign(
+    points: DataFrame, keys: Sequence[str], features: Sequence[str], clusters: int, size: int
+) -> DataFrame:
+    """Add ``cluster``, trying further seeds in the rare case that one is left without points."""
+    if size <= 1:
+        return points.withColumn("cluster", F.lit(0))
+    # The starting centres are drawn per partition, so the partitions are made reproducible. The
+    # last decimals, which vary with the order of summation, are kept out of it too.
+    vector = array_to_vector(F.array(*(F.round(name, 9) for name in features)))
+    points = points.withColumn("features", vector)
+    tasks = max(math.ceil(size / _POINTS_PER_TASK), _MIN_TASKS)
+    arranged = points.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    k_means = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=30)
+    for seed in _SEEDS:
+        model = k_means.setSeed(seed).fit(arranged)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
+    return model.transform(points)
+
+
 def _moments(name: str) -> Column:
     return F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation"))
 
