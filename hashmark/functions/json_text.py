@@ -26,8 +26,11 @@ _MEMBERS = T.MapType(T.StringType(), T.StringType())
 _INTEGER = r"\A *-?(?:0|[1-9][0-9]*) *\z"
 _NUMBER = r"\A *-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
 _UTC_SECOND = r"\A \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
-# Groups: date, hours and minutes, seconds, offset.
-_ISO_TIME = r"\A (\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# Groups: year, month, day, hour, minute, second, fraction, offset.
+_ISO_TIME = (
+    r"\A (\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 
 def mark(raw: Column) -> Column:
@@ -136,15 +139,17 @@ def content(string: Column) -> Column:
     return F.substr(string, F.lit(len(_MARK) + 1))
 
 
-def read_as(value: Column, data_type: T.DataType) -> Column:
+def read_as(value: Column, data_type: T.DataType, strict_text: bool = False) -> Column:
     """Convert a value to a Spark type. What does not fit is null and spoils nothing else.
 
     Numbers may be quoted and padded with spaces. An integer has no fraction or exponent. A
     timestamp is ISO 8601 text, in UTC unless it has an offset. In a text column a string is kept
-    exactly, and any other value gives its JSON text.
+    exactly, and any other value gives its JSON text in a normalised form, or with
+    ``strict_text`` null.
     """
     if isinstance(data_type, T.StringType):
-        return F.when(is_string(value), content(value)).otherwise(_unmark_nested(value))
+        string = F.when(is_string(value), content(value))
+        return string if strict_text else string.otherwise(_unmark_nested(value))
     if isinstance(data_type, T.IntegralType):
         return F.when(~is_string(value) | value.rlike(_INTEGER), value.try_cast(data_type))
     if isinstance(data_type, T.FractionalType):
@@ -154,17 +159,20 @@ def read_as(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.TimestampType):
         return _read_timestamp(value)
     if isinstance(data_type, T.ArrayType):
-        return F.transform(elements(value), lambda item: read_as(item, data_type.elementType))
+        inner = data_type.elementType
+        return F.transform(elements(value), lambda item: read_as(item, inner, strict_text))
     if isinstance(data_type, T.StructType):
         parsed = members(value, data_type.names)
-        typed = _once(parsed, lambda found: F.struct(*read_members(found, data_type)))
+        typed = _once(parsed, lambda found: F.struct(*read_members(found, data_type, strict_text)))
         return F.when(is_object(value), typed)
     raise TypeError(f"cannot read JSON as {data_type.simpleString()}")
 
 
-def read_members(parsed: Column, fields: Iterable[T.StructField]) -> list[Column]:
+def read_members(
+    parsed: Column, fields: Iterable[T.StructField], strict_text: bool = False
+) -> list[Column]:
     """One typed, named column per field, read with ``member``."""
-    return [read_as(member(parsed, f.name), f.dataType).alias(f.name) for f in fields]
+    return [read_as(member(parsed, f.name), f.dataType, strict_text).alias(f.name) for f in fields]
 
 
 def _unmark_nested(value: Column) -> Column:
@@ -188,9 +196,13 @@ def _parse_whole(text: Column, end_json: str, data_type: T.DataType, end: Column
 
 
 def _read_timestamp(value: Column) -> Column:
-    def part(group: int, default: str | None) -> Column:
+    """Rarer forms are first completed to the one form that Spark's cast is sure to take."""
+
+    def part(group: int, default: str) -> Column:
         found = F.nullif(F.regexp_extract(value, _ISO_TIME, group), F.lit(""))
         return F.coalesce(found, F.lit(default))
 
-    completed = F.concat(part(1, None), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    date = F.when(value.rlike(_ISO_TIME), F.regexp_replace(value, _ISO_TIME, "$1-$2-$3T"))
+    time = F.concat_ws(":", part(4, "00"), part(5, "00"), part(6, "00"))
+    completed = F.concat(date, time, F.lit("."), part(7, "0"), part(8, "Z"))
     return F.when(value.rlike(_UTC_SECOND), value).otherwise(completed).try_cast(T.TimestampType())

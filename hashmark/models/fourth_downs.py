@@ -142,7 +142,9 @@ class FourthDownAdvisor:
             )
         )
         chances = F.array(*(f"{choice}_win_chance" for choice in CHOICES))
-        choices, best = F.lit(list(CHOICES)), F.array_max(chances)
+        choices = F.lit(list(CHOICES))
+        # Without a decided game to learn from, all choices look alike and there is no advice.
+        best = F.when(F.lit(bool(self.winning.weights)), F.array_max(chances))
         return valued.withColumns(
             {
                 "advice": F.element_at(choices, F.array_position(chances, best).cast("int")),

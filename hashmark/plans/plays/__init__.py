@@ -11,7 +11,7 @@ from hashmark.sources.schemas import GAMES, PLAYS, PREDICTED_POINTS
 
 def prepare_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep complete scrimmage plays outside garbage time, repair them and label their success."""
-    return plays.prepare(read_feed(spark, data_dir, PLAYS))
+    return plays.prepare(read_feed(spark, data_dir, PLAYS, fill_absent=False))
 
 
 def current_plays(spark: SparkSession, data_dir: str) -> DataFrame:

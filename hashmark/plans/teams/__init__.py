@@ -14,7 +14,7 @@ from hashmark.sources.tables import store
 
 def team_profiles(spark: SparkSession, data_dir: str, display_names: bool = False) -> DataFrame:
     """Profile every offense in 26 columns, pooling all seasons, in team order."""
-    teams = profiles.profile_teams(read_feed(spark, data_dir, PLAYS))
+    teams = profiles.profile_teams(read_feed(spark, data_dir, PLAYS, fill_absent=False))
     return profiles.with_display_names(teams) if display_names else teams
 
 

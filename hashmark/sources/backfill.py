@@ -19,7 +19,8 @@ class Backfill:
 
     All progress lives in the output folder. A season is first written and then recorded as done;
     one that was written but not recorded is written again, which replaces its partitions.
-    Responses without a year form a season of their own, called ``None``.
+    Responses without a year form a season of their own, called ``None``. Responses that come in
+    after their season is done are not looked at; the streaming ingest is for feeds that still grow.
     """
 
     responses: DataFrame

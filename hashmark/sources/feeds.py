@@ -6,15 +6,15 @@ A feed is stored in one of three forms:
 * ``<feed>.jsonl``: the same with one JSON object per line;
 * ``<feed>``: a folder of JSON payloads as the service sent them, one per file.
 
-Folders named ``column=value`` supply that column, and filters on it skip the other folders.
+Folders named ``column=value`` supply that column, and filters on it skip the other folders. Spark
+does not see files of zero bytes.
 """
 
 from __future__ import annotations
 
-from pathlib import PurePosixPath
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hashmark.functions import json_text
 from hashmark.operators.filters import without_nan
@@ -24,6 +24,8 @@ from hashmark.sources.tables import FORMAT_OPTIONS, Table
 
 _SUFFIXES = {"parquet": "parquet", "json": "jsonl"}
 
+_Reader = DataFrameReader | DataStreamReader
+
 
 def feed_table(spark: SparkSession, data_dir: str, feed: Feed, format: str = "parquet") -> Table:
     """The table of a feed in a data folder; what is written to it, ``read_feed`` finds."""
@@ -31,39 +33,76 @@ def feed_table(spark: SparkSession, data_dir: str, feed: Feed, format: str = "pa
     return Table(spark, path, feed.schema, feed.partition_by, feed.keys, format)
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """All rows of a feed, in whichever form the data folder holds it, with NaN as null."""
+def read_feed(
+    spark: SparkSession, data_dir: str, feed: Feed, fill_absent: bool = True
+) -> DataFrame:
+    """All rows of a feed, in whichever form the data folder holds it, with NaN as null.
+
+    A declared column that the data lacks is null. Without ``fill_absent``, one that plain Parquet
+    files lack is left out instead, so that its absence is not mistaken for missing values.
+    """
     table = _stored_table(spark, data_dir, feed)
     if table is None:
-        read = read_response_files if feed.name == RESPONSES.name else read_payloads
-        return read(spark, f"{data_dir}/{feed.name}", feed)
-    if table.exists():
-        return without_nan(table.read())
+        return _read_raw(spark.read, f"{data_dir}/{feed.name}", feed)
     if table.was_started():
-        raise FileNotFoundError(f"the first write to {table.path} has not been completed")
-    options = FORMAT_OPTIONS[table.format]
-    rows = spark.read.load(storage.escape(table.path), table.format, feed.schema, **options)
-    return without_nan(rows.select(*feed.schema.names))
+        if not table.exists():
+            raise FileNotFoundError(f"the first write to {table.path} has not been completed")
+        return without_nan(table.read())
+    path = storage.escape(table.path)
+    rows = _read_plain(spark.read, path, table)
+    if fill_absent or table.format != "parquet":
+        return rows
+    return rows.drop(*(set(rows.columns) - set(spark.read.parquet(path).columns)))
 
 
 def stream_feed(
     spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet or JSON-lines files of a feed as a stream, in the order of their arrival."""
+    """The files of a feed as a stream. Each is read once, so new rows must come in new files."""
+    # By default Spark would ignore a file that arrives with a modification time a week old.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     table = _stored_table(spark, data_dir, feed)
-    if table is None or table.was_started():
-        raise ValueError(f"{feed.name} can only be streamed from plain Parquet or JSON-lines files")
+    if table is None:
+        return _read_raw(reader, f"{data_dir}/{feed.name}", feed)
+    if table.was_started():
+        raise ValueError(f"{table.path} is a table whose rows change, so it cannot be streamed")
     path = storage.escape(table.path)
     if not storage.is_folder(spark, table.path):
         # A file stream takes a folder or a pattern, but not the name of one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    options = {**FORMAT_OPTIONS[table.format], "maxFilesPerTrigger": files_per_batch}
-    rows = spark.readStream.load(path, table.format, feed.schema, **options)
-    return without_nan(rows.select(*feed.schema.names))
+    return _read_plain(reader, path, table)
+
 
+def _stored_table(spark: SparkSession, data_dir: str, feed: Feed) -> Table | None:
+    """The feed's Parquet or JSON-lines location, or ``None`` if it is a folder of payloads."""
+    tables = (feed_table(spark, data_dir, feed, format) for format in _SUFFIXES)
+    forms = {f"{data_dir}/{feed.name}": None, **{table.path: table for table in tables}}
+    found = [path for path in forms if storage.exists(spark, path)]
+    if not found:
+        raise FileNotFoundError(f"{data_dir} holds no feed named {feed.name}")
+    if len(found) > 1:
+        raise ValueError(f"{feed.name} is stored more than once: {', '.join(found)}")
+    return forms[found[0]]
 
-def read_payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Decode a folder of JSON files, each an array of records or a single record.
+
+def _read_plain(reader: _Reader, path: str, table: Table) -> DataFrame:
+    rows = reader.load(path, table.format, table.schema, **FORMAT_OPTIONS[table.format])
+    return without_nan(rows.select(*table.schema.names))
+
+
+def _read_raw(reader: _Reader, folder: str, feed: Feed) -> DataFrame:
+    are_responses = feed.name == RESPONSES.name
+    files = (
+        reader.text(storage.escape(folder), wholetext=True, recursiveFileLookup=are_responses)
+        .withColumn("_path", F.col("_metadata.file_path"))
+        .withColumn("_modified", F.col("_metadata.file_modification_time"))
+        .withColumnRenamed("value", "_text")
+    )
+    return _as_responses(files, feed) if are_responses else _as_records(files, feed)
+
+
+def _as_records(files: DataFrame, feed: Feed) -> DataFrame:
+    """Decode JSON files, each an array of records or a single record.
 
     Values are read by the rules of ``json_text.read_as``, and folder names win over fields of the
     same name. A record without ``fetched_at`` was fetched when its file was last modified. Elements
@@ -71,7 +110,6 @@ def read_payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     all, such as an error message, fails the job with its name; to set such answers aside instead,
     load them as responses.
     """
-    files = _read_files(spark, folder)
     in_folders = [field for field in feed.schema if field.name in files.columns]
     in_records = [field for field in feed.schema if field not in in_folders]
     names = [field.name for field in in_records]
@@ -86,7 +124,7 @@ def read_payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
         .select(
             "_modified",
             *(F.col(field.name).cast(field.dataType) for field in in_folders),
-            *json_text.read_members(F.col("_members"), in_records),
+            *json_text.read_members(F.col("_members"), in_records, feed.strict_text),
         )
     )
     if "fetched_at" in names:
@@ -94,43 +132,20 @@ def read_payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return rows.select(*feed.schema.names)
 
 
-def read_response_files(spark: SparkSession, folder: str, feed: Feed = RESPONSES) -> DataFrame:
+def _as_responses(files: DataFrame, feed: Feed) -> DataFrame:
     """One raw response per file of a tree like ``dataset=plays/year=2019/.../week=1/a.json``.
 
     The folder names give the request, so every dataset may have folders of its own kind. The
     response's id is a hash of the file's path, and it was fetched when the file was last modified.
     """
-    files = _read_files(spark, folder, recursiveFileLookup=True)
     given = {
         "response_id": F.xxhash64("_path"),
         "fetched_at": F.col("_modified"),
         "body": F.col("_text"),
     }
     whole_path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
-    path = F.substring_index(whole_path, f"/{PurePosixPath(folder).name}/", -1)
+    path = F.substring_index(whole_path, f"/{feed.name}/", -1)
     for field in feed.schema:
         in_path = F.regexp_substr(path, F.lit(f"(?<=(?:^|/){field.name}=)[^/]+(?=/)"))
         given.setdefault(field.name, in_path.try_cast(field.dataType))
     return files.select(*(given[name].alias(name) for name in feed.schema.names))
-
-
-def _stored_table(spark: SparkSession, data_dir: str, feed: Feed) -> Table | None:
-    """The feed's Parquet or JSON-lines location, or ``None`` if it is a folder of payloads."""
-    tables = (feed_table(spark, data_dir, feed, format) for format in _SUFFIXES)
-    forms = {f"{data_dir}/{feed.name}": None, **{table.path: table for table in tables}}
-    found = [path for path in forms if storage.exists(spark, path)]
-    if not found:
-        raise FileNotFoundError(f"{data_dir} holds no feed named {feed.name}")
-    if len(found) > 1:
-        raise ValueError(f"{feed.name} is stored more than once: {', '.join(found)}")
-    return forms[found[0]]
-
-
-def _read_files(spark: SparkSession, folder: str, **options: bool) -> DataFrame:
-    files = spark.read.text(storage.escape(folder), wholetext=True, **options)
-    return files.withColumns(
-        {
-            "_path": F.col("_metadata.file_path"),
-            "_modified": F.col("_metadata.file_modification_time"),
-        }
-    ).withColumnRenamed("value", "_text")

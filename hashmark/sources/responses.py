@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hashmark.functions import json_text
 from hashmark.operators.filters import column
 from hashmark.operators.versions import latest
-from hashmark.sources.schemas import RAW_FEEDS, RESPONSES, Feed
+from hashmark.sources.schemas import BIGINT, RAW_FEEDS, RESPONSES, Feed
 from hashmark.sources.storage import materialize
 from hashmark.sources.tables import Table
 
@@ -58,7 +58,7 @@ class Intake:
         """The accepted records as rows of the feed, after ``response_id`` and ``record_index``."""
         values = (
             column(name) if name in feed.request else F.col("record")[name].alias(name)
-            for name in feed.schema.names
+            for name in dict.fromkeys([*feed.schema.names, *feed.request])
         )
         return self.accepted().select("response_id", "record_index", *values)
 
@@ -122,7 +122,7 @@ def validate(responses: DataFrame, feeds: Sequence[Feed] = RAW_FEEDS) -> Intake:
 def decode(responses: DataFrame, feed: Feed) -> Intake:
     """Check the responses of one feed; ``record`` is a struct of its declared fields."""
     fields = [field for field in feed.schema if field.name not in feed.request]
-    record = F.struct(*json_text.read_members(F.col("_members"), fields))
+    record = F.struct(*json_text.read_members(F.col("_members"), fields, feed.strict_text))
     own = responses.where(F.col("dataset") == feed.name)
     return _take_in(own, [feed], [field.name for field in fields], record)
 
@@ -207,7 +207,8 @@ def _is_accepted(feeds: Sequence[Feed]) -> Column:
         if feed.required is None:
             return json_text.is_object(F.col("_element"))
         value = json_text.member(F.col("_members"), feed.required)
-        return json_text.read_as(value, feed.schema[feed.required].dataType).isNotNull()
+        declared = {field.name: field.dataType for field in feed.schema}
+        return json_text.read_as(value, declared.get(feed.required, BIGINT)).isNotNull()
 
     return F.coalesce(_by_dataset({feed.name: is_usable(feed) for feed in feeds}), F.lit(False))
 

@@ -29,6 +29,7 @@ class Feed:
         request: the columns that come from the response rather than from each record.
         required: the integer field without which a record is unusable.
         sections: for a feed answered with one document, the members that make it one.
+        strict_text: whether a value that is not a string is null in a text column.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Feed:
     request: tuple[str, ...] = ()
     required: str | None = None
     sections: tuple[str, ...] = ()
+    strict_text: bool = False
 
     def __repr__(self) -> str:
         return f"<feed {self.name}>"
@@ -150,6 +152,7 @@ BOX_SCORES = Feed(
     ),
     request=("game_id",),
     sections=("teams", "players"),
+    strict_text=True,
 )
 
 PLAYER_GAME_LOGS = Feed(

@@ -1,10 +1,10 @@
 """Stored tables that change in whole steps and never lose what was written before.
 
 Every write is an ordinary Spark write into a new folder below the table. Its name tells the range
-of versions that it stands for and what kind of change it is::
+of versions that it stands for, the kind of change and the time::
 
-    plays.parquet/v0-0-replace-1f3a9c02/year=2019/season_type=regular/week=1/part-...
-    plays.parquet/v1-1-partitions-77b0e4d1/year=2019/season_type=regular/week=9/part-...
+    plays.parquet/v0-0-replace-<time>/year=2019/season_type=regular/week=1/part-...
+    plays.parquet/v1-1-partitions-<time>/year=2019/season_type=regular/week=9/part-...
 
 A folder counts once Spark has put its ``_SUCCESS`` file there. So readers never see half a write,
 and a job that stops midway leaves the previous table readable. Nothing is deleted here:
@@ -14,7 +14,7 @@ at a time.
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -55,7 +55,7 @@ class Table:
     """A stored table. Between two calls of ``replace`` it takes only one kind of change.
 
     ``append`` and ``merge`` take an optional ``version`` number. Writing the latest number again
-    has the effect of writing it once, which lets a stream use its batch id to write exactly once.
+    takes the place of the first attempt, so a stream can use its batch id to write exactly once.
 
     Attributes:
         schema: the columns to read; Parquet tables that hold rows can do without.
@@ -109,19 +109,23 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders that neither the current version nor the one before it needs."""
-        current = list(self._newest_first())
-        if not current:
+        newest = next(self._newest_first(), None)
+        if newest is None:
             return []
-        needed = {*current, *self._newest_first(before=current[0].last)}
-        return [w.folder for w in self._writes() if w.last <= current[0].last and w not in needed]
+        needed = {newest}
+        for before in (None, newest.last):
+            writes = sorted(self._newest_first(before))
+            by_partition = writes and writes[-1].kind == _PARTITIONS
+            needed.update(self._partitions_in_force(writes) if by_partition else writes)
+        return [w.folder for w in self._writes() if w.last <= newest.last and w not in needed]
 
     def _writes(self) -> list[_Write]:
-        """All folders, the newest first, and of equally new ones that with the widest range."""
+        """All folders: the highest version first, then the widest range, then the last attempt."""
         writes = []
         for name in storage.find(self.spark, self.path, _FOLDERS):
             first, last, kind, _ = name.removeprefix("v").split("-", 3)
             writes.append(_Write(int(first), int(last), kind, f"{self.path}/{name}"))
-        return sorted(writes, key=lambda write: (-write.last, write.first))
+        return sorted(writes, key=lambda w: (w.last, -w.first, w.folder), reverse=True)
 
     def _newest_first(self, before: int | None = None) -> Iterator[_Write]:
         """The complete folders that cover every version once."""
@@ -165,7 +169,7 @@ class Table:
             .options(**FORMAT_OPTIONS[self.format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
-            .save(f"{self.path}/v{first}-{last}-{kind}-{uuid.uuid4().hex[:8]}")
+            .save(f"{self.path}/v{first}-{last}-{kind}-{time.time_ns()}")
         )
 
     def _combine(self, writes: Sequence[_Write]) -> DataFrame:
@@ -180,18 +184,22 @@ class Table:
         return self._scan([write.folder for write in writes])
 
     def _newest_partitions(self, writes: Sequence[_Write]) -> DataFrame:
+        scans = [
+            self._scan([f"{write.folder}/{name}" for name in names], basePath=write.folder)
+            for write, names in self._partitions_in_force(writes).items()
+        ]
+        return reduce(DataFrame.unionByName, scans) if scans else self._no_rows()
+
+    def _partitions_in_force(self, writes: Sequence[_Write]) -> dict[_Write, list[str]]:
+        """The partition folders of each write that no later one has replaced, if there are any."""
         if not self.partition_by:
             raise ValueError(f"reading {self.path} needs its partition columns")
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        seen: set[str] = set()
-        scans = []
-        for write in reversed(writes):
-            fresh = sorted(set(storage.find(self.spark, write.folder, pattern)) - seen)
-            if fresh:
-                folders = [f"{write.folder}/{partition}" for partition in fresh]
-                scans.append(self._scan(folders, basePath=write.folder))
-                seen.update(fresh)
-        return reduce(DataFrame.unionByName, scans) if scans else self._no_rows()
+        owners = {name: w for w in writes for name in storage.find(self.spark, w.folder, pattern)}
+        in_force: dict[_Write, list[str]] = {}
+        for name, write in owners.items():
+            in_force.setdefault(write, []).append(name)
+        return in_force
 
     def _newest_rows(self, writes: Sequence[_Write]) -> DataFrame:
         """The first folder, which is the large one, is only filtered and never aggregated."""

@@ -167,3 +167,12 @@ def test_a_table_whose_first_write_never_finished_is_refused(spark, tmp_path):
     (tmp_path / "plays.parquet" / "v0-0-replace-stopped").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="has not been completed"):
         read_feed(spark, str(tmp_path), PLAYS)
+
+
+def test_profiles_refuse_files_without_a_needed_column_but_not_without_another(spark, tmp_path):
+    plays = feed(spark, "plays", [play(1)])
+    for name in ("ppa", "wallclock"):
+        plays.drop(name).write.parquet(str(tmp_path / name / "plays.parquet"))
+    assert values(team_profiles(spark, str(tmp_path / "wallclock")), "team") == ["A"]
+    with pytest.raises(ValueError, match="lacks the needed columns: ppa"):
+        team_profiles(spark, str(tmp_path / "ppa"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 from hashmark.functions import json_text
 from hashmark.plans import ingest
 from hashmark.sources.responses import BadResponseError, decode, validate
-from hashmark.sources.schemas import BIGINT, BOOLEAN, PLAYS, struct
+from hashmark.sources.schemas import BOOLEAN, PLAYS, struct
 from hashmark.sources.tables import Table
 from tests.builders import feed, frame, play, response, to_json, write_feeds, write_file
 from tests.compare import assert_same_rows, dicts, keyed
@@ -52,6 +52,9 @@ READINGS = {
         '"2019-09-07T19:30:00Z"': EVENING,
         '"2019-09-07T19:30Z"': EVENING,
         '"2019-09-07T19:30:00"': EVENING,
+        '"20190907T203000+0100"': EVENING,
+        '"2019-09-07T19:30:00,5Z"': EVENING.replace(microsecond=500_000),
+        '"2019-09-07T19Z"': EVENING.replace(minute=0),
         '"2019-09-07T21:30:00.000001+02:00"': EVENING.replace(microsecond=1),
         '"2019-09-07"': EVENING.replace(hour=0, minute=0),
         **dict.fromkeys(['"2019"', '"2019-02-30T00:00:00Z"', '"now"', '""', "1567884600"]),
@@ -160,11 +163,20 @@ def test_strict_mode_minds_rejected_elements_but_not_empty_answers(spark):
         validate(feed(spark, "responses", [*clean, response(3, [{}])])).require_clean()
 
 
-def test_files_are_ingested_with_a_replaced_schema(spark, tmp_path):
-    write_file(tmp_path / "responses/dataset=plays/a.json", '[{"play_id": "5", "verified": true}]')
-    custom = replace(PLAYS, schema=struct(play_id=BIGINT, verified=BOOLEAN), partition_by=())
+def test_files_are_ingested_with_a_schema_that_describes_only_the_bodies(spark, tmp_path):
+    folder = tmp_path / "responses/dataset=plays/year=2019"
+    write_file(folder / "a.json", '[{"play_id": "5", "verified": true}, {"verified": false}]')
+    custom = replace(PLAYS, schema=struct(verified=BOOLEAN))
     stored = ingest.ingest_play_responses(spark, str(tmp_path), feed=custom)
-    assert stored.drop("response_id").collect() == [(0, 5, True)]
+    assert stored.select("verified", "year", "week").collect() == [(True, 2019, None)]
+
+
+def test_box_score_values_of_the_wrong_kind_are_null(spark, tmp_path):
+    teams = {"s1": [{"team": 7, "m1": "1.5"}, 3], "s2": {"m2": 1}, "ppa": [{"overall": 0.5}]}
+    data = write_feeds(tmp_path, responses=[response(1, {"teams": teams}, "box_scores", game_id=9)])
+    found = ingest.ingest_box_score_responses(spark, data).orderBy("position")
+    rows = found.select("team", "m1", "m2", "overall_ppa").collect()
+    assert rows == [(None, 1.5, None, None), (None, None, None, None)]
 
 
 def test_a_rerun_replaces_the_stored_plays_and_profiles(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Live tables end up the same whatever the arrival order, the batches and the restarts."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -10,7 +11,7 @@ from hashmark.sources.feeds import stream_feed
 from hashmark.sources.schemas import PLAYS
 from hashmark.sources.tables import Table
 from hashmark.streaming.aggregates import scoreboard
-from tests.builders import at, line, play, response, write_feeds
+from tests.builders import at, line, play, response, write_feeds, write_file
 from tests.chaos import chaotic_feeds
 from tests.compare import assert_same_rows, run_sql
 
@@ -98,3 +99,17 @@ def test_a_running_stream_takes_small_batches_and_leaves_the_session_as_it_was(s
 def test_a_feed_in_a_single_file_can_be_streamed(spark, small_data):
     found = streams.stream_live_scoreboard(spark, small_data)
     assert_same_rows(found, run_sql(sql_for("stream_live_scoreboard"), small_data))
+
+
+def test_response_files_are_streamed_however_old_they_look(spark, tmp_path):
+    folder = tmp_path / "responses/dataset=play_stats/year=2019/game_id=7"
+
+    def ingested():
+        found = streams.stream_play_stat_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+        return sorted(found.select("game_id", "play_id").collect())
+
+    write_file(folder / "a.json", '[{"play_id": 1}]')
+    assert ingested() == [(7, 1)]
+    write_file(folder / "b.json", '[{"play_id": 2}]')
+    os.utime(folder / "b.json", (at().timestamp(), at().timestamp()))
+    assert ingested() == [(7, 1), (7, 2)]

@@ -47,7 +47,7 @@ def test_replacing_keeps_the_old_files_and_reports_them(table, rows):
 
 def test_a_version_that_is_written_twice_counts_once(table, rows):
     stored = table()
-    for version, batch in [(0, rows(a=1)), (1, rows(a=2)), (1, rows(a=2))]:
+    for version, batch in [(0, rows(a=1)), (1, rows(a=9)), (1, rows(a=2))]:
         stored.append(batch, version)
     assert (content(stored), content(stored, before=1)) == ([("a", 1), ("a", 2)], [("a", 1)])
 
@@ -95,9 +95,11 @@ def test_partitions_are_replaced_one_by_one(spark, table, rows, format):
     stored = table(partition_by=["key"], format=format)
     odd = [(None, 1), ("", 1), ("007", 1), ("x/y=[z]* ", 1)]
     stored.replace(frame(spark, "key string, value int", [("a", 1), ("a", 1), *odd]))
+    stored.replace_partitions(rows(a=9))
     stored.replace_partitions(rows(a=2, c=2))
     stored.replace_partitions(rows())
     assert content(stored) == sorted([("a", 2), ("c", 2), *odd], key=repr)
+    assert [Path(folder).name[:4] for folder in stored.superseded()] == ["v1-1"]
 
 
 def test_changes_that_a_table_cannot_take_are_refused(table, rows):
