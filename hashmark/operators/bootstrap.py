@@ -1,15 +1,22 @@
-"""Bootstrap intervals for a ratio of sums, with draws that are hashes and so repeat exactly."""
+"""Bootstrap intervals for a ratio of sums. The draws are seeded, so they repeat exactly."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import lookup
 from hashmark.sources.storage import materialize
 
+# The task code travels with the job, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESAMPLES = 500
 STRATUM_UNITS = 256
 
@@ -28,7 +35,7 @@ def ratio_intervals(
     ``stratum_units``, far less than the noise of the resampling itself.
 
     Args:
-        units: the ``by`` columns, a ``unit`` id and the integers ``part`` and ``whole``.
+        units: the ``by`` columns, a ``unit`` id and the bigints ``part`` and ``whole``.
 
     Returns:
         The ``by`` columns, the number of ``units``, the exact ``ratio``, ``low`` and ``high``.
@@ -39,22 +46,28 @@ def ratio_intervals(
     )
     group = [*by, "units", "ratio"]
     stratum = F.pmod(F.xxhash64("unit"), F.ceil(F.col("units") / stratum_units))
-    strata = (
-        lookup(units, totals, by)
-        .withColumn("_seed", F.xxhash64(*by, stratum))
-        # The resampling costs far more than its input weighs, so the task count is kept fixed.
-        .repartition(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_seed")
-        .groupBy(*group, "_seed")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "whole"))).alias("_units"))
-        .withColumn("_sums", F.transform(F.sequence(F.lit(1), F.lit(resamples)), _resample))
-    )
+    listed = F.sort_array(F.collect_list(F.struct("part", "whole"))).alias("listed")
+    # Resampling costs far more than its input weighs, so Spark must not merge these tasks.
+    tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def resampled(chosen: Column) -> DataFrame:
+        """One row per stratum, with its sums in every resample as ``part`` and ``whole``."""
+        strata = (
+            lookup(units, totals.where(chosen), by, "inner")
+            .withColumn("seed", F.xxhash64(*by, stratum))
+            .repartition(tasks, "seed")
+            .groupBy(*group, "seed")
+            .agg(listed)
+            .select(*group, "seed", "listed.part", "listed.whole")
+        )
+        return strata.mapInPandas(lambda batches: _resample(batches, resamples), strata.schema)
 
     undivided = F.col("units") <= stratum_units
-    ratios = F.transform("_sums", lambda sums: F.try_divide(sums["part"], sums["whole"]))
-    small = strata.where(undivided).select(*group, F.sort_array(ratios).alias("_ratios"))
+    ratios = F.sort_array(F.zip_with("part", "whole", F.try_divide))
+    small = resampled(undivided).select(*group, ratios.alias("_ratios"))
     large = (
-        strata.where(~undivided)
-        .select(*group, F.posexplode_outer("_sums").alias("_resample", "_sum"))
+        resampled(~undivided)
+        .select(*group, F.posexplode(F.arrays_zip("part", "whole")).alias("_resample", "_sum"))
         .groupBy(*group, "_resample")
         .agg(F.try_divide(F.sum("_sum.part"), F.sum("_sum.whole")).alias("_ratio"))
         .groupBy(*group)
@@ -68,15 +81,13 @@ def ratio_intervals(
     )
 
 
-def _resample(number: Column) -> Column:
-    """The sums of as many draws from the stratum as it has units."""
-    size = F.size("_units")
-
-    def draw(_: Column, position: Column) -> Column:
-        return F.get("_units", F.pmod(F.xxhash64("_seed", number, position), size).cast("int"))
-
-    def add(sums: Column, unit: Column) -> Column:
-        return F.struct(*((sums[name] + unit[name]).alias(name) for name in ("part", "whole")))
-
-    nothing = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in ("part", "whole")))
-    return F.aggregate(F.transform("_units", draw), nothing, add)
+def _resample(batches: Iterator[pd.DataFrame], resamples: int) -> Iterator[pd.DataFrame]:
+    """Replace each stratum's units with the sums of as many draws from them, once per resample."""
+    for strata in batches:
+        parts, wholes = [], []
+        for seed, part, whole in zip(strata["seed"], strata["part"], strata["whole"]):
+            chance = np.random.default_rng(seed % 2**64)
+            draws = chance.integers(len(part), size=(len(part), resamples))
+            parts.append(part[draws].sum(axis=0))
+            wholes.append(whole[draws].sum(axis=0))
+        yield strata.assign(part=parts, whole=wholes)

@@ -31,7 +31,7 @@ def close_pairs(left: DataFrame, right: DataFrame, by: Sequence[str], text: str)
     index = _signatures(right.select(*by, F.col(text).alias("right")), by, "right", as_cut)
     probes = _signatures(left.select(*by, F.col(text).alias("left")), by, "left", _alignments())
     return (
-        probes.join(index, [*by, "signature"])
+        probes.join(index, ["signature", *by])
         .select(*by, "left", "right", F.levenshtein("left", "right", MAX_EDITS).alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()
