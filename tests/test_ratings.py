@@ -18,7 +18,9 @@ from tests.compare import keyed, run_sql
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
     feeds = chaotic_feeds(seed=4)
-    return write_feeds(tmp_path_factory.mktemp("chaos"), games=feeds["games"], plays=feeds["plays"])
+    snaps = [*feeds["plays"], play(-1, offense="Only attacks", defense="Only defends")]
+    games = [*feeds["games"], game(-1, "Unbeaten", "Winless"), game(-2, "Tied", "Tied too", 3, 3)]
+    return write_feeds(tmp_path_factory.mktemp("chaos"), games=games, plays=snaps)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,8 @@ def assert_rated(found, expected):
     found = {key: tuple(row.values())[2:] for key, row in keyed(found, "year", "team").items()}
     assert found.keys() == expected.keys()
     for key, values in expected.items():
-        assert found[key] == pytest.approx(values, rel=1e-9, abs=1e-12), key
+        close = (None if v is None else pytest.approx(v, rel=1e-9, abs=1e-12) for v in values)
+        assert found[key] == tuple(close), key
 
 
 def test_margin_ratings_solve_their_equations(spark, data, results):
