@@ -14,20 +14,32 @@ from hashmark.sources.tables import store
 def betting_line_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Condense the snapshots into a stored history of validity periods per game and provider."""
+    """Condense the snapshots into a stored history of validity periods per game and provider.
+
+    Many snapshots repeat the one before. The periods leave no gap and do not overlap, so they tell
+    which line stood at any moment.
+    """
     output_dir = output_folder(spark, output_dir, "betting_line_history")
     history = betting.line_history(read_feed(spark, data_dir, BETTING_LINES))
     return store(history, f"{output_dir}/betting_line_history.parquet")
 
 
 def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each provider's opening line and its last line before a game starts."""
+    """Find each provider's opening line and its last line before a game starts.
+
+    One row per game and provider. Snapshots from the start on are ignored, since they may already
+    know how the game is going.
+    """
     lines, games = read_feed(spark, data_dir, BETTING_LINES), read_feed(spark, data_dir, GAMES)
     return betting.opening_and_closing(lines, games)
 
 
 def against_the_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team's season record against the closing spread and the over/under."""
+    """Give each team's season record against the closing spread and the over/under.
+
+    A game's line is the median of its providers' closing lines. Games without a spread do not
+    count.
+    """
     lines, games = read_feed(spark, data_dir, BETTING_LINES), read_feed(spark, data_dir, GAMES)
     return betting.records_against_spread(lines, games)
 

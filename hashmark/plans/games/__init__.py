@@ -11,22 +11,37 @@ from hashmark.sources.schemas import BETTING_LINES, GAMES, TEAM_RECRUITING
 
 
 def team_game_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the listings into one numbered result per team and finished game."""
+    """Turn the listings into one numbered result per team and finished game.
+
+    Only a game's latest listing counts. ``game_order`` runs by year, regular season first, then
+    week and game id.
+    """
     return games.ordered_results(read_feed(spark, data_dir, GAMES))
 
 
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute season records, strength of schedule and places within each conference."""
+    """Compute season records, strength of schedule and places within each conference.
+
+    One row per year and team. A tie counts as half a win, and teams with equal conference records
+    share a place.
+    """
     return games.standings(read_feed(spark, data_dir, GAMES))
 
 
 def winning_streaks(spark: SparkSession, data_dir: str, min_wins: int = 2) -> DataFrame:
-    """Find every team's winning streaks, across seasons."""
+    """Find every team's winning streaks, across seasons.
+
+    One row per streak. A loss or a tie ends it, and ``ended_by`` is null while it lasts.
+    """
     return games.streaks(read_feed(spark, data_dir, GAMES), min_wins)
 
 
 def pregame_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every finished game by its teams' earlier weeks, their talent and the spread."""
+    """Describe every finished game by its teams' earlier weeks, their talent and the spread.
+
+    Nothing from a game's own week enters its description, so the rows can train and backtest a
+    forecast without leaking the result.
+    """
     return matchups.pregame(
         read_feed(spark, data_dir, GAMES),
         prepare_plays(spark, data_dir),

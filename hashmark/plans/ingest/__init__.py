@@ -122,14 +122,22 @@ def resume_line_ingest(
 
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report which fields each feed really delivers, and with which kinds of value."""
+    """Report which fields each feed really delivers, and with which kinds of value.
+
+    The service declares no schema, so this is how a new, renamed or suddenly quoted field is
+    noticed. One row per dataset and field.
+    """
     return inference.schema_drift(read_feed(spark, data_dir, RESPONSES))
 
 
 def ingest_with_inferred_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: str = "plays"
 ) -> DataFrame:
-    """Store the records of any dataset, known or not, under a schema guessed from them."""
+    """Store the records of any dataset, known or not, under a schema guessed from them.
+
+    This is for a first look at a new feed. Regular loads should declare their schema, which takes
+    fewer passes and keeps the columns stable.
+    """
     output_dir = output_folder(spark, output_dir, "ingest_with_inferred_schema")
     intake = inference.screen_undeclared(read_feed(spark, data_dir, RESPONSES), dataset)
     intake.set_aside(f"{output_dir}/quarantine/{dataset}")

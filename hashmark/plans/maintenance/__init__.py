@@ -75,17 +75,28 @@ def refresh_late_weeks(
 
 
 def upsert_plays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the plays that wait as responses into the stored table of current plays."""
+    """Merge the plays that wait as responses into the stored table of current plays.
+
+    Returns the whole table, with ``action`` 'inserted', 'updated' or 'kept'. Only the changed rows
+    are written, and merging the same responses again alters nothing.
+    """
     return _upsert_feed(spark, data_dir, PLAYS, output_folder(spark, output_dir, "upsert_plays"))
 
 
 def upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge fetched results, corrections and new dates into the stored current game listings."""
+    """Merge fetched results, corrections and new dates into the stored current game listings.
+
+    Works like ``upsert_plays``. A game that has moved to another week appears once.
+    """
     return _upsert_feed(spark, data_dir, GAMES, output_folder(spark, output_dir, "upsert_games"))
 
 
 def pending_game_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the per-game data that played games still lack, as the work list for a download."""
+    """List the per-game data that played games still lack, as the work list for a download.
+
+    One row per game and missing dataset. ``attempts`` counts the responses so far, so that a game
+    which keeps failing stands out.
+    """
     expected = (PLAYS, schemas.BOX_SCORES, schemas.PLAY_STATS, schemas.WIN_PROBABILITY)
     datasets = {feed.name: read_feed(spark, data_dir, feed) for feed in expected}
     games, responses = read_feed(spark, data_dir, GAMES), read_feed(spark, data_dir, RESPONSES)

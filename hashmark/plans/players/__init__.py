@@ -10,37 +10,63 @@ from hashmark.sources.schemas import PLAY_STATS, PLAYER_GAME_LOGS, PLAYER_USAGE,
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the nested, text-valued game logs into numeric season totals."""
+    """Unpack the nested, text-valued game logs into numeric season totals.
+
+    One row per year, player and statistic, over all teams and season types. A repeated log adds
+    nothing.
+    """
     return players.season_totals(read_feed(spark, data_dir, PLAYER_GAME_LOGS))
 
 
 def season_stat_leaders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """List each season's top players in every statistic, keeping all who tie at the edge."""
+    """List each season's top players in every statistic, keeping all who tie at the edge.
+
+    Only totals above 0 count. The name and the team are those that the player's logs show most
+    often.
+    """
     return players.leaders(read_feed(spark, data_dir, PLAYER_GAME_LOGS), places)
 
 
 def player_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit play success and predicted points added to rushers, passers and receivers."""
+    """Credit play success and predicted points added to rushers, passers and receivers.
+
+    One row per year, player and role, ranked by mean ppa within the role. There is no minimum
+    number of plays, so mind ``play_count``.
+    """
     credits = read_feed(spark, data_dir, PLAY_STATS)
     return players.efficiency_by_role(credits, read_feed(spark, data_dir, PLAYS))
 
 
 def reconcile_player_yards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where the game logs and the credits on plays disagree about a player's yards."""
+    """Find where the game logs and the credits on plays disagree about a player's yards.
+
+    One row per game, player and kind of yards that differs or that only one of the feeds has.
+    """
     logs = read_feed(spark, data_dir, PLAYER_GAME_LOGS)
     return players.yard_discrepancies(logs, read_feed(spark, data_dir, PLAY_STATS))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many players and plays the credits cover per week, per season and overall."""
+    """Estimate how many players and plays the credits cover per week, per season and overall.
+
+    This is a cheap check on the feed's coverage. The counts of rows are exact, and the estimates
+    are typically within one percent.
+    """
     return players.coverage(read_feed(spark, data_dir, PLAY_STATS))
 
 
 def garbage_time_usage_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how a player's usage and place in the team change when garbage time is excluded."""
+    """Show how a player's usage and place in the team change when garbage time is excluded.
+
+    One row per year, team and player. A positive ``shift`` marks a player whom the team turns to
+    while the game is open.
+    """
     return usage.garbage_time_shift(read_feed(spark, data_dir, PLAYER_USAGE))
 
 
 def returning_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each team's usage returns, transfers or leaves before the next season."""
+    """Measure how much of each team's usage returns, transfers or leaves before the next season.
+
+    One row per year and team. Weighting by usage tells losing a starter from losing a reserve.
+    """
     return usage.roster_turnover(read_feed(spark, data_dir, PLAYER_USAGE))

@@ -10,27 +10,45 @@ from hashmark.sources.schemas import GAMES, PLAYS, PREDICTED_POINTS
 
 
 def prepare_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep complete scrimmage plays outside garbage time, repair them and label their success."""
+    """Keep complete scrimmage plays outside garbage time, repair them and label their success.
+
+    This is the input of every efficiency measure. Each delivery of a play keeps its own row.
+    """
     return plays.prepare(read_feed(spark, data_dir, PLAYS, fill_absent=False))
 
 
 def current_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the play feed to the latest version of each play, counting its deliveries."""
+    """Reduce the play feed to the latest version of each play, counting its deliveries.
+
+    The feed is only ever appended to, so a corrected play is in it several times. The latest
+    version wins whole; its nulls are never filled from an older one.
+    """
     return plays.current_with_history(read_feed(spark, data_dir, PLAYS))
 
 
 def play_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many rows each cleaning rule removes per season, and which gaps are to blame."""
+    """Show how many rows each cleaning rule removes per season, and which gaps are to blame.
+
+    A column that the service stops sending would silently empty the profiles; this shows it. One
+    row per year, outcome and first missing column, with its share of the year's rows.
+    """
     return audits.filter_losses(read_feed(spark, data_dir, PLAYS))
 
 
 def play_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often the keywords behind the pass and run splits mislabel a play."""
+    """Measure how often the keywords behind the pass and run splits mislabel a play.
+
+    One row per year and play type. It counts the texts with either, both or neither keyword, those
+    missed only for their case, and those where 'run' is merely part of a name.
+    """
     return audits.keyword_mistakes(prepare_plays(spark, data_dir))
 
 
 def play_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find games whose play-by-play has gaps, stops early or disagrees with the listed score."""
+    """Find games whose play-by-play has gaps, stops early or disagrees with the listed score.
+
+    One row per game with plays. Those that are not ``complete`` are worth fetching again.
+    """
     return audits.feed_gaps(read_feed(spark, data_dir, PLAYS), read_feed(spark, data_dir, GAMES))
 
 
@@ -46,31 +64,54 @@ def team_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_text_participants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the action, the players and the yardage from the play descriptions."""
+    """Extract the action, the players and the yardage from the play descriptions.
+
+    One row per current play whose text names an action. ``yards_agree`` tells whether the text and
+    the recorded gain say the same.
+    """
     return plays.participants(read_feed(spark, data_dir, PLAYS))
 
 
 def expected_points_added(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every prepared play by the grid's points for the situations before and after it."""
+    """Value every prepared play by the grid's points for the situations before and after it.
+
+    A score is worth its points, and a lost ball the opponent's points with the sign reversed. The
+    service's own ``ppa`` comes along for comparison.
+    """
     grid = read_feed(spark, data_dir, PREDICTED_POINTS)
     return expected_points.points_added(prepare_plays(spark, data_dir), grid)
 
 
 def approx_play_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the percentile rank of every current play's ppa within its season."""
+    """Estimate the percentile rank of every current play's ppa within its season.
+
+    The estimate is within 0.002 of the true rank and spares sorting a season's plays.
+    """
     return plays.ppa_percentiles(read_feed(spark, data_dir, PLAYS))
 
 
 def drive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the plays up into drives with their start, length and result."""
+    """Roll the plays up into drives with their start, length and result.
+
+    One row per game and drive that has a snap. Kickoffs, penalties and stoppages are no snaps, and
+    the last snap decides the result.
+    """
     return drives.summaries(read_feed(spark, data_dir, PLAYS))
 
 
 def drive_touchdown_chances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from each situation the chance that the drive ends in a touchdown or field goal."""
+    """Estimate from each situation the chance that the drive ends in a touchdown or field goal.
+
+    One row per down, distance band and ten-yard zone. Chaining the observed moves from snap to snap
+    lets a rare situation borrow from the common ones that it leads to.
+    """
     return drives.scoring_chances(read_feed(spark, data_dir, PLAYS))
 
 
 def fourth_down_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how often each team goes for it with what the league does in its situations."""
+    """Compare how often each team goes for it with what the league does in its situations.
+
+    One row per year and offense. A rate above the expected one marks a bold team rather than one
+    that merely faced short distances.
+    """
     return fourth_downs.tendencies(read_feed(spark, data_dir, PLAYS))

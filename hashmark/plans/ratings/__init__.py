@@ -11,27 +11,45 @@ from hashmark.sources.schemas import GAMES
 
 
 def margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each season's teams in points around 100, by margin and strength of schedule."""
+    """Rate each season's teams in points around 100, by margin and strength of schedule.
+
+    The difference of two ratings is the margin to expect between those teams on a neutral field.
+    """
     return ratings.by_margin(read_feed(spark, data_dir, GAMES))
 
 
 def opponent_adjusted_success(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjust each team's success rates, for and against, for the opponents that it faced."""
+    """Adjust each team's success rates, for and against, for the opponents that it faced.
+
+    One row per year and team. Teams with few plays are pulled towards the season's mean, and a
+    lower ``adjusted_defense`` is better.
+    """
     return ratings.adjusted_success(prepare_plays(spark, data_dir))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry an Elo rating for every team, week by week, through all seasons."""
+    """Carry an Elo rating for every team, week by week, through all seasons.
+
+    Teams start at 1500 and keep their rating between years. One row per year and team, with its
+    last and its highest rating.
+    """
     return elo.season_ratings(read_feed(spark, data_dir, GAMES))
 
 
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each season's teams by whom they beat."""
+    """Rank each season's teams by whom they beat.
+
+    Every loser passes its credit on to its winners, so beating a good team counts for more. Margins
+    and ties pass nothing. A season's scores average 1.
+    """
     return ratings.by_win_graph(read_feed(spark, data_dir, GAMES))
 
 
 def schedule_components(
     spark: SparkSession, data_dir: str, catch_all: str | None = "Unaffiliated"
 ) -> DataFrame:
-    """Find the groups of teams that the schedule links, within which ratings can be compared."""
+    """Find the groups of teams that the schedule links, within which ratings can be compared.
+
+    One row per year and team, with the smallest name in its group and the group's size.
+    """
     return ratings.schedule_groups(read_feed(spark, data_dir, GAMES), catch_all)

@@ -11,23 +11,38 @@ from hashmark.sources.schemas import GAMES, PLAYER_RECRUITING, PLAYER_USAGE, TEA
 
 
 def rolling_recruiting_talent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate and rank each team's roster by its last four recruiting classes."""
+    """Rate and rank each team's roster by its last four recruiting classes.
+
+    One class says little about a roster that holds four. One row per year and team with a class in
+    that span.
+    """
     return recruiting.ranked_talent(read_feed(spark, data_dir, TEAM_RECRUITING))
 
 
 def talent_versus_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well recruiting talent explains efficiency and winning in each season."""
+    """Measure how well recruiting talent explains efficiency and winning in each season.
+
+    One row per year and measure, with the correlation across teams and the least-squares line.
+    """
     classes, games = read_feed(spark, data_dir, TEAM_RECRUITING), read_feed(spark, data_dir, GAMES)
     return recruiting.talent_effects(classes, prepare_plays(spark, data_dir), games)
 
 
 def recruit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often recruits of each position and rating get playing time, and how much."""
+    """Show how often recruits of each position and rating get playing time, and how much.
+
+    One row per position and tier. Only recruits with a player id can be followed, so compare
+    ``used`` with ``linked``.
+    """
     recruits = read_feed(spark, data_dir, PLAYER_RECRUITING)
     return recruiting.outcomes(recruits, read_feed(spark, data_dir, PLAYER_USAGE))
 
 
 def link_recruits_to_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the recruits that lack a player id to players of their team with a similar name."""
+    """Match the recruits that lack a player id to players of their team with a similar name.
+
+    One row per recruit with a match. More than one of ``candidates`` means that the link is a
+    guess.
+    """
     recruits = read_feed(spark, data_dir, PLAYER_RECRUITING)
     return recruiting.link_to_players(recruits, read_feed(spark, data_dir, PLAYER_USAGE))

@@ -27,7 +27,11 @@ def stream_play_stat_ingest(
 def stream_team_efficiency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each offense's season efficiency current through repeats and corrections."""
+    """Keep each offense's season efficiency current through repeats and corrections.
+
+    Each play counts once, in its latest version. A correction takes back all that the older version
+    added, even if it names another team.
+    """
     folder = _folder(spark, output_dir, "stream_team_efficiency")
     return incremental.team_efficiency(stream_feed(spark, data_dir, PLAYS), folder).catch_up()
 
@@ -35,7 +39,10 @@ def stream_team_efficiency(
 def stream_live_scoreboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the latest score and situation of every game."""
+    """Keep the latest score and situation of every game.
+
+    An earlier play that arrives late never moves a game backwards.
+    """
     folder = _folder(spark, output_dir, "stream_live_scoreboard")
     return aggregates.scoreboard(stream_feed(spark, data_dir, PLAYS), folder).catch_up()
 
@@ -51,7 +58,10 @@ def stream_game_momentum(
 def stream_line_moves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of alerts for the spreads that a provider moved by a point or more."""
+    """Keep a table of alerts for the spreads that a provider moved by a point or more.
+
+    A late snapshot takes its place in time, so it may add, change or withdraw alerts.
+    """
     folder = _folder(spark, output_dir, "stream_line_moves")
     return incremental.line_moves(stream_feed(spark, data_dir, BETTING_LINES), folder).catch_up()
 
@@ -59,7 +69,10 @@ def stream_line_moves(
 def stream_credited_plays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Join the live plays with the live credits of players, whichever arrives first."""
+    """Join the live plays with the live credits of players, whichever arrives first.
+
+    One row per version of a play and distinct credit. No match is lost because one side is late.
+    """
     folder = _folder(spark, output_dir, "stream_credited_plays")
     plays, credits = stream_feed(spark, data_dir, PLAYS), stream_feed(spark, data_dir, PLAY_STATS)
     return incremental.credited_plays(plays, credits, folder).catch_up()

@@ -13,7 +13,11 @@ from hashmark.sources.tables import store
 
 
 def team_profiles(spark: SparkSession, data_dir: str, display_names: bool = False) -> DataFrame:
-    """Profile every offense in 26 columns, pooling all seasons, in team order."""
+    """Profile every offense in 26 columns, pooling all seasons, in team order.
+
+    Success rate says how steadily a team moves the ball, and explosiveness how much its successes
+    are worth. ``display_names`` puts spaces in place of the underscores.
+    """
     teams = profiles.profile_teams(read_feed(spark, data_dir, PLAYS, fill_absent=False))
     return profiles.with_display_names(teams) if display_names else teams
 
@@ -28,43 +32,74 @@ def team_profiles_by_season(
 
 
 def weekly_profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each offense's season-to-date success rate, explosiveness and ranks week by week."""
+    """Track each offense's season-to-date success rate, explosiveness and ranks week by week.
+
+    One row per year, regular week and team that has played by then. Later weeks never change
+    earlier rows, so this shows what was known at the time.
+    """
     return efficiency.season_to_date(prepare_plays(spark, data_dir))
 
 
 def team_game_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team's offensive and defensive efficiency in every game."""
+    """Give each team's offensive and defensive efficiency in every game.
+
+    One row per game and team. A side on which the team has no play has a count of 0 and no means.
+    """
     return efficiency.per_game(prepare_plays(spark, data_dir))
 
 
 def conference_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the conferences' offenses per season, overall and against outsiders."""
+    """Compare the conferences' offenses per season, overall and against outsiders.
+
+    A team's conference is the one in the game's latest listing. Only the games against outsiders
+    put the conferences on a common scale.
+    """
     games = read_feed(spark, data_dir, GAMES)
     return efficiency.per_conference(prepare_plays(spark, data_dir), games)
 
 
 def situational_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scout each offense's run rate and efficiency by down, distance and field zone."""
+    """Scout each offense's run rate and efficiency by down, distance and field zone.
+
+    Each season of a team is summed up overall, by down, by down and distance, and by zone. A column
+    that a subtotal does not use holds 'all'.
+    """
     return efficiency.per_situation(prepare_plays(spark, data_dir))
 
 
 def approx_gain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each offense's typical and explosive gains per season."""
+    """Estimate each offense's typical and explosive gains per season.
+
+    Means hide how much of an offense rests on a few long plays. Every estimate is a value that
+    occurs, at a rank within 0.0005 of the wanted one.
+    """
     return efficiency.gain_quantiles(prepare_plays(spark, data_dir))
 
 
 def success_rate_intervals(
     spark: SparkSession, data_dir: str, confidence: float = 0.9
 ) -> DataFrame:
-    """Put a bootstrap interval around each offense's season success rate."""
+    """Put a bootstrap interval around each offense's season success rate.
+
+    Plays of one game share an opponent and a day, so whole games are resampled. The interval tells
+    whether a gap between two teams is more than luck.
+    """
     return efficiency.success_intervals(prepare_plays(spark, data_dir), confidence)
 
 
 def similar_teams(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find for every team and season the most similar seasons of other teams."""
+    """Find for every team and season the most similar seasons of other teams.
+
+    Seasons are compared by the Euclidean distance of their twelve profile ranks, across all years.
+    A season that lacks a rank is left out.
+    """
     return styles.similar_seasons(prepare_plays(spark, data_dir), count)
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Group the teams' seasons into playing styles."""
+    """Group the teams' seasons into playing styles.
+
+    One row per team and season, with the number of its ``style`` and its distance from that style's
+    centre. The numbers are only labels.
+    """
     return styles.playing_styles(prepare_plays(spark, data_dir), count)

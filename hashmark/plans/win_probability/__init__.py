@@ -10,23 +10,38 @@ from hashmark.sources.schemas import GAMES, PLAYS, WIN_PROBABILITY
 
 
 def win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each game's series into the change that every play caused."""
+    """Turn each game's series into the change that every play caused.
+
+    One row per point with a known chance. ``home_wpa`` is the change up to the next such point,
+    seen from the home team.
+    """
     return win_probability.changes(read_feed(spark, data_dir, WIN_PROBABILITY))
 
 
 def game_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each game's drama: total swing, changes of favourite, the winner's worst moment."""
+    """Measure each game's drama: total swing, changes of favourite, the winner's worst moment.
+
+    One row per game and variant. A game without a winner keeps its row, with null in the last two
+    columns.
+    """
     series = read_feed(spark, data_dir, WIN_PROBABILITY)
     return win_probability.swings(series, read_feed(spark, data_dir, GAMES))
 
 
 def top_swing_plays(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the plays of each week that moved the win probability most."""
+    """List the plays of each week that moved the win probability most.
+
+    Equal swings go by game and play number. ``home_wpa`` keeps its sign.
+    """
     series = read_feed(spark, data_dir, WIN_PROBABILITY)
     return win_probability.top_swings(series, read_feed(spark, data_dir, PLAYS), count)
 
 
 def win_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the win probabilities, with and without the spread, against the actual results."""
+    """Test the win probabilities, with and without the spread, against the actual results.
+
+    One row per variant and tenth of the scale. Well-calibrated chances have a mean close to the
+    share of home wins, and a lower Brier score is better.
+    """
     series = read_feed(spark, data_dir, WIN_PROBABILITY)
     return win_probability.calibration(series, read_feed(spark, data_dir, GAMES))
