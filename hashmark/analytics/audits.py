@@ -16,7 +16,7 @@ from hashmark.operators.filters import is_present
 from hashmark.operators.joins import append, append_labelled, lookup
 from hashmark.operators.series import Series, with_next, with_previous
 from hashmark.sources.schemas import SEASON_WEEK
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 # The columns without which a snap cannot be placed in its drive and on the field.
 _PLACING = ("drive_number", "offense", "away", "yard_line")

@@ -9,7 +9,7 @@ from hashmark.analytics.games import current_games, margin, results
 from hashmark.functions.numbers import wide
 from hashmark.operators.joins import lookup
 from hashmark.operators.series import Series, with_next, with_previous
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 LINE_KEYS = ("game_id", "provider")
 

@@ -15,7 +15,7 @@ from hashmark.operators.joins import lookup
 from hashmark.operators.nested import stack
 from hashmark.operators.ranking import with_percentile_rank, with_percentile_ranks
 from hashmark.operators.sketches import QUANTILE_ACCURACY
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 
 def per_game(prepared: DataFrame) -> DataFrame:

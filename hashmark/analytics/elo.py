@@ -22,7 +22,7 @@ from hashmark.analytics.games import results, win_credit
 from hashmark.functions.football import season_phase
 from hashmark.operators.joins import append, lookup
 from hashmark.sources.schemas import SEASON_WEEK
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 # The task code travels with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,7 +9,7 @@ from hashmark.analytics.plays import current
 from hashmark.functions import football
 from hashmark.functions.numbers import clamp
 from hashmark.operators.joins import lookup
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 
 def call() -> Column:

@@ -12,7 +12,7 @@ from hashmark.operators.nested import stack
 from hashmark.operators.ranking import with_place
 from hashmark.operators.series import BLOCK_BITS, Series, with_next, with_totals
 from hashmark.operators.versions import latest
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 _TEAMS = ("home", "away", "home_conference", "away_conference")
 _POINTS = ("home_points", "away_points")

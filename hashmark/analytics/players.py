@@ -15,7 +15,7 @@ from hashmark.operators.nested import stack
 from hashmark.operators.ranking import top_places, with_percentile_rank
 from hashmark.operators.sketches import distinct_counts
 from hashmark.sources.schemas import SEASON_WEEK
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 # The role that each stat_type_id credits.
 ROLES = {1: "rusher", 2: "passer", 3: "receiver", 4: "passer", 5: "passer", 7: "passer"}

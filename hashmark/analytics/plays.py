@@ -18,7 +18,7 @@ from hashmark.functions.numbers import wide
 from hashmark.operators.filters import is_present, require_columns
 from hashmark.operators.sketches import with_approximate_rank
 from hashmark.operators.versions import latest
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 NEEDED_COLUMNS = (
     "offense",

@@ -19,7 +19,7 @@ from hashmark.functions.numbers import mean_where
 from hashmark.operators.filters import require_columns
 from hashmark.operators.nested import stack
 from hashmark.operators.ranking import with_percentile_ranks
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 
 class Measure(NamedTuple):

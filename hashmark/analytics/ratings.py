@@ -11,7 +11,7 @@ from hashmark.operators import linear
 from hashmark.operators.components import connected_components
 from hashmark.operators.joins import append, lookup
 from hashmark.operators.nested import stack
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 _TEAM = ["year", "team"]
 

@@ -13,7 +13,7 @@ from hashmark.functions.text import plain_name
 from hashmark.operators.joins import append, lookup
 from hashmark.operators.ranking import with_percentile_rank
 from hashmark.operators.similar_text import close_pairs
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 CLASSES_ON_ROSTER = 4
 YEARS_TO_FIRST_PLAY = 4

@@ -12,7 +12,7 @@ from hashmark.analytics.games import winners
 from hashmark.analytics.plays import current
 from hashmark.operators.series import Series, with_next
 from hashmark.sources.schemas import SEASON_WEEK
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 SERIES_KEYS = ("game_id", "spread_adjusted")
 

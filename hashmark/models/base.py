@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import clamp
-from hashmark.sources.storage import materialize
 from hashmark.sources.tables import Table
+from hashmark.storage import materialize
 
 log = logging.getLogger(__name__)
 

@@ -23,7 +23,7 @@ from hashmark.models.games import WinProbabilityModel, game_state, urgency, with
 from hashmark.operators.joins import lookup
 from hashmark.operators.nested import stack
 from hashmark.operators.series import Series, with_next
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 CHOICES = ("go", "kick", "punt")
 

@@ -15,8 +15,8 @@ from hashmark.models import features
 from hashmark.models.base import ChanceModel, LinearModel, chance_from
 from hashmark.operators.joins import lookup
 from hashmark.operators.series import Series, with_next
-from hashmark.sources.storage import materialize
 from hashmark.sources.tables import Table
+from hashmark.storage import materialize
 
 _FIELD = ("down", "distance", "yard_line")
 _SCOREBOARD = ("period", "offense_score", "defense_score")

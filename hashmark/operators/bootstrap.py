@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import lookup
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 # The task code travels with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import finite
 from hashmark.operators.joins import lookup
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 _POINTS_PER_TASK = 200_000
 _MIN_TASKS = 4

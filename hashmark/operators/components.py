@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import lookup
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

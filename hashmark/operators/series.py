@@ -44,8 +44,8 @@ class Series:
 
     @classmethod
     def timed(cls, by: Sequence[str], time: str) -> Series:
-        """Series in the order of a timestamp column, in blocks of one hour."""
-        return cls(by, F.col(time), F.floor(F.unix_seconds(time) / 3600))
+        """Series in the order of a timestamp column, in blocks of one minute."""
+        return cls(by, F.col(time), F.floor(F.unix_seconds(time) / 60))
 
 
 def with_previous(rows: DataFrame, series: Series, **values: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import append_labelled, lookup
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hashmark.analytics import betting
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import BETTING_LINES, GAMES
-from hashmark.sources.storage import output_folder
 from hashmark.sources.tables import store
+from hashmark.storage import output_folder
 
 
 def betting_line_history(

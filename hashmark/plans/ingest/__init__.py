@@ -30,8 +30,8 @@ from hashmark.sources.schemas import (
     Feed,
     feed_named,
 )
-from hashmark.sources.storage import output_folder
 from hashmark.sources.tables import store
+from hashmark.storage import output_folder
 
 
 def validate_responses(

@@ -15,8 +15,8 @@ from hashmark.sources import schemas
 from hashmark.sources.feeds import feed_table, read_feed
 from hashmark.sources.responses import load
 from hashmark.sources.schemas import GAMES, PLAYS, RESPONSES, SEASON_WEEK, Feed
-from hashmark.sources.storage import output_folder
 from hashmark.sources.updates import refresh_partitions, upsert
+from hashmark.storage import output_folder
 
 
 def copy_feed(

@@ -16,7 +16,7 @@ from hashmark.models.plays import ExpectedPointsModel, PlaySuccessModel, RunCall
 from hashmark.plans.games import pregame_matchups
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import GAMES, PLAYS, PREDICTED_POINTS
-from hashmark.sources.storage import output_folder
+from hashmark.storage import output_folder
 
 
 def expected_points_model(

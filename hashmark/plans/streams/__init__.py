@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.sources.feeds import stream_feed
 from hashmark.sources.schemas import BETTING_LINES, GAME_PLAY_STATS, PLAY_STATS, PLAYS, RESPONSES
-from hashmark.sources.storage import output_folder
+from hashmark.storage import output_folder
 from hashmark.streaming import aggregates, incremental, responses
 
 

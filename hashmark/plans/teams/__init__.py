@@ -8,8 +8,8 @@ from hashmark.analytics import efficiency, profiles, styles
 from hashmark.plans.plays import prepare_plays
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import GAMES, PLAYS
-from hashmark.sources.storage import output_folder
 from hashmark.sources.tables import store
+from hashmark.storage import output_folder
 
 
 def team_profiles(spark: SparkSession, data_dir: str, display_names: bool = False) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hashmark import storage
 from hashmark.functions import json_text
 from hashmark.operators.filters import without_nan
-from hashmark.sources import storage
 from hashmark.sources.schemas import RESPONSES, Feed
 from hashmark.sources.tables import FORMAT_OPTIONS, Table
 

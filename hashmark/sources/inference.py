@@ -13,7 +13,7 @@ from hashmark.functions import json_text
 from hashmark.operators.joins import lookup
 from hashmark.sources.responses import Intake, screen
 from hashmark.sources.schemas import BIGINT, BOOLEAN, DOUBLE, RAW_FEEDS, STRING, TIMESTAMP, Feed
-from hashmark.sources.storage import materialize
+from hashmark.storage import materialize
 
 # Strings that the service sends in place of a missing number.
 PLACEHOLDERS = ("", "n/a", "--", "NaN")

@@ -25,8 +25,8 @@ from hashmark.functions import json_text
 from hashmark.operators.filters import column
 from hashmark.operators.versions import latest
 from hashmark.sources.schemas import BIGINT, RAW_FEEDS, RESPONSES, Feed
-from hashmark.sources.storage import materialize
 from hashmark.sources.tables import Table
+from hashmark.storage import materialize
 
 _REQUEST = [name for name in RESPONSES.schema.names if name != "body"]
 

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hashmark import storage
 from hashmark.operators.versions import latest
-from hashmark.sources import storage
 
 # Spark's default JSON timestamp format stops at milliseconds.
 FORMAT_OPTIONS = {

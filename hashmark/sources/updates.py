@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.versions import latest, newer_than
-from hashmark.sources.storage import materialize
 from hashmark.sources.tables import Table
+from hashmark.storage import materialize
 
 
 def upsert(table: Table, records: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from hashmark.analytics.plays import with_verdict
 from hashmark.operators.joins import append, lookup
 from hashmark.operators.versions import latest, newer_than
 from hashmark.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct
-from hashmark.sources.storage import staged
 from hashmark.sources.tables import Table
+from hashmark.storage import staged
 from hashmark.streaming.runner import LiveTable
 
 _PLAY = ["play_id"]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from hashmark.sources.responses import Intake, decode, quarantine_dir
 from hashmark.sources.schemas import Feed
-from hashmark.sources.storage import staged
 from hashmark.sources.tables import Table
+from hashmark.storage import staged
 from hashmark.streaming.runner import LiveTable
 
 

@@ -1,12 +1,20 @@
 """Team profiles, checked against a case worked out by hand."""
 
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
 from hashmark.analytics.plays import NEEDED_COLUMNS, prepare
-from hashmark.analytics.profiles import measure_teams, profile_teams, with_display_names
-from hashmark.functions.football import FAILURE_TYPES, PlayRules
+from hashmark.analytics.profiles import (
+    DEFENSE_MEASURES,
+    MEASURES,
+    OFFENSE_MEASURES,
+    measure_teams,
+    profile_teams,
+    with_display_names,
+)
+from hashmark.functions.football import FAILURE_TYPES, PlayRules, is_passing_down, is_standard_down
 from hashmark.plans.plays import prepare_plays
 from hashmark.plans.teams import team_profiles
 from tests.builders import feed, frame, play
@@ -130,6 +138,22 @@ def test_means_that_differ_only_by_summation_order_tie(spark):
     assert [row["o_isoppp_rank"] for row in dicts(ranked)] == [0.75, 0.75]
 
 
+@pytest.mark.parametrize("names", [OFFENSE_MEASURES, DEFENSE_MEASURES], ids=["offense", "defense"])
+def test_rates_are_shares_and_a_side_s_ranks_add_up(spark, medium_data, names):
+    side = measure_teams(prepare_plays(spark, medium_data), names).toPandas()
+    for name in names:
+        if "isoppp" not in name:
+            assert side[name].dropna().between(0, 1).all()
+        if rank := MEASURES[name].rank:
+            assert side[rank].sum() == pytest.approx((side[name].count() + 1) / 2)
+
+
+def test_every_real_down_is_either_standard_or_passing(spark):
+    situations = frame(spark, "down int, distance int", product(range(-1, 6), range(-2, 12)))
+    kinds = is_standard_down().cast("int") + is_passing_down().cast("int")
+    assert all(count == (down >= 1) for down, count in situations.select("down", kinds).collect())
+
+
 def test_input_without_a_needed_column_is_refused(plays):
     with pytest.raises(ValueError, match="down, ppa"):
         profile_teams(plays.drop("ppa", "down"))

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hashmark.sources import storage
+from hashmark import storage
 from hashmark.sources.schemas import INT, STRING, struct
 from hashmark.sources.tables import Table
 from tests.builders import frame
