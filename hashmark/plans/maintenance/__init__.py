@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hashmark.analytics.audits import missing_downloads, week_checksums
 from hashmark.operators.joins import append_labelled, lookup
-from hashmark.operators.versions import latest
+from hashmark.operators.versions import latest, split_unrivalled
 from hashmark.sources import schemas
 from hashmark.sources.feeds import feed_table, read_feed
 from hashmark.sources.responses import load
@@ -108,7 +108,8 @@ def _upsert_feed(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str
     # A correction may move a row to another week, so the table is keyed rather than partitioned.
     table = feed_table(spark, output_dir, replace(feed, partition_by=()))
     if not table.exists():
-        table.replace(latest(read_feed(spark, data_dir, feed), feed.keys))
+        alone, others = split_unrivalled(read_feed(spark, data_dir, feed), feed.keys)
+        table.replace(alone.unionByName(latest(others, feed.keys)))
     intake = load(read_feed(spark, data_dir, RESPONSES), feed, output_dir)
     actions = upsert(table, intake.records(feed))
     return table.read().join(actions, list(feed.keys), "left").fillna({"action": "kept"})

@@ -1,6 +1,7 @@
 """Series, ranks and lookups against brute force, with one key that holds most of the rows."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.joins import lookup
 from hashmark.operators.ranking import top_places, with_percentile_rank, with_place
 from hashmark.operators.series import Series, with_next, with_previous, with_totals
+from hashmark.operators.versions import split_unrivalled
 from tests.builders import NAN, frame
 from tests.compare import dicts, final_plan
 
@@ -76,6 +78,14 @@ def test_places_are_shared_and_the_top_keeps_all_ties(spark, scores):
     assert len(top) == sum(row.place is not None and row.place <= 30 for row in placed)
 
 
+@pytest.mark.parametrize(("max_keys", "expected_alone"), [(2, [(1, 1)]), (1, [])])
+def test_single_deliveries_are_split_off_only_while_few_ids_repeat(spark, max_keys, expected_alone):
+    deliveries = [(1, 1), (2, 1), (2, 1), (None, 1), (None, 2)]
+    alone, others = split_unrivalled(frame(spark, "id int, at int", deliveries), ["id"], max_keys)
+    assert alone.collect() == expected_alone
+    assert Counter(alone.collect() + others.collect()) == Counter(deliveries)
+
+
 def test_a_lookup_that_cannot_broadcast_splits_its_hot_key(spark, configure):
     configure(
         {
