@@ -67,6 +67,7 @@ def _moments(name: str) -> Column:
 
 
 def _standardised(name: str, moments: Row) -> Column:
-    constant = moments.mean is None or moments.deviation <= 1e-12 * abs(moments.mean)
-    value = F.lit(0.0) if constant else (F.col(name) - moments.mean) / moments.deviation
+    """0 for a feature that does not vary, or whose variance is too large for a double."""
+    varies = moments.mean is not None and 1e-12 * abs(moments.mean) < moments.deviation < math.inf
+    value = (F.col(name) - moments.mean) / moments.deviation if varies else F.lit(0.0)
     return value.alias(name)

@@ -104,6 +104,12 @@ def test_few_distinct_points_each_get_their_own_cluster(spark, values):
     assert [row["centre_distance"] for row in found] == pytest.approx([0] * len(values), abs=1e-9)
 
 
+def test_a_feature_whose_variance_overflows_is_ignored(spark):
+    points = [(n, float(n % 2), (n % 3 - 1) * 1e300) for n in range(12)]
+    found = cluster(frame(spark, "id int, x double, y double", points), ["id"], ["x", "y"], 2)
+    assert [row.centre_distance for row in found.collect()] == pytest.approx([0] * 12, abs=1e-9)
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
