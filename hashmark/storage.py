@@ -6,7 +6,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 _SHARED_DIR_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -94,11 +95,29 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session until the end of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
     """The write fails if its folder exists, so the folder returned is always one made here."""
     spark = rows.sparkSession
     folder = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder, mode="errorifexists")
+    # Nothing reads the shuffles behind a written table again, so Spark may free their disk space.
+    with configured(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(folder, mode="errorifexists")
     return folder, spark.read.schema(rows.schema).parquet(escape(folder))
 
 
