@@ -26,9 +26,11 @@ from hashmark.storage import materialize
 
 # What a stored document takes beside its text.
 ROW_OVERHEAD = 16
-# How many items a cell holds for each shard.
-ITEMS_PER_PART = 100
+# How many items a cell holds for each of its parts, which is how much a level shrinks them.
+ITEMS_PER_PART = 32
 
+# Cells are cut finer than the shards, which leaves the next level more to choose from.
+_PARTS_PER_SHARD = 4
 # The slots of a shard are counted in 2 ** _SLOT_BLOCK_BITS blocks.
 _SLOT_BLOCK_BITS = 10
 
@@ -52,14 +54,14 @@ def assign_shards(
         Every row with all its columns, ``shard`` and ``slot``.
     """
     if shards < 1 or items_per_part < 16:
-        raise ValueError("there must be at least one shard, and 16 items for each in a cell")
+        raise ValueError("there must be at least one shard, and 16 items for each part of a cell")
     sized = rows.select(
         F.xxhash64(group).alias("item"),
         F.zeroifnull(size).cast("long").alias("size"),
         F.struct("*").alias("row"),
     )
     items = sized.groupBy("item").agg(F.sum("size").alias("size"))
-    placed = lookup(sized, _place(items, shards, shards * items_per_part), ["item"])
+    placed = lookup(sized, _place(items, shards, items_per_part), ["item"])
     placed = placed.withColumns({"order": F.xxhash64(F.col("row").cast("string")), "one": F.lit(1)})
     series = Series(["shard"], F.col("order"), F.shiftright("order", 64 - _SLOT_BLOCK_BITS))
     numbered = with_totals(placed, series, "one", earlier="slot", whole="slots")
@@ -98,32 +100,35 @@ def difference(sizes: Sequence[int], parts: int) -> np.ndarray:
     return part
 
 
-def _place(items: DataFrame, shards: int, cell_items: int) -> DataFrame:
+def _place(items: DataFrame, shards: int, items_per_part: int) -> DataFrame:
     """The ``shard`` of each ``item``."""
-
-    def partition(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-        cell = cell.select(["item", "size"]).sort_by("item")
-        if key[0].as_py() == 0:
-            part = np.arange(cell.num_rows, dtype=np.int32)
-        else:
-            part = difference(cell["size"].to_pylist(), shards)
-        first_rows = np.unique(part, return_index=True)[1]
-        bundle = cell["item"].take(first_rows[part])
-        return cell.append_column("bundle", bundle).append_column("shard", pa.array(part))
-
-    def partitioned(items: DataFrame, cell: Column) -> DataFrame:
-        cells = items.withColumn("cell", cell).groupBy("cell")
-        schema = "item long, size long, bundle long, shard int"
-        return materialize(cells.applyInArrow(partition, schema))
-
+    parts = _PARTS_PER_SHARD * shards
+    cell_items = parts * items_per_part
     items, levels = materialize(items), []
     while (count := items.count()) > 2 * cell_items or not levels:
         cells = F.lit(max(8, math.ceil(count / cell_items)))
-        level = partitioned(items, F.pmod(F.xxhash64("item", F.lit(len(levels))), cells))
+        level = _partitioned(items, F.pmod(F.xxhash64("item", F.lit(len(levels))), cells), parts)
         items = level.groupBy(F.col("bundle").alias("item")).agg(F.sum("size").alias("size"))
         levels.append(level.select("item", "bundle"))
 
-    placed = partitioned(items, F.lit(1))
+    placed = _partitioned(items, F.lit(1), shards).withColumnRenamed("part", "shard")
     for level in reversed(levels):
         placed = lookup(level, placed.select(F.col("item").alias("bundle"), "shard"), ["bundle"])
     return materialize(placed.select("item", "shard"))
+
+
+def _partitioned(items: DataFrame, cell_number: Column, parts: int) -> DataFrame:
+    """Add each item's ``part`` in its cell, and the ``bundle``: that part's smallest item."""
+
+    def partition(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        cell = cell.select(["item", "size"]).sort_by("item")
+        if key[0].as_py() == 0:
+            part = np.arange(cell.num_rows, dtype=np.int32)
+        else:
+            part = difference(cell["size"].to_pylist(), parts)
+        first_rows = np.unique(part, return_index=True)[1]
+        bundle = cell["item"].take(first_rows[part])
+        return cell.append_column("bundle", bundle).append_column("part", pa.array(part))
+
+    cells = items.withColumn("cell", cell_number).groupBy("cell")
+    return materialize(cells.applyInArrow(partition, "item long, size long, bundle long, part int"))
