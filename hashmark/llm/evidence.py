@@ -21,7 +21,7 @@ from hashmark.storage import materialize
 # A classifier keeps this many of the words that most clearly point to its flaw.
 CUE_WORDS = 256
 
-_MIN_CUE_PRECISION = 0.9
+_MIN_CUE_PRECISION = 0.7
 _MIN_CUE_LOG_LIKELIHOOD = 8.0
 _NEWTON_STEPS = 30
 _PLAIN_PUNCTUATION = ".,;:'\"()-?"
@@ -112,7 +112,7 @@ def describe(text: bytes, cues: Sequence[frozenset[bytes]]) -> list[float]:
 
 
 def _cue_words(examples: DataFrame, flaws: Sequence[str]) -> list[frozenset[bytes]]:
-    """Per flaw, words that occur almost only with it, and too often for that to be chance."""
+    """Per flaw, words that occur mostly with it, and too often for that to be chance."""
 
     def vocabulary(rows: Rows) -> Rows:
         return ((b" ".join(set(plain_words(text))), *marks) for text, *marks in rows)
@@ -132,13 +132,19 @@ def _cue_words(examples: DataFrame, flaws: Sequence[str]) -> list[frozenset[byte
     tallies = materialize(tallies.where(F.array_contains(F.array(*map(telling, flaws)), True)))
     cues = []
     for flaw, rate in zip(flaws, examples.agg(*map(F.avg, flaws)).first()):
-        flawed = F.col(f"{flaw}.flawed")
-        unlikely = flawed * -math.log(rate or 1) >= _MIN_CUE_LOG_LIKELIHOOD
-        best = tallies.where(telling(flaw) & unlikely).orderBy(flawed.desc(), "word")
-        cues.append(frozenset(row.word.encode() for row in best.select("word").take(CUE_WORDS)))
+        support = _log_likelihood_ratio(F.col(f"{flaw}.flawed"), F.col(f"{flaw}.all"), rate or 0)
+        clear = tallies.where(telling(flaw) & (support >= _MIN_CUE_LOG_LIKELIHOOD))
+        best = clear.orderBy(support.desc(), "word").select("word").take(CUE_WORDS)
+        cues.append(frozenset(row.word.encode() for row in best))
     return cues
 
 
+def _log_likelihood_ratio(hits: Column, trials: Column, rate: float) -> Column:
+    """How much better their own share explains some hits than the general rate does."""
+    outcomes = ((hits, rate), (trials - hits, 1 - rate))
+    return sum(F.zeroifnull(n * F.log(F.try_divide(n, trials * share))) for n, share in outcomes)
+
+
 def _fit(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     """The weights of a logistic regression with a unit ridge on the standardised features."""
     features, outcomes = features[~np.isnan(outcomes)], outcomes[~np.isnan(outcomes)]

@@ -12,7 +12,7 @@ _WIDE_PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
 
 
 def plain_words(text: bytes) -> list[bytes]:
-    """The lower-case runs of letters and digits in UTF-8 text."""
+    """The case-folded runs of letters and digits in UTF-8 text."""
     if not text.isascii():
-        text = _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode()
+        text = _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").casefold()).encode()
     return text.lower().translate(_SPACE_FOR_PUNCTUATION).split()
