@@ -76,7 +76,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 def greedy_tiles(
     item: Sequence[bytes], text: Sequence[bytes], min_tile: int
 ) -> list[tuple[int, int, int]]:
-    """The tiles as start in the item, start in the text and length: longest, then leftmost first."""
+    """Each tile's start in the item, start in the text and length; longest and leftmost first."""
     hashes = word_hashes(item), word_hashes(text)
     in_item, in_text = marked = np.zeros(len(item), bool), np.zeros(len(text), bool)
 

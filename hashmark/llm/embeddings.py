@@ -1,8 +1,8 @@
 """Near copies among embeddings, by Euclidean p-stable hashing (Datar and others, SoCG 2004).
 
-Between unit vectors a high cosine is a short distance. Each hash table projects the vectors on a few
-Gaussian directions and quantises the results, so that close vectors tend to share a bucket. Within
-buckets the exact cosines are computed, and a pair counts in the first table where it meets.
+Between unit vectors a high cosine is a short distance. Each hash table projects the vectors on a
+few Gaussian directions and quantises the results, so that close vectors tend to share a bucket.
+Within buckets the exact cosines are computed, and a pair counts in the first table where it meets.
 """
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ class HashTables:
 
 
 def _collision_chance(ratio: float) -> float:
-    """The chance that one projection puts two points in one step, ``ratio`` times their distance."""
+    """The chance that two points share a step that is ``ratio`` times their distance wide."""
     spill = math.sqrt(2 / math.pi) / ratio * -math.expm1(-(ratio**2) / 2)
     return math.erf(ratio / math.sqrt(2)) - spill
 

@@ -33,7 +33,7 @@ _CHARACTER_CLASSES = (
     _PLAIN_PUNCTUATION,
     set(string.punctuation) - set(_PLAIN_PUNCTUATION),
 )
-_IN_CLASS = np.array([[chr(byte) in kind for byte in range(256)] for kind in _CHARACTER_CLASSES], int)
+_IN_CLASS = np.array([[chr(n) in kind for n in range(256)] for kind in _CHARACTER_CLASSES], int)
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,8 @@ def train(
     def describe_all(rows: Rows) -> Rows:
         return ((describe(text, cues), marks) for text, *marks in rows if text.strip())
 
-    table = map_rows(examples, describe_all, "features array<double>, marks array<double>").toArrow()
+    schema = "features array<double>, marks array<double>"
+    table = map_rows(examples, describe_all, schema).toArrow()
     width = len(describe(b"", cues))
     features = np.array(table["features"].to_pylist(), float).reshape(-1, width)
     outcomes = np.array(table["marks"].to_pylist(), float).reshape(-1, len(names))

@@ -1,4 +1,4 @@
-"""Judging documents by their own text and by the record of their site: hierarchical empirical Bayes.
+"""Judging documents by their own text and by their site's record: hierarchical empirical Bayes.
 
 A classifier gives each document a chance of each flaw. Those chances are summed per path and per
 host over the whole corpus. A host's rate is shrunk toward the global one and a path's toward its

@@ -104,14 +104,13 @@ def find_secrets(
 def _matches(text: Column, pattern: str) -> Column:
     """The ``start`` and ``value`` of each match, from the lengths of matches and gaps."""
 
+    def match(end: Column, value: Column) -> Column:
+        return F.struct((end - F.length(value)).alias("start"), value.alias("value"))
+
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running_sums(F.zip_with(gaps, values, lambda a, b: F.length(a) + F.length(b)))
-        matches = F.zip_with(
-            ends,
-            values,
-            lambda end, value: F.struct((end - F.length(value)).alias("start"), value.alias("value")),
-        )
+        matches = F.zip_with(ends, values, match)
         return F.when(F.size(values) > 0, matches).otherwise(F.array().cast(_NO_MATCHES))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)

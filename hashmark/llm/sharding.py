@@ -1,7 +1,7 @@
 """Shards of near-equal size for groups that must stay whole, by Karmarkar-Karp differencing.
 
-Differencing starts with one partial partition per group and keeps combining the two with the largest
-spread, the fullest part of one with the emptiest of the other.
+Differencing starts with one partial partition per group and keeps combining the two with the
+largest spread, the fullest part of one with the emptiest of the other.
 
 No task sees all groups. They are hashed into cells of bounded size, each cell is partitioned, and
 its parts become the indivisible items of the next level, until few are left. One cell of each level

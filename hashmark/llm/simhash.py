@@ -1,8 +1,8 @@
 """Near copies by SimHash, found with a byte-position inverted index and count filtering.
 
-Fingerprints within d bits share at least 8 - d of their eight bytes, position by position. The index
-lists the fingerprints under each position and byte, the lists are tallied per pair, and only pairs
-that reach that count have their bits compared.
+Fingerprints within d bits share at least 8 - d of their eight bytes, position by position. The
+index lists the fingerprints under each position and byte, the lists are tallied per pair, and only
+pairs that reach that count have their bits compared.
 
 One index over everything would have just 2,048 lists, each growing with the corpus. It is therefore
 sharded by what any match must share as well: 4 - d of the four byte pairs. Every match lies in at

@@ -98,7 +98,8 @@ class Encoder:
         return cuts
 
     def _encode_word(self, word: bytes) -> np.ndarray:
-        return self._encode_generally(word) if len(word) > _LONG_WORD else self._encode_quickly(word)
+        is_long = len(word) > _LONG_WORD
+        return self._encode_generally(word) if is_long else self._encode_quickly(word)
 
     def _encode_quickly(self, text: bytes) -> np.ndarray:
         if self._quick is None:

@@ -14,7 +14,8 @@ CLASHING = (
 def prose(seed, words, line_words=None):
     """Random words that repeat no long passage, in lines of ``line_words`` if given."""
     chance = random.Random(seed)
-    made = ["".join(chance.choices("aeiouklmnrstéß", k=chance.randint(2, 7))) for _ in range(words)]
+    letters = "aeiouklmnrstéß"
+    made = ["".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(words)]
     step = line_words or max(words, 1)
     return "\n".join(" ".join(made[at : at + step]) + "." for at in range(0, words, step))
 

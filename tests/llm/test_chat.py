@@ -78,7 +78,7 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark):
 
 def test_odd_rows_have_defined_results(spark):
     long = "<\\|" * 400_000
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2]
     rows += [(1, 2, None, None), (1, 3, "assistant", ""), (None, 0, "assistant", long)]
     ordered = [("", ""), ("assistant", ""), *(("user", text) for text in ("a", "a", "b", "last"))]
     expected = {1: digests(ordered), None: digests([("assistant", long)])}

@@ -31,7 +31,8 @@ def plain_tiles(item, text, min_tile):
 
 
 def benchmark(spark, rows):
-    return frame(spark, "item_id long, text string", rows).selectExpr("*", "1 AS item", "2 AS seeds")
+    items = frame(spark, "item_id long, text string", rows)
+    return items.selectExpr("*", "1 AS item", "2 AS seeds")
 
 
 def test_tiles_are_those_of_an_exhaustive_search():
@@ -82,8 +83,8 @@ def test_shuffled_and_edited_items_are_caught_but_fragments_are_not(spark):
 
 def test_odd_rows_have_defined_results(spark):
     first, second, echo = prose(1, 20), prose(2, 20), "echo " * 30
-    items = [(5, first), (4, first), (3, second), (None, echo), (6, None), (7, ""), (8, "too short")]
-    clean = [(1, None), (2, ""), (3, "too short"), (3, "too short"), (None, "Clean."), (4, "Clean.")]
+    items = [(5, first), (4, first), (3, second), (None, echo), (6, None), (7, ""), (8, "so short")]
+    clean = [(1, None), (2, ""), *[(3, "so short")] * 2, (None, "Clean."), (4, "Clean.")]
     leaking = [(4, first, 1, 4), (4, first, 1, 4), (None, f"{first} {second}", 2, 3)]
     leaking += [(5, f"{prose(3, 100_000)} {second}", 1, 3), (6, echo * 3000, 1, None)]
     docs, items = corpus(spark, [*clean, *(row[:2] for row in leaking)]), benchmark(spark, items)

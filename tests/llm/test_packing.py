@@ -45,7 +45,8 @@ def unpacked(pieces):
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_batches_get_the_ids_that_the_tokenizer_gives_each_text(name):
     chance, path = random.Random(1), os.path.join(os.environ["TOKENIZER_DIR"], name)
-    pieces = [*"    \n\n\t\r'sé.!1<\u00a0\u0085\u2003\u3000\x1c\x00語😀", "the", "'ll", "<|endoftext|>"]
+    pieces = [*"    \n\n\t\r'sé.!1<\u00a0\u0085\u2003\u3000\x1c\x00語😀"]
+    pieces += ["the", "'ll", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(20_000)]
     texts += ["a " + "ab" * 20_000 + " b", " " * 50_000 + "x", "", ""]
     encoder = Encoder(path)
@@ -64,8 +65,8 @@ def test_the_queue_finds_the_cheapest_of_all_cuttings():
             paddings = [10 - (b - a) for a, b in pairwise(cuts)]
             return sum(paddings) + sum(map(costs.get, cuts[1:])) if min(paddings) >= 0 else np.inf
 
-        inner = places[1:-1]
-        options = ([0, *c, places[-1]] for n in range(len(inner) + 1) for c in combinations(inner, n))
+        subsets = (c for n in range(len(places)) for c in combinations(places[1:-1], n))
+        options = ([0, *inner, places[-1]] for inner in subsets)
         found = cheapest_cuts(places, list(costs.values()), 10)
         assert (found[0], found[-1], price(found)) == (0, places[-1], min(map(price, options)))
 
@@ -92,7 +93,8 @@ def test_cuts_fall_between_sentences_whatever_the_partitions(spark):
     rows = [(n**5, prose(n, 8 * (n % 9), 4).replace("\n", " ")) for n in range(-150, 150)]
 
     def packed(docs):
-        return pack_documents(docs, jobs.default_tokenizer(), 128, lane_documents=40, run_bytes=5000)
+        tokenizer = jobs.default_tokenizer()
+        return pack_documents(docs, tokenizer, 128, lane_documents=40, run_bytes=5000)
 
     pieces, _ = in_stream_order(packed(corpus(spark, rows)), 128)
     expected = ids_of(text for _, text in rows)

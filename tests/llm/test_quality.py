@@ -57,15 +57,17 @@ def test_a_site_s_record_decides_doubtful_cases_and_sparse_sites_are_shrunk(spar
     assert overall < prior["sparse/ads"] < overall + 0.2 < prior["spam/news"]
     assert prior["spam/news"] < prior["spam/new"] < prior["spam/ads"]
     assert posterior["unknown/ads"] == pytest.approx(1 / (1 + math.exp(0.5)))
-    assert posterior["sound/news"] < 0.2 and posterior["spam/ads"] > 0.8 and posterior["clear"] < 0.1
+    assert posterior["sound/news"] < 0.2 and posterior["spam/ads"] > 0.8
+    assert posterior["clear"] < 0.1
 
 
 def test_odd_rows_have_defined_results(spark):
     # Deliberately corrupted texts, made up for the test.
     junk = [(n, prose(n, 60).upper().replace(" ", "$$$ ")) for n in range(30)]
     good = [(n, prose(n, 3 * n)) for n in range(30, 90)]
-    labels = [(n, int(n >= 30), None) for n in range(90)] + [(0, 1, None), (None, 0, 0), (777, 0, 1)]
-    good += [(None, prose(1, 80)), (100, prose(2, 80)), (100, prose(2, 80)), (101, prose(3, 50_000))]
+    labels = [(n, int(n >= 30), None) for n in range(90)]
+    labels += [(0, 1, None), (None, 0, 0), (777, 0, 1)]
+    good += [(None, prose(1, 80)), *[(100, prose(2, 80))] * 2, (101, prose(3, 50_000))]
     rejected = [*junk, (100, junk[1][1]), (None, junk[2][1]), (102, None), (103, " \n")]
     rules = QualityRules(host="nullif(doc_id % 3, 0)", path="NULL")
     docs = corpus(spark, [*good, *rejected])

@@ -12,7 +12,9 @@ from hashmark.llm.secret_scan import ALLOWED, CLASSES, find_secrets
 from tests.compare import dicts, final_plan
 from tests.llm.corpora import corpus, has_its_extra_columns, in_order, prose
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FORMS = {
     "assign": (re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 12),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),
@@ -76,7 +78,7 @@ def test_the_given_documents_are_scanned_without_python_or_a_shuffle(
 
 def test_tangled_fragments_are_located_as_a_plain_scan_does(spark):
     chance = random.Random(1)
-    fixed = ["token", "API_key", "PassWd", "ſecret", "AKIA", " ", "=", ": '", '"', "😀", "é", "\n"]
+    fixed = ["token", "API_key", "PassWd", "ſecret", "AKIA", " ", "=", ": '", *'"😀é\n']
     alphabets = ["0123456789abcdef", "ab1", *(kind.alphabet for kind in CLASSES)]
 
     def fragment():

@@ -67,7 +67,8 @@ def test_many_levels_still_even_out_heavy_groups_and_repeat_exactly(spark):
 
 
 def test_odd_rows_are_written_to_shard_folders(spark, tmp_path):
-    rows = [(1, None), (2, ""), (None, "é"), (3, "é"), (3, "é"), (4, prose(1, 200_000)), (5, "e")]
+    rows = [(1, None), (2, ""), (None, "é"), (3, "é"), (3, "é"), (5, "e")]
+    rows += [(4, prose(1, 200_000))]
     write_shards(corpus(spark, rows), str(tmp_path / "shards"), 40)
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert tuples(dicts(stored), "doc_id", "text") == in_order(rows)

@@ -40,7 +40,9 @@ def test_the_given_documents_form_the_groups_of_all_pairs(spark, medium_data, me
     assert sorted(jobs.simhash_groups(spark, medium_data).collect()) == expected
 
 
-@pytest.mark.parametrize(("distance", "slice_rows"), [(0, 512), (1, 512), (2, 512), (2, 16), (3, 64)])
+@pytest.mark.parametrize(
+    ("distance", "slice_rows"), [(0, 512), (1, 512), (2, 512), (2, 16), (3, 64)]
+)
 def test_the_index_misses_no_link_however_buckets_are_sliced(spark, distance, slice_rows):
     chance, prints = random.Random(distance), {0, 2**63, 2**64 - 1}
     for centre in (chance.getrandbits(64) for _ in range(150)):
