@@ -84,8 +84,10 @@ def feed_gaps(plays: DataFrame, games: DataFrame) -> DataFrame:
         F.max(scored_at).alias("scored_at"),
     )
     gap = F.greatest(wide("number") - F.coalesce("before", F.lit(0)) - 1, F.lit(0))
+    delivered = plays.select(F.col("play_number").alias("number"))
+    in_order = Series.numbered(delivered, ["game_id"], "number")
     per_game = (
-        with_previous(numbers, Series.numbered(["game_id"], "number"), before=F.col("number"))
+        with_previous(numbers, in_order, before=F.col("number"))
         .groupBy("game_id")
         .agg(
             F.sum("plays").alias("play_count"),
@@ -122,7 +124,7 @@ def field_direction(plays: DataFrame) -> DataFrame:
     snaps = current(plays, *drive, football.spot().alias("spot"), gain, where=known)
     moved = wide("next_spot") - F.col("spot")
     return (
-        with_next(snaps, Series.numbered(drive, "play_id"), next_spot=F.col("spot"))
+        with_next(snaps, Series.numbered(plays, drive, "play_id"), next_spot=F.col("spot"))
         .groupBy("game_id")
         .agg(
             F.count(moved + F.col("gain")).alias("compared"),

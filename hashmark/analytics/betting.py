@@ -20,7 +20,7 @@ def line_history(lines: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive, and null for the current period. The snapshots of one period are
     those that share the same next change.
     """
-    series, line = Series.timed(LINE_KEYS, "fetched_at"), F.struct("spread", "over_under")
+    series, line = Series.timed(lines, LINE_KEYS, "fetched_at"), F.struct("spread", "over_under")
     compared = with_previous(_snapshots(lines), series, before=line)
     flagged = materialize(compared.withColumn("changed", line != F.col("before")).drop("before"))
     return (
@@ -35,7 +35,7 @@ def spread_moves(lines: DataFrame) -> DataFrame:
     """Add to distinct snapshots with a spread the one before and the move since; null at first."""
     return with_previous(
         lines,
-        Series.timed(LINE_KEYS, "fetched_at"),
+        Series.timed(lines, LINE_KEYS, "fetched_at"),
         previous_fetched_at=F.col("fetched_at"),
         previous_spread=F.col("spread"),
     ).withColumn("spread_move", F.col("spread") - F.col("previous_spread"))
@@ -43,28 +43,16 @@ def spread_moves(lines: DataFrame) -> DataFrame:
 
 def opening_and_closing(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each provider's first and last quotes among its snapshots before a game's start."""
+    return _quotes(lines, current_games(games, "start_time"))
 
-    def time_of(quote: str) -> Column:
-        return F.when(F.col(quote).isNotNull(), F.col("fetched_at"))
-
-    opening, closing = F.min_by("spread", time_of("spread")), F.max_by("spread", time_of("spread"))
-    return (
-        lookup(lines, current_games(games, "start_time"), ["game_id"], "inner")
-        .where(F.col("fetched_at") < F.col("start_time"))
-        .groupBy(*LINE_KEYS)
-        .agg(
-            opening.alias("opening_spread"),
-            closing.alias("closing_spread"),
-            (closing - opening).alias("spread_move"),
-            F.max_by("over_under", time_of("over_under")).alias("closing_over_under"),
-            F.count_distinct("fetched_at").alias("snapshots"),
-        )
-    )
 
+def market_lines(lines: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each game's ``spread`` and ``total``: the medians of its providers' closing quotes.
 
-def market_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """Each game's ``spread`` and ``total``: the medians of its providers' closing quotes."""
-    quotes = opening_and_closing(lines, games)
+    Args:
+        listings: the ``current_games`` with their ``start_time``.
+    """
+    quotes = _quotes(lines, listings)
     return quotes.groupBy("game_id").agg(
         F.median("closing_spread").alias("spread"), F.median("closing_over_under").alias("total")
     )
@@ -75,9 +63,10 @@ def records_against_spread(lines: DataFrame, games: DataFrame) -> DataFrame:
     handicap = F.when(F.col("is_home"), F.col("spread")).otherwise(-F.col("spread"))
     cover = margin() + handicap
     points = wide("points_for") + F.col("points_against")
+    market = market_lines(lines, current_games(games, "start_time"))
     return (
         results(games)
-        .join(market_lines(lines, games).dropna(subset="spread"), "game_id")
+        .join(market.dropna(subset="spread"), "game_id")
         .groupBy("year", "team")
         .agg(
             F.count_if(cover > 0).alias("covers"),
@@ -114,3 +103,22 @@ def provider_errors(lines: DataFrame, games: DataFrame) -> DataFrame:
 
 def _snapshots(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEYS, "fetched_at", "spread", "over_under").distinct()
+
+
+def _quotes(lines: DataFrame, listings: DataFrame) -> DataFrame:
+    def time_of(quote: str) -> Column:
+        return F.when(F.col(quote).isNotNull(), F.col("fetched_at"))
+
+    opening, closing = F.min_by("spread", time_of("spread")), F.max_by("spread", time_of("spread"))
+    return (
+        lookup(lines, listings.select("game_id", "start_time"), ["game_id"], "inner")
+        .where(F.col("fetched_at") < F.col("start_time"))
+        .groupBy(*LINE_KEYS)
+        .agg(
+            opening.alias("opening_spread"),
+            closing.alias("closing_spread"),
+            (closing - opening).alias("spread_move"),
+            F.max_by("over_under", time_of("over_under")).alias("closing_over_under"),
+            F.count_distinct("fetched_at").alias("snapshots"),
+        )
+    )

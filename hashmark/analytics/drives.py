@@ -59,7 +59,8 @@ def state_moves(plays: DataFrame) -> DataFrame:
     state = F.struct("down", football.distance_band(), football.ten_yard_zone(spot))
     snaps = _snaps(plays, F.when(sound, state).alias("state"))
 
-    onward = with_next(snaps, Series.numbered(DRIVE_KEYS, "play_id"), next_state=F.col("state"))
+    in_order = Series.numbered(plays, DRIVE_KEYS, "play_id")
+    onward = with_next(snaps, in_order, next_state=F.col("state"))
     endings = snaps.groupBy(*DRIVE_KEYS).agg(
         F.max_by("state", F.when(F.col("state").isNotNull(), F.col("play_id"))).alias("state"),
         F.max_by("result", "play_id").alias("result"),

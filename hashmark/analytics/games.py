@@ -9,14 +9,18 @@ from hashmark.functions.football import season_phase
 from hashmark.functions.numbers import wide
 from hashmark.operators.joins import lookup
 from hashmark.operators.nested import stack
+from hashmark.operators.ranges import range_number
 from hashmark.operators.ranking import with_place
-from hashmark.operators.series import BLOCK_BITS, Series, with_next, with_totals
+from hashmark.operators.series import BLOCK_ROWS, Series, with_next, with_totals
 from hashmark.operators.versions import latest
 from hashmark.storage import materialize
 
 _TEAMS = ("home", "away", "home_conference", "away_conference")
 _POINTS = ("home_points", "away_points")
 
+# The columns of a listing that ``sides_of`` reads.
+SIDE_COLUMNS = ("year", "season_type", "week", *_TEAMS, *_POINTS)
+
 
 def current_games(games: DataFrame, *columns: str) -> DataFrame:
     """``game_id`` and the given columns of each game's latest listing."""
@@ -29,6 +33,11 @@ def results(games: DataFrame) -> DataFrame:
 
     A game is finished if its latest listing has two different teams and the points of both.
     """
+    return sides_of(current_games(games, *SIDE_COLUMNS)).dropna(subset="result")
+
+
+def sides_of(listings: DataFrame) -> DataFrame:
+    """Like ``results``, from current listings, and with a null ``result`` for a game to come."""
 
     def seen_from(side: str, other: str) -> dict[str, Column]:
         return {
@@ -40,10 +49,9 @@ def results(games: DataFrame) -> DataFrame:
             "points_against": F.col(f"{other}_points"),
         }
 
+    result = F.when(margin() > 0, "W").when(margin() < 0, "L").when(margin() == 0, "T")
     return (
-        current_games(games, "year", "season_type", "week", *_TEAMS, *_POINTS)
-        .where(F.col("home") != F.col("away"))
-        .dropna(subset=_POINTS)
+        listings.where(F.col("home") != F.col("away"))
         .select("*", stack(home=seen_from("home", "away"), away=seen_from("away", "home")))
         .select(
             "game_id",
@@ -57,7 +65,7 @@ def results(games: DataFrame) -> DataFrame:
             "opponent_conference",
             "points_for",
             "points_against",
-            F.when(margin() > 0, "W").when(margin() < 0, "L").otherwise("T").alias("result"),
+            result.alias("result"),
         )
     )
 
@@ -77,6 +85,16 @@ def count_results(result: str) -> Column:
     return F.count_if(F.col("result") == result)
 
 
+def is_conference_game() -> Column:
+    """Whether both sides of a result belong to the same conference."""
+    return F.col("conference") == F.col("opponent_conference")
+
+
+def last_conference() -> Column:
+    """Aggregate: the conference that a team's latest result with one names."""
+    return F.max_by("conference", F.when(F.col("conference").isNotNull(), _in_week("game_id")))
+
+
 def winners(games: DataFrame) -> DataFrame:
     """``game_id``, ``winner`` and ``home_won`` of every game that has a winner."""
     won = results(games).where(F.col("result") == "W")
@@ -86,24 +104,21 @@ def winners(games: DataFrame) -> DataFrame:
 def ordered_results(games: DataFrame) -> DataFrame:
     """The results with ``game_order``, which numbers a team's games from 1 across all seasons."""
     sides = results(games)
-    counted = with_totals(
-        sides.withColumn("_one", F.lit(1)), _schedule(), "_one", earlier="_earlier", whole="_all"
-    )
+    ones = sides.withColumn("_one", F.lit(1))
+    counted = with_totals(ones, _schedule(games), "_one", earlier="_earlier", whole="_all")
     return counted.select(*sides.columns, (F.col("_earlier") + 1).alias("game_order"))
 
 
 def season_records(sides: DataFrame) -> DataFrame:
     """Sum up ``results`` per year and team; a team's conference is the last one it played for."""
-    conference = F.col("conference")
-    in_conference = conference == F.col("opponent_conference")
     return sides.groupBy("year", "team").agg(
-        F.max_by(conference, F.when(conference.isNotNull(), _schedule().order)).alias("conference"),
+        last_conference().alias("conference"),
         count_results("W").alias("wins"),
         count_results("L").alias("losses"),
         count_results("T").alias("ties"),
         F.sum(margin()).alias("point_margin"),
         F.avg(win_credit()).alias("win_share"),
-        F.avg(F.when(in_conference, win_credit())).alias("conference_share"),
+        F.avg(F.when(is_conference_game(), win_credit())).alias("conference_share"),
     )
 
 
@@ -131,7 +146,7 @@ def streaks(games: DataFrame, min_wins: int = 2) -> DataFrame:
 
     The wins of one streak are those that share the same next loss or tie.
     """
-    schedule, won = _schedule(), F.col("result") == "W"
+    schedule, won = _schedule(games), F.col("result") == "W"
     stop = F.when(~won, F.struct("game_id", "opponent"))
     return (
         with_next(results(games), schedule, stop=stop)
@@ -155,8 +170,12 @@ def streaks(games: DataFrame, min_wins: int = 2) -> DataFrame:
     )
 
 
-def _schedule() -> Series:
+def _schedule(games: DataFrame) -> Series:
     """A team's games in order; a catch-all name may have any number of them in one week."""
-    week = ["year", season_phase().alias("phase"), "week"]
-    nearby_ids = F.shiftright("game_id", BLOCK_BITS).alias("ids")
-    return Series(["team"], F.struct(*week, "game_id"), F.struct(*week, nearby_ids))
+    ids = games.select(F.col("id").alias("game_id"))
+    nearby_ids = range_number(ids, F.col("game_id"), BLOCK_ROWS)
+    return Series(["team"], _in_week("game_id"), _in_week(nearby_ids.alias("ids")))
+
+
+def _in_week(place: Column | str) -> Column:
+    return F.struct("year", season_phase().alias("phase"), "week", place)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from hashmark.analytics.betting import market_lines
 from hashmark.analytics.efficiency import offense_totals
-from hashmark.analytics.games import margin, results
+from hashmark.analytics.games import SIDE_COLUMNS, current_games, margin, sides_of
 from hashmark.analytics.recruiting import roster_talent
 from hashmark.functions.football import season_phase
 from hashmark.functions.numbers import pick
 from hashmark.operators.joins import lookup
+from hashmark.storage import materialize
 
 SIDE_MEASURES = ("games", "form", "success", "talent")
 
@@ -23,7 +24,8 @@ def pregame(
 
     Form is the mean margin. Nothing from a game's own week enters its row but ``home_margin``.
     """
-    sides = results(games).withColumn("phase", season_phase())
+    listings = materialize(current_games(games, *SIDE_COLUMNS, "start_time"))
+    sides = sides_of(listings).dropna(subset="result").withColumn("phase", season_phase())
     team_week = ["year", "team", "phase", "week"]
     weekly = (
         sides.join(offense_totals(prepared, "game_id"), ["game_id", "team"], "left")
@@ -60,6 +62,6 @@ def pregame(
             *(value.alias(name) for name, value in described.items()),
             pick(venues["home"], margin()).try_cast("int").alias("home_margin"),
         )
-        .join(market_lines(lines, games), "game_id", "left")
+        .join(market_lines(lines, listings), "game_id", "left")
         .select("game_id", "year", *described, "spread", "home_margin")
     )

@@ -17,7 +17,7 @@ from hashmark.functions.football import DEFAULT_RULES, PlayRules
 from hashmark.functions.numbers import wide
 from hashmark.operators.filters import is_present, require_columns
 from hashmark.operators.sketches import with_approximate_rank
-from hashmark.operators.versions import latest, split_unrivalled
+from hashmark.operators.versions import latest
 from hashmark.storage import materialize
 
 NEEDED_COLUMNS = (
@@ -137,12 +137,11 @@ def current(plays: DataFrame, *columns: str | Column, where: Column | None = Non
 
 def current_with_history(plays: DataFrame) -> DataFrame:
     """Each play's whole latest version, with its numbers of ``versions`` and ``deliveries``."""
-    alone, others = split_unrivalled(plays, ["play_id"])
-    history = others.groupBy("play_id").agg(
+    # Counting distinct values takes two shuffles, so it is kept apart from the wide rows.
+    history = plays.groupBy("play_id").agg(
         F.count_distinct("fetched_at").alias("versions"), F.count("*").alias("deliveries")
     )
-    once = alone.withColumns({"versions": F.lit(1), "deliveries": F.lit(1)})
-    return latest(others, ["play_id"]).join(history, "play_id").unionByName(once)
+    return latest(plays, ["play_id"]).join(history, "play_id")
 
 
 def with_verdict(plays: DataFrame, rules: PlayRules = DEFAULT_RULES) -> DataFrame:

@@ -20,7 +20,7 @@ SERIES_KEYS = ("game_id", "spread_adjusted")
 def changes(win_probability: DataFrame) -> DataFrame:
     """Each point with ``home_wpa``, the change to the next point; null on a series' last."""
     points = _points(win_probability)
-    ahead = with_next(points, _series(), after=F.col("win_prob"))
+    ahead = with_next(points, _series(win_probability), after=F.col("win_prob"))
     return ahead.select(*points.columns, (F.col("after") - F.col("win_prob")).alias("home_wpa"))
 
 
@@ -29,8 +29,9 @@ def swings(win_probability: DataFrame, games: DataFrame) -> DataFrame:
     chance = F.col("win_prob")
     home_favoured = F.when(chance != 0.5, chance > 0.5)
     swing = F.coalesce(F.abs(F.col("after") - chance), F.lit(0.0))
+    points, in_order = _points(win_probability), _series(win_probability)
     per_series = (
-        with_next(_points(win_probability), _series(), after=chance, favoured_next=home_favoured)
+        with_next(points, in_order, after=chance, favoured_next=home_favoured)
         .groupBy(*SERIES_KEYS)
         .agg(
             F.count("*").alias("point_count"),
@@ -105,5 +106,5 @@ def _points(win_probability: DataFrame) -> DataFrame:
     return known.select(*SERIES_KEYS, "play_number", "play_id", "win_prob").distinct()
 
 
-def _series() -> Series:
-    return Series.numbered(SERIES_KEYS, "play_number")
+def _series(win_probability: DataFrame) -> Series:
+    return Series.numbered(win_probability, SERIES_KEYS, "play_number")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from hashmark.functions.arrays import let
 from hashmark.operators.filters import column, without_nan
 
 
@@ -43,13 +44,30 @@ def join_sections(
 ) -> DataFrame:
     """Align arrays by a field: the keys, that field and one struct column per section.
 
-    An entry without a match, or without the field, keeps a row of its own.
+    An entry without a match, or without the field, keeps a row of its own. The arrays of one
+    document are matched within its row, so nothing is shuffled.
     """
-    tables = (
-        section_rows(documents, keys, f"{parent}.{name}", name).withColumn(on, F.col(name)[on])
-        for name in sections
-    )
-    return reduce(lambda left, right: left.join(right, [*keys, on], "full"), tables)
+
+    def outer_join(joined: Column, name: str) -> Column:
+        entries = F.coalesce(F.col(parent)[name], F.array())
+
+        def with_matches(row: Column) -> Column:
+            matches = F.filter(entries, lambda entry: entry[on] == row[on])
+            paired = F.transform(matches, lambda entry: row.withField(name, entry))
+            return let(paired, lambda rows: F.when(F.size(rows) > 0, rows).otherwise(F.array(row)))
+
+        def extend(rows: Column) -> Column:
+            alone = F.filter(entries, lambda e: ~F.array_contains(rows[on], e[on]).eqNullSafe(True))
+            added = F.transform(alone, lambda e: blank.withField(on, e[on]).withField(name, e))
+            return F.concat(F.flatten(F.transform(rows, with_matches)), added)
+
+        return let(joined, extend)
+
+    entry_types = {name: documents.schema[parent].dataType[name].dataType for name in sections}
+    entry_types = {name: array.elementType for name, array in entry_types.items()}
+    types = {on: entry_types[sections[0]][on].dataType, **entry_types}
+    blank = F.struct(*(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
+    return documents.select(*keys, F.inline(reduce(outer_join, sections, F.array_repeat(blank, 0))))
 
 
 def fields_of(rows: DataFrame, name: str, suffix: str = "") -> list[Field]:

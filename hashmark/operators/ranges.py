@@ -1,7 +1,10 @@
-"""Cutting an ordered column into ranges with about equally many rows."""
+"""Ranges of an ordered column that follow the values which really occur."""
 
 from __future__ import annotations
 
+import heapq
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 MAX_RANGES = 1 << 15
 
 _SAMPLES_PER_RANGE = 16
+# Gaps between values are looked for on a grid of about 2 ** _CELL_BITS cells.
+_CELL_BITS = 14
 
 
 def range_number(rows: DataFrame, value: Column, range_rows: int) -> Column:
@@ -30,3 +35,27 @@ def range_number(rows: DataFrame, value: Column, range_rows: int) -> Column:
         return F.when(F.get(table, passed + step - 1) <= value, passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), bisect)
+
+
+def near_values(rows: DataFrame, name: str, max_ranges: int = 128) -> Column:
+    """A condition that holds for every value of an integer column in ``rows``, and few others.
+
+    It lists ranges that leave out the widest gaps between the values. Parquet checks them against
+    its statistics, so a scan of files sorted by that column reads only the pages that they touch.
+    """
+    value = F.col(name)
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright(value.cast("long"), max((high - low).bit_length() - _CELL_BITS, 0))
+    cells = sorted(rows.dropna(subset=name).groupBy(cell).agg(F.min(value), F.max(value)).collect())
+    gaps = [(before[2], after[1]) for before, after in pairwise(cells) if after[1] - before[2] > 1]
+    widest = sorted(heapq.nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [low, *chain.from_iterable(widest), high]
+    return _any_of([value.between(*ends) for ends in zip(edges[::2], edges[1::2])])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced tree of alternatives, which stays shallow however many there are."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

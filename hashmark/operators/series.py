@@ -16,8 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Blocks of integers span 2 ** BLOCK_BITS consecutive values.
-BLOCK_BITS = 14
+from hashmark.operators.ranges import range_number
+
+# A block spans about this many of the positions that occur, however far apart they are.
+BLOCK_ROWS = 50_000
 
 _BLOCK = "_block"
 _INHERITED = "_inherited"
@@ -38,14 +40,17 @@ class Series:
     block: Column
 
     @classmethod
-    def numbered(cls, by: Sequence[str], number: str) -> Series:
-        """Series in the order of an integer column."""
-        return cls(by, F.col(number), F.shiftright(number, BLOCK_BITS))
+    def numbered(cls, rows: DataFrame, by: Sequence[str], number: str) -> Series:
+        """Series in the order of an integer column, in blocks between its quantiles in ``rows``.
+
+        That column is scanned here, so pass the stored table that the series are derived from.
+        """
+        return cls(by, F.col(number), range_number(rows, F.col(number), BLOCK_ROWS))
 
     @classmethod
-    def timed(cls, by: Sequence[str], time: str) -> Series:
-        """Series in the order of a timestamp column, in blocks of one minute."""
-        return cls(by, F.col(time), F.floor(F.unix_seconds(time) / 60))
+    def timed(cls, rows: DataFrame, by: Sequence[str], time: str) -> Series:
+        """Like ``numbered``, for a timestamp column."""
+        return cls(by, F.col(time), range_number(rows, F.unix_micros(time), BLOCK_ROWS))
 
 
 def with_previous(rows: DataFrame, series: Series, **values: Column) -> DataFrame:

@@ -7,12 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import lookup
-from hashmark.storage import materialize
-
-# So many ids make a broadcast of some tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("fetched_at",)
@@ -27,24 +21,6 @@ def latest(
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
 
 
-def split_unrivalled(
-    rows: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows into some that are known to be alone under their id, and all the others.
-
-    Most ids come once, and this spares their wide rows the shuffle of ``latest``. It needs the
-    repeated ids in a broadcast, so with more than ``max_keys`` of them no row is split off.
-    """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    repeated = materialize(counts.where(F.col("_rows") > 1).drop("_rows"))
-    if repeated.count() > max_keys:
-        return rows.limit(0), rows
-    alone, others = (
-        lookup(rows, F.broadcast(repeated), keys, how) for how in ("left_anti", "left_semi")
-    )
-    return alone, others
-
-
 def newer_than(
     changes: DataFrame, current: DataFrame, keys: Sequence[str], version: str = "fetched_at"
 ) -> DataFrame:

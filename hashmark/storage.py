@@ -6,8 +6,8 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,6 +95,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def rolling_stage() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function like ``materialize`` that gives up each result once it has the next."""
+    with ExitStack() as stored:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            with stored.pop_all():
+                return stored.enter_context(staged(rows))
+
+        yield stage
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session until the end of the block."""

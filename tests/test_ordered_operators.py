@@ -1,7 +1,6 @@
 """Series, ranks and lookups against brute force, with one key that holds most of the rows."""
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from hashmark.operators.joins import lookup
 from hashmark.operators.ranking import top_places, with_percentile_rank, with_place
 from hashmark.operators.series import Series, with_next, with_previous, with_totals
-from hashmark.operators.versions import split_unrivalled
 from tests.builders import NAN, frame
 from tests.compare import dicts, final_plan
 
@@ -24,6 +22,16 @@ def steps():
     return [(chance.choice(KEYS), at, chance.choice([None, None, at % 7])) for at in positions]
 
 
+@pytest.fixture
+def series(spark, steps, monkeypatch):
+    """The steps as rows, and their series in blocks of a few positions."""
+    monkeypatch.setattr("hashmark.operators.series.BLOCK_ROWS", 1)
+    rows = frame(spark, "key string, at bigint, value int", steps)
+    in_order = Series.numbered(rows, ["key"], "at")
+    assert rows.select(in_order.block).distinct().count() > 20
+    return rows, in_order
+
+
 @pytest.fixture(scope="module")
 def scores():
     chance = random.Random(6)
@@ -33,9 +41,8 @@ def scores():
 
 
 @pytest.mark.parametrize(("operator", "direction"), [(with_previous, -1), (with_next, 1)])
-def test_the_nearest_value_is_found_across_blocks(spark, steps, operator, direction):
-    rows = frame(spark, "key string, at bigint, value int", steps)
-    found = operator(rows, Series.numbered(["key"], "at"), nearest=F.col("value")).collect()
+def test_the_nearest_value_is_found_across_blocks(series, steps, operator, direction):
+    found = operator(*series, nearest=F.col("value")).collect()
     assert len(found) == len(steps)
     for key, at, _, nearest in found:
         beyond = [
@@ -46,9 +53,8 @@ def test_the_nearest_value_is_found_across_blocks(spark, steps, operator, direct
         assert nearest == min(beyond, default=(None, None))[1]
 
 
-def test_totals_run_across_blocks(spark, steps):
-    rows = frame(spark, "key string, at bigint, value int", steps)
-    found = with_totals(rows, Series.numbered(["key"], "at"), "value", earlier="sum", whole="all")
+def test_totals_run_across_blocks(series, steps):
+    found = with_totals(*series, "value", earlier="sum", whole="all")
     for row in dicts(found):
         own = [(at, value or 0) for key, at, value in steps if key == row["key"]]
         assert row["sum"] == sum(value for at, value in own if at < row["at"])
@@ -78,12 +84,19 @@ def test_places_are_shared_and_the_top_keeps_all_ties(spark, scores):
     assert len(top) == sum(row.place is not None and row.place <= 30 for row in placed)
 
 
-@pytest.mark.parametrize(("max_keys", "expected_alone"), [(2, [(1, 1)]), (1, [])])
-def test_single_deliveries_are_split_off_only_while_few_ids_repeat(spark, max_keys, expected_alone):
-    deliveries = [(1, 1), (2, 1), (2, 1), (None, 1), (None, 2)]
-    alone, others = split_unrivalled(frame(spark, "id int, at int", deliveries), ["id"], max_keys)
-    assert alone.collect() == expected_alone
-    assert Counter(alone.collect() + others.collect()) == Counter(deliveries)
+@pytest.mark.parametrize(
+    ("position", "kind"),
+    [
+        ("timestamp_seconds(id * 3600)", Series.timed),
+        ("timestamp_micros(id)", Series.timed),
+        ("id * 1000000007", Series.numbered),
+        ("if(id < 10, id * 100000000000000000, id)", Series.numbered),
+    ],
+)
+def test_a_long_series_is_cut_evenly_however_its_positions_lie(spark, position, kind):
+    rows = spark.range(1_000_000).selectExpr(f"{position} AS at")
+    sizes = [row[1] for row in rows.groupBy(kind(rows, [], "at").block).count().collect()]
+    assert 10 <= len(sizes) <= 40 and max(sizes) < 120_000
 
 
 def test_a_lookup_that_cannot_broadcast_splits_its_hot_key(spark, configure):
