@@ -5,17 +5,19 @@ neighbours. So values are first taken as text, one level at a time, and then con
 
 As text, the string ``"true"`` would look like the boolean and ``"{}"`` like an object. Therefore
 ``mark`` starts every JSON string with a space, after which the first character of a value tells
-its kind. Every other function here takes marked text.
+its kind. It also quotes, without that space, the numbers that the parser would respell, such as
+``1.50``. Every other function here takes marked text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hashmark.functions.arrays import let
 from hashmark.functions.numbers import finite
 
 _MARK = " "
@@ -25,6 +27,11 @@ _MEMBERS = T.MapType(T.StringType(), T.StringType())
 
 _INTEGER = r"\A *-?(?:0|[1-9][0-9]*) *\z"
 _NUMBER = r"\A *-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
+# Groups: all since the last match that stays as it is, and the next other number if it is no name.
+_RESPELT_NUMBER = (
+    r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE]))*+)"""
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
 _UTC_SECOND = r"\A \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 # Groups: year, month, day, hour, minute, second, fraction, offset.
 _ISO_TIME = (
@@ -36,7 +43,8 @@ _ISO_TIME = (
 def mark(raw: Column) -> Column:
     """Start every string with a space; the one added after a closing quote is mere white space."""
     spaced = F.replace(raw, F.lit('"'), F.lit('" '))
-    return F.replace(spaced, F.lit('\\" '), F.lit('\\"'))
+    marked = F.replace(spaced, F.lit('\\" '), F.lit('\\"'))
+    return F.regexp_replace(marked, _RESPELT_NUMBER, '$1"$2"')
 
 
 def unmark(value: Column) -> Column:
@@ -66,7 +74,7 @@ def whole_array(text: Column) -> Column:
 
 def whole_document(text: Column, names: Sequence[str]) -> Column:
     """Like ``whole_array``, but for one object that has a member of one of these names."""
-    return _once(whole_value(text), lambda value: F.when(has_any(value, names), F.array(value)))
+    return let(whole_value(text), lambda value: F.when(has_any(value, names), F.array(value)))
 
 
 def has_any(value: Column, names: Sequence[str]) -> Column:
@@ -131,7 +139,12 @@ def all_members(value: Column) -> Column:
         repeats = F.size(F.array_distinct(names)) < F.size(names)
         return F.when(repeats, F.map_from_entries(last_of_each)).otherwise(parsed)
 
-    return F.when(is_object(value), _once(F.from_json(value, _MEMBERS), without_repeats))
+    return F.when(is_object(value), let(F.from_json(value, _MEMBERS), without_repeats))
+
+
+def member_names(value: Column) -> Column:
+    """The names of an object's members; null for any other value."""
+    return F.when(is_object(value), F.transform(F.map_keys(F.from_json(value, _MEMBERS)), content))
 
 
 def content(string: Column) -> Column:
@@ -144,8 +157,8 @@ def read_as(value: Column, data_type: T.DataType, strict_text: bool = False) ->
 
     Numbers may be quoted and padded with spaces. An integer has no fraction or exponent. A
     timestamp is ISO 8601 text, in UTC unless it has an offset. In a text column a string is kept
-    exactly, and any other value gives its JSON text in a normalised form, or with
-    ``strict_text`` null.
+    exactly, and any other value gives its JSON text, with numbers as written and no white space
+    between tokens, or with ``strict_text`` null.
     """
     if isinstance(data_type, T.StringType):
         string = F.when(is_string(value), content(value))
@@ -163,7 +176,7 @@ def read_as(value: Column, data_type: T.DataType, strict_text: bool = False) ->
         return F.transform(elements(value), lambda item: read_as(item, inner, strict_text))
     if isinstance(data_type, T.StructType):
         parsed = members(value, data_type.names)
-        typed = _once(parsed, lambda found: F.struct(*read_members(found, data_type, strict_text)))
+        typed = let(parsed, lambda found: F.struct(*read_members(found, data_type, strict_text)))
         return F.when(is_object(value), typed)
     raise TypeError(f"cannot read JSON as {data_type.simpleString()}")
 
@@ -176,12 +189,7 @@ def read_members(
 
 
 def _unmark_nested(value: Column) -> Column:
-    return F.regexp_replace(value, r'(?<!\\)" ', '"')
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly expression once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    return F.regexp_replace(value, r'(?<!\\)(?:(") |"(-?[0-9][0-9.eE+-]*)")', "$1$2")
 
 
 def _parse_whole(text: Column, end_json: str, data_type: T.DataType, end: Column) -> Column:
@@ -192,7 +200,7 @@ def _parse_whole(text: Column, end_json: str, data_type: T.DataType, end: Column
     """
     wrapped = F.concat(F.lit("["), text, F.lit(f",{end_json}]"))
     parsed = F.from_json(wrapped, T.ArrayType(data_type), _STRICT)
-    return _once(parsed, lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1) == end), pair))
+    return let(parsed, lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1) == end), pair))
 
 
 def _read_timestamp(value: Column) -> Column:

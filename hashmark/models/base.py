@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import clamp
-from hashmark.sources.tables import Table
+from hashmark.sources.datasets import Dataset
 from hashmark.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -62,12 +62,12 @@ class LinearModel(ABC):
         names = F.lit(list(self.weights)).cast("array<string>")
         terms = F.map_from_arrays(names, F.lit(list(self.weights.values())).cast("array<double>"))
         rows = spark.range(1, numPartitions=1).select(F.explode(terms).alias("term", "weight"))
-        Table(spark, f"{folder}/weights.parquet").replace(rows)
+        Dataset(spark, f"{folder}/weights.parquet").write(rows)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that ``save`` has stored."""
-        return cls(dict(Table(spark, f"{folder}/weights.parquet").read().collect()))
+        return cls(dict(Dataset(spark, f"{folder}/weights.parquet").read().collect()))
 
     @classmethod
     def _fit_weights(cls, examples: DataFrame) -> dict[str, float]:

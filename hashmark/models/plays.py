@@ -15,7 +15,7 @@ from hashmark.models import features
 from hashmark.models.base import ChanceModel, LinearModel, chance_from
 from hashmark.operators.joins import lookup
 from hashmark.operators.series import Series, with_next
-from hashmark.sources.tables import Table
+from hashmark.sources.datasets import Dataset
 from hashmark.storage import materialize
 
 _FIELD = ("down", "distance", "yard_line")
@@ -40,7 +40,7 @@ class ExpectedPointsModel(LinearModel):
         second_half = (F.col("period") > 2).alias("second_half")
         columns = ["game_id", "year", "offense", "kept", *_FIELD, second_half, score.alias("score")]
         versions = current(with_verdict(plays), *columns, where=F.col("kept") | scores)
-        halves = Series.numbered(["game_id", "second_half"], "play_id")
+        halves = Series.numbered(plays, ["game_id", "second_half"], "play_id")
 
         upcoming = F.coalesce("score", "later_score")
         sign = F.when(upcoming["offense"] == F.col("offense"), 1).otherwise(-1)
@@ -140,10 +140,10 @@ class RunCallModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model so that ``load`` can score with it elsewhere."""
         self.league.save(spark, folder)
-        Table(spark, f"{folder}/habits.parquet").replace(self.habits)
+        Dataset(spark, f"{folder}/habits.parquet").write(self.habits)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that ``save`` has stored."""
-        habits = Table(spark, f"{folder}/habits.parquet").read()
+        habits = Dataset(spark, f"{folder}/habits.parquet").read()
         return cls(LeagueRunModel.load(spark, folder), habits)

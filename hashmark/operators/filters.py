@@ -31,11 +31,15 @@ def where_any_equal(rows: DataFrame, names: Iterable[str], value: object) -> Dat
     return rows.where(reduce(operator.or_, (F.col(name) == F.lit(value) for name in names)))
 
 
-def where_weeks(rows: DataFrame, week_start: int, week_end: int | None) -> DataFrame:
-    """Keep the weeks from the start up to but excluding the end; without an end, just the start."""
+def where_weeks(rows: DataFrame, week_start: int | None, week_end: int | None) -> DataFrame:
+    """Keep the weeks from the start up to but excluding the end.
+
+    Without an end that is just the start, and without either it is all weeks.
+    """
     if week_end is None:
-        return rows.where(F.col("week") == week_start)
-    return rows.where((F.col("week") >= week_start) & (F.col("week") < week_end))
+        return where_equal(rows, week=week_start)
+    earlier = rows.where(F.col("week") < week_end)
+    return earlier if week_start is None else earlier.where(F.col("week") >= week_start)
 
 
 def where_in(rows: DataFrame, name: str, ids: int | Iterable[int] | DataFrame | None) -> DataFrame:

@@ -3,6 +3,8 @@
 Rows come as they were delivered, repeats and versions included, with NaN as null. Filters compare
 exactly and reach the scan. A filter is unset only if it is ``None``. A range of weeks excludes its
 end, and without an end it is its first week alone.
+
+The columns are those that the feed really has, or those of them that a ``schema`` declares.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hashmark.analytics.expected_points import is_on_grid
 from hashmark.operators.filters import (
@@ -23,19 +26,20 @@ from hashmark.operators.filters import (
 from hashmark.operators.joins import append_labelled
 from hashmark.operators.nested import flatten_struct
 from hashmark.sources import schemas
-from hashmark.sources.feeds import read_feed
+from hashmark.sources.feeds import read_as_stored
 
 
 def season_plays(
     spark: SparkSession,
     data_dir: str,
     year: int | None = 2019,
-    week_start: int = 1,
+    week_start: int | None = 1,
     week_end: int | None = 15,
     season_type: str | None = "regular",
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Load a season's play-by-play for a range of weeks."""
-    plays = read_feed(spark, data_dir, schemas.PLAYS)
+    plays = read_as_stored(spark, data_dir, schemas.PLAYS, schema)
     return where_weeks(where_equal(plays, year=year, season_type=season_type), week_start, week_end)
 
 
@@ -43,12 +47,13 @@ def season_player_game_logs(
     spark: SparkSession,
     data_dir: str,
     year: int | None = 2019,
-    week_start: int = 1,
+    week_start: int | None = 1,
     week_end: int | None = 15,
     season_type: str | None = "regular",
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Load a season's per-game player statistics for a range of weeks, still nested."""
-    logs = read_feed(spark, data_dir, schemas.PLAYER_GAME_LOGS)
+    logs = read_as_stored(spark, data_dir, schemas.PLAYER_GAME_LOGS, schema)
     return where_weeks(where_equal(logs, year=year, season_type=season_type), week_start, week_end)
 
 
@@ -56,12 +61,13 @@ def season_betting_lines(
     spark: SparkSession,
     data_dir: str,
     year: int | None = 2019,
-    week_start: int = 1,
+    week_start: int | None = 1,
     week_end: int | None = 15,
     season_type: str | None = "regular",
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Load every snapshot of a season's spreads and over/unders for a range of weeks."""
-    lines = read_feed(spark, data_dir, schemas.BETTING_LINES)
+    lines = read_as_stored(spark, data_dir, schemas.BETTING_LINES, schema)
     return where_weeks(where_equal(lines, year=year, season_type=season_type), week_start, week_end)
 
 
@@ -80,7 +86,7 @@ def season_games(
     spark: SparkSession,
     data_dir: str,
     year: int | None = 2019,
-    week_start: int = 1,
+    week_start: int | None = 1,
     week_end: int | None = 15,
     season_type: str | None = "regular",
     team: str | None = None,
@@ -88,9 +94,11 @@ def season_games(
     away: str | None = None,
     conference: str | None = None,
     game_id: int | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Load a season's game listings; ``team`` and ``conference`` match either side."""
-    games = where_weeks(read_feed(spark, data_dir, schemas.GAMES), week_start, week_end)
+    games = read_as_stored(spark, data_dir, schemas.GAMES, schema)
+    games = where_weeks(games, week_start, week_end)
     games = where_equal(games, year=year, season_type=season_type, home=home, away=away, id=game_id)
     games = where_any_equal(games, ["home", "away"], team)
     return where_any_equal(games, ["home_conference", "away_conference"], conference)
@@ -121,10 +129,15 @@ def search_games(
 
 
 def team_recruiting_class(
-    spark: SparkSession, data_dir: str, year: int | None = 2019, team: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = 2019,
+    team: str | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Load a year's team recruiting rankings as published."""
-    return where_equal(read_feed(spark, data_dir, schemas.TEAM_RECRUITING), year=year, team=team)
+    classes = read_as_stored(spark, data_dir, schemas.TEAM_RECRUITING, schema)
+    return where_equal(classes, year=year, team=team)
 
 
 def player_recruiting_class(
@@ -135,10 +148,11 @@ def player_recruiting_class(
     position: str | None = None,
     state: str | None = None,
     team: str | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Load the individual recruits of a year and classification."""
     return where_equal(
-        read_feed(spark, data_dir, schemas.PLAYER_RECRUITING),
+        read_as_stored(spark, data_dir, schemas.PLAYER_RECRUITING, schema),
         year=year,
         classification=classification,
         position=position,
@@ -178,11 +192,12 @@ def game_win_probability(
     data_dir: str,
     game_ids: int | Iterable[int] | DataFrame | None = None,
     spread_adjusted: bool | str | None = False,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Load the win probability before each play of some games, by default ``season_games``."""
     if game_ids is None:
         game_ids = season_games(spark, data_dir).select("id")
-    series = read_feed(spark, data_dir, schemas.WIN_PROBABILITY)
+    series = read_as_stored(spark, data_dir, schemas.WIN_PROBABILITY, schema)
     variant = where_equal(series, spread_adjusted=flag_text(spread_adjusted))
     return where_in(variant, "game_id", game_ids)
 
@@ -196,10 +211,11 @@ def season_player_usage(
     conference: str | None = None,
     position: str | None = None,
     player_id: int | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Load a season's player usage with its nested shares flattened into columns."""
     usage = where_equal(
-        read_feed(spark, data_dir, schemas.PLAYER_USAGE),
+        read_as_stored(spark, data_dir, schemas.PLAYER_USAGE, schema),
         year=year,
         exclude_garbage_time=flag_text(exclude_garbage_time),
         team=team,
@@ -219,10 +235,11 @@ def search_play_stats(
     player_id: int | None = None,
     stat_type_id: int | None = None,
     season_type: str | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Search a year's credits of players on plays, whichever game they belong to."""
     return where_equal(
-        read_feed(spark, data_dir, schemas.PLAY_STATS),
+        read_as_stored(spark, data_dir, schemas.PLAY_STATS, schema),
         year=year,
         week=week,
         team=team,
@@ -283,10 +300,13 @@ def season_play_stats(
 
 
 def predicted_points_for_down(
-    spark: SparkSession, data_dir: str, down: int | Iterable[int] = 3
+    spark: SparkSession,
+    data_dir: str,
+    down: int | Iterable[int] = 3,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Load the predicted points of a down, or of several, for the distances 1 to 99."""
-    grid = read_feed(spark, data_dir, schemas.PREDICTED_POINTS)
+    grid = read_as_stored(spark, data_dir, schemas.PREDICTED_POINTS, schema)
     return where_in(grid, "down", down).where(is_on_grid())
 
 

@@ -16,6 +16,7 @@ from hashmark.operators.filters import where_equal, where_weeks
 from hashmark.operators.joins import append
 from hashmark.sources import inference
 from hashmark.sources.backfill import Backfill
+from hashmark.sources.datasets import store
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.responses import decode, load, validate
 from hashmark.sources.schemas import (
@@ -30,7 +31,6 @@ from hashmark.sources.schemas import (
     Feed,
     feed_named,
 )
-from hashmark.sources.tables import store
 from hashmark.storage import output_folder
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,13 @@ from pyspark.sql import functions as F
 
 from hashmark.analytics.audits import missing_downloads, week_checksums
 from hashmark.operators.joins import append_labelled, lookup
-from hashmark.operators.versions import latest, split_unrivalled
+from hashmark.operators.versions import latest
 from hashmark.sources import schemas
-from hashmark.sources.feeds import feed_table, read_feed
+from hashmark.sources.feeds import feed_dataset, feed_table, read_feed
 from hashmark.sources.responses import load
 from hashmark.sources.schemas import GAMES, PLAYS, RESPONSES, SEASON_WEEK, Feed
 from hashmark.sources.updates import refresh_partitions, upsert
-from hashmark.storage import output_folder
+from hashmark.storage import materialize, output_folder
 
 
 def copy_feed(
@@ -28,13 +27,14 @@ def copy_feed(
 ) -> DataFrame:
     """Copy a feed into partition folders as "parquet" or "json", and return it as read back.
 
-    The output folder can serve as the data folder of other jobs.
+    The output folder can serve as the data folder of other jobs, and the folder that is logged can
+    be opened by any reader.
     """
     output_dir = output_folder(spark, output_dir, "copy_feed")
     feed = schemas.feed_named(dataset)
-    table = feed_table(spark, output_dir, feed, format)
-    table.replace(read_feed(spark, data_dir, feed))
-    return table.read()
+    copy = feed_dataset(spark, output_dir, feed, format)
+    copy.write(read_feed(spark, data_dir, feed))
+    return copy.read()
 
 
 def write_partitioned_plays(
@@ -63,13 +63,16 @@ def refresh_late_weeks(
     since = datetime.fromisoformat(str(cutoff))
     since = since if since.tzinfo else since.replace(tzinfo=UTC)
     plays = read_feed(spark, data_dir, PLAYS)
-    table = feed_table(spark, output_folder(spark, output_dir, "refresh_late_weeks"), PLAYS)
-    if not table.exists():
-        table.replace(plays.where(F.col("fetched_at") < F.lit(since)))
+    stored = feed_dataset(spark, output_folder(spark, output_dir, "refresh_late_weeks"), PLAYS)
+    if not stored.current():
+        stored.write(plays.where(F.col("fetched_at") < F.lit(since)))
+
+    def counted(name: str) -> DataFrame:
+        return materialize(stored.read().groupBy(*SEASON_WEEK).agg(F.count("*").alias(name)))
 
-    before = table.read().groupBy(*SEASON_WEEK).agg(F.count("*").alias("rows_before"))
-    rewritten = refresh_partitions(table, plays, since).alias("rewritten")
-    after = table.read().groupBy(*SEASON_WEEK).agg(F.count("*").alias("rows_after"))
+    before = counted("rows_before")
+    rewritten = refresh_partitions(stored, plays, since).alias("rewritten")
+    after = counted("rows_after")
     weeks = lookup(after, before, SEASON_WEEK).fillna({"rows_before": 0})
     return weeks.select(*SEASON_WEEK, "rows_before", "rows_after", rewritten)
 
@@ -106,10 +109,9 @@ def pending_game_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upsert_feed(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str) -> DataFrame:
     """The merged table with each row's ``action``; the feed's latest versions start it off."""
     # A correction may move a row to another week, so the table is keyed rather than partitioned.
-    table = feed_table(spark, output_dir, replace(feed, partition_by=()))
+    table = feed_table(spark, output_dir, feed)
     if not table.exists():
-        alone, others = split_unrivalled(read_feed(spark, data_dir, feed), feed.keys)
-        table.replace(alone.unionByName(latest(others, feed.keys)))
+        table.replace(latest(read_feed(spark, data_dir, feed), feed.keys))
     intake = load(read_feed(spark, data_dir, RESPONSES), feed, output_dir)
     actions = upsert(table, intake.records(feed))
     return table.read().join(actions, list(feed.keys), "left").fillna({"action": "kept"})

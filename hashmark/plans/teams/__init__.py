@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hashmark.analytics import efficiency, profiles, styles
+from hashmark.plans.feeds import season_plays
 from hashmark.plans.plays import prepare_plays
+from hashmark.sources.datasets import store
 from hashmark.sources.feeds import read_feed
-from hashmark.sources.schemas import GAMES, PLAYS
-from hashmark.sources.tables import store
+from hashmark.sources.schemas import GAMES
 from hashmark.storage import output_folder
 
 
-def team_profiles(spark: SparkSession, data_dir: str, display_names: bool = False) -> DataFrame:
-    """Profile every offense in 26 columns, pooling all seasons, in team order.
+def team_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = None,
+    week_start: int | None = None,
+    week_end: int | None = None,
+    season_type: str | None = None,
+    subset: Sequence[str] | None = None,
+    schema: StructType | str | None = None,
+    display_names: bool = False,
+) -> DataFrame:
+    """Profile every offense in 26 columns, for a chosen season or all of them pooled.
 
     Success rate says how steadily a team moves the ball, and explosiveness how much its successes
-    are worth. ``display_names`` puts spaces in place of the underscores.
+    are worth. The plays are chosen and read as in ``season_plays``, and the rows come in team
+    order. A gap in any column that the feed has drops a play, unless ``subset`` names the only ones
+    to test beside the needed ones. A feed that lacks a needed column is refused.
+    ``display_names`` puts spaces in place of the underscores.
     """
-    teams = profiles.profile_teams(read_feed(spark, data_dir, PLAYS, fill_absent=False))
+    plays = season_plays(spark, data_dir, year, week_start, week_end, season_type, schema)
+    teams = profiles.profile_teams(plays, subset=subset)
     return profiles.with_display_names(teams) if display_names else teams
 
 

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hashmark.operators.versions import latest
+from hashmark.sources.datasets import Dataset
 from hashmark.sources.responses import decode, quarantine_dir
 from hashmark.sources.schemas import BIGINT, INT, TIMESTAMP, Feed, struct
 from hashmark.sources.tables import Table
 
+# What tells the responses of a season from any others: their number and a checksum.
+_MARK = struct(year=INT, responses=BIGINT, checksum=BIGINT)
+
 
 @dataclass(frozen=True)
 class Backfill:
     """A resumable load of one feed, which must be partitioned by year among other columns.
 
     All progress lives in the output folder. A season is first written and then recorded as done;
-    one that was written but not recorded is written again, which replaces its partitions.
-    Responses without a year form a season of their own, called ``None``. Responses that come in
-    after their season is done are not looked at; the streaming ingest is for feeds that still grow.
+    one that was written but not recorded is written again, which replaces it. So is one whose
+    responses have changed since. Responses without a year form a season of their own, ``None``.
     """
 
     responses: DataFrame
@@ -32,42 +36,46 @@ class Backfill:
             raise ValueError(f"{self.feed.name} is not stored by year")
 
     @property
-    def table(self) -> Table:
+    def table(self) -> Dataset:
         """The loaded records, each with the response and the position that it came from."""
         schema = StructType([*struct(response_id=BIGINT, record_index=INT), *self.feed.schema])
         path = f"{self.output_dir}/{self.feed.name}.parquet"
-        return Table(self.responses.sparkSession, path, schema, self.feed.partition_by)
+        return Dataset(self.responses.sparkSession, path, schema, self.feed.partition_by)
 
     @property
     def ledger(self) -> Table:
-        """One row per finished season."""
+        """One row for each time that a season was finished."""
         path = f"{self.output_dir}/{self.feed.name}_progress.parquet"
-        return Table(self.responses.sparkSession, path, struct(year=INT, finished_at=TIMESTAMP))
+        schema = StructType([*_MARK, *struct(finished_at=TIMESTAMP)])
+        return Table(self.responses.sparkSession, path, schema)
 
     def pending(self) -> list[int | None]:
-        """The seasons that have responses and are not recorded as done, oldest first."""
-        years = self.responses.where(F.col("dataset") == self.feed.name).select("year").distinct()
-        waiting = years.subtract(self.ledger.read().select("year")).collect()
-        return sorted((row.year for row in waiting), key=lambda year: (year is None, year))
+        """The seasons whose present responses are not recorded as done, oldest first."""
+        return [mark.year for mark in self._pending_marks()]
 
     def write(self, year: int | None) -> None:
         """Decode and store one season and its quarantine, without recording it as done."""
         season = self.responses.where(F.col("year").eqNullSafe(year))
         intake = decode(season, self.feed).materialized()
         intake.set_aside(f"{quarantine_dir(self.output_dir, self.feed)}/season-{year}")
-        self.table.replace_partitions(intake.records(self.feed))
-
-    def record(self, year: int | None) -> None:
-        """Record a season as done."""
-        one_row = self.responses.sparkSession.range(1, numPartitions=1)
-        self.ledger.append(
-            one_row.select(F.lit(year).cast(INT).alias("year"), F.now().alias("finished_at"))
-        )
+        self.table.write(intake.records(self.feed), part=f"season-{year}")
 
     def run(self, max_seasons: int | None = None) -> list[int | None]:
         """Load the pending seasons, or only the first few of them, and return those loaded."""
-        seasons = self.pending()[:max_seasons]
-        for year in seasons:
-            self.write(year)
-            self.record(year)
-        return seasons
+        # The marks are taken first, so a response that arrives meanwhile leaves its season pending.
+        marks = self._pending_marks()[:max_seasons]
+        one_row = self.responses.sparkSession.range(1, numPartitions=1)
+        for mark in marks:
+            self.write(mark.year)
+            values = (F.lit(mark[f.name]).cast(f.dataType).alias(f.name) for f in _MARK)
+            self.ledger.append(one_row.select(*values, F.now().alias("finished_at")))
+        return [mark.year for mark in marks]
+
+    def _pending_marks(self) -> list[Row]:
+        own = self.responses.where(F.col("dataset") == self.feed.name)
+        marks = own.groupBy("year").agg(
+            F.count("*").alias("responses"),
+            F.bit_xor(F.xxhash64("response_id", "fetched_at")).alias("checksum"),
+        )
+        done = latest(self.ledger.read(), ["year"], ["finished_at"]).drop("finished_at")
+        return sorted(marks.subtract(done).collect(), key=lambda m: (m.year is None, m.year))

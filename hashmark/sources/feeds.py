@@ -1,8 +1,8 @@
-"""Reading the feeds of a data folder with their declared schemas.
+"""Reading the feeds of a data folder, with their declared schemas or with their own columns.
 
 A feed is stored in one of three forms:
 
-* ``<feed>.parquet``: a Parquet file, a folder of them, or a table that a job has written;
+* ``<feed>.parquet``: a Parquet file, a folder of them, or what a job has written;
 * ``<feed>.jsonl``: the same with one JSON object per line;
 * ``<feed>``: a folder of JSON payloads as the service sent them, one per file.
 
@@ -12,47 +12,71 @@ does not see files of zero bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from hashmark import storage
 from hashmark.functions import json_text
-from hashmark.operators.filters import without_nan
-from hashmark.sources.schemas import RESPONSES, Feed
-from hashmark.sources.tables import FORMAT_OPTIONS, Table
+from hashmark.operators.filters import column, without_nan
+from hashmark.sources.datasets import FORMAT_OPTIONS, Dataset
+from hashmark.sources.schemas import RESPONSES, STRING, Feed
+from hashmark.sources.tables import Table
 
-_SUFFIXES = {"parquet": "parquet", "json": "jsonl"}
+_PAYLOADS = "payloads"
+_SUFFIXES = {_PAYLOADS: "", "parquet": ".parquet", "json": ".jsonl"}
 
 _Reader = DataFrameReader | DataStreamReader
 
 
-def feed_table(spark: SparkSession, data_dir: str, feed: Feed, format: str = "parquet") -> Table:
-    """The table of a feed in a data folder; what is written to it, ``read_feed`` finds."""
-    path = f"{data_dir}/{feed.name}.{_SUFFIXES[format]}"
-    return Table(spark, path, feed.schema, feed.partition_by, feed.keys, format)
+def feed_dataset(
+    spark: SparkSession, data_dir: str, feed: Feed, format: str = "parquet"
+) -> Dataset:
+    """Where a feed is written whole in a data folder, so that ``read_feed`` finds it."""
+    folders = [name for name in feed.partition_by if name in feed.schema.names]
+    return Dataset(spark, _path(data_dir, feed, format), feed.schema, folders, format)
 
 
-def read_feed(
-    spark: SparkSession, data_dir: str, feed: Feed, fill_absent: bool = True
-) -> DataFrame:
+def feed_table(spark: SparkSession, data_dir: str, feed: Feed) -> Table:
+    """Like ``feed_dataset``, for a feed that is kept current by merging rows into it."""
+    return Table(spark, _path(data_dir, feed, "parquet"), feed.schema, feed.keys)
+
+
+def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """All rows of a feed, in whichever form the data folder holds it, with NaN as null.
 
-    A declared column that the data lacks is null. Without ``fill_absent``, one that plain Parquet
-    files lack is left out instead, so that its absence is not mistaken for missing values.
+    The columns are the declared ones; one that the data lacks is null.
+    """
+    form = _stored_form(spark, data_dir, feed)
+    if form == _PAYLOADS:
+        return _read_raw(spark.read, _path(data_dir, feed, form), feed)
+    written = _written_by_job(spark, data_dir, feed, form)
+    if written is not None:
+        return without_nan(written.read())
+    return _read_plain(spark.read, storage.escape(_path(data_dir, feed, form)), feed, form)
+
+
+def read_as_stored(
+    spark: SparkSession, data_dir: str, feed: Feed, schema: StructType | str | None = None
+) -> DataFrame:
+    """Like ``read_feed``, but with the columns that the data really has.
+
+    A column that it never has is left out, so that its absence is not mistaken for missing values.
+    Undeclared columns follow the declared ones, from JSON as text. A ``schema`` takes the place of
+    the declaration, and nothing beyond it is read. Finding the columns of JSON takes an extra pass.
     """
-    table = _stored_table(spark, data_dir, feed)
-    if table is None:
-        return _read_raw(spark.read, f"{data_dir}/{feed.name}", feed)
-    if table.was_started():
-        if not table.exists():
-            raise FileNotFoundError(f"the first write to {table.path} has not been completed")
-        return without_nan(table.read())
-    path = storage.escape(table.path)
-    rows = _read_plain(spark.read, path, table)
-    if fill_absent or table.format != "parquet":
-        return rows
-    return rows.drop(*(set(rows.columns) - set(spark.read.parquet(path).columns)))
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    feed = replace(feed, schema=schema or feed.schema)
+    # Spark matches names regardless of case. A feed without any row is taken to be as declared.
+    found = {f.name.lower(): f for f in _stored_fields(spark, data_dir, feed) or feed.schema}
+    fields = [field for field in feed.schema if found.pop(field.name.lower(), None)]
+    if schema is None:
+        fields += found.values()
+    return read_feed(spark, data_dir, replace(feed, schema=StructType(fields)))
 
 
 def stream_feed(
@@ -61,33 +85,80 @@ def stream_feed(
     """The files of a feed as a stream. Each is read once, so new rows must come in new files."""
     # By default Spark would ignore a file that arrives with a modification time a week old.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    table = _stored_table(spark, data_dir, feed)
-    if table is None:
-        return _read_raw(reader, f"{data_dir}/{feed.name}", feed)
-    if table.was_started():
-        raise ValueError(f"{table.path} is a table whose rows change, so it cannot be streamed")
-    path = storage.escape(table.path)
-    if not storage.is_folder(spark, table.path):
+    form = _stored_form(spark, data_dir, feed)
+    path = _path(data_dir, feed, form)
+    if form == _PAYLOADS:
+        return _read_raw(reader, path, feed)
+    if _written_by_job(spark, data_dir, feed, form) is not None:
+        raise ValueError(f"{path} is replaced or changed by jobs, so it cannot be streamed")
+    pattern = storage.escape(path)
+    if not storage.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the name of one file.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return _read_plain(reader, path, table)
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
+    return _read_plain(reader, pattern, feed, form)
 
 
-def _stored_table(spark: SparkSession, data_dir: str, feed: Feed) -> Table | None:
-    """The feed's Parquet or JSON-lines location, or ``None`` if it is a folder of payloads."""
-    tables = (feed_table(spark, data_dir, feed, format) for format in _SUFFIXES)
-    forms = {f"{data_dir}/{feed.name}": None, **{table.path: table for table in tables}}
-    found = [path for path in forms if storage.exists(spark, path)]
+def _path(data_dir: str, feed: Feed, form: str) -> str:
+    return f"{data_dir}/{feed.name}{_SUFFIXES[form]}"
+
+
+def _stored_form(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+    paths = {_path(data_dir, feed, form): form for form in _SUFFIXES}
+    found = [path for path in paths if storage.exists(spark, path)]
     if not found:
         raise FileNotFoundError(f"{data_dir} holds no feed named {feed.name}")
     if len(found) > 1:
         raise ValueError(f"{feed.name} is stored more than once: {', '.join(found)}")
-    return forms[found[0]]
-
-
-def _read_plain(reader: _Reader, path: str, table: Table) -> DataFrame:
-    rows = reader.load(path, table.format, table.schema, **FORMAT_OPTIONS[table.format])
-    return without_nan(rows.select(*table.schema.names))
+    return paths[found[0]]
+
+
+def _written_by_job(
+    spark: SparkSession, data_dir: str, feed: Feed, form: str
+) -> Dataset | Table | None:
+    """What a job has stored the feed as, or ``None`` for plain files."""
+    if not storage.is_folder(spark, _path(data_dir, feed, form)):
+        return None
+    dataset, table = feed_dataset(spark, data_dir, feed, form), feed_table(spark, data_dir, feed)
+    if dataset.current():
+        return dataset
+    if table.exists():
+        return table
+    if dataset.was_started() or table.was_started():
+        raise FileNotFoundError(f"the first write to {dataset.path} has not been completed")
+    return None
+
+
+def _stored_fields(spark: SparkSession, data_dir: str, feed: Feed) -> list[StructField]:
+    """The columns that any file or folder name of a feed has; none if it has no files."""
+    form = _stored_form(spark, data_dir, feed)
+    written = None if form == _PAYLOADS else _written_by_job(spark, data_dir, feed, form)
+    if isinstance(written, Table):
+        return list(replace(written, schema=None).read().schema)
+
+    fields = []
+    for folder in written.current() if written else [_path(data_dir, feed, form)]:
+        files = spark.read.text(storage.escape(folder), wholetext=form == _PAYLOADS)
+        if form != "parquet":
+            fields += _json_fields(files, feed, form)
+        elif files.inputFiles():
+            fields += spark.read.parquet(storage.escape(folder), mergeSchema=True).schema
+    return fields
+
+
+def _json_fields(files: DataFrame, feed: Feed, form: str) -> list[StructField]:
+    given, text = files.drop("value").columns, json_text.mark(F.col("value"))
+    records = F.array(F.trim(text))
+    if form == _PAYLOADS:
+        records = _records_in(text, [name for name in feed.schema.names if name not in given])
+        given += [name for name in feed.schema.names if name == "fetched_at"]
+    names = F.array_distinct(F.flatten(F.transform(records, json_text.member_names)))
+    found = sorted(row[0] for row in files.select(F.explode(names)).distinct().collect())
+    return [StructField(name, STRING) for name in found and [*found, *given]]
+
+
+def _read_plain(reader: _Reader, path: str, feed: Feed, form: str) -> DataFrame:
+    rows = reader.load(path, form, feed.schema, **FORMAT_OPTIONS[form])
+    return without_nan(rows.select(*map(column, feed.schema.names)))
 
 
 def _read_raw(reader: _Reader, folder: str, feed: Feed) -> DataFrame:
@@ -101,6 +172,12 @@ def _read_raw(reader: _Reader, folder: str, feed: Feed) -> DataFrame:
     return _as_responses(files, feed) if are_responses else _as_records(files, feed)
 
 
+def _records_in(text: Column, names: list[str]) -> Column:
+    """The objects of a payload that have one of the names; null if the text is no payload."""
+    listed = F.filter(json_text.whole_array(text), lambda item: json_text.has_any(item, names))
+    return F.coalesce(listed, json_text.whole_document(text, names))
+
+
 def _as_records(files: DataFrame, feed: Feed) -> DataFrame:
     """Decode JSON files, each an array of records or a single record.
 
@@ -116,8 +193,7 @@ def _as_records(files: DataFrame, feed: Feed) -> DataFrame:
 
     text = json_text.mark(F.col("_text"))
     complaint = F.raise_error(F.concat(F.lit(f"not a payload of {feed.name}: "), "_path"))
-    listed = F.filter(json_text.whole_array(text), lambda item: json_text.has_any(item, names))
-    records = F.coalesce(listed, json_text.whole_document(text, names), complaint)
+    records = F.coalesce(_records_in(text, names), complaint)
     rows = (
         files.withColumn("_record", F.explode(records))
         .withColumn("_members", json_text.members(F.col("_record"), names))
@@ -129,7 +205,7 @@ def _as_records(files: DataFrame, feed: Feed) -> DataFrame:
     )
     if "fetched_at" in names:
         rows = rows.withColumn("fetched_at", F.coalesce("fetched_at", "_modified"))
-    return rows.select(*feed.schema.names)
+    return rows.select(*map(column, feed.schema.names))
 
 
 def _as_responses(files: DataFrame, feed: Feed) -> DataFrame:

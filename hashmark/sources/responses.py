@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hashmark.functions import json_text
 from hashmark.operators.filters import column
 from hashmark.operators.versions import latest
+from hashmark.sources.datasets import Dataset
 from hashmark.sources.schemas import BIGINT, RAW_FEEDS, RESPONSES, Feed
 from hashmark.sources.tables import Table
 from hashmark.storage import materialize
@@ -85,16 +86,16 @@ class Intake:
         )
 
     def set_aside(self, output_dir: str, batch: int | None = None) -> None:
-        """Write the two quarantine tables: anew, or as one numbered batch added to them."""
+        """Write the quarantine: as two new datasets, or as a numbered batch of two tables."""
         for name, rows in (
             ("failed_responses", self.failed_responses()),
             ("rejected_elements", self.rejected_elements()),
         ):
-            table = Table(rows.sparkSession, f"{output_dir}/{name}.parquet")
+            path = f"{output_dir}/{name}.parquet"
             if batch is None:
-                table.replace(rows)
+                Dataset(rows.sparkSession, path).write(rows)
             else:
-                table.append(rows, batch)
+                Table(rows.sparkSession, path).append(rows, batch)
 
     def require_clean(self) -> None:
         """Raise ``BadResponseError`` for the first response that failed or lost an element."""

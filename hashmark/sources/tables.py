@@ -1,15 +1,14 @@
-"""Stored tables that change in whole steps and never lose what was written before.
+"""Parquet tables that upserts and streams change in small, numbered steps.
 
-Every write is an ordinary Spark write into a new folder below the table. Its name tells the range
-of versions that it stands for, the kind of change and the time::
+Results that are written whole are plain folders instead; see ``datasets``. Here every step is an
+ordinary Spark write into a new folder, whose name tells the versions that it stands for::
 
-    plays.parquet/v0-0-replace-<time>/year=2019/season_type=regular/week=1/part-...
-    plays.parquet/v1-1-partitions-<time>/year=2019/season_type=regular/week=9/part-...
+    plays.parquet/v0-0-replace-<time>/part-...
+    plays.parquet/v1-1-merge-<time>/part-...
 
-A folder counts once Spark has put its ``_SUCCESS`` file there. So readers never see half a write,
-and a job that stops midway leaves the previous table readable. Nothing is deleted here:
-``Table.superseded`` lists the folders that a retention policy may remove. A table has one writer
-at a time.
+A folder counts once Spark has put its ``_SUCCESS`` file there. So readers never see half a step,
+and a replayed batch takes the place of its first attempt. Nothing is deleted: ``Table.superseded``
+lists the folders that a retention policy may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark import storage
+from hashmark.operators.joins import append
 from hashmark.operators.versions import latest
+from hashmark.sources.datasets import MARK_SUCCESS, no_rows
 
-# Spark's default JSON timestamp format stops at milliseconds.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-        "timeZone": "UTC",
-        "mode": "FAILFAST",
-    },
-}
-
-_REPLACE, _APPEND, _PARTITIONS, _MERGE = "replace", "append", "partitions", "merge"
-_FOLDERS = "v[0-9]*-[0-9]*-{replace,append,partitions,merge}-*"
-# The folder name for empty text, which Spark would otherwise file under null.
-_EMPTY_TEXT = "__EMPTY__"
+_REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
+_FOLDERS = "v[0-9]*-[0-9]*-{replace,append,merge}-*"
 
 
 class _Write(NamedTuple):
@@ -58,10 +46,9 @@ class Table:
     takes the place of the first attempt, so a stream can use its batch id to write exactly once.
 
     Attributes:
-        schema: the columns to read; Parquet tables that hold rows can do without.
-        partition_by: the columns that name the folders of a write.
+        schema: the columns to read; a table that holds rows can do without.
         keys: the columns that identify a row for ``merge``.
-        format: "parquet", or "json" for one object per line.
+        sort_by: the columns that each step is sorted by, so that a filter on them skips most of it.
         fold_every: so many appends or merges are folded into one, and so many folds in turn. A long
             stream thus leaves few folders to read and rewrites each row only a few times.
     """
@@ -69,9 +56,8 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType | None = None
-    partition_by: Sequence[str] = ()
     keys: Sequence[str] = ()
-    format: str = "parquet"
+    sort_by: Sequence[str] = ()
     fold_every: int = 16
 
     def exists(self) -> bool:
@@ -86,13 +72,6 @@ class Table:
         """Make these rows the whole table."""
         self._write(rows, _REPLACE, 0, self._next_version(_REPLACE))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition that has one of these rows, and leave the others alone."""
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions to replace")
-        version = self._next_version(_PARTITIONS)
-        self._write(rows, _PARTITIONS, version, version)
-
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows to the table."""
         self._add(rows, _APPEND, version)
@@ -112,11 +91,7 @@ class Table:
         newest = next(self._newest_first(), None)
         if newest is None:
             return []
-        needed = {newest}
-        for before in (None, newest.last):
-            writes = sorted(self._newest_first(before))
-            by_partition = writes and writes[-1].kind == _PARTITIONS
-            needed.update(self._partitions_in_force(writes) if by_partition else writes)
+        needed = {*self._newest_first(), *self._newest_first(newest.last)}
         return [w.folder for w in self._writes() if w.last <= newest.last and w not in needed]
 
     def _writes(self) -> list[_Write]:
@@ -160,78 +135,28 @@ class Table:
                 self._write(self._combine(parts), kind, parts[0].first, version)
 
     def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> None:
-        if self.partition_by:
-            # Gathers a small partition into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.replace("", _EMPTY_TEXT, list(self.partition_by))
-        (
-            rows.write.format(self.format)
-            .options(**FORMAT_OPTIONS[self.format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .save(f"{self.path}/v{first}-{last}-{kind}-{time.time_ns()}")
-        )
+        rows = rows.orderBy(*self.sort_by) if self.sort_by else rows
+        folder = f"{self.path}/v{first}-{last}-{kind}-{time.time_ns()}"
+        rows.write.options(**MARK_SUCCESS).parquet(folder)
 
     def _combine(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
-            return self._no_rows()
-        if len(writes) > 1 and writes[-1].kind == _PARTITIONS:
-            return self._newest_partitions(writes)
+            return no_rows(self.spark, self.path, self.schema)
         if len(writes) > 1 and writes[-1].kind == _MERGE:
             return self._newest_rows(writes)
-        if self.partition_by:
-            return reduce(DataFrame.unionByName, (self._scan([w.folder]) for w in writes))
-        return self._scan([write.folder for write in writes])
-
-    def _newest_partitions(self, writes: Sequence[_Write]) -> DataFrame:
-        scans = [
-            self._scan([f"{write.folder}/{name}" for name in names], basePath=write.folder)
-            for write, names in self._partitions_in_force(writes).items()
-        ]
-        return reduce(DataFrame.unionByName, scans) if scans else self._no_rows()
-
-    def _partitions_in_force(self, writes: Sequence[_Write]) -> dict[_Write, list[str]]:
-        """The partition folders of each write that no later one has replaced, if there are any."""
-        if not self.partition_by:
-            raise ValueError(f"reading {self.path} needs its partition columns")
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        owners = {name: w for w in writes for name in storage.find(self.spark, w.folder, pattern)}
-        in_force: dict[_Write, list[str]] = {}
-        for name, write in owners.items():
-            in_force.setdefault(write, []).append(name)
-        return in_force
+        return self._scan(writes)
 
     def _newest_rows(self, writes: Sequence[_Write]) -> DataFrame:
         """The first folder, which is the large one, is only filtered and never aggregated."""
         if not self.keys:
             raise ValueError(f"reading {self.path} needs its keys")
         oldest, *later = writes
-        merged = reduce(
-            DataFrame.unionByName,
-            (self._scan([w.folder]).withColumn("_version", F.lit(w.last)) for w in later),
-        )
-        base = self._scan([oldest.folder])
+        merged = append(self._scan([w]).withColumn("_version", F.lit(w.last)) for w in later)
+        base = self._scan([oldest])
         untouched = base.join(merged.select(*self.keys), list(self.keys), "left_anti")
         changed = latest(merged, self.keys, ["_version"]) if len(later) > 1 else merged
         return untouched.unionByName(changed.drop("_version")).select(*base.columns)
 
-    def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
-        paths = [storage.escape(folder) for folder in folders]
-        options |= FORMAT_OPTIONS[self.format]
-        rows = self.spark.read.load(paths, self.format, self.schema, **options)
-        if self.partition_by:
-            rows = rows.replace(_EMPTY_TEXT, "", list(self.partition_by))
-        return rows.to(self.schema.toNullable()) if self.schema else rows
-
-    def _no_rows(self) -> DataFrame:
-        if self.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(1).select(*nulls).limit(0)
-
-
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make rows the content of the Parquet table at a path, and return them as read back."""
-    table = Table(rows.sparkSession, path, rows.schema, partition_by)
-    table.replace(rows)
-    return table.read()
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        paths = [storage.escape(write.folder) for write in writes]
+        return self.spark.read.load(paths, "parquet", self.schema)

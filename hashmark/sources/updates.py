@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.versions import latest, newer_than
+from hashmark.sources.datasets import Dataset, in_partitions_of
 from hashmark.sources.tables import Table
 from hashmark.storage import materialize
 
@@ -28,15 +29,12 @@ def upsert(table: Table, records: DataFrame) -> DataFrame:
     return taken.select(*table.keys, "action")
 
 
-def refresh_partitions(table: Table, source: DataFrame, since: datetime) -> Column:
+def refresh_partitions(dataset: Dataset, source: DataFrame, since: datetime) -> Column:
     """Rewrite the partitions that have a source row fetched since then.
 
-    Returns the condition that a row lies in one of them. It lists the partitions literally, one per
-    folder, so that a partitioned source skips all its other folders.
+    Returns the condition that a row lies in one of them.
     """
-    partition = F.struct(*table.partition_by)
-    late = source.where(F.col("fetched_at") >= F.lit(since)).select(*table.partition_by).distinct()
-    keys = (F.struct(*map(F.lit, row)).cast(late.schema.toNullable()) for row in late.collect())
-    rewritten = partition.isin(*keys)
-    table.replace_partitions(source.where(rewritten))
+    late = source.where(F.col("fetched_at") >= F.lit(since))
+    rewritten = in_partitions_of(late, dataset.partition_by)
+    dataset.replace_partitions(source.where(rewritten))
     return rewritten

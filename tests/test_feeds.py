@@ -3,14 +3,17 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from hashmark.analytics.plays import NEEDED_COLUMNS
+from hashmark.analytics.profiles import profile_teams
 from hashmark.plans import feeds
 from hashmark.plans.box_scores import team_box_scores
 from hashmark.plans.maintenance import copy_feed
 from hashmark.plans.teams import team_profiles
-from hashmark.sources.feeds import read_feed
+from hashmark.sources.feeds import feed_dataset, feed_table, read_feed
 from hashmark.sources.schemas import BIGINT, PLAYS, RESPONSES, STORED_FEEDS, STRING, struct
-from tests.builders import NAN, feed, game, play, to_json, write_feeds, write_file
+from tests.builders import NAN, WEEK, feed, game, play, to_json, write_feeds, write_file
 from tests.chaos import chaotic_feeds
 from tests.compare import assert_same_rows, dicts, final_plan, keyed
 
@@ -91,8 +94,10 @@ def test_payloads_may_quote_numbers_lack_fields_and_repeat(spark, tmp_path):
     records = [{"play_id": 1, "ppa": "0.5", "week": 9}, {"play_id": 2, "ppa": 0.25}] * 2
     write_file(tmp_path / "plays" / WEEK_FOLDER / "a.json", to_json([*records, None, {}]))
     write_file(tmp_path / "plays" / WEEK_FOLDER / "b.json", "[]")
-    found = feeds.season_plays(spark, str(tmp_path)).select("play_id", "ppa", "week", "down")
+    found = read_feed(spark, str(tmp_path), PLAYS).select("play_id", "ppa", "week", "down")
     assert sorted(found.collect()) == [(1, 0.5, 1, None)] * 2 + [(2, 0.25, 1, None)] * 2
+    own = ["play_id", "year", "season_type", "week", "ppa", "fetched_at"]
+    assert feeds.season_plays(spark, str(tmp_path)).columns == own
 
 
 # Deliberately corrupted payloads, made up for the test.
@@ -169,10 +174,46 @@ def test_a_table_whose_first_write_never_finished_is_refused(spark, tmp_path):
         read_feed(spark, str(tmp_path), PLAYS)
 
 
-def test_profiles_refuse_files_without_a_needed_column_but_not_without_another(spark, tmp_path):
-    plays = feed(spark, "plays", [play(1)])
-    for name in ("ppa", "wallclock"):
-        plays.drop(name).write.parquet(str(tmp_path / name / "plays.parquet"))
-    assert values(team_profiles(spark, str(tmp_path / "wallclock")), "team") == ["A"]
+def store_plays(plays, folder, form):
+    spark = plays.sparkSession
+    if form == "payloads":
+        for number, row in enumerate(dicts(plays)):
+            path = folder.joinpath("plays", *(f"{name}={row.pop(name)}" for name in WEEK))
+            write_file(path / f"{number}.json", to_json([row]))
+    elif form == "table":
+        feed_table(spark, str(folder), PLAYS).replace(plays)
+    elif form.endswith("dataset"):
+        feed_dataset(spark, str(folder), PLAYS, form.split()[0]).write(plays)
+    else:
+        plays.write.partitionBy(*WEEK).save(str(folder / f"plays.{form}"), form.rstrip("l"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "form", ["payloads", "parquet", "jsonl", "parquet dataset", "json dataset", "table"]
+)
+def test_profiles_follow_the_feed_s_own_columns_in_every_form(spark, tmp_path, form):
+    rows = [play(1), play(2, offense="Gap"), play(3, offense="Late", week=15)]
+    plays = feed(spark, "plays", rows).select(*NEEDED_COLUMNS, *WEEK)
+    plays = plays.withColumn("weather", F.when(F.col("offense") != "Gap", "dry"))
+    data = store_plays(plays, tmp_path / "narrow", form)
+    season = feeds.season_plays(spark, data)
+    assert "wallclock" not in season.columns and season.columns[-1] == "weather"
+    assert values(profile_teams(season), "team") == ["A"]
+
+    lacking = store_plays(plays.drop("ppa"), tmp_path / "lacking", form)
+    for schema in (None, PLAYS.schema):
+        with pytest.raises(ValueError, match="lacks the needed columns: ppa"):
+            team_profiles(spark, lacking, schema=schema)
     with pytest.raises(ValueError, match="lacks the needed columns: ppa"):
-        team_profiles(spark, str(tmp_path / "ppa"))
+        profile_teams(feeds.season_plays(spark, lacking))
+
+
+def test_profiles_take_a_season_a_subset_and_a_schema(spark, tmp_path):
+    rows = [play(1), play(2, offense="Gap", wallclock=None), play(3, offense="Old", year=2018)]
+    data = write_feeds(tmp_path, plays=[*rows, play(4, offense="Bowl", season_type="postseason")])
+    season = {"year": 2019, "week_start": 1, "week_end": 15, "season_type": "regular"}
+    assert values(team_profiles(spark, data, **season, subset=["home"]), "team") == ["A", "Gap"]
+    assert team_profiles(spark, data, week_end=1).isEmpty()
+    chosen = feeds.season_plays(spark, data, 2018, None, None, None, "offense string, year int")
+    assert chosen.collect() == [("Old", 2018)]

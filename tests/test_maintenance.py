@@ -4,14 +4,20 @@ from pathlib import Path
 
 import pytest
 
-from hashmark.plans import maintenance
+from hashmark.plans import ingest, maintenance
 from hashmark.sources.backfill import Backfill
-from hashmark.sources.feeds import read_feed
+from hashmark.sources.feeds import feed_dataset, read_feed
 from hashmark.sources.schemas import BETTING_LINES, PLAYS
 from tests.builders import at, feed, play, response, write_feeds
 from tests.compare import assert_same_rows, keyed
 
 
+def plain_ids(spark, data_dir, format):
+    """The stored plays' ids and weeks, read from the current folder by Spark alone."""
+    [folder] = feed_dataset(spark, data_dir, PLAYS, format).current()
+    return sorted(spark.read.load(folder, format).select("play_id", "week").collect())
+
+
 def test_a_refresh_rewrites_only_late_weeks_and_can_be_repeated(spark, tmp_path):
     late = at(24 * 200)
     plays = [play(1), play(2, week=2), play(2, week=2, fetched_at=late)]
@@ -30,6 +36,17 @@ def test_a_refresh_rewrites_only_late_weeks_and_can_be_repeated(spark, tmp_path)
     assert refresh() == [(1, 1, 1, False), (2, 2, 2, True), (3, 1, 1, True)]
     assert len(untouched) == 1 and files_of_week_one() == untouched
     assert_same_rows(read_feed(spark, out, PLAYS), feed(spark, "plays", plays))
+    assert plain_ids(spark, out, "parquet") == [(1, 1), (2, 2), (2, 2), (3, 3)]
+
+
+def test_after_a_rerun_a_stock_reader_finds_every_row_once(spark, tmp_path, caplog):
+    data = write_feeds(tmp_path / "in", plays=[play(1), play(1), play(2, week=2)])
+    with caplog.at_level("INFO", "hashmark"):
+        for _ in range(2):
+            maintenance.write_partitioned_plays(spark, data, str(tmp_path))
+    for format in ("json", "parquet"):
+        assert plain_ids(spark, f"{tmp_path}/{format}", format) == [(1, 1), (1, 1), (2, 2)]
+    assert spark.read.parquet(caplog.messages[-1].removeprefix("wrote ")).count() == 3
 
 
 def test_only_newer_versions_are_merged_and_merging_again_alters_nothing(spark, tmp_path):
@@ -73,3 +90,17 @@ def test_a_backfill_survives_a_stop_before_any_record(spark, tmp_path, finished)
     assert {key: row["year"] for key, row in stored.items()} == {
         (number, index): year for number, year in enumerate(years) for index in (0, 1)
     }
+
+
+def test_a_late_response_reopens_its_season_and_no_other(spark, tmp_path):
+    def loaded(*arrivals):
+        rows = [response(n, [{"game_id": n}], "betting_lines", year=year) for n, year in arrivals]
+        data = write_feeds(tmp_path / "in", responses=rows)
+        lines = ingest.backfill_lines(spark, data, str(tmp_path / "out"))
+        return sorted(row.game_id for row in lines.collect())
+
+    assert loaded((1, 2018), (2, 2019)) == [1, 2]
+    assert loaded((3, 2018)) == loaded() == [1, 2, 3]
+    runs = (tmp_path / "out" / "betting_lines.parquet").glob("run-*")
+    assert sorted(folder.name[-4:] for folder in runs) == ["2018", "2018", "2019"]
+    assert read_feed(spark, str(tmp_path / "out"), BETTING_LINES).count() == 3

@@ -12,9 +12,9 @@ from pyspark.sql.types import DataType
 
 from hashmark.functions import json_text
 from hashmark.plans import ingest
+from hashmark.sources.datasets import Dataset
 from hashmark.sources.responses import BadResponseError, decode, validate
 from hashmark.sources.schemas import BOOLEAN, PLAYS, struct
-from hashmark.sources.tables import Table
 from tests.builders import feed, frame, play, response, to_json, write_feeds, write_file
 from tests.compare import assert_same_rows, dicts, keyed
 
@@ -43,7 +43,11 @@ READINGS = {
         '""': "",
         '"null"': "null",
         "null": None,
-        "7.0": "7.0",
+        **{number: number for number in ("7.0", "1.50", "1e2", "-0", "1e999", "9" * 1001)},
+        "12345678901234567890.5": "12345678901234567890.5",
+        '[1.50, "1.50", "\\"2.0\\"", "\\\\", {"3.0": -1E+2}]': (
+            '[1.50,"1.50","\\"2.0\\"","\\\\",{"3.0":-1E+2}]'
+        ),
         "false": "false",
         '{"b": ["x \\" y"], "a": ""}': '{"b":["x \\" y"],"a":""}',
     },
@@ -72,6 +76,7 @@ STATUSES = {
     "wrong_shape": ["null", "7", '"[]"', '{"error": "busy"}', '{"play_id": 1}'],
     "malformed": [
         *["[1] x", "[1]]", "[1],[2]", '[1],["end"]]', '1,"end"]', "[1,]", '[{"play_id": 1}'],
+        *["[{1.5: 1}]", "[{1.5 : 1}]", "[1.]", "[1.5.5]", "[-]", "[1e]", "[-01.5]", '[1.5"a"]'],
         *["[NaN]", "[01]", "['a']", '["a\tb"]', "[1] // note", "﻿[1]", " ", "<html>"],
     ],
     "ok": ["[null]", '[{"play_id": 1, "play_id": 2}]'],
@@ -149,9 +154,9 @@ def test_failures_are_quarantined_and_strict_mode_names_the_first(spark, tmp_pat
     with pytest.raises(BadResponseError, match="response 2 of plays: malformed"):
         ingest.validate_responses(spark, data, out, strict=True)
 
-    failed = Table(spark, f"{out}/quarantine/failed_responses.parquet").read()
+    failed = Dataset(spark, f"{out}/quarantine/failed_responses.parquet").read()
     assert failed.select("response_id", "status", "body").collect() == [(2, "malformed", "<html>")]
-    rejected = Table(spark, f"{out}/quarantine/rejected_elements.parquet").read().collect()
+    rejected = Dataset(spark, f"{out}/quarantine/rejected_elements.parquet").read().collect()
     found = {(row.response_id, row.record_index): json.loads(row.element) for row in rejected}
     assert found == {(3, index): stray for index, stray in enumerate(strays, start=1)}
 
@@ -188,5 +193,5 @@ def test_a_rerun_replaces_the_stored_plays_and_profiles(spark, tmp_path):
     first = ingest.season_profiles_from_responses(spark, data, out)
     assert [row.team for row in first.collect()] == ["M", "Q", "Z"]
     ingest.season_profiles_from_responses(spark, data, out, week_start=2)
-    assert list(keyed(Table(spark, f"{out}/plays.parquet").read(), "play_id")) == [3]
-    assert list(keyed(Table(spark, f"{out}/team_profiles.parquet").read(), "team")) == ["Q"]
+    assert list(keyed(Dataset(spark, f"{out}/plays.parquet").read(), "play_id")) == [3]
+    assert list(keyed(Dataset(spark, f"{out}/team_profiles.parquet").read(), "team")) == ["Q"]

@@ -1,4 +1,4 @@
-"""Stored tables and the shared folder."""
+"""Stored datasets and tables, and the shared folder."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hashmark import storage
+from hashmark.sources.datasets import Dataset
 from hashmark.sources.schemas import INT, STRING, struct
 from hashmark.sources.tables import Table
 from tests.builders import frame
@@ -28,6 +29,10 @@ def content(table, before=None):
     return sorted(map(tuple, table.read(before).collect()), key=repr)
 
 
+def content_of(dataset):
+    return sorted(map(tuple, dataset.read().collect()), key=repr)
+
+
 def test_an_unwritten_table_is_empty_if_its_schema_is_known(spark, table):
     assert not table().exists() and table().read().dtypes == [("key", "string"), ("value", "int")]
     with pytest.raises(FileNotFoundError):
@@ -91,22 +96,40 @@ def test_small_writes_are_folded_in_tiers_and_the_first_is_never_rewritten(table
 
 
 @pytest.mark.parametrize("format", ["parquet", "json"])
-def test_partitions_are_replaced_one_by_one(spark, table, rows, format):
-    stored = table(partition_by=["key"], format=format)
+def test_partitions_are_replaced_and_no_earlier_run_loses_a_file(spark, tmp_path, rows, format):
+    def opened():
+        return Dataset(spark, str(tmp_path / "odd [name]"), SCHEMA, ["key"], format)
+
     odd = [(None, 1), ("", 1), ("007", 1), ("x/y=[z]* ", 1)]
-    stored.replace(frame(spark, "key string, value int", [("a", 1), ("a", 1), *odd]))
-    stored.replace_partitions(rows(a=9))
-    stored.replace_partitions(rows(a=2, c=2))
-    stored.replace_partitions(rows())
-    assert content(stored) == sorted([("a", 2), ("c", 2), *odd], key=repr)
-    assert [Path(folder).name[:4] for folder in stored.superseded()] == ["v1-1"]
+    first_run = opened()
+    first_run.write(frame(spark, "key string, value int", [("a", 1), ("a", 1), *odd]))
+    first_run.replace_partitions(rows(a=9))
+    assert content_of(opened()) == sorted([("a", 9), *odd], key=repr)
+    files = set(tmp_path.rglob("part-*"))
+
+    opened().replace_partitions(rows(a=9, c=2))
+    opened().replace_partitions(rows())
+    assert content_of(opened()) == sorted([("a", 9), ("c", 2), *odd], key=repr)
+    assert opened().superseded() == []
+
+    replaced = opened().current()
+    opened().replace_partitions(rows(a=2))
+    assert content_of(opened()) == sorted([("a", 2), ("c", 2), *odd], key=repr)
+    assert opened().superseded() == replaced and files < set(tmp_path.rglob("part-*"))
+
+
+def test_a_dataset_keeps_its_rows_when_a_rewrite_fails(spark, tmp_path, rows):
+    dataset = Dataset(spark, str(tmp_path), SCHEMA)
+    assert content_of(dataset) == []
+    dataset.write(rows(a=1))
+    with pytest.raises(Exception, match="disk on fire"):
+        dataset.write(rows(a=2).repartition(2).where(F.raise_error("disk on fire").isNull()))
+    assert content_of(dataset) == [("a", 1)]
 
 
 def test_changes_that_a_table_cannot_take_are_refused(table, rows):
     with pytest.raises(ValueError, match="no keys"):
         table().merge(rows(a=1))
-    with pytest.raises(ValueError, match="no partitions"):
-        table().replace_partitions(rows(a=1))
     table().append(rows(a=1), version=5)
     with pytest.raises(ValueError, match="already at version 5"):
         table().append(rows(a=2), version=0)
