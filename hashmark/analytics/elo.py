@@ -1,21 +1,14 @@
 """Elo ratings, carried from week to week through all seasons.
 
-All games of a week use the ratings from before it, so they can be played in any number of tasks,
-but the weeks must follow each other. A large week is one distributed step. Weeks that are too small
-to be worth a step each are played in a row, as many of a season as fit the size of one task.
+All games of a week use the ratings from before it, but the weeks must follow each other. Each week
+is therefore one join of the ratings with its meetings and one aggregate per team.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.analytics.games import results, win_credit
@@ -24,113 +17,109 @@ from hashmark.operators.joins import append, lookup
 from hashmark.sources.schemas import SEASON_WEEK
 from hashmark.storage import materialize
 
-# The task code travels with the job, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+START = 1500.0
+STEP = 32.0
 
-TASK_MEETINGS = 250_000
+_ROUND = ("year", "phase", "week")
+# So many weeks are chained in one plan before its lineage is cut.
+_CHAINED_WEEKS = 6
 
-_SURPRISES = "team string, turn bigint, games bigint, surprise double"
+_Round = tuple[int, int, int]
 
 
-@dataclass
-class _Span:
-    """Consecutive weeks of one season. It needs more than one task only if it is a single week."""
+def expected_score(rating: Column, opponent_rating: Column) -> Column:
+    """A side's chance of winning, with a tie as half a win."""
+    return 1 / (1 + F.pow(10, (opponent_rating - rating) / 400))
 
-    year: int
-    first: int
-    last: int
-    meetings: int
 
-
-def season_ratings(
-    games: DataFrame, start: float = 1500.0, step: float = 32.0, task_meetings: int = TASK_MEETINGS
-) -> DataFrame:
+def season_ratings(games: DataFrame, start: float = START, step: float = STEP) -> DataFrame:
     """Each team's number of games, final rating and peak rating in every season that it played.
 
     After a week, a team moves by ``step`` times its mean of score minus expected score. A game
     whose week is unknown has no place in the order and is left out.
     """
-    # The week's place in its season, as one number.
-    turn = (season_phase().cast("bigint") * 2**32 + F.col("week")).alias("turn")
-    meetings = materialize(
-        results(games)
-        .dropna(subset=SEASON_WEEK)
-        .groupBy("year", turn, "team", "opponent")
-        .agg(F.count("*").alias("games"), F.sum(win_credit()).alias("credit"))
-        # With each large week in files of its own, a step skips the games of all the others.
-        .hint("rebalance", "year", "turn")
-        .sortWithinPartitions("year", "turn")
-    )
-    calendar = sorted(meetings.groupBy("year", "turn").count().collect())
-
-    ratings = meetings.limit(0).withColumn("rating", F.lit(start))
-    history = [ratings]
-    for span in _spans(calendar, task_meetings):
-        due = (F.col("year") == span.year) & F.col("turn").between(span.first, span.last)
-        tasks = math.ceil(span.meetings / task_meetings)
-        after = materialize(_play(meetings.where(due), ratings, tasks, start, step))
-        history.append(after.dropna(subset="turn").withColumn("year", F.lit(span.year)))
-        ratings = after.where("is_newest")
     return (
-        append(history)
+        append(_replay(games, [], start, step).values())
+        .where(F.col("game_count") > 0)
         .groupBy("year", "team")
         .agg(
-            F.sum("games").alias("game_count"),
-            F.max_by("rating", "turn").alias("rating"),
-            F.max("rating").alias("peak_rating"),
+            F.sum("game_count").alias("game_count"),
+            F.max_by("rating", "leg").alias("rating"),
+            F.max("peak_rating").alias("peak_rating"),
         )
     )
 
 
-def _spans(calendar: Iterable[Row], task_meetings: int) -> list[_Span]:
-    spans: list[_Span] = []
-    for year, turn, meetings in calendar:
-        if spans and spans[-1].year == year and spans[-1].meetings + meetings <= task_meetings:
-            spans[-1].last = turn
-            spans[-1].meetings += meetings
-        else:
-            spans.append(_Span(year, turn, turn, meetings))
-    return spans
-
-
-def _play(
-    meetings: DataFrame, ratings: DataFrame, tasks: int, start: float, step: float
+def ratings_before(
+    games: DataFrame, week: int, start: float = START, step: float = STEP
 ) -> DataFrame:
-    """Each team's rating before a span, without a turn, and after each week that it played."""
-    for side in ("team", "opponent"):
-        known = ratings.select(F.col("team").alias(side), F.col("rating").alias(f"{side}_rating"))
-        meetings = lookup(meetings, known, [side]).fillna({f"{side}_rating": start})
-    # Hashing both names spreads the games of a catch-all team over all tasks.
-    moves = (
-        meetings.withColumn("task", F.pmod(F.xxhash64("team", "opponent"), F.lit(tasks)))
-        .groupBy("task")
-        .applyInPandas(lambda share: _surprises(share, step), _SURPRISES)
-        .groupBy("team", "turn")
-        .agg(F.sum("games").alias("games"), F.sum("surprise").alias("surprise"))
-    )
-    so_far = Window.partitionBy("team").orderBy(F.asc_nulls_first("turn"))
-    before = F.coalesce(F.first("rating").over(so_far), F.lit(start))
-    moved = F.coalesce(F.sum(step * F.col("surprise") / F.col("games")).over(so_far), F.lit(0.0))
-    return append([ratings.select("team", "rating"), moves]).select(
-        "team",
-        "turn",
-        "games",
-        (before + moved).alias("rating"),
-        F.lead("turn").over(so_far).isNull().alias("is_newest"),
+    """For every listed ``year``, each ``team``'s ``rating`` before that regular week."""
+    years = games.select("year").dropna().distinct().collect()
+    stops = [(row.year, 0, week) for row in years]
+    legs = _replay(games, stops, start, step)
+    frozen = (
+        legs[max(end for end in legs if end < stop)].withColumn("year", F.lit(stop[0]))
+        for stop in stops
     )
+    return append([legs[()].limit(0), *frozen]).select("year", "team", "rating")
+
 
+def _replay(
+    games: DataFrame, stops: Sequence[_Round], start: float, step: float
+) -> dict[tuple, DataFrame]:
+    """Play all weeks in short legs, none of which passes a stop or the end of a season.
 
-def _surprises(meetings: pd.DataFrame, step: float) -> pd.DataFrame:
-    """Score minus expected score of each meeting, with the ratings moving from week to week."""
-    codes, names = pd.factorize(pd.concat([meetings["team"], meetings["opponent"]]))
-    team, opponent = codes.reshape(2, -1)
-    games, credit = meetings["games"].to_numpy(), meetings["credit"].to_numpy()
-    deficit = (meetings["opponent_rating"] - meetings["team_rating"]).to_numpy()
-
-    moved, surprise = np.zeros(len(names)), np.zeros(len(meetings))
-    for _, week in sorted(meetings.groupby("turn").indices.items()):
-        gap = deficit[week] + moved[opponent[week]] - moved[team[week]]
-        surprise[week] = credit[week] - games[week] / (1 + 10 ** (gap / 400))
-        played = np.maximum(np.bincount(team[week], games[week], len(names)), 1)
-        moved += step * np.bincount(team[week], surprise[week], len(names)) / played
-    return meetings[["team", "turn", "games"]].assign(surprise=surprise)
+    Returns:
+        By the last round of each leg, every team's rating after it and its games and peak in it.
+        The empty key has the start.
+    """
+    meetings = materialize(
+        results(games)
+        .dropna(subset=SEASON_WEEK)
+        .groupBy("year", season_phase().alias("phase"), "week", "team", "opponent")
+        .agg(F.count("*").alias("games"), F.sum(win_credit()).alias("credit"))
+        # With each large week in files of its own, a step skips the games of all the others.
+        .hint("rebalance", *_ROUND)
+        .sortWithinPartitions(*_ROUND)
+    )
+    legs: list[list[_Round]] = []
+    for turn in sorted(map(tuple, meetings.select(*_ROUND).distinct().collect())):
+        first = legs[-1][0] if legs and len(legs[-1]) < _CHAINED_WEEKS else None
+        if first and first[0] == turn[0] and not any(first < stop <= turn for stop in stops):
+            legs[-1].append(turn)
+        else:
+            legs.append([turn])
+
+    unplayed = {"game_count": F.lit(0).cast("bigint"), "peak_rating": F.lit(None).cast("double")}
+    teams = meetings.select("team").distinct().withColumns({"rating": F.lit(start), **unplayed})
+    history = {(): teams.withColumns({"year": F.lit(None).cast("int"), "leg": F.lit(0)})}
+    for number, leg in enumerate(legs, start=1):
+        teams = teams.withColumns(unplayed)
+        for year, phase, week in leg:
+            due = (F.col("year") == year) & (F.col("phase") == phase) & (F.col("week") == week)
+            teams = _play(teams, meetings.where(due), step)
+        teams = materialize(teams)
+        history[leg[-1]] = teams.withColumns({"year": F.lit(year), "leg": F.lit(number)})
+    return history
+
+
+def _play(teams: DataFrame, meetings: DataFrame, step: float) -> DataFrame:
+    """The teams after one week.
+
+    The two rows of a meeting hand each other their ratings. That spreads the games of a catch-all
+    team over all tasks, and reads the ratings only once, so that weeks can be chained.
+    """
+    both_sides = Window.partitionBy(F.least("team", "opponent"), F.greatest("team", "opponent"))
+    rating, games = F.col("rating"), F.col("games")
+    expected = expected_score(rating, F.sum(rating).over(both_sides) - rating)
+    after = F.max(rating) + step * F.sum("surprise") / F.sum(games)
+    return (
+        lookup(teams, meetings, ["team"])
+        .withColumn("surprise", F.col("credit") - games * expected)
+        .groupBy("team")
+        .agg(
+            F.coalesce(after, F.max(rating)).alias("rating"),
+            (F.max("game_count") + F.coalesce(F.sum(games), F.lit(0))).alias("game_count"),
+            F.greatest(F.max("peak_rating"), after).alias("peak_rating"),
+        )
+    )

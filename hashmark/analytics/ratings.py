@@ -14,14 +14,10 @@ from hashmark.operators.nested import stack
 from hashmark.storage import materialize
 
 _TEAM = ["year", "team"]
+_POINTS_TOLERANCE = 1e-8
 
 
-def by_margin(
-    games: DataFrame,
-    average: float = 100.0,
-    prior_games: float = 2.0,
-    block_terms: int = linear.BLOCK_TERMS,
-) -> DataFrame:
+def by_margin(games: DataFrame, average: float = 100.0, prior_games: float = 2.0) -> DataFrame:
     """Rate each season's teams in points: the mean margin plus the opponents' mean rating.
 
     Every team also counts ``prior_games`` draws against an average team, which makes the ratings
@@ -31,12 +27,14 @@ def by_margin(
     teams = meetings.groupBy(*_TEAM).agg(
         F.sum("games").alias("game_count"), F.sum("margin").alias("total_margin")
     )
-    weight = F.col("game_count") + prior_games
-    constants = _terms(teams, F.col("team"), None, F.col("total_margin") / weight)
-    links = _terms(
-        lookup(meetings, teams, _TEAM), F.col("team"), F.col("opponent"), F.col("games") / weight
+    nodes = teams.select(
+        "year",
+        F.col("team").alias("node"),
+        (F.col("game_count") + prior_games).alias("diagonal"),
+        F.col("total_margin").cast("double").alias("constant"),
     )
-    solved = linear.solve(append([constants, links]), ["year"], block_terms)
+    links = _links(meetings, "team", "opponent", F.col("games"))
+    solved = linear.solve_symmetric(nodes, links, ["year"], _POINTS_TOLERANCE)
     return teams.join(solved.withColumnRenamed("node", "team"), _TEAM).select(
         *_TEAM,
         "game_count",
@@ -45,13 +43,12 @@ def by_margin(
     )
 
 
-def by_win_graph(
-    games: DataFrame, damping: float = 0.85, block_terms: int = linear.BLOCK_TERMS
-) -> DataFrame:
+def by_win_graph(games: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of each season's teams, where losers pass credit to their winners; mean 1.
 
-    Unbeaten teams share their credit with everyone alike. That only scales all scores by one
-    factor, so it is left out of the system and restored by the final scaling.
+    Unbeaten teams share their credit with everyone alike, through one nameless node. The detour
+    only scales all scores by one factor, which the final scaling undoes. As no credit leaks away,
+    its total is right from the start, and the iteration settles sooner.
     """
     meetings = _meetings(games)
     teams = meetings.groupBy(*_TEAM).agg(
@@ -60,9 +57,17 @@ def by_win_graph(
     losers = teams.select("year", F.col("team").alias("opponent"), F.col("losses").alias("defeats"))
     beaten = lookup(meetings.where(F.col("wins") > 0), losers, ["year", "opponent"])
     share = damping * F.col("wins") / F.col("defeats")
-    constants = _terms(teams, F.col("team"), None, F.lit(1.0))
-    links = _terms(beaten, F.col("team"), F.col("opponent"), share)
-    solved = materialize(linear.solve(append([constants, links]), ["year"], block_terms))
+    seasons = teams.groupBy("year").count().withColumn("pool", F.lit(None).cast("string"))
+    pooled = lookup(teams, seasons, ["year"])
+    links = [
+        _links(beaten, "team", "opponent", share),
+        _links(pooled.where(F.col("losses") == 0), "pool", "team", F.lit(damping)),
+        _links(pooled, "team", "pool", damping / F.col("count")),
+    ]
+    nodes = append([teams.select("year", F.col("team").alias("node")), seasons.select("year")])
+    guess = F.col("node").isNotNull().cast("double")
+    nodes = nodes.withColumns({"value": guess, "constant": (1 - damping) * guess})
+    solved = linear.solve_contraction(nodes, append(links), ["year"]).dropna(subset="node")
     means = solved.groupBy("year").agg(F.avg("value").alias("mean"))
     scores = lookup(solved, means, ["year"]).select(
         "year", F.col("node").alias("team"), (F.col("value") / F.col("mean")).alias("score")
@@ -70,9 +75,7 @@ def by_win_graph(
     return teams.join(scores, _TEAM)
 
 
-def adjusted_success(
-    prepared: DataFrame, penalty: float = 100.0, block_terms: int = linear.BLOCK_TERMS
-) -> DataFrame:
+def adjusted_success(prepared: DataFrame, penalty: float = 100.0) -> DataFrame:
     """Each team's success rate for and against, as if every opponent had been average.
 
     This is a ridge regression of success on one effect per offense and one per defense, season by
@@ -96,12 +99,10 @@ def adjusted_success(
         .agg(F.sum("plays").alias("all_plays"), F.sum("successes").alias("all_successes"))
         .transform(lookup, means, ["year"])
     )
-    weight = F.col("all_plays") + penalty
     surplus = F.col("all_successes") - F.col("mean") * F.col("all_plays")
-    weighted = lookup(faced, units.select("year", "node", "all_plays"), ["year", "node"])
-    constants = _terms(units, F.col("node"), None, surplus / weight)
-    links = _terms(weighted, F.col("node"), F.col("source"), -F.col("plays") / weight)
-    solved = linear.solve(append([constants, links]), ["year"], block_terms)
+    nodes = units.withColumns({"diagonal": F.col("all_plays") + penalty, "constant": surplus})
+    links = _links(faced, "node", "source", -F.col("plays"))
+    solved = linear.solve_symmetric(nodes, links, ["year"])
 
     offense, defense = F.col("kind") == "offense", F.col("kind") == "defense"
     adjusted = F.col("mean") + F.col("value")
@@ -145,6 +146,5 @@ def _meetings(games: DataFrame) -> DataFrame:
     )
 
 
-def _terms(rows: DataFrame, node: Column, source: Column | None, weight: Column) -> DataFrame:
-    source = F.lit(None).cast("string") if source is None else source
-    return rows.select("year", node.alias("node"), source.alias("source"), weight.alias("weight"))
+def _links(rows: DataFrame, node: str, source: str, weight: Column) -> DataFrame:
+    return rows.select("year", node, source, weight).toDF("year", "node", "source", "weight")

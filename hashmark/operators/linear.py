@@ -1,150 +1,115 @@
-"""Sparse linear systems in which every unknown is a weighted sum of others plus a constant.
+"""Sparse linear systems, solved by one join and one aggregate per step at any size.
 
-The unknowns are hashed into blocks of bounded size. A sweep solves all blocks in parallel while the
-values of the other blocks are held fixed, and a join hands the new values across (block Jacobi).
-Anderson mixing of the latest sweeps cuts their number to about a third.
+A system is two tables. ``nodes`` has the ``by`` columns, ``node`` and that node's own numbers, and
+``links`` the ``by`` columns, ``node``, ``source`` and ``weight``. A node's inflow is the sum of
+``weight * value[source]`` over its links. Each ``by`` group is a system of its own, and all are
+solved in the same steps. Only a few sums reach the driver.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import append, lookup
-from hashmark.storage import materialize, staged
+from hashmark.storage import materialize, rolling_stage
 
-# The task code travels with the job, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Steps that need nothing from the driver are chained so many at a time before lineage is cut.
+_CHAINED_STEPS = 8
 
-BLOCK_TERMS = 1_000_000
 
-_MIXED_SWEEPS = 8
-_KRYLOV_SIZE = 40
-_MAX_RESTARTS = 500
-_BLOCK_TOLERANCE = 1e-12
-
-
-def solve(
-    terms: DataFrame,
+def solve_symmetric(
+    nodes: DataFrame,
+    links: DataFrame,
     by: Sequence[str],
-    block_terms: int = BLOCK_TERMS,
-    tolerance: float = 1e-10,
-    max_sweeps: int = 500,
+    tolerance: float = 1e-11,
+    max_steps: int = 1000,
 ) -> DataFrame:
-    """Solve ``value[node] = sum(weight * value[source])``, one system per ``by`` group.
+    """Solve ``diagonal * value = constant + inflow`` by preconditioned conjugate gradients.
+
+    The system must be symmetric and positive definite. This is the variant of Chronopoulos and
+    Gear (1989), which takes both inner products of a step from one pass.
 
     Args:
-        terms: the ``by`` columns, ``node``, ``source`` and ``weight``. A null source marks a
-            constant, and every node has at least one. The weights must form a contraction.
-        block_terms: about how many terms one task may hold.
-        tolerance: the sweeps end once no value moves by more than this share of itself, or of 1.
+        tolerance: the steps end once no equation, divided by its diagonal, is off by more.
 
     Returns:
-        The ``by`` columns, ``node`` and ``value``.
+        The ``by`` columns, ``node`` and ``value``. Raises ``RuntimeError`` if that is not reached.
     """
-    terms = materialize(terms.select(*by, "node", "source", F.col("weight").cast("double")))
-    largest = terms.groupBy(*by).count().agg(F.max("count")).first()[0] or 1
-    blocks = math.ceil(largest / block_terms)
-    keys = [*by, "node"]
+    keys, links = [*by, "node"], materialize(links)
+    value, residual, diagonal = map(F.col, ("value", "residual", "diagonal"))
+    correction = residual / diagonal
+    product = residual - F.col("inflow")
+    zeros = (F.lit(0.0).alias(name) for name in ("value", "direction", "image"))
+    state = nodes.select(*keys, "diagonal", F.col("constant").alias("residual"), *zeros)
+    sums = [F.max(F.abs(correction)), F.sum(residual * correction), F.sum(product * correction)]
+
+    with rolling_stage() as stage:
+        state, last_norm, stride = stage(state), float("inf"), 1.0
+        for _ in range(max_steps):
+            state = stage(_with_inflow(state, links, by, state, correction))
+            error, norm, curvature = state.agg(*sums).first()
+            if error is None or error <= tolerance:
+                return materialize(state.select(*keys, "value"))
+            turn = norm / last_norm
+            last_norm, stride = norm, norm / (curvature - turn * norm / stride)
+            direction = correction + turn * F.col("direction")
+            image = product + turn * F.col("image")
+            state = state.select(
+                *keys,
+                "diagonal",
+                (residual - stride * image).alias("residual"),
+                (value + stride * direction).alias("value"),
+                direction.alias("direction"),
+                image.alias("image"),
+            )
+    raise RuntimeError(f"the system did not settle within {max_steps} steps")
 
-    def block_of(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(blocks))
 
-    def sweep(local_terms: DataFrame) -> DataFrame:
-        schema = terms.select(*keys, F.col("weight").alias("value")).schema
-        grouped = local_terms.withColumn("_block", block_of("node")).groupBy(*by, "_block")
-        return grouped.applyInPandas(lambda block: _solve_block(block, keys), schema)
+def solve_contraction(
+    nodes: DataFrame,
+    links: DataFrame,
+    by: Sequence[str],
+    tolerance: float = 1e-9,
+    max_steps: int = 1000,
+) -> DataFrame:
+    """Solve ``value = constant + inflow`` by power iteration; the weights must form a contraction.
 
-    if blocks == 1:
-        return sweep(terms)
+    Args:
+        nodes: with a first guess as ``value``.
+        tolerance: the steps end once eight of them move no value by more than this share of
+            itself, or of 1.
 
-    crosses = F.col("source").isNotNull() & (block_of("source") != block_of("node"))
-    return _iterate(sweep, terms.where(~crosses), terms.where(crosses), by, tolerance, max_sweeps)
+    Returns:
+        The ``by`` columns, ``node`` and ``value``. Raises ``RuntimeError`` if that is not reached.
+    """
+    keys, value = [*by, "node"], F.col("value")
+    state, links = materialize(nodes.select(*keys, "constant", "value")), materialize(links)
+    movement = F.max(F.abs(value - F.col("before")) / F.greatest(F.abs(value), F.lit(1.0)))
+
+    with rolling_stage() as stage:
+        for _ in range(0, max_steps, _CHAINED_STEPS):
+            start = state.select(*keys, "constant", value.alias("before"))
+            for _ in range(_CHAINED_STEPS):
+                state = _with_inflow(start, links, by, state, value)
+                state = state.withColumn("value", F.col("constant") + F.col("inflow"))
+            state = stage(state)
+            if (state.agg(movement).first()[0] or 0.0) <= tolerance:
+                return materialize(state.select(*keys, "value"))
+    raise RuntimeError(f"the system did not settle within {max_steps} steps")
 
 
-def _iterate(
-    sweep: Callable[[DataFrame], DataFrame],
-    inner: DataFrame,
-    crossing: DataFrame,
-    by: Sequence[str],
-    tolerance: float,
-    max_sweeps: int,
+def _with_inflow(
+    nodes: DataFrame, links: DataFrame, by: Sequence[str], senders: DataFrame, amount: Column
 ) -> DataFrame:
-    """Sweep until the values settle; the terms that cross blocks enter each sweep as constants."""
+    """Add to the nodes the ``inflow`` of an amount of the senders; a hub's is summed in parts."""
     keys = [*by, "node"]
-    state, guess, remembered = materialize(sweep(inner)), F.col("value"), []
-    with ExitStack() as stored:
-        for number in range(max_sweeps):
-            known = state.select(*by, F.col("node").alias("source"), guess.alias("_known"))
-            inflow = (
-                lookup(crossing, known, [*by, "source"])
-                .groupBy(*keys)
-                .agg(F.sum(F.col("weight") * F.col("_known")).alias("weight"))
-            )
-            remembered = remembered[1 - _MIXED_SWEEPS :]
-            earlier = state.select(*keys, *remembered, guess.alias("_guess"))
-            outcome = F.struct("value", (F.col("value") - F.col("_guess")).alias("change"))
-            swept = lookup(sweep(append([inner, inflow])), earlier, keys)
-            remembered.append(f"_sweep{number}")
-            # The previous state is given up as soon as the next one is written.
-            with stored.pop_all():
-                state = stored.enter_context(staged(swept.withColumn(remembered[-1], outcome)))
-            movement, guess = _mix(state, remembered)
-            if movement <= tolerance:
-                return materialize(state.select(*keys, "value"))
-    raise RuntimeError(f"the system did not settle within {max_sweeps} sweeps")
-
-
-def _mix(state: DataFrame, sweeps: Sequence[str]) -> tuple[float, Column]:
-    """The last sweep's largest move, and the blend of the sweeps whose changes cancel best."""
-    changes = [F.col(f"{name}.change") for name in sweeps]
-    movement, *products = state.agg(
-        F.max(F.abs(changes[-1]) / F.greatest(F.abs("value"), F.lit(1.0))),
-        *(F.array(*(F.sum(a * b) for b in changes)) for a in changes),
-    ).first()
-    gram = np.array(products)
-    scale = 1 / np.sqrt(np.maximum(gram.diagonal(), 1e-300))
-    conditioned = gram * np.outer(scale, scale) + 1e-12 * np.eye(len(sweeps))
-    shares = scale * np.linalg.solve(conditioned, scale / scale.max())
-    shares /= shares.sum()
-    return movement, sum(F.col(f"{name}.value") * float(s) for name, s in zip(sweeps, shares))
-
-
-def _solve_block(terms: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    nodes = terms.drop_duplicates("node").sort_values("node")[keys]
-    index = pd.Index(nodes["node"])
-    target, source = index.get_indexer(terms["node"]), index.get_indexer(terms["source"])
-    weight, linked = terms["weight"].to_numpy(), terms["source"].notna().to_numpy()
-    constant = np.bincount(target[~linked], weight[~linked], len(index))
-    target, source, weight = target[linked], source[linked], weight[linked]
-    value = _gmres(lambda x: x - np.bincount(target, weight * x[source], len(x)), constant)
-    return nodes.assign(value=value)
-
-
-def _gmres(multiply: Callable[[np.ndarray], np.ndarray], constant: np.ndarray) -> np.ndarray:
-    """Restarted GMRES, which stays quick where plain iteration crawls."""
-    value = np.zeros_like(constant)
-    for _ in range(_MAX_RESTARTS):
-        residual = constant - multiply(value)
-        if (np.abs(residual) <= _BLOCK_TOLERANCE * np.maximum(np.abs(value), 1)).all():
-            return value
-        basis, images = np.zeros((2, _KRYLOV_SIZE, len(value)))
-        direction = residual / np.linalg.norm(residual)
-        for step in range(_KRYLOV_SIZE):
-            basis[step], images[step] = direction, multiply(direction)
-            direction = images[step] - (basis @ images[step]) @ basis
-            direction -= (basis @ direction) @ basis
-            length = np.linalg.norm(direction)
-            if length < _BLOCK_TOLERANCE:
-                break
-            direction /= length
-        value = value + np.linalg.lstsq(images.T, residual, rcond=None)[0] @ basis
-    raise RuntimeError("a block of the system has no stable solution")
+    sent = senders.select(*by, F.col("node").alias("source"), amount.alias("amount"))
+    arrived = lookup(links, sent, [*by, "source"], "inner").select(
+        *keys, (F.col("weight") * F.col("amount")).alias("inflow")
+    )
+    own = (F.max(name).alias(name) for name in nodes.columns if name not in keys)
+    inflow = F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("inflow")
+    return append([nodes, arrived]).groupBy(*keys).agg(*own, inflow)

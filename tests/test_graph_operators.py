@@ -6,49 +6,53 @@ import numpy as np
 import pytest
 
 from hashmark.operators.components import connected_components
-from hashmark.operators.linear import solve
+from hashmark.operators.linear import solve_contraction, solve_symmetric
 from tests.builders import frame
 from tests.compare import keyed
 
-TERMS = "year int, node string, source string, weight double"
 
+def solved(spark, solver, systems, **options):
+    """The solutions of systems given as (diagonal, weights, constants), all solved together."""
+    nodes, links = [], []
+    for year, (diagonal, weights, constants) in enumerate(systems):
+        nodes += [(year, f"n{i}", *pair) for i, pair in enumerate(zip(diagonal, constants))]
+        links += [(year, f"n{i}", f"n{j}", weights[i, j]) for i, j in zip(*np.nonzero(weights))]
+    nodes = frame(spark, "year int, node string, diagonal double, constant double", nodes)
+    links = frame(spark, "year int, node string, source string, weight double", links)
+    found = keyed(solver(nodes, links, ["year"], **options), "year", "node")
+    sizes = (len(constants) for *_, constants in systems)
+    return [[found[y, f"n{i}"]["value"] for i in range(size)] for y, size in enumerate(sizes)]
 
-def terms_of(year, weights, constants):
-    links = [(year, f"n{i}", f"n{j}", weights[i, j]) for i, j in zip(*np.nonzero(weights))]
-    return links + [(year, f"n{i}", None, constant) for i, constant in enumerate(constants)]
 
-
-@pytest.mark.parametrize("block_terms", [10_000, 60])
-def test_solutions_equal_those_of_a_dense_solver(spark, block_terms):
-    chance, size = np.random.default_rng(7), 30
-    systems = {}
-    for year in (1, 2):
+@pytest.mark.parametrize("solver", [solve_symmetric, solve_contraction])
+def test_solutions_equal_those_of_a_dense_solver(spark, solver):
+    chance, size, systems = np.random.default_rng(7), 30, []
+    for _ in range(2):
         weights = chance.uniform(-1, 1, (size, size)) * (chance.random((size, size)) < 0.1)
         weights[0], weights[:, 0] = 1, 1
-        weights *= 0.8 / np.abs(weights).sum(axis=1, keepdims=True)
-        systems[year] = weights, chance.normal(size=size)
-    terms = [term for year, system in systems.items() for term in terms_of(year, *system)]
-    solved = keyed(solve(frame(spark, TERMS, terms), ["year"], block_terms), "year", "node")
-    for year, (weights, constants) in systems.items():
-        expected = np.linalg.solve(np.eye(size) - weights, constants)
-        found = [solved[year, f"n{i}"]["value"] for i in range(size)]
+        if solver is solve_symmetric:
+            weights += weights.T
+            diagonal = np.abs(weights).sum(axis=1) / 0.8
+        else:
+            weights *= 0.8 / np.abs(weights).sum(axis=1, keepdims=True)
+            diagonal = np.ones(size)
+        systems.append((diagonal, weights, chance.normal(size=size)))
+    for found, (diagonal, weights, constants) in zip(solved(spark, solver, systems), systems):
+        expected = np.linalg.solve(np.diag(diagonal) - weights, constants)
         assert found == pytest.approx(expected, abs=1e-8)
 
 
-@pytest.mark.parametrize("block_terms", [100, 1])
-def test_a_barely_contracting_system_is_solved_too(spark, block_terms):
+def test_a_barely_contracting_system_is_solved_too(spark):
     weights, constants = np.array([[0, 0.9999], [0.9999, 0]]), np.array([0.001, 0.002])
-    terms = frame(spark, TERMS, terms_of(1, weights, constants))
-    solved = keyed(solve(terms, ["year"], block_terms, max_sweeps=20), "node")
-    expected = np.linalg.solve(np.eye(2) - weights, constants)
-    assert [solved["n0"]["value"], solved["n1"]["value"]] == pytest.approx(expected, rel=1e-6)
+    [found] = solved(spark, solve_symmetric, [(np.ones(2), weights, constants)], max_steps=20)
+    assert found == pytest.approx(np.linalg.solve(np.eye(2) - weights, constants), rel=1e-6)
 
 
-def test_a_system_that_does_not_settle_is_reported(spark):
-    weights = np.roll(np.eye(12), 1, axis=1) * 0.9
-    terms = frame(spark, TERMS, terms_of(1, weights, np.arange(12.0)))
+@pytest.mark.parametrize("solver", [solve_symmetric, solve_contraction])
+def test_a_system_that_does_not_settle_is_reported(spark, solver):
+    ring = np.roll(np.eye(12), 1, axis=1) * 0.45
     with pytest.raises(RuntimeError, match="did not settle"):
-        solve(terms, ["year"], block_terms=4, max_sweeps=1)
+        solved(spark, solver, [(np.ones(12), ring + ring.T, np.arange(12.0))], max_steps=1)
 
 
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
