@@ -10,6 +10,8 @@ from hashmark.functions.numbers import wide
 from hashmark.operators.joins import lookup
 
 CELL = ("down", "distance", "yard_line")
+# What ``points_added`` reads of a play beside its id.
+VALUED_COLUMNS = ("game_id", "offense", "play_type", "yards_gained", "ppa", *CELL)
 
 
 def is_on_grid() -> Column:

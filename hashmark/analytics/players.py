@@ -110,6 +110,15 @@ def efficiency_by_role(play_stats: DataFrame, plays: DataFrame) -> DataFrame:
     return with_percentile_rank(materialize(seasons), "mean_ppa", "ppa_rank", ["year", "role"])
 
 
+def players_by_role(play_stats: DataFrame) -> DataFrame:
+    """Per play the ``rusher_id``, ``passer_id`` and ``receiver_id``; of several, the smallest."""
+    players = (
+        F.min(F.when(_coded(ROLES) == role, F.col("player_id"))).alias(f"{role}_id")
+        for role in dict.fromkeys(ROLES.values())
+    )
+    return play_stats.groupBy("play_id").agg(*players)
+
+
 def yard_discrepancies(logs: DataFrame, play_stats: DataFrame) -> DataFrame:
     """Where a player's logged and credited yards differ, in games that both feeds cover."""
     keys = ["game_id", "player_id", "stat"]

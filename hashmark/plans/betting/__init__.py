@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.analytics import betting
+from hashmark.analytics import backtest, betting
+from hashmark.plans.games import pregame_matchups
+from hashmark.sources.datasets import store
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import BETTING_LINES, GAMES
-from hashmark.sources.tables import store
 from hashmark.storage import output_folder
 
 
@@ -48,3 +49,13 @@ def provider_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the providers by how far their opening and closing lines miss the results."""
     lines, games = read_feed(spark, data_dir, BETTING_LINES), read_feed(spark, data_dir, GAMES)
     return betting.provider_errors(lines, games)
+
+
+def spread_backtest(spark: SparkSession, data_dir: str, min_edge: float = 3.0) -> DataFrame:
+    """Test whether form, success rate or recruiting talent would have beaten the closing spread.
+
+    One row per signal and week with bets. Every week is bet with a line fitted on the earlier ones
+    alone, so later results never change a row.
+    """
+    games = read_feed(spark, data_dir, GAMES)
+    return backtest.backtest(pregame_matchups(spark, data_dir), games, min_edge)

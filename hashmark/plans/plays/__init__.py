@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.analytics import audits, drives, expected_points, fourth_downs, plays
-from hashmark.sources.feeds import read_feed
-from hashmark.sources.schemas import GAMES, PLAYS, PREDICTED_POINTS
+from hashmark.analytics import annotation, audits, drives, expected_points, fourth_downs, plays
+from hashmark.sources.datasets import store
+from hashmark.sources.feeds import read_as_stored, read_feed
+from hashmark.sources.schemas import (
+    BETTING_LINES,
+    GAMES,
+    PLAY_STATS,
+    PLAYS,
+    PREDICTED_POINTS,
+    WIN_PROBABILITY,
+)
+from hashmark.storage import output_folder
 
 
 def prepare_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +23,7 @@ def prepare_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the input of every efficiency measure. Each delivery of a play keeps its own row.
     """
-    return plays.prepare(read_feed(spark, data_dir, PLAYS, fill_absent=False))
+    return plays.prepare(read_as_stored(spark, data_dir, PLAYS))
 
 
 def current_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +35,19 @@ def current_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.current_with_history(read_feed(spark, data_dir, PLAYS))
 
 
+def annotated_plays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every current play with its value, its drive's and game's outcome, and its players.
+
+    The stored table has all columns of the plays, by year, season type and week, so that most
+    questions need no further join. The result has each play's ids and what was added.
+    """
+    output_dir = output_folder(spark, output_dir, "annotated_plays")
+    feeds = (PLAYS, GAMES, BETTING_LINES, PREDICTED_POINTS, WIN_PROBABILITY, PLAY_STATS)
+    annotated = annotation.annotate(*(read_feed(spark, data_dir, feed) for feed in feeds))
+    stored = store(annotated, f"{output_dir}/annotated_plays.parquet", PLAYS.partition_by)
+    return stored.select("play_id", "game_id", "year", "offense", *annotation.ANNOTATIONS)
+
+
 def play_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows each cleaning rule removes per season, and which gaps are to blame.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.analytics import elo, ratings
+from hashmark.analytics import elo, projection, ratings
 from hashmark.plans.plays import prepare_plays
 from hashmark.sources.feeds import read_feed
 from hashmark.sources.schemas import GAMES
@@ -36,6 +36,17 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.season_ratings(read_feed(spark, data_dir, GAMES))
 
 
+def season_projection(
+    spark: SparkSession, data_dir: str, week: int = 8, trials: int = projection.TRIALS
+) -> DataFrame:
+    """Project each regular season from the Elo ratings before a week.
+
+    One row per year and team, with its wins so far, its expected wins, and its chances of a winning
+    record and of first place in its conference, shared or not.
+    """
+    return projection.project_seasons(read_feed(spark, data_dir, GAMES), week, trials)
+
+
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each season's teams by whom they beat.
 

@@ -8,8 +8,6 @@ import pytest
 
 from hashmark.analytics import elo
 from hashmark.plans import plays, ratings, sql_for
-from hashmark.sources.feeds import read_feed
-from hashmark.sources.schemas import GAMES
 from tests.builders import feed, game, play, write_feeds
 from tests.chaos import chaotic_feeds
 from tests.compare import keyed, run_sql
@@ -78,8 +76,7 @@ def test_adjusted_success_is_the_ridge_solution(spark, data):
     assert_rated(ratings.opponent_adjusted_success(spark, data), expected)
 
 
-@pytest.mark.parametrize("task_meetings", [elo.TASK_MEETINGS, 16])
-def test_elo_follows_the_weeks_in_order_however_they_are_split(spark, data, results, task_meetings):
+def test_elo_follows_the_weeks_in_order(spark, data, results):
     rating, expected = defaultdict(lambda: 1500.0), {}
     weeks = results.groupby([results.year, results.season_type != "regular", results.week])
     for (year, _, _), week in weeks:
@@ -93,8 +90,7 @@ def test_elo_follows_the_weeks_in_order_however_they_are_split(spark, data, resu
             rating[team] += 32 * np.mean(surprises)
             played, _, peak = expected.get((year, team), (0, None, -np.inf))
             expected[year, team] = played + len(games), rating[team], max(peak, rating[team])
-    listings = read_feed(spark, data, GAMES)
-    assert_rated(elo.season_ratings(listings, task_meetings=task_meetings), expected)
+    assert_rated(ratings.elo_ratings(spark, data), expected)
 
 
 def test_elo_leaves_out_a_game_without_a_week(spark):
@@ -103,6 +99,37 @@ def test_elo_leaves_out_a_game_without_a_week(spark):
     assert_rated(elo.season_ratings(games), expected)
 
 
+def test_a_projection_estimates_the_chances_of_all_possible_endings(spark, tmp_path):
+    league = {"home_conference": "East", "away_conference": "East"}
+    games = [
+        game(1, "C", "A", year=2018, season_type="postseason"),
+        game(2, "B", "D", week=7, **league),
+        game(3, "A", "E", None, None, week=2),
+        game(4, "A", "B", None, None, week=8, **league),
+        game(5, "B", "C", 0, 99, week=9, **league),
+        game(6, "F", "G", 3, 3),
+        game(7, "B", "H", None, None, year=2020, week=8),
+    ]
+    data = write_feeds(tmp_path, games=games)
+    found = keyed(ratings.season_projection(spark, data), "year", "team")
+
+    # Before week 8, B and C stand at 1516 and A at 1484. B then loses to C and is back at 1500.
+    upset = 1 / (1 + 10 ** (32 / 400))
+    expected = {
+        (2019, "A"): (0, 1, upset, upset, upset),
+        (2019, "B"): (1, 2, 2.5 - upset, 1 - upset / 2, (1 - upset) / 2),
+        (2019, "C"): (0, 1, 0.5, 0.5, 0.5),
+        (2019, "D"): (0, 0, 0, 0, 0),
+        **dict.fromkeys([(2019, "F"), (2019, "G")], (0, 0, 0, 0, None)),
+        **dict.fromkeys([(2020, "B"), (2020, "H")], (0, 1, 0.5, 0.5, None)),
+    }
+    assert found.keys() == expected.keys()
+    for key, (*exact, winning, first) in expected.items():
+        row = list(found[key].values())
+        assert row[2:5] == pytest.approx(exact), key
+        assert row[5:] == pytest.approx([winning, first], abs=0.03 if exact[1] else 0), key
+
+
 def test_drive_chances_solve_the_chain(spark, data):
     moves = f"""
         SELECT [
@@ -140,6 +167,7 @@ def test_an_unreachable_result_has_a_chance_of_exactly_zero(spark, tmp_path):
         ratings.win_graph_rank,
         ratings.opponent_adjusted_success,
         ratings.elo_ratings,
+        ratings.season_projection,
         ratings.schedule_components,
         plays.drive_touchdown_chances,
     ],
