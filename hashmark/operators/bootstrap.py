@@ -1,4 +1,9 @@
-"""Bootstrap intervals for a ratio of sums. The draws are seeded, so they repeat exactly."""
+"""Bootstrap intervals for a ratio of sums. The draws are seeded, so they repeat exactly.
+
+A group's units are numbered and cut into chunks, which different tasks resample. How many of a
+resample's draws fall on a chunk is multinomial. Each chunk works that out for itself by halving the
+group with binomial draws whose seeds all chunks share, so the bootstrap is exact at any size.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +13,18 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import lookup
+from hashmark.operators.series import Series, with_totals
 from hashmark.storage import materialize
 
 # The task code travels with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESAMPLES = 500
-STRATUM_UNITS = 256
+CHUNK_UNITS = 256
 
 
 def ratio_intervals(
@@ -26,68 +32,64 @@ def ratio_intervals(
     by: Sequence[str],
     confidence: float = 0.9,
     resamples: int = RESAMPLES,
-    stratum_units: int = STRATUM_UNITS,
+    chunk_units: int = CHUNK_UNITS,
 ) -> DataFrame:
     """Resample each group's units with replacement, and bound its ratio of parts to wholes.
 
-    A group with more than ``stratum_units`` units is dealt at random into strata, which are
-    resampled in parallel and then added up. That understates the variance by about one part in
-    ``stratum_units``, far less than the noise of the resampling itself.
-
     Args:
-        units: the ``by`` columns, a ``unit`` id and the bigints ``part`` and ``whole``.
+        units: the ``by`` columns, an integer ``unit`` id and the bigints ``part`` and ``whole``.
 
     Returns:
         The ``by`` columns, the number of ``units``, the exact ``ratio``, ``low`` and ``high``.
     """
-    units = materialize(units)
-    totals = units.groupBy(*by).agg(
-        F.count("*").alias("units"), F.try_divide(F.sum("part"), F.sum("whole")).alias("ratio")
-    )
-    group = [*by, "units", "ratio"]
-    stratum = F.pmod(F.xxhash64("unit"), F.ceil(F.col("units") / stratum_units))
-    listed = F.sort_array(F.collect_list(F.struct("part", "whole"))).alias("listed")
-    # Resampling costs far more than its input weighs, so Spark must not merge these tasks.
-    tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def resampled(chosen: Column) -> DataFrame:
-        """One row per stratum, with its sums in every resample as ``part`` and ``whole``."""
-        strata = (
-            lookup(units, totals.where(chosen), by, "inner")
-            .withColumn("seed", F.xxhash64(*by, stratum))
-            .repartition(tasks, "seed")
-            .groupBy(*group, "seed")
-            .agg(listed)
-            .select(*group, "seed", "listed.part", "listed.whole")
-        )
-        return strata.mapInPandas(lambda batches: _resample(batches, resamples), strata.schema)
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunks in batches:
+            parts, wholes = [], []
+            for chunk in chunks[["seed", "units", "chunk", "part", "whole"]].itertuples():
+                counts = draw_counts(chunk.seed, chunk.units, chunk.chunk, chunk_units, resamples)
+                parts.append(counts @ chunk.part)
+                wholes.append(counts @ chunk.whole)
+            yield chunks.assign(part=parts, whole=wholes)
 
-    undivided = F.col("units") <= stratum_units
-    ratios = F.sort_array(F.zip_with("part", "whole", F.try_divide))
-    small = resampled(undivided).select(*group, ratios.alias("_ratios"))
-    large = (
-        resampled(~undivided)
-        .select(*group, F.posexplode(F.arrays_zip("part", "whole")).alias("_resample", "_sum"))
-        .groupBy(*group, "_resample")
-        .agg(F.try_divide(F.sum("_sum.part"), F.sum("_sum.whole")).alias("_ratio"))
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("_ratio")).alias("_ratios"))
+    units = materialize(units).withColumn("_one", F.lit(1))
+    in_order = Series.numbered(units, by, "unit")
+    # Resampling costs far more than its input weighs, so Spark must not merge these tasks.
+    tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (
+        with_totals(units, in_order, "_one", earlier="_number", whole="units")
+        .withColumns({"seed": F.xxhash64(*by), "chunk": F.floor(F.col("_number") / chunk_units)})
+        .repartition(tasks, "seed", "chunk")
+        .groupBy(*by, "seed", "units", "chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("part", "whole"))).alias("listed"))
+        .select(*by, "seed", "units", "chunk", "listed.part", "listed.whole")
     )
     tail = int(resamples * (1 - confidence) / 2 + 0.5)
-    return small.unionByName(large).select(
-        *group,
-        F.get("_ratios", tail).alias("low"),
-        F.get("_ratios", resamples - 1 - tail).alias("high"),
+    ratios = F.sort_array(F.collect_list("_ratio"))
+    intervals = (
+        chunks.mapInPandas(resample, chunks.schema)
+        .select(*by, F.posexplode(F.arrays_zip("part", "whole")).alias("_resample", "_sum"))
+        .groupBy(*by, "_resample")
+        .agg(F.try_divide(F.sum("_sum.part"), F.sum("_sum.whole")).alias("_ratio"))
+        .groupBy(*by)
+        .agg(F.get(ratios, tail).alias("low"), F.get(ratios, resamples - 1 - tail).alias("high"))
+    )
+    totals = units.groupBy(*by).agg(
+        F.count("*").alias("units"), F.try_divide(F.sum("part"), F.sum("whole")).alias("ratio")
     )
+    return lookup(totals, intervals, by)
 
 
-def _resample(batches: Iterator[pd.DataFrame], resamples: int) -> Iterator[pd.DataFrame]:
-    """Replace each stratum's units with the sums of as many draws from them, once per resample."""
-    for strata in batches:
-        parts, wholes = [], []
-        for seed, part, whole in zip(strata["seed"], strata["part"], strata["whole"]):
-            chance = np.random.default_rng(seed % 2**64)
-            draws = chance.integers(len(part), size=(len(part), resamples))
-            parts.append(part[draws].sum(axis=0))
-            wholes.append(whole[draws].sum(axis=0))
-        yield strata.assign(part=parts, whole=wholes)
+def draw_counts(seed: int, units: int, chunk: int, chunk_units: int, resamples: int) -> np.ndarray:
+    """How often each resample of a group draws each unit of one of its chunks."""
+    draws, low, high = np.full(resamples, units), 0, units
+    while True:
+        chance = np.random.default_rng([seed % 2**64, low, high])
+        if high - low <= chunk_units:
+            return chance.multinomial(draws, np.full(high - low, 1 / (high - low)))
+        middle = low + max((high - low) // chunk_units // 2, 1) * chunk_units
+        lower = chance.binomial(draws, (middle - low) / (high - low))
+        if chunk * chunk_units < middle:
+            draws, high = lower, middle
+        else:
+            draws, low = draws - lower, middle

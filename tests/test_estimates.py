@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hashmark.analytics import efficiency, players
-from hashmark.operators.bootstrap import ratio_intervals
+from hashmark.operators.bootstrap import draw_counts, ratio_intervals
 from hashmark.operators.sketches import distinct_counts, with_approximate_rank
 from hashmark.plans import plays, sql_for, teams
 from tests.builders import WEEK, feed, frame
@@ -119,6 +119,16 @@ def test_intervals_match_a_much_larger_bootstrap(spark):
     assert_same_rows(reordered, intervals, tolerance=0)
 
 
+def test_the_chunks_of_a_large_group_share_its_draws_as_one_resample_would():
+    chunks = [draw_counts(-5, 700, chunk, 256, resamples=4000) for chunk in range(3)]
+    assert [counts.shape[1] for counts in chunks] == [256, 256, 188]
+    assert (np.hstack(chunks).sum(axis=1) == 700).all()
+    for counts in chunks:
+        share = counts.shape[1] / 700
+        assert counts.sum(axis=1).mean() == pytest.approx(700 * share, rel=0.01)
+        assert counts.sum(axis=1).var() == pytest.approx(700 * share * (1 - share), rel=0.1)
+
+
 def test_intervals_surround_each_offense_s_exact_rate(spark, medium_data):
     found = teams.success_rate_intervals(spark, medium_data)
     sql = f"""
