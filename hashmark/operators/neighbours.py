@@ -1,8 +1,8 @@
-"""Exact nearest neighbours through a distributed k-d tree.
+"""Approximate nearest neighbours by multi-probe hashing, with exact distances.
 
-The points are halved at the median, level by level, until every cell is small. Searching a point's
-own cell gives a radius that its true neighbours lie within. The point is then sent down the tree to
-just those other cells that reach into this radius. A task holds the members of one cell at a time.
+Space is cut at quantiles of its principal axes into about one cell per ``cell_points`` points. Each
+point searches the ``probes`` cells that are nearest to it, so its work stays the same however many
+points there are.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import append, lookup
@@ -24,10 +24,46 @@ from hashmark.storage import materialize
 # The task code travels with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELL_POINTS = 1024
-
-# When cells are halved, each point is nudged by less than this, so that equal values divide too.
-_NUDGE = 1e-9
+CELL_POINTS = 128
+PROBES = 32
+# The axes and their quantiles are estimated from at most this many points.
+GRID_SAMPLE = 10_000
+
+# A crowded cell is searched in slices of about this many members.
+_SLICE_POINTS = 1024
+_RESERVE_CELL = -1
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Directions through space, each with the ascending places where it is cut."""
+
+    axes: np.ndarray
+    cuts: Sequence[np.ndarray]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, cells: float) -> Grid:
+        """At least so many cells; each halving goes to the axis along which they are longest."""
+        _, spreads, axes = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)
+        pieces = np.ones(len(axes), int)
+        while pieces.prod() < cells:
+            pieces[np.argmax(spreads / pieces)] *= 2
+        shares = (np.arange(1, count) / count for count in pieces)
+        return cls(axes, [np.quantile(sample @ axis, at) for axis, at in zip(axes, shares)])
+
+    def nearest_cells(self, points: np.ndarray, probes: int) -> np.ndarray:
+        """For each point the numbers of the cells nearest to it, beginning with its own."""
+        cells, gaps = np.zeros((len(points), 1), np.int64), np.zeros((len(points), 1))
+        for axis, cuts in zip(self.axes, self.cuts):
+            at = (points @ axis)[:, None]
+            beyond = np.maximum(np.append(-np.inf, cuts) - at, at - np.append(cuts, np.inf)).clip(0)
+            pieces = np.argsort(beyond, axis=1, kind="stable")[:, :probes]
+            further = np.take_along_axis(beyond, pieces, axis=1) ** 2
+            gaps = (gaps[:, :, None] + further[:, None]).reshape(len(points), -1)
+            cells = (cells[:, :, None] * (len(cuts) + 1) + pieces[:, None]).reshape(len(points), -1)
+            best = np.argsort(gaps, axis=1, kind="stable")[:, :probes]
+            cells, gaps = (np.take_along_axis(values, best, axis=1) for values in (cells, gaps))
+        return cells
 
 
 def nearest_neighbours(
@@ -37,8 +73,9 @@ def nearest_neighbours(
     count: int,
     unlike: str,
     cell_points: int = CELL_POINTS,
+    probes: int = PROBES,
 ) -> DataFrame:
-    """Find each point's ``count`` nearest points by Euclidean distance; of ties, any may be taken.
+    """Find ``count`` near points for each point, or all that there are, by Euclidean distance.
 
     Args:
         keys: the non-null columns that identify a point.
@@ -48,98 +85,67 @@ def nearest_neighbours(
     Returns:
         The keys, ``place`` from 1, the neighbour's keys as ``similar_<key>``, and ``distance``.
     """
-    nudge = F.pmod(F.xxhash64(*keys), F.lit(2**32)) / 2**32 * _NUDGE
-    members = materialize(
-        points.select(*keys, F.array(*features).alias("vector"), nudge.alias("nudge"), _root())
-    )
-    levels = []
-    for _ in range(math.ceil(math.log2(max(members.count() / cell_points, 1)))):
-        levels.append(materialize(_median_cuts(members, len(features))))
-        upper = (_coordinate() + F.col("nudge") > F.col("cut")).cast("bigint")
-        halved = lookup(members, levels[-1], ["cell"]).withColumn("cell", 2 * F.col("cell") + upper)
-        members = materialize(halved.drop("axis", "cut"))
-
-    members = members.drop("nudge")
-    search = partial(_search, members, keys=list(keys), count=count, unlike=unlike)
-    found = search(members.withColumn("radius", F.lit(math.inf)))
-    if levels:
-        found = materialize(found)
-        radii = found.groupBy(*keys).agg(
-            F.when(F.count("*") == count, F.max("distance")).alias("radius")
-        )
-        seekers = members.join(radii, list(keys), "left").fillna({"radius": math.inf})
-        found = found.unionByName(search(_visits(seekers, levels)))
+    vector = F.array(*features).cast("array<double>").alias("vector")
+    points = materialize(points.select(*keys, vector))
+    sample = [row.vector for row in points.orderBy(F.xxhash64(*keys)).take(GRID_SAMPLE)]
+    grid = Grid.fit(np.array(sample or [[0.0] * len(features)]), points.count() / cell_points)
+
+    @F.pandas_udf("array<long>")
+    def nearest_cells(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(grid.nearest_cells(np.stack(vectors), probes)))
+
+    points = materialize(points.withColumn("cells", nearest_cells("vector")))
+    # Of many equal points a few are enough to fill any point's places. A few of all points form a
+    # reserve that everyone searches, so that a point in an empty region fills its places too.
+    members = _enough(points, keys, count, unlike, "vector").withColumn("cell", F.col("cells")[0])
+    reserve = _enough(points.withColumn("cell", F.lit(_RESERVE_CELL)), keys, count, unlike, "cell")
+    members = materialize(append([members, reserve]).drop("cells"))
+    seekers = points.withColumn("cell", F.explode(F.array_append("cells", _RESERVE_CELL)))
+    found = _search(members, seekers.drop("cells"), list(keys), count, unlike)
 
     similar = [f"similar_{key}" for key in keys]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("distance", *similar))
-    return found.select(*keys, place.alias("place"), *similar, "distance").where(
-        F.col("place") <= count
-    )
-
-
-def _root() -> Column:
-    """Cells are numbered like a heap: the halves of cell n are 2n and 2n + 1."""
-    return F.lit(1).cast("bigint").alias("cell")
-
+    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy("distance", *similar))
+    placed = found.select(*keys, place.alias("place"), *similar, "distance")
+    return placed.where(F.col("place") <= count).distinct()
 
-def _coordinate() -> Column:
-    return F.col("vector")[F.col("axis")]
 
+def _enough(points: DataFrame, keys: Sequence[str], count: int, unlike: str, by: str) -> DataFrame:
+    """Of each ``by`` group, up to ``count`` points of each kind and twice that many in all.
 
-def _median_cuts(members: DataFrame, dimensions: int) -> DataFrame:
-    """For each cell, the axis along which its points vary most, and their median there."""
-
-    def option(axis: int) -> Column:
-        value = F.col("vector")[axis] + F.col("nudge")
-        median = F.percentile_approx(value, 0.5, 200)
-        return F.struct(F.var_pop(value), F.lit(axis).alias("axis"), median.alias("cut"))
-
-    widest = F.array_max(F.array(*map(option, range(dimensions)))).alias("widest")
-    return members.groupBy("cell").agg(widest).select("cell", "widest.axis", "widest.cut")
-
-
-def _visits(seekers: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """One row per point and foreign cell that is nearer to it than its radius."""
-    no_gaps = F.array_repeat(F.lit(0.0), F.size("vector"))
-    visits = seekers.withColumns({"home": F.col("cell"), "cell": _root(), "gaps": no_gaps})
-    beyond = _coordinate() - F.col("cut")
-    gap = F.when(F.col("upper") == 1, -beyond - _NUDGE).otherwise(beyond)
-    gaps = F.transform(
-        "gaps", lambda old, axis: F.when(axis == F.col("axis"), F.greatest(old, gap)).otherwise(old)
-    )
-    to_cell = F.sqrt(F.aggregate("gaps", F.lit(0.0), lambda total, side: total + side * side))
-    for cuts in levels:
-        visits = (
-            lookup(visits, cuts, ["cell"], "inner")
-            .withColumn("upper", F.explode(F.lit([0, 1])))
-            .withColumns({"cell": 2 * F.col("cell") + F.col("upper"), "gaps": gaps})
-            .drop("axis", "cut", "upper")
-            .where(to_cell < F.col("radius"))
-        )
-    return visits.where(F.col("cell") != F.col("home")).drop("home", "gaps")
+    Whichever kind is left out, ``count`` of them remain if the group has so many. Spark applies
+    both limits within every task before the shuffle.
+    """
+    for group, limit in (([by, unlike], count), ([by], 2 * count)):
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*keys))
+        points = points.withColumn("_number", number).where(F.col("_number") <= limit)
+    return points.drop("_number")
 
 
 def _search(
     members: DataFrame, seekers: DataFrame, keys: list[str], count: int, unlike: str
 ) -> DataFrame:
-    """For each seeker, the nearest members of the cell it visits that lie within its radius."""
+    """For each seeker, the nearest members in every slice of the cell that it visits."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, residents = None, []
         for batch in batches:
-            for (cell, seeking), rows in batch.groupby([batch["cell"], batch["radius"].notna()]):
-                if cell != current:
-                    current, residents = cell, []
+            for (*place, seeking), rows in batch.groupby(["cell", "slice", "seeking"]):
+                if place != current:
+                    current, residents = place, []
                 if not seeking:
                     residents.append(rows)
                 elif residents:
                     yield _closest(rows, pd.concat(residents), keys, count, unlike)
 
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / _SLICE_POINTS).alias("slices"))
+    own, every = F.array(F.pmod(F.xxhash64(*keys), "slices") + 1), F.sequence(F.lit(1), "slices")
+    rows = append([members, seekers.withColumn("seeking", F.lit(True))]).fillna({"seeking": False})
     similar = [F.col(key).alias(f"similar_{key}") for key in keys]
     return (
-        append([members, seekers])
-        .repartition("cell")
-        .sortWithinPartitions("cell", F.col("radius").isNotNull(), *keys)
+        lookup(rows, sizes, ["cell"], "inner")
+        .withColumn("slice", F.explode(F.when(F.col("seeking"), every).otherwise(own)))
+        .repartition("cell", "slice")
+        .sortWithinPartitions("cell", "slice", "seeking", *keys)
         .mapInPandas(scan, members.select(*keys, *similar, F.lit(0.0).alias("distance")).schema)
     )
 
@@ -150,15 +156,15 @@ def _closest(
     mine, theirs = np.stack(seekers["vector"]), np.stack(members["vector"])
     # Squared distances less a constant per seeker are enough to choose by, and take one matrix
     # product. Measuring from the middle of the cell keeps that precise.
-    mine, theirs = mine - theirs.mean(axis=0), theirs - theirs.mean(axis=0)
-    remoteness = (theirs**2).sum(axis=1) - 2 * mine @ theirs.T
+    middle = theirs.mean(axis=0)
+    remoteness = ((theirs - middle) ** 2).sum(axis=1) - 2 * (mine - middle) @ (theirs - middle).T
     kinds, _ = pd.factorize(pd.concat([seekers[unlike], members[unlike]]))
     alike = np.equal.outer(kinds[: len(seekers)], kinds[len(seekers) :])
     remoteness[alike] = np.inf
 
     best = np.argpartition(remoteness, min(count, len(members)) - 1, axis=1)[:, :count]
-    nearest = np.linalg.norm(mine[:, None] - theirs[best], axis=2)
-    nearest[np.take_along_axis(alike, best, axis=1)] = np.inf
-    seeker, place = np.nonzero(nearest < seekers[["radius"]].to_numpy())
-    similar = {f"similar_{key}": members[key].to_numpy()[best[seeker, place]] for key in keys}
-    return seekers[keys].iloc[seeker].assign(**similar, distance=nearest[seeker, place])
+    seeker, place = np.nonzero(~np.take_along_axis(alike, best, axis=1))
+    member = best[seeker, place]
+    similar = {f"similar_{key}": members[key].to_numpy()[member] for key in keys}
+    distance = np.linalg.norm(mine[seeker] - theirs[member], axis=1)
+    return seekers[keys].iloc[seeker].assign(**similar, distance=distance)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hashmark.analytics.styles import RANKS, STYLE_MEASURES
 from hashmark.functions.text import plain_name
 from hashmark.operators.clustering import cluster
-from hashmark.operators.neighbours import nearest_neighbours
+from hashmark.operators.neighbours import CELL_POINTS, PROBES, Grid, nearest_neighbours
 from hashmark.operators.similar_text import close_pairs
 from hashmark.plans import sql_for, teams
 from tests.builders import frame
@@ -40,7 +40,7 @@ def season_points(data_dir, columns):
 
 
 @pytest.mark.parametrize(("size", "cell_points"), [(240, 30), (12, 3), (3, 100), (0, 100)])
-def test_neighbours_are_exact_however_the_cells_fall(spark, configure, size, cell_points):
+def test_neighbours_are_exact_while_all_cells_are_probed(spark, configure, size, cell_points):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     chance = np.random.default_rng(9)
     points = {
@@ -59,6 +59,46 @@ def test_neighbours_are_exact_for_large_integer_coordinates(spark):
     assert_true_neighbours(nearest_neighbours(rows, ["year", "team"], ["x"], 2, "team"), points, 2)
 
 
+def correlated_ranks(size):
+    """Twelve ranks in four groups of three that go together, as those of a profile do."""
+    chance = np.random.default_rng(15)
+    values = chance.normal(size=(size, 4)).repeat(3, axis=1) + chance.normal(size=(size, 12))
+    return values.argsort(axis=0).argsort(axis=0) / size
+
+
+def test_candidates_per_point_stay_flat_and_close_enough_as_points_grow():
+    candidates = []
+    for size in (30_000, 300_000):
+        points = correlated_ranks(size)
+        grid = Grid.fit(points[:10_000], size / CELL_POINTS)
+        homes, close, counts = grid.nearest_cells(points, 1)[:, 0], [], []
+        for point, cells in zip(points, grid.nearest_cells(points[:100], PROBES)):
+            distances, met = np.linalg.norm(points - point, axis=1), np.isin(homes, cells)
+            close.append(np.sort(distances[met])[1:6] <= 1.1 * np.sort(distances)[1:6])
+            counts.append(met.sum())
+        assert np.mean(close) >= 0.95
+        candidates.append(np.mean(counts))
+    assert candidates[1] < 1.25 * candidates[0] < 1.5 * CELL_POINTS * PROBES
+
+
+def test_neighbours_from_a_few_cells_have_true_distances_within_the_allowed_error(spark):
+    points = correlated_ranks(2000)
+    names = [f"x{axis}" for axis in range(12)]
+    columns = ", ".join(["team int", *(f"{name} double" for name in names)])
+    rows = frame(spark, columns, [(team, *point) for team, point in enumerate(points)])
+    found = nearest_neighbours(rows, ["team"], names, 5, "team", cell_points=16).toPandas()
+    distances = np.array([np.linalg.norm(points - point, axis=1) for point in points])
+    assert len(found) == len(found.drop_duplicates(["team", "similar_team"])) == 5 * len(points)
+    assert np.allclose(found.distance, distances[found.team, found.similar_team], atol=1e-12)
+    assert (found.distance <= 1.1 * np.sort(distances)[found.team, found.place]).mean() >= 0.95
+
+
+def test_a_point_alone_in_its_cells_still_fills_its_places(spark):
+    rows = frame(spark, "team int, x double", [(n, float(n)) for n in range(32)])
+    found = nearest_neighbours(rows, ["team"], ["x"], 5, "team", cell_points=1, probes=1)
+    assert len(keyed(found, "team", "similar_team")) == 5 * 32
+
+
 def test_similar_teams_are_the_true_nearest(spark, medium_data):
     found = teams.similar_teams(spark, medium_data)
     assert_true_neighbours(found, season_points(medium_data, RANKS), 5)
