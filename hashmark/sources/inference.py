@@ -13,16 +13,11 @@ from hashmark.functions import json_text
 from hashmark.operators.joins import lookup
 from hashmark.sources.responses import Intake, screen
 from hashmark.sources.schemas import BIGINT, BOOLEAN, DOUBLE, RAW_FEEDS, STRING, TIMESTAMP, Feed
-from hashmark.storage import materialize
+from hashmark.storage import materialize, rolling_stage
 
 # Strings that the service sends in place of a missing number.
 PLACEHOLDERS = ("", "n/a", "--", "NaN")
 
-# A feed with more fields than this uses them as data, and a table with a column each is no use.
-MAX_FIELDS = 2000
-# Objects and arrays nested deeper than this stay JSON text.
-MAX_DEPTH = 8
-
 _DRIFT_KINDS = ("numbers", "quoted_numbers", "strings", "booleans", "nested", "nulls")
 
 # A path leads from a record to a value by member names, with None for the elements of an array.
@@ -106,22 +101,23 @@ def infer_schema(intake: Intake) -> T.StructType:
         "response_id", F.array().cast("array<string>").alias("path"), F.col("record").alias("value")
     )
     seen: dict[_Path, _Seen] = {}
-    for _ in range(MAX_DEPTH):
-        values = _children(values)
-        found = (
-            values.groupBy("response_id", "path")
-            .agg(F.bit_or(_kind(F.col("value"))).alias("seen"), F.min("place").alias("place"))
-            .groupBy("path")
-            .agg(F.bit_or("seen").alias("seen"), F.avg("place").alias("place"))
-            .orderBy("place", "path")
-            .take(MAX_FIELDS + 1)
-        )
-        seen.update({tuple(row.path): _Seen(row.seen) for row in found})
-        if len(seen) > MAX_FIELDS:
-            raise ValueError(f"the records have over {MAX_FIELDS} fields; declare a schema instead")
-        if not any(row.seen in (_Seen.OBJECT, _Seen.ARRAY) for row in found):
-            break
-    return T.StructType(_fields_below((), seen))
+    value = F.col("value")
+    with rolling_stage() as stage:
+        while True:
+            # Only nested values are kept, for the next pass to start from.
+            nested = F.when(json_text.is_object(value) | json_text.is_array(value), value)
+            values = stage(_children(values).withColumns({"seen": _kind(value), "value": nested}))
+            found = (
+                values.groupBy("response_id", "path")
+                .agg(F.bit_or("seen").alias("seen"), F.min("place").alias("place"))
+                .groupBy("path")
+                .agg(F.bit_or("seen").alias("seen"), F.avg("place").alias("place"))
+                .orderBy("place", "path")
+                .collect()
+            )
+            seen.update({tuple(row.path): _Seen(row.seen) for row in found})
+            if not any(row.seen in (_Seen.OBJECT, _Seen.ARRAY) for row in found):
+                return T.StructType(_fields_below((), seen))
 
 
 def inferred_records(intake: Intake) -> DataFrame:

@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from hashmark.plans import ingest
 from hashmark.sources import inference
 from hashmark.sources.feeds import read_feed
@@ -61,10 +59,17 @@ def test_a_dataset_without_records_gives_an_empty_table(spark):
     assert inference.inferred_records(intake_of(spark, [])).collect() == []
 
 
-def test_records_that_use_their_names_as_data_are_refused(spark):
-    intake = intake_of(spark, [{f"f{n}": 1} for n in range(inference.MAX_FIELDS + 1)])
-    with pytest.raises(ValueError, match="declare a schema"):
-        inference.infer_schema(intake)
+def test_any_number_of_fields_is_inferred(spark):
+    intake = intake_of(spark, [{f"f{n}": 1} for n in range(2500)])
+    assert len(inference.infer_schema(intake)) == 2500
+
+
+def test_nesting_ten_deep_is_followed_to_its_leaves(spark):
+    sent, typed = "7", 7
+    for level in range(10):
+        sent, typed = ([sent], [typed]) if level % 3 == 0 else ({"a": sent}, {"a": typed})
+    [record] = dicts(inference.inferred_records(intake_of(spark, [{"deep": sent}])))
+    assert record["deep"] == typed
 
 
 def test_drift_counts_only_the_last_of_a_repeated_name(spark):
