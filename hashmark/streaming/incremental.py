@@ -2,8 +2,8 @@
 
 No row is ever too late, so the earlier rows cannot be bounded by a watermark, and a correction has
 to take back what they contributed. They are therefore kept as a Parquet table rather than in the
-state store. Each batch looks up those that concern it and writes just the difference. The lookup is
-limited to the batch's range of ids, which lets the scan skip the files of older games.
+state store. Each batch looks up those that concern it and writes just the difference. The table is
+sorted by id and the lookup names the batch's ranges of ids, so it skips all between them.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.analytics.betting import LINE_KEYS, spread_moves
 from hashmark.analytics.plays import with_verdict
+from hashmark.functions.numbers import finite
 from hashmark.operators.joins import append, lookup
+from hashmark.operators.ranges import near_values
 from hashmark.operators.versions import latest, newer_than
 from hashmark.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct
 from hashmark.sources.tables import Table
@@ -26,8 +28,10 @@ from hashmark.streaming.runner import LiveTable
 _PLAY = ["play_id"]
 _TEAM = ["year", "team"]
 _SUMS = ("play_count", "successes", "runs", "successful_ppa")
-# Decimal sums are exact, so withdrawing a play restores a total to the last digit.
+# Decimal sums are exact, so withdrawing a play restores a total to the last digit. A decimal
+# cannot hold every double, so values are summed apart by unit: 1, 1e10, 1e20 and so on.
 _EXACT = "decimal(38, 18)"
+_UNIT_DIGITS = 10
 
 _VERSION = ["play_id", "fetched_at", "game_id", "offense", "play_type", "ppa"]
 _CREDIT = ["play_id", "player_id", "stat_type_id", "stat"]
@@ -57,9 +61,9 @@ def team_efficiency(plays: DataFrame, output_dir: str) -> LiveTable:
         F.lit(1).alias("play_count"),
         F.col("success").alias("successes"),
         F.col("run_attempt").alias("runs"),
-        (F.col("ppa") * F.col("success")).try_cast(_EXACT).alias("successful_ppa"),
+        *_in_units(F.when(F.col("success") == 1, F.col("ppa")).otherwise(0.0)),
     )
-    counted = Table(spark, f"{output_dir}/counted.parquet", contributions.schema, keys=_PLAY)
+    counted = Table(spark, f"{output_dir}/counted.parquet", contributions.schema, _PLAY, _PLAY)
     schema = _team_rows(contributions).schema
     teams = Table(spark, f"{output_dir}/team_efficiency.parquet", schema, keys=_TEAM)
 
@@ -70,7 +74,8 @@ def team_efficiency(plays: DataFrame, output_dir: str) -> LiveTable:
             withdrawn = displaced.withColumns({name: -F.col(name) for name in _SUMS})
             changes = _team_rows(append([accepted, withdrawn]).where("kept"))
             before = teams.read(before=number).join(changes, _TEAM, "left_semi")
-            teams.merge(_team_rows(append([before, changes])), number)
+            sums = append([before, changes]).select(*_TEAM, F.inline("sums"))
+            teams.merge(_team_rows(sums), number)
             counted.merge(accepted, number)
 
     def read() -> DataFrame:
@@ -87,7 +92,7 @@ def line_moves(lines: DataFrame, output_dir: str, min_move: float = 1.0) -> Live
     """
     spark = lines.sparkSession
     quoted = lines.dropna(subset="spread").select(*_SNAPSHOT, "spread")
-    snapshots = Table(spark, f"{output_dir}/snapshots.parquet", quoted.schema)
+    snapshots = Table(spark, f"{output_dir}/snapshots.parquet", quoted.schema, sort_by=["game_id"])
     alerts = Table(spark, f"{output_dir}/alerts.parquet", _ALERTS, keys=_SNAPSHOT)
 
     def alerts_among(series: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def credited_plays(plays: DataFrame, play_stats: DataFrame, output_dir: str) ->
     spark = plays.sparkSession
     credits = play_stats.dropna(subset=["player_id", "stat_type_id"])
     arrivals = append([plays.select(*_VERSION), credits.select(*_CREDIT)])
-    seen = Table(spark, f"{output_dir}/seen.parquet", arrivals.schema)
+    seen = Table(spark, f"{output_dir}/seen.parquet", arrivals.schema, sort_by=_PLAY)
     matches = Table(spark, f"{output_dir}/credited_plays.parquet", arrivals.schema)
 
     def pairs(versions: DataFrame, credits: DataFrame) -> DataFrame:
@@ -132,15 +137,32 @@ def credited_plays(plays: DataFrame, play_stats: DataFrame, output_dir: str) ->
     return LiveTable(arrivals, write_batch, matches.read, output_dir)
 
 
+def _in_units(ppa: Column) -> list[Column]:
+    """A value as an exact ``successful_ppa`` times a ``unit``; an infinity is its own unit."""
+    is_infinite = F.abs(ppa) == float("inf")
+    magnitude = F.log10(F.greatest(finite(F.abs(ppa)), F.lit(1.0)))
+    digits = F.floor(magnitude / _UNIT_DIGITS) * _UNIT_DIGITS
+    unit = F.when(is_infinite, ppa).otherwise(F.pow(10, digits))
+    amount = F.when(is_infinite, 1.0).otherwise(ppa / unit).cast(_EXACT)
+    return [amount.alias("successful_ppa"), unit.alias("unit")]
+
+
 def _team_rows(parts: DataFrame) -> DataFrame:
-    """Add up plays, or earlier sums, into each team's sums and the rates that follow from them."""
-    sums = (F.sum(name).alias(name) for name in _SUMS)
-    rates = {
-        "success_rate": F.try_divide("successes", "play_count"),
-        "run_rate": F.try_divide("runs", "play_count"),
-        "isoppp": F.try_divide(F.col("successful_ppa").cast("double"), "successes"),
-    }
-    return parts.groupBy(*_TEAM).agg(*sums).withColumns(rates)
+    """Add up plays, or earlier sums, into each team's ``sums`` and the rates that follow."""
+    plays, successes, amount = F.sum("play_count"), F.sum("successes"), F.col("successful_ppa")
+    ppa = F.sum(F.when(amount != 0, amount.cast("double") * F.col("unit")).otherwise(0.0))
+    return (
+        parts.groupBy(*_TEAM, "unit")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .groupBy(*_TEAM)
+        .agg(
+            plays.alias("play_count"),
+            F.try_divide(successes, plays).alias("success_rate"),
+            F.try_divide(F.sum("runs"), plays).alias("run_rate"),
+            F.try_divide(ppa, successes).alias("isoppp"),
+            F.collect_list(F.struct("unit", *_SUMS)).alias("sums"),
+        )
+    )
 
 
 @contextmanager
@@ -149,8 +171,7 @@ def _met(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """A batch's rows and the earlier ones that share their keys, of which the first is an id."""
     with staged(batch) as arrived:
-        low, high = arrived.agg(F.min(keys[0]), F.max(keys[0])).first()
-        nearby = history.read(before=number).where(F.col(keys[0]).between(low, high))
+        nearby = history.read(before=number).where(near_values(arrived, keys[0]))
         wanted = arrived.select(*keys).distinct()
         with staged(lookup(nearby, wanted, keys, "left_semi")) as known:
             yield arrived, known

@@ -6,13 +6,14 @@ under that number. A batch that is replayed after a crash therefore changes noth
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hashmark.storage import configured
+
 # No row may be dropped for being late, so state is never evicted and has to live on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,23 +47,13 @@ class LiveTable:
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
         )
-        with _defaults(self.stream.sparkSession, _STATE_ON_DISK):
+        spark = self.stream.sparkSession
+        unset = {k: v for k, v in _STATE_ON_DISK.items() if spark.conf.get(k, None) is None}
+        # A query keeps the settings that it started with.
+        with configured(spark, unset):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return what the table holds."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves unset; a query keeps those it started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

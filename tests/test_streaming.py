@@ -6,12 +6,13 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hashmark.operators.ranges import near_values
 from hashmark.plans import sql_for, streams
 from hashmark.sources.feeds import stream_feed
 from hashmark.sources.schemas import PLAYS
 from hashmark.sources.tables import Table
 from hashmark.streaming.aggregates import scoreboard
-from tests.builders import at, line, play, response, write_feeds, write_file
+from tests.builders import at, frame, line, play, response, write_feeds, write_file
 from tests.chaos import chaotic_feeds
 from tests.compare import assert_same_rows, run_sql
 
@@ -72,6 +73,36 @@ def test_a_correction_takes_a_team_s_only_play_away(spark, tmp_path):
     assert teams(play(1, offense="C", fetched_at=at(9)), play(1, ppa=1e15)) == [("C", 1, 0.5)]
 
 
+def test_extreme_values_count_and_can_be_withdrawn(spark, tmp_path):
+    def isoppp(*plays):
+        data = write_feeds(tmp_path / "in", plays=plays)
+        found = streams.stream_team_efficiency(spark, data, str(tmp_path / "out"))
+        return dict(found.select("team", "isoppp").collect())
+
+    failed = play(4, ppa=float("-inf"), yards_gained=0)
+    first = [play(1, ppa=1.0), play(2, ppa=1e20), play(3, offense="C", ppa=float("inf")), failed]
+    assert isoppp(*first) == {"A": 5e19, "C": float("inf")}
+    corrected = [play(2, fetched_at=at(9)), play(3, offense="C", ppa=-1e300, fetched_at=at(9))]
+    assert isoppp(*corrected) == {"A": 0.75, "C": pytest.approx(-1e300)}
+
+
+def test_a_batch_with_an_old_and_a_new_id_skips_the_history_between_them(spark, tmp_path):
+    rows = spark.range(1_000_000).repartition(4)
+    history = Table(spark, str(tmp_path), rows.schema, sort_by=["id"])
+    history.append(rows)
+    batch = frame(spark, "id bigint", [(3,), (999_990,), (None,)])
+    met = history.read().where(near_values(batch, "id"))
+    assert sorted(met.collect()) == [(3,), (999_990,)]
+    scan = met._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+def test_scattered_ids_all_lie_in_the_few_ranges_that_are_read(spark):
+    ids = spark.range(5000).selectExpr("xxhash64(id) AS id")
+    assert ids.where(near_values(ids, "id", max_ranges=8)).count() == 5000
+    assert ids.where(near_values(ids.limit(0), "id")).isEmpty()
+
+
 def test_failed_responses_are_quarantined_once(spark, tmp_path):
     out = tmp_path / "out"
     for number in (1, 2):
