@@ -25,12 +25,14 @@ from hashmark.operators.nested import stack
 from hashmark.operators.series import Series, with_next
 from hashmark.storage import materialize
 
-CHOICES = ("go", "kick", "punt")
+CHOICES = ("kick", "punt", "go")
 
 # Where a drive starts after a score and after a touchback, and the net length of an ordinary punt.
 _KICKOFF_YARD, _TOUCHBACK_YARD, _NET_PUNT = 25, 20, 40
 # A field goal from further back than this yard line is longer than 65 yards and taken to miss.
 _FURTHEST_KICK_YARD = 52
+# Win chances that differ by less than this are too close for the models to tell apart.
+TIE_TOLERANCE = 1e-4
 
 
 class ConversionModel(ChanceModel):
@@ -59,7 +61,7 @@ class FieldGoalModel(ChanceModel):
         return {"field": 4 * features.field_position()}
 
     def predict(self) -> Column:
-        return F.when(F.col("yard_line") >= _FURTHEST_KICK_YARD, super().predict()).otherwise(0.0)
+        return F.when(_is_in_reach(F.col("yard_line")), super().predict()).otherwise(0.0)
 
 
 class PuntModel(LinearModel):
@@ -111,7 +113,12 @@ class FourthDownAdvisor:
         )
 
     def advise(self, snaps: DataFrame) -> DataFrame:
-        """One row per fourth down: each choice's win chance, the best one, and what was lost."""
+        """One row per fourth down: each choice's win chance, the advice, and what was lost.
+
+        A kick from out of reach is never advised. Of choices that tie, the team's own is advised,
+        or else a kick before a punt before going for it. Outside regulation, or without a score or
+        a spot on the field, the models know nothing, and all of these are null.
+        """
         odds = {"converts": self.conversion.predict(), "scores": self.field_goal.predict()}
         facts = {
             "team": F.col("offense"),
@@ -132,25 +139,26 @@ class FourthDownAdvisor:
         def gamble(chance: str, outcome: str) -> Column:
             return F.max(chance) * after(outcome) + (1 - F.max(chance)) * after("failure")
 
+        known = football.is_regulation() & F.col("lead").isNotNull() & F.col("spot").between(1, 99)
         valued = (
             self.winning.score(_with_grid_points(outcomes, self.grid))
             .groupBy(*row)
             .agg(
-                gamble("converts", "conversion").alias("go_win_chance"),
-                gamble("scores", "field_goal").alias("kick_win_chance"),
-                after("punt").alias("punt_win_chance"),
+                F.when(known, gamble("converts", "conversion")).alias("go_win_chance"),
+                F.when(known, gamble("scores", "field_goal")).alias("kick_win_chance"),
+                F.when(known, after("punt")).alias("punt_win_chance"),
             )
         )
-        chances = F.array(*(f"{choice}_win_chance" for choice in CHOICES))
-        choices = F.lit(list(CHOICES))
+        choices, own = F.lit(list(CHOICES)), F.col("choice")
+        worth = F.map_from_arrays(choices, F.array(*(f"{name}_win_chance" for name in CHOICES)))
+        options = F.filter(choices, lambda name: (name != "kick") | _is_in_reach(F.col("spot")))
+        best = F.array_max(F.transform(options, lambda name: worth[name]))
+        tied = F.filter(options, lambda name: worth[name] > best - TIE_TOLERANCE)
+        advice = F.when(F.array_contains(tied, own), own).otherwise(F.get(tied, 0))
         # Without a decided game to learn from, all choices look alike and there is no advice.
-        best = F.when(F.lit(bool(self.winning.weights)), F.array_max(chances))
-        return valued.withColumns(
-            {
-                "advice": F.element_at(choices, F.array_position(chances, best).cast("int")),
-                "win_chance_lost": best - F.map_from_arrays(choices, chances)[F.col("choice")],
-            }
-        )
+        advised = valued.withColumn("advice", F.when(F.lit(bool(self.winning.weights)), advice))
+        gain = worth[F.col("advice")] - worth[own]
+        return advised.withColumn("win_chance_lost", F.when(gain < 0, 0.0).otherwise(gain))
 
     def _outcomes(self) -> Column:
         """A generator of the game state after each way in which a fourth down can end."""
@@ -199,14 +207,16 @@ def with_team_totals(advice: DataFrame) -> DataFrame:
     return lookup(advice, totals, ["year", "team"])
 
 
+def _is_in_reach(spot: Column) -> Column:
+    return spot >= _FURTHEST_KICK_YARD
+
+
 def _first_down(
     yard_line: Column, keeps_ball: Column | bool = False, points: Column | int = 0
 ) -> dict[str, Column]:
     """The state at the next first down, seen from whichever team then has the ball."""
     keeps_ball = F.lit(keeps_ball)
     own, other = wide("offense_score") + points, wide("defense_score")
-    known = football.lead().isNotNull()
-    own, other = F.when(known, own).otherwise(points), F.when(known, other).otherwise(0)
     return {
         "keeps_ball": keeps_ball,
         "offense_score": F.when(keeps_ball, own).otherwise(other),
@@ -226,7 +236,7 @@ def _after_ordinary_punt() -> Column:
 
 def _late_downs(snaps: DataFrame) -> DataFrame:
     """The sound third and fourth downs, with ``punt_return`` taken from the game's next snap."""
-    in_order = Series.numbered(["game_id"], "play_id")
+    in_order = Series.numbered(snaps, ["game_id"], "play_id")
     received = (F.col("next.offense") != F.col("offense")) & F.col("next.yard_line").between(1, 99)
     punt_return = F.when(received, F.col("next.yard_line") - _after_ordinary_punt())
     return (
