@@ -10,6 +10,9 @@ from tests.chaos import chaotic_feeds
 from tests.compare import assert_same_rows, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_for(name)}
+# The awkward feeds have too few games to fit a line on, so nothing would be bet.
+AWKWARD = [name for name in JOBS if name != "spread_backtest"]
+REALISTIC = ["team_profiles", "upsert_plays", "pregame_matchups", "spread_backtest"]
 
 
 @pytest.fixture(scope="module")
@@ -34,10 +37,7 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize(
     ("name", "rows"),
-    [
-        *((name, "awkward") for name in JOBS),
-        *((name, "realistic") for name in ("team_profiles", "upsert_plays", "pregame_matchups")),
-    ],
+    [*((name, "awkward") for name in AWKWARD), *((name, "realistic") for name in REALISTIC)],
 )
 def test_job_matches_its_sql(folders, results, name, rows):
     expected = run_sql(sql_for(name), folders[rows])
