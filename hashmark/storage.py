@@ -108,19 +108,16 @@ def rolling_stage() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session until the end of the block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves unset, until the end of the block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
@@ -128,7 +125,7 @@ def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
     spark = rows.sparkSession
     folder = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
     # Nothing reads the shuffles behind a written table again, so Spark may free their disk space.
-    with configured(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+    with defaults(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
         rows.write.parquet(folder, mode="errorifexists")
     return folder, spark.read.schema(rows.schema).parquet(escape(folder))
 

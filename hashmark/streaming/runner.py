@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hashmark.storage import configured
+from hashmark.storage import defaults
 
 # No row may be dropped for being late, so state is never evicted and has to live on disk.
 _STATE_ON_DISK = {
@@ -47,10 +47,8 @@ class LiveTable:
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
         )
-        spark = self.stream.sparkSession
-        unset = {k: v for k, v in _STATE_ON_DISK.items() if spark.conf.get(k, None) is None}
         # A query keeps the settings that it started with.
-        with configured(spark, unset):
+        with defaults(self.stream.sparkSession, _STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
