@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm import documents
-from hashmark.llm.documents import KEY, KEY_SCHEMA
+from hashmark.llm.documents import KEY, KEY_SCHEMA, merge_join
 from hashmark.llm.tasks import Rows, gram_hashes, map_rows, word_hashes
 from hashmark.llm.words import plain_words
 from hashmark.operators.joins import lookup
@@ -136,7 +136,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     texts, items = documents.encoded_texts(docs), materialize(_items(benchmark, rules))
     pairs = lookup(_candidates(texts, items, rules.min_tile), items, ["item"], "inner")
     suspects = F.sort_array(F.collect_list(F.struct("item_id", "text", "needed"))).alias("suspects")
-    suspected = lookup(texts, materialize(pairs.groupBy(*KEY).agg(suspects)), KEY, "inner")
+    suspected = merge_join(texts, materialize(pairs.groupBy(*KEY).agg(suspects)), KEY, "inner")
     schema = f"{KEY_SCHEMA}, n_items long, item_id long, coverage double"
     return materialize(map_rows(suspected, tile, schema).distinct())
 

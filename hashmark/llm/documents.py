@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,17 @@ def position(*within: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY, *within)
 
 
+def merge_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``lookup`` in a table that grows with the corpus, and so is never broadcast.
+
+    A trial on a small corpus then has the plan, and the shuffle per byte, of the full run.
+    """
+    return lookup(rows, table.hint("merge"), on, how)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join findings, one row per key, to documents whose own columns are kept apart in ``row``."""
-    return lookup(docs.select(*key(), F.struct("*").alias("row")), findings, KEY, how)
+    return merge_join(docs.select(*key(), F.struct("*").alias("row")), findings, KEY, how)
 
 
 def with_columns(found: DataFrame, **columns: Column) -> DataFrame:
@@ -62,6 +72,6 @@ def later_occurrences(passages: DataFrame) -> DataFrame:
         .agg(F.min(position("start")).alias("first"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
-    later = lookup(passages, repeated, same, "inner").where(position("start") > F.col("first"))
+    later = merge_join(passages, repeated, same, "inner").where(position("start") > F.col("first"))
     spans = F.array_sort(F.collect_set(F.struct("start", "stop")))
     return later.groupBy(*KEY).agg(spans.alias("spans"))

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.arrays import between, let, without_spans
 from hashmark.llm import documents
-from hashmark.llm.documents import KEY
-from hashmark.operators.joins import lookup
+from hashmark.llm.documents import KEY, merge_join
 from hashmark.storage import materialize
 
 # Blank lines belong to the line before them, so that they never make a chunk "multi-line".
@@ -35,7 +34,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     chunks = line_chunks(docs).withColumn("hash", F.xxhash64("content"))
     repeated = materialize(chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = materialize(lookup(chunks, repeated, ["hash"], "left_semi"))
+    suspects = materialize(merge_join(chunks, repeated, ["hash"], "left_semi"))
     found = documents.with_findings(docs, materialize(documents.later_occurrences(suspects)))
 
     text, spans = F.col("row.text"), F.col("spans")

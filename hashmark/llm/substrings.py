@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.arrays import between, let, without_spans
 from hashmark.llm import documents
-from hashmark.llm.documents import KEY, KEY_SCHEMA
+from hashmark.llm.documents import KEY, KEY_SCHEMA, merge_join
 from hashmark.llm.tasks import BASE, Rows, gram_hashes, map_rows, word_hashes
 from hashmark.operators.joins import lookup
 from hashmark.storage import materialize
@@ -123,7 +123,7 @@ def _stretches(docs: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
         F.array_except("starts", "stops").alias("starts"),
         F.array_except("stops", "starts").alias("stops"),
     )
-    affected = lookup(documents.encoded_texts(docs), runs, KEY, "inner")
+    affected = merge_join(documents.encoded_texts(docs), runs, KEY, "inner")
     return map_rows(affected, extract, f"{KEY_SCHEMA}, origin int, words binary").distinct()
 
 
