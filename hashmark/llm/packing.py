@@ -95,6 +95,20 @@ def pack_documents(
     return map_rows(ordered, pack_lanes, _PIECES)
 
 
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0
+) -> DataFrame:
+    """One row per ``sequence_id``, with its padded ``ids`` and its pieces' ``lengths``."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    padded = F.rpad(joined, F.lit(4 * sequence_tokens), F.lit(pad_id.to_bytes(4, "little")))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(in_order)
+        .select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    )
+
+
 def cheapest_cuts(places: Sequence[int], costs: Sequence[int], capacity: int) -> list[int]:
     """The places to cut at, the first and last included, with the least padding plus costs.
 

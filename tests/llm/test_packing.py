@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hashmark.llm import jobs
-from hashmark.llm.packing import Penalties, cheapest_cuts, pack_documents
+from hashmark.llm.packing import Penalties, assemble_sequences, cheapest_cuts, pack_documents
 from hashmark.llm.tokens import Encoder
 from tests.compare import assert_same_rows, dicts
 from tests.llm.corpora import corpus, in_order, prose
@@ -116,6 +116,14 @@ def test_a_high_penalty_keeps_documents_whole(spark):
     assert (shape(100), shape(1)) == ((10, 10), (14, 6))
 
 
+def test_pieces_are_assembled_into_padded_sequences(spark):
+    pieces = pack_documents(corpus(spark, enumerate(["a", "b", ""])), jobs.default_tokenizer(), 8)
+    [sequence] = assemble_sequences(pieces, 8, pad_id=50256).collect()
+    [a], [b] = ids_of("ab")
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [a, 1, b, 1, 1, 50256, 50256, 50256]
+    assert sequence.lengths == [2, 2, 1]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, None), (2, ""), (3, "Twice."), (3, "Twice."), (3, "Other."), (None, "No id.")]
     rows += [(4, prose(1, 100_000)), (5, "\n" * 5000)]
