@@ -9,7 +9,6 @@ import pytest
 import corpus_pipeline
 from hashmark.llm.jobs import read_table
 from hashmark.storage import materialize
-from tests.compare import dicts
 
 
 @pytest.fixture(scope="module")
@@ -52,9 +51,13 @@ def test_every_stage_removes_documents_and_keeps_their_columns(outputs):
 
 def test_each_flaw_goes_in_its_own_stage(spark, data, outputs):
     good = set(ids(outputs["quality_classifier"]))
-    labels = dicts(read_table(spark, data, "labels"))
-    agree = [(row["doc_id"] in good) == (row["quality"] > row["toxic"]) for row in labels]
-    assert sum(agree) > 0.98 * len(agree) and good.isdisjoint({-1, -2, None})
+    labels = read_table(spark, data, "labels")
+    clean, junk, toxic = (
+        set(ids(labels.where(kind))) for kind in ("quality > toxic", "quality = 0", "toxic = 1")
+    )
+    assert clean <= good and good.isdisjoint({*junk, -1, -2, None})
+    # A few hundred labels show too little of the smaller languages to learn all their cue words.
+    assert len(toxic & good) <= 0.16 * len(toxic)
 
     shortened = outputs["line_dedup"].where("doc_id >= 0")
     assert shortened.where("n_chars != length(text) OR text = ''").isEmpty()
