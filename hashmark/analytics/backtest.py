@@ -16,7 +16,7 @@ SIGNALS = ("form", "success", "talent")
 # What a bet wins and loses at the usual odds.
 PAYOUT, STAKE = 100, 110
 
-_ROUND = ["signal", "year", "phase", "week"]
+_SIGNAL_WEEK = ["signal", "year", "phase", "week"]
 
 
 def backtest(
@@ -34,16 +34,16 @@ def backtest(
     cases = materialize(
         matchups.join(current_games(games, "season_type", "week"), "game_id")
         .withColumns({"phase": season_phase(), "margin": F.col("home_margin").cast("double")})
-        .select(stack(**gaps).alias("signal", "gap"), *_ROUND[1:], "spread", "margin")
+        .select(stack(**gaps).alias("signal", "gap"), *_SIGNAL_WEEK[1:], "spread", "margin")
         .dropna(subset=["gap", "margin"])
     )
     predicted = F.col("mean_margin") + F.col("slope") * (F.col("gap") - F.col("mean_gap"))
     edge = F.round(predicted + F.col("spread"), 6)
     cover = F.signum(edge) * (F.col("margin") + F.col("spread"))
     return (
-        lookup(cases, _earlier_lines(cases, min_games), _ROUND, "inner")
+        lookup(cases, _earlier_lines(cases, min_games), _SIGNAL_WEEK, "inner")
         .where(F.abs(edge) >= min_edge)
-        .groupBy(*_ROUND)
+        .groupBy(*_SIGNAL_WEEK)
         .agg(
             F.count_if(cover > 0).alias("covers"),
             F.count_if(cover < 0).alias("misses"),
@@ -57,12 +57,12 @@ def backtest(
 
 def _weeks() -> WindowSpec:
     """A window over one row per week, however many games that has."""
-    return Window.partitionBy("signal").orderBy(*_ROUND[1:])
+    return Window.partitionBy("signal").orderBy(*_SIGNAL_WEEK[1:])
 
 
 def _earlier_lines(cases: DataFrame, min_games: int) -> DataFrame:
     """For each week the least-squares line through all earlier ones, pooled from their moments."""
-    weekly = cases.groupBy(*_ROUND).agg(
+    weekly = cases.groupBy(*_SIGNAL_WEEK).agg(
         F.count("*").alias("games"),
         F.avg("gap").alias("gap"),
         F.avg("margin").alias("margin"),
@@ -83,7 +83,7 @@ def _earlier_lines(cases: DataFrame, min_games: int) -> DataFrame:
     covariance = mean(F.col("covariance") + offset * margin) - mean(offset) * mean(margin)
     usable = (games >= min_games) & (F.min("low").over(earlier) < F.max("high").over(earlier))
     return weekly.withColumn("offset", F.col("gap") - F.first("gap").over(_weeks())).select(
-        *_ROUND,
+        *_SIGNAL_WEEK,
         mean(F.col("gap")).alias("mean_gap"),
         mean(margin).alias("mean_margin"),
         F.when(usable, F.try_divide(covariance, variance)).alias("slope"),

@@ -20,11 +20,11 @@ from hashmark.storage import materialize
 START = 1500.0
 STEP = 32.0
 
-_ROUND = ("year", "phase", "week")
+_WEEK = ("year", "phase", "week")
 # So many weeks are chained in one plan before its lineage is cut.
 _CHAINED_WEEKS = 6
 
-_Round = tuple[int, int, int]
+_Week = tuple[int, int, int]
 
 
 def expected_score(rating: Column, opponent_rating: Column) -> Column:
@@ -65,12 +65,12 @@ def ratings_before(
 
 
 def _replay(
-    games: DataFrame, stops: Sequence[_Round], start: float, step: float
+    games: DataFrame, stops: Sequence[_Week], start: float, step: float
 ) -> dict[tuple, DataFrame]:
     """Play all weeks in short legs, none of which passes a stop or the end of a season.
 
     Returns:
-        By the last round of each leg, every team's rating after it and its games and peak in it.
+        By the last week of each leg, every team's rating after it and its games and peak in it.
         The empty key has the start.
     """
     meetings = materialize(
@@ -79,11 +79,11 @@ def _replay(
         .groupBy("year", season_phase().alias("phase"), "week", "team", "opponent")
         .agg(F.count("*").alias("games"), F.sum(win_credit()).alias("credit"))
         # With each large week in files of its own, a step skips the games of all the others.
-        .hint("rebalance", *_ROUND)
-        .sortWithinPartitions(*_ROUND)
+        .hint("rebalance", *_WEEK)
+        .sortWithinPartitions(*_WEEK)
     )
-    legs: list[list[_Round]] = []
-    for turn in sorted(map(tuple, meetings.select(*_ROUND).distinct().collect())):
+    legs: list[list[_Week]] = []
+    for turn in sorted(map(tuple, meetings.select(*_WEEK).distinct().collect())):
         first = legs[-1][0] if legs and len(legs[-1]) < _CHAINED_WEEKS else None
         if first and first[0] == turn[0] and not any(first < stop <= turn for stop in stops):
             legs[-1].append(turn)

@@ -3,7 +3,7 @@
 A system is two tables. ``nodes`` has the ``by`` columns, ``node`` and that node's own numbers, and
 ``links`` the ``by`` columns, ``node``, ``source`` and ``weight``. A node's inflow is the sum of
 ``weight * value[source]`` over its links. Each ``by`` group is a system of its own, and all are
-solved in the same steps. Only a few sums reach the driver.
+solved in the same steps. Only a few sums are collected.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.joins import append, lookup
 from hashmark.storage import materialize, rolling_stage
 
-# Steps that need nothing from the driver are chained so many at a time before lineage is cut.
+# Steps that need no collected sum are chained so many at a time before lineage is cut.
 _CHAINED_STEPS = 8
 
 
