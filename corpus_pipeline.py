@@ -2,8 +2,8 @@
 
 Each stage takes all that the one before it kept, and all but the last return the columns of
 ``documents``. Odd rows fare as the operators in ``hashmark.llm`` say: null and blank texts are
-rejected first, repeated rows are reduced to one with the near copies, and other columns pass through
-untouched until packing.
+rejected first, repeated rows are reduced to one with the near copies, and other columns pass
+through untouched until packing.
 """
 
 from __future__ import annotations
