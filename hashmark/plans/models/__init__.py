@@ -14,7 +14,7 @@ from hashmark.models.fourth_downs import FourthDownAdvisor, current_snaps, with_
 from hashmark.models.games import GameMarginModel, WinProbabilityModel
 from hashmark.models.plays import ExpectedPointsModel, PlaySuccessModel, RunCallModel
 from hashmark.plans.games import pregame_matchups
-from hashmark.sources.feeds import read_feed
+from hashmark.sources.feeds import read_as_stored, read_feed
 from hashmark.sources.schemas import GAMES, PLAYS, PREDICTED_POINTS
 from hashmark.storage import output_folder
 
@@ -23,7 +23,7 @@ def expected_points_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn the expected next score from down, distance and field position."""
-    examples = ExpectedPointsModel.examples(read_feed(spark, data_dir, PLAYS))
+    examples = ExpectedPointsModel.examples(read_as_stored(spark, data_dir, PLAYS))
     scored = _fit_and_score(ExpectedPointsModel, examples, output_dir, "expected_points_model")
     return scored.select("play_id", "next_score", "expected_points")
 
@@ -32,7 +32,7 @@ def play_success_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn how likely a play is to succeed, as the baseline for success above expectation."""
-    examples = PlaySuccessModel.examples(read_feed(spark, data_dir, PLAYS))
+    examples = PlaySuccessModel.examples(read_as_stored(spark, data_dir, PLAYS))
     scored = _fit_and_score(PlaySuccessModel, examples, output_dir, "play_success_model")
     above = (F.col("success") - F.col("success_chance")).alias("above_expected")
     return scored.select("play_id", "offense", "success", "success_chance", above)
@@ -40,7 +40,7 @@ def play_success_model(
 
 def run_call_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict before the snap whether an offense will run, from the situation and its habits."""
-    examples = RunCallModel.examples(read_feed(spark, data_dir, PLAYS))
+    examples = RunCallModel.examples(read_as_stored(spark, data_dir, PLAYS))
     scored = _fit_and_score(RunCallModel, examples, output_dir, "run_call_model")
     return scored.select("play_id", "offense", "run_attempt", "run_chance")
 

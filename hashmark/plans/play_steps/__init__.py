@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hashmark.analytics import plays
 from hashmark.functions import football
 from hashmark.plans.plays import prepare_plays
-from hashmark.sources.feeds import read_feed
+from hashmark.sources.feeds import read_as_stored
 from hashmark.sources.schemas import PLAYS
 
 _DELIVERY = ("play_id", "fetched_at")
@@ -20,23 +20,23 @@ _DELIVERY = ("play_id", "fetched_at")
 
 def scrimmage_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the runs and passes, leaving out kicks, penalties and stoppages."""
-    return read_feed(spark, data_dir, PLAYS).where(football.is_scrimmage())
+    return read_as_stored(spark, data_dir, PLAYS).where(football.is_scrimmage())
 
 
 def complete_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows that have a value in every column."""
-    feed = read_feed(spark, data_dir, PLAYS)
+    feed = read_as_stored(spark, data_dir, PLAYS)
     return feed.where(plays.is_complete(feed))
 
 
 def competitive_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows in regulation and outside garbage time."""
-    return read_feed(spark, data_dir, PLAYS).where(football.is_competitive())
+    return read_as_stored(spark, data_dir, PLAYS).where(football.is_competitive())
 
 
 def orient_yard_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the yard line of the kept plays from the offense's own goal."""
-    feed = read_feed(spark, data_dir, PLAYS)
+    feed = read_as_stored(spark, data_dir, PLAYS)
     return plays.orient_yard_line(feed.where(plays.is_kept(feed)))
 
 
@@ -103,14 +103,14 @@ def passing_downs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every row of the feed which of the two keywords its text holds."""
-    return read_feed(spark, data_dir, PLAYS).select(
+    return read_as_stored(spark, data_dir, PLAYS).select(
         *_DELIVERY, football.is_pass().alias("has_pass"), football.is_run().alias("has_run")
     )
 
 
 def margins_and_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every row of the feed the score margin, the spot and the unrepaired gain ratio."""
-    return plays.with_gain_ratio(read_feed(spark, data_dir, PLAYS)).select(
+    return plays.with_gain_ratio(read_as_stored(spark, data_dir, PLAYS)).select(
         *_DELIVERY,
         F.abs(football.lead()).alias("score_margin"),
         football.spot().alias("spot"),
@@ -122,6 +122,6 @@ def down_demands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every row of the feed its kind of down and the share that a success needs."""
     standard, passing = football.is_standard_down(), football.is_passing_down()
     kind = F.when(standard, "standard").when(passing, "passing")
-    return read_feed(spark, data_dir, PLAYS).select(
+    return read_as_stored(spark, data_dir, PLAYS).select(
         *_DELIVERY, kind.alias("down_kind"), football.needed_share().alias("needed_share")
     )

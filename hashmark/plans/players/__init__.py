@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.analytics import players, usage
-from hashmark.sources.feeds import read_feed
+from hashmark.sources.feeds import read_as_stored, read_feed
 from hashmark.sources.schemas import PLAY_STATS, PLAYER_GAME_LOGS, PLAYER_USAGE, PLAYS
 
 
@@ -34,7 +34,7 @@ def player_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     number of plays, so mind ``play_count``.
     """
     credits = read_feed(spark, data_dir, PLAY_STATS)
-    return players.efficiency_by_role(credits, read_feed(spark, data_dir, PLAYS))
+    return players.efficiency_by_role(credits, read_as_stored(spark, data_dir, PLAYS))
 
 
 def reconcile_player_yards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,9 @@ def annotated_plays(spark: SparkSession, data_dir: str, output_dir: str | None =
     questions need no further join. The result has each play's ids and what was added.
     """
     output_dir = output_folder(spark, output_dir, "annotated_plays")
-    feeds = (PLAYS, GAMES, BETTING_LINES, PREDICTED_POINTS, WIN_PROBABILITY, PLAY_STATS)
-    annotated = annotation.annotate(*(read_feed(spark, data_dir, feed) for feed in feeds))
+    feeds = (GAMES, BETTING_LINES, PREDICTED_POINTS, WIN_PROBABILITY, PLAY_STATS)
+    others = (read_feed(spark, data_dir, feed) for feed in feeds)
+    annotated = annotation.annotate(read_as_stored(spark, data_dir, PLAYS), *others)
     stored = store(annotated, f"{output_dir}/annotated_plays.parquet", PLAYS.partition_by)
     return stored.select("play_id", "game_id", "year", "offense", *annotation.ANNOTATIONS)
 
@@ -54,7 +55,7 @@ def play_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A column that the service stops sending would silently empty the profiles; this shows it. One
     row per year, outcome and first missing column, with its share of the year's rows.
     """
-    return audits.filter_losses(read_feed(spark, data_dir, PLAYS))
+    return audits.filter_losses(read_as_stored(spark, data_dir, PLAYS))
 
 
 def play_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:

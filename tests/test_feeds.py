@@ -10,6 +10,8 @@ from hashmark.analytics.profiles import profile_teams
 from hashmark.plans import feeds
 from hashmark.plans.box_scores import team_box_scores
 from hashmark.plans.maintenance import copy_feed
+from hashmark.plans.players import player_efficiency
+from hashmark.plans.plays import play_filter_audit
 from hashmark.plans.teams import team_profiles
 from hashmark.sources.feeds import feed_dataset, feed_table, read_feed
 from hashmark.sources.schemas import BIGINT, PLAYS, RESPONSES, STORED_FEEDS, STRING, struct
@@ -217,3 +219,10 @@ def test_profiles_take_a_season_a_subset_and_a_schema(spark, tmp_path):
     assert team_profiles(spark, data, week_end=1).isEmpty()
     chosen = feeds.season_plays(spark, data, 2018, None, None, None, "offense string, year int")
     assert chosen.collect() == [("Old", 2018)]
+
+
+def test_a_column_that_a_feed_never_has_drops_no_play_from_other_jobs(spark, tmp_path):
+    store_plays(feed(spark, "plays", [play(1)]).drop("wallclock"), tmp_path, "parquet")
+    data = write_feeds(tmp_path, play_stats=[{"play_id": 1, "player_id": 7, "stat_type_id": 1}])
+    assert values(player_efficiency(spark, data), "player_id") == [7]
+    assert values(play_filter_audit(spark, data), "outcome") == ["kept"]
