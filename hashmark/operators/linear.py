@@ -8,16 +8,20 @@ solved in the same steps. Only a few sums are collected.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import append, lookup
 from hashmark.storage import materialize, rolling_stage
 
-# Steps that need no collected sum are chained so many at a time before lineage is cut.
+# So many steps are chained before their result is written and its sums are collected.
 _CHAINED_STEPS = 8
+# A search direction with less than this share of its block's energy is taken for rounding noise.
+_NOISE = 1e-11
 
 
 def solve_symmetric(
@@ -29,8 +33,9 @@ def solve_symmetric(
 ) -> DataFrame:
     """Solve ``diagonal * value = constant + inflow`` by preconditioned conjugate gradients.
 
-    The system must be symmetric and positive definite. This is the variant of Chronopoulos and
-    Gear (1989), which takes both inner products of a step from one pass.
+    The system must be symmetric and positive definite. This is the s-step method of Chronopoulos
+    and Gear (1989): eight steps span a block of search directions without any collected sum, and
+    one small matrix of inner products then gives the best move within the block.
 
     Args:
         tolerance: the steps end once no equation, divided by its diagonal, is off by more.
@@ -38,32 +43,26 @@ def solve_symmetric(
     Returns:
         The ``by`` columns, ``node`` and ``value``. Raises ``RuntimeError`` if that is not reached.
     """
-    keys, links = [*by, "node"], materialize(links)
+    keys = [*by, "node"]
     value, residual, diagonal = map(F.col, ("value", "residual", "diagonal"))
-    correction = residual / diagonal
-    product = residual - F.col("inflow")
-    zeros = (F.lit(0.0).alias(name) for name in ("value", "direction", "image"))
-    state = nodes.select(*keys, "diagonal", F.col("constant").alias("residual"), *zeros)
-    sums = [F.max(F.abs(correction)), F.sum(residual * correction), F.sum(product * correction)]
+    state = materialize(nodes.select(*keys, "diagonal", F.col("constant").alias("residual")))
+    loops = state.selectExpr(*keys, "node AS source", "0D AS weight", "true AS is_loop")
+    links = materialize(append([links, loops]))
+    none = F.array().cast("array<double>")
+    state = state.withColumns({"value": F.lit(0.0), "directions": none, "images": none})
 
     with rolling_stage() as stage:
-        state, last_norm, stride = stage(state), float("inf"), 1.0
-        for _ in range(max_steps):
-            state = stage(_with_inflow(state, links, by, state, correction))
-            error, norm, curvature = state.agg(*sums).first()
-            if error is None or error <= tolerance:
+        for _ in range(0, max_steps + 1, _CHAINED_STEPS):
+            if (state.agg(F.max(F.abs(residual / diagonal))).first()[0] or 0.0) <= tolerance:
                 return materialize(state.select(*keys, "value"))
-            turn = norm / last_norm
-            last_norm, stride = norm, norm / (curvature - turn * norm / stride)
-            direction = correction + turn * F.col("direction")
-            image = product + turn * F.col("image")
-            state = state.select(
+            block = stage(_with_new_directions(state, links, by))
+            conjugate, move = _best_move(_inner_products(block))
+            state = block.select(
                 *keys,
                 "diagonal",
-                (residual - stride * image).alias("residual"),
-                (value + stride * direction).alias("value"),
-                direction.alias("direction"),
-                image.alias("image"),
+                (residual - _mixed("images", move)[0]).alias("residual"),
+                (value + _mixed("directions", move)[0]).alias("value"),
+                *(_mixed(name, conjugate).alias(name) for name in ("directions", "images")),
             )
     raise RuntimeError(f"the system did not settle within {max_steps} steps")
 
@@ -101,6 +100,72 @@ def solve_contraction(
     raise RuntimeError(f"the system did not settle within {max_steps} steps")
 
 
+def _with_new_directions(state: DataFrame, links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put a block of new ``directions``, and their ``images`` under the system, before the old.
+
+    They are Chebyshev polynomials of the system applied to the residual, which stay far more
+    independent than its powers. A node's earlier terms travel along its loop, so that each step
+    reads the one before it once and the plan is a chain.
+    """
+    keys, held = [*by, "node"], ["diagonal", "term0"]
+    terms = ["0D", *(f"term{number}" for number in range(_CHAINED_STEPS + 1))]
+    steps = list(zip(terms, terms[1:], terms[2:]))
+    chain = state.selectExpr(*by, "node AS source", "diagonal", "residual / diagonal AS term0")
+    for before, term, after in steps:
+        own = {name: f"max(if(is_loop, {name}, NULL))" for name in [before, *held]}
+        sums = [f"{own[name]} AS {name}" for name in held]
+        sums.append(f"2 * sum(weight * {term}) / {own['diagonal']} - {own[before]} AS {after}")
+        arrived = lookup(links, chain, [*by, "source"], "inner")
+        chain = arrived.groupBy(*by, F.col("node").alias("source")).agg(*map(F.expr, sums))
+        held.append(after)
+
+    images = (f"diagonal * ({term} - ({before} + {after}) / 2)" for before, term, after in steps)
+    fresh = chain.selectExpr(
+        *by,
+        "source AS node",
+        f"array({', '.join(terms[1:-1])}) AS new_directions",
+        f"array({', '.join(images)}) AS new_images",
+    )
+    both = (F.concat(f"new_{name}", name).alias(name) for name in ("directions", "images"))
+    return lookup(state, fresh, keys, "inner").select(*keys, "diagonal", "residual", "value", *both)
+
+
+def _inner_products(block: DataFrame) -> np.ndarray:
+    """A row per direction: its inner products with all images and, last, with the residual."""
+    others = F.array_append("images", F.col("residual"))
+    sums = (
+        block.select("images", "residual", F.posexplode("directions").alias("row", "left"))
+        .select("row", "left", F.posexplode(others).alias("column", "right"))
+        .groupBy("row", "column")
+        .agg(F.sum(F.col("left") * F.col("right")))
+    )
+    rows, _, products = zip(*sorted(sums.collect()))
+    return np.reshape(products, (rows[-1] + 1, -1))
+
+
+def _best_move(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As rows of weights on a block: its new directions made conjugate, and the best move."""
+    energy, slope = products[:, :-1], products[:, -1]
+    new, old = slice(_CHAINED_STEPS), slice(_CHAINED_STEPS, None)
+    overlap = np.linalg.solve(energy[old, old], energy[old, new])
+    apart = np.vstack([np.eye(_CHAINED_STEPS), -overlap])
+    sizes, axes = np.linalg.eigh(apart.T @ energy @ apart)
+    real = sizes > _NOISE * abs(np.trace(energy[new, new]))
+    conjugate = (apart @ axes[:, real] / np.sqrt(sizes[real])).T
+    return conjugate, (conjugate @ slope @ conjugate)[np.newaxis]
+
+
+def _mixed(name: str, weights: np.ndarray) -> Column:
+    """The product of a small matrix and an array column."""
+
+    def weighted_sum(row: Column) -> Column:
+        parts = F.zip_with(name, row, lambda entry, weight: entry * weight)
+        return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+
+    matrix = F.from_json(F.lit(json.dumps(weights.tolist())), "array<array<double>>")
+    return F.transform(matrix, weighted_sum)
+
+
 def _with_inflow(
     nodes: DataFrame, links: DataFrame, by: Sequence[str], senders: DataFrame, amount: Column
 ) -> DataFrame:

@@ -42,6 +42,13 @@ def test_solutions_equal_those_of_a_dense_solver(spark, solver):
         assert found == pytest.approx(expected, abs=1e-8)
 
 
+def test_directions_stay_conjugate_across_blocks_of_steps(spark):
+    # Steps that forgot their earlier directions would need hundreds to cross this chain.
+    weights, constants = np.eye(28, k=1) + np.eye(28, k=-1), np.eye(28)[0]
+    [found] = solved(spark, solve_symmetric, [(np.full(28, 2.0), weights, constants)], max_steps=40)
+    assert found == pytest.approx(np.linalg.solve(2 * np.eye(28) - weights, constants), abs=1e-8)
+
+
 def test_a_barely_contracting_system_is_solved_too(spark):
     weights, constants = np.array([[0, 0.9999], [0.9999, 0]]), np.array([0.001, 0.002])
     [found] = solved(spark, solve_symmetric, [(np.ones(2), weights, constants)], max_steps=20)
