@@ -1,11 +1,11 @@
-"""Document classifiers: logistic regressions on the shape of a text and on learnt cue words."""
+"""Document classifiers: logistic regressions on the shape of a text and on learnt word stems."""
 
 from __future__ import annotations
 
 import math
 import string
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +18,14 @@ from hashmark.llm.tasks import Rows, map_rows
 from hashmark.llm.words import plain_words
 from hashmark.storage import materialize
 
-# A classifier keeps this many of the words that most clearly point to its flaw.
-CUE_WORDS = 256
+# A classifier keeps this many of the stems that most clearly point to its flaw.
+CUE_STEMS = 1024
 
+# The lengths, in bytes, at which a word is cut into stems, and what marks the end of a whole word.
+_STEM_LENGTHS = range(4, 9)
+_WORD_END = b"$"
 _MIN_CUE_PRECISION = 0.7
-_MIN_CUE_LOG_LIKELIHOOD = 8.0
+_MIN_CUE_LOG_LIKELIHOOD = 6.0
 _NEWTON_STEPS = 30
 _PLAIN_PUNCTUATION = ".,;:'\"()-?"
 # Capitals, digits, white space, the punctuation of prose, and other symbols.
@@ -36,11 +39,31 @@ _CHARACTER_CLASSES = (
 _IN_CLASS = np.array([[chr(n) in kind for n in range(256)] for kind in _CHARACTER_CLASSES], int)
 
 
+def stems(word: bytes) -> list[bytes]:
+    """A word and its beginnings, through which rare forms of one root share their evidence."""
+    whole = word + _WORD_END
+    return [whole, *(whole[:length] for length in _STEM_LENGTHS)]
+
+
+class Cues:
+    """The stems that point to one flaw."""
+
+    def __init__(self, telling: Iterable[bytes]):
+        self._stems = frozenset(telling)
+        self._heads = {stem.removesuffix(_WORD_END)[: _STEM_LENGTHS[0]] for stem in self._stems}
+
+    def hits(self, counts: Mapping[bytes, int]) -> int:
+        """How many of the counted words have one of the stems."""
+        heads, head = self._heads, slice(_STEM_LENGTHS[0])
+        likely = [word for word in counts if word[head] in heads]
+        return sum(counts[word] for word in likely if not self._stems.isdisjoint(stems(word)))
+
+
 @dataclass(frozen=True)
 class Classifiers:
-    """For each flaw its cue words, and its row of weights over ``describe``'s features."""
+    """For each flaw its cues, and its row of weights over ``describe``'s features."""
 
-    cues: Sequence[frozenset[bytes]]
+    cues: Sequence[Cues]
     weights: np.ndarray
 
     def log_odds(self, text: bytes) -> list[float]:
@@ -75,7 +98,7 @@ def train(
         .select("text", *names)
     )
 
-    cues = _cue_words(examples, names)
+    cues = _learn_cues(examples, names)
 
     def describe_all(rows: Rows) -> Rows:
         return ((describe(text, cues), marks) for text, *marks in rows if text.strip())
@@ -88,10 +111,11 @@ def train(
     return Classifiers(cues, np.array([_fit(features, outcome) for outcome in outcomes.T]))
 
 
-def describe(text: bytes, cues: Sequence[frozenset[bytes]]) -> list[float]:
+def describe(text: bytes, cues: Sequence[Cues]) -> list[float]:
     """The features of a whole text, the first of which is 1.
 
-    Shares are damped for short texts, where they say little.
+    Shares are damped for short texts, where they say little. The share of cues is given with and
+    without the first one, since a single cue is often an accident.
     """
     counts = Counter(plain_words(text))
     words, size = counts.total(), len(text) + 64
@@ -106,23 +130,21 @@ def describe(text: bytes, cues: Sequence[frozenset[bytes]]) -> list[float]:
         max(counts.values(), default=0) / (words + 10),
         max(0, len(text) - len(zstandard.compress(text, -1))) / size,
     ]
-    for cue_words in cues:
-        found = [counts[word] for word in cue_words.intersection(counts)]
-        features += [math.sqrt(sum(found) / (words + 10)), math.log1p(len(found))]
+    for hits in (flaw.hits(counts) for flaw in cues):
+        features += [math.sqrt(count / (words + 10)) for count in (hits, max(hits - 1, 0))]
     return features
 
 
-def _cue_words(examples: DataFrame, flaws: Sequence[str]) -> list[frozenset[bytes]]:
-    """Per flaw, words that occur mostly with it, and too often for that to be chance."""
+def _learn_cues(examples: DataFrame, flaws: Sequence[str]) -> list[Cues]:
+    """Per flaw, stems that occur mostly with it, and too often for that to be chance."""
 
     def vocabulary(rows: Rows) -> Rows:
-        return ((b" ".join(set(plain_words(text))), *marks) for text, *marks in rows)
+        for text, *marks in rows:
+            yield list({stem for word in set(plain_words(text)) for stem in stems(word)}), *marks
 
-    schema = ", ".join(["words binary", *(f"{flaw} double" for flaw in flaws)])
-    words = map_rows(examples, vocabulary, schema).withColumn(
-        "word", F.explode(F.split(F.col("words").cast("string"), " "))
-    )
-    tallies = words.groupBy("word").agg(
+    schema = ", ".join(["stems array<binary>", *(f"{flaw} double" for flaw in flaws)])
+    uses = map_rows(examples, vocabulary, schema).select(F.explode("stems").alias("stem"), *flaws)
+    tallies = uses.groupBy("stem").agg(
         *(F.struct(F.sum(f).alias("flawed"), F.count(f).alias("all")).alias(f) for f in flaws)
     )
 
@@ -135,11 +157,20 @@ def _cue_words(examples: DataFrame, flaws: Sequence[str]) -> list[frozenset[byte
     for flaw, rate in zip(flaws, examples.agg(*map(F.avg, flaws)).first()):
         support = _log_likelihood_ratio(F.col(f"{flaw}.flawed"), F.col(f"{flaw}.all"), rate or 0)
         clear = tallies.where(telling(flaw) & (support >= _MIN_CUE_LOG_LIKELIHOOD))
-        best = clear.orderBy(support.desc(), "word").select("word").take(CUE_WORDS)
-        cues.append(frozenset(row.word.encode() for row in best))
+        best = clear.orderBy(support.desc(), "stem").select("stem", f"{flaw}.flawed")
+        cues.append(Cues(_narrowest({bytes(stem): n for stem, n in best.take(CUE_STEMS)})))
     return cues
 
 
+def _narrowest(flawed: Mapping[bytes, float]) -> set[bytes]:
+    """The stems that occur in more flawed examples than any of their continuations.
+
+    Any other owes its record to one longer form, and would only add innocent words to it.
+    """
+    shorter = ((stem, stem[:n]) for stem in flawed for n in _STEM_LENGTHS if n < len(stem))
+    return set(flawed) - {part for stem, part in shorter if flawed.get(part) == flawed[stem]}
+
+
 def _log_likelihood_ratio(hits: Column, trials: Column, rate: float) -> Column:
     """How much better their own share explains some hits than the general rate does."""
     outcomes = ((hits, rate), (trials - hits, 1 - rate))

@@ -56,8 +56,8 @@ def test_each_flaw_goes_in_its_own_stage(spark, data, outputs):
         set(ids(labels.where(kind))) for kind in ("quality > toxic", "quality = 0", "toxic = 1")
     )
     assert clean <= good and good.isdisjoint({*junk, -1, -2, None})
-    # A few hundred labels show too little of the smaller languages to learn all their cue words.
-    assert len(toxic & good) <= 0.16 * len(toxic)
+    # A few hundred labels show too little of the smallest language to learn its cues.
+    assert len(toxic & good) <= 0.08 * len(toxic)
 
     shortened = outputs["line_dedup"].where("doc_id >= 0")
     assert shortened.where("n_chars != length(text) OR text = ''").isEmpty()

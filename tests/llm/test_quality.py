@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hashmark.llm import jobs
+from hashmark.llm import evidence, jobs
 from hashmark.llm.quality import QualityRules, drop_rejected, judge_documents, with_posteriors
 from tests.builders import frame
 from tests.compare import dicts, keyed
@@ -36,6 +36,19 @@ def test_a_few_labels_are_enough_to_keep_clean_documents(spark, small_data):
     assert (labelled.keep == ((labelled.quality == 1) & (labelled.toxic == 0))).mean() > 0.95
 
 
+def test_an_unseen_form_of_a_cue_is_caught_by_its_stem(spark):
+    # The insults are made up for the test, and no form of them occurs in two documents.
+    def text(n):
+        return prose(n, 80) + "".join(f" grüblix{n}x{form}" for form in range(3) if n % 5 == 0)
+
+    docs = corpus(spark, [(n, text(n)) for n in range(200)])
+    labels = frame(spark, LABELS, [(n, 1, int(n % 5 == 0)) for n in range(100)])
+    learnt = evidence.train(docs, labels, {"toxic": F.col("toxic") == 1}, max_examples=100)
+    assert learnt.cues[0].hits({"grüblixen".encode(): 2, b"grab": 1, b"gr": 1}) == 2
+    flagged = [n for n in range(100, 200) if learnt.log_odds(text(n).encode())[0] > 0]
+    assert flagged == list(range(100, 200, 5))
+
+
 def test_a_site_s_record_decides_doubtful_cases_and_sparse_sites_are_shrunk(spark):
     chance = random.Random(1)
     rates = {(f"h{n}", f"p{m}"): 0.1 + 0.02 * n + 0.05 * m for n in range(20) for m in range(3)}
