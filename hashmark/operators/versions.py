@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,12 +13,12 @@ def latest(
 ) -> DataFrame:
     """Keep, for each key, the whole row that comes last by the ``order`` columns.
 
-    Each task reduces its own rows first, so a key with any number of versions sends one row per
-    task through the shuffle. All columns travel along: select the needed ones beforehand.
+    Spark applies the limit of one row per key before the shuffle as well as after it, so a key with
+    any number of versions sends one row per task through it. A null in ``order`` comes earliest.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    newest = F.max_by(values, F.struct(*order) if len(order) > 1 else order[0]).alias("_newest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    numbered = rows.withColumn("_recency", F.row_number().over(newest_first))
+    return numbered.where(F.col("_recency") == 1).drop("_recency")
 
 
 def newer_than(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.versions import latest
 from hashmark.sources.tables import Table
 from hashmark.streaming.runner import LiveTable
 
@@ -31,7 +30,9 @@ def scoreboard(plays: DataFrame, output_dir: str) -> LiveTable:
         "play_type",
         "fetched_at",
     )
-    games = latest(states, ["game_id"], ["play_id", "fetched_at"]).drop("fetched_at")
+    state = F.struct(*states.drop("game_id").columns)
+    newest = F.max_by(state, F.struct("play_id", "fetched_at")).alias("newest")
+    games = states.groupBy("game_id").agg(newest).select("game_id", "newest.*").drop("fetched_at")
     return _updated(games, ["game_id"], output_dir, "scoreboard")
 
 

@@ -21,6 +21,11 @@ def test_current_plays_need_no_broadcast_and_shuffle_wide_rows_once(spark, confi
     assert planned(plays.current_plays(spark, small_data)) == (2, 3, 0)
 
 
+def test_older_versions_are_dropped_before_the_shuffle(spark, small_data):
+    plan = plays.current_plays(spark, small_data)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(play_id.*\n.*WindowGroupLimit.*1, Partial", plan)
+
+
 def test_matchups_derive_the_current_games_once(spark, small_data):
     matchups = games.pregame_matchups(spark, small_data)
     assert not any(path.endswith("/games.parquet") for path in matchups.inputFiles())
