@@ -1,11 +1,15 @@
 """Removing repeated blocks of lines, found by content-defined chunking.
 
-A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever that hash is
-lower than at the line breaks on either side. Whether a break is a boundary thus depends on the four
-lines around it alone, so a block is cut alike wherever it stands and whatever was inserted before
-it. Boundaries cannot be neighbours: chunks have at least two lines, and three on average.
+A rolling hash runs over the hashes of a document's lines and gives every line break a value. A
+chunk ends at a break whose value is lower than at the breaks on either side, so a block is cut
+alike wherever it stands and whatever was inserted before it.
 
-Only the hashes of all chunks are counted. The bytes are then compared for those whose hash repeats.
+Such cuts alone would tie the edges of a block to the lines around it, and so hide most short
+blocks. A chunk therefore also ends at a break whose value occurs nowhere else in the corpus, which
+no repeated chunk could span anyway. Local minima next to such a break are passed over, so that a
+chunk always has two lines or more. A run of equal lines has no minimum and is cut into pairs.
+
+Only the hashes of the whole corpus are aggregated. Bytes are compared for the chunks that remain.
 """
 
 from __future__ import annotations
@@ -32,10 +36,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     Returns:
         Every row with all its columns, the shortened ``text`` and ``n_removed_lines``.
     """
-    chunks = line_chunks(docs).withColumn("hash", F.xxhash64("content"))
-    repeated = materialize(chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = materialize(merge_join(chunks, repeated, ["hash"], "left_semi"))
-    found = documents.with_findings(docs, materialize(documents.later_occurrences(suspects)))
+    repeats = documents.later_occurrences(materialize(line_chunks(docs)))
+    found = documents.with_findings(docs, materialize(repeats))
 
     text, spans = F.col("row.text"), F.col("spans")
     shortened = F.array_join(without_spans(F.split(text, _LINE_BREAK), spans), "\n")
@@ -51,15 +53,27 @@ def line_chunks(docs: DataFrame) -> DataFrame:
     """The multi-line chunks: a document's key, the lines ``start`` to ``stop``, and ``content``."""
 
     def cut(lines: Column) -> Column:
-        def chunk(start: Column, stop: Column) -> Column:
-            content = F.array_join(F.slice(lines, start + 1, stop - start), "\n")
-            return F.struct(start.alias("start"), stop.alias("stop"), content.alias("content"))
+        def with_content(span: Column) -> Column:
+            own = F.slice(lines, span["start"] + 1, span["stop"] - span["start"])
+            return span.withField("content", F.array_join(own, "\n"))
+
+        return F.transform("spans", with_content)
 
-        inner = let(_rolling_hashes(lines), _boundaries)
-        return between(F.concat(F.array(F.lit(0)), inner, F.array(F.size(lines))), chunk)
+    texts = documents.texts(docs)
+    spans = _recurring_breaks(texts).select(*KEY, _chunk_spans(F.col("breaks")).alias("spans"))
+    chunked = merge_join(texts, materialize(spans), KEY, "inner")
+    return chunked.select(*KEY, F.inline(let(F.split("text", _LINE_BREAK), cut)))
 
-    chunks = documents.texts(docs).select(*KEY, F.inline(let(F.split("text", _LINE_BREAK), cut)))
-    return chunks.where(F.col("stop") - F.col("start") > 1)
+
+def _recurring_breaks(texts: DataFrame) -> DataFrame:
+    """Per document, the ordered ``breaks`` whose ``hash`` recurs, each after its ``line``."""
+    hashes = _rolling_hashes(F.split("text", _LINE_BREAK))
+    breaks = materialize(texts.select(*KEY, F.posexplode(hashes).alias("line", "hash")))
+    place = F.xxhash64(*KEY, "line")
+    places = breaks.groupBy("hash").agg((F.min(place) != F.max(place)).alias("several"))
+    recurring = materialize(places.where("several").select("hash"))
+    in_order = F.sort_array(F.collect_set(F.struct("line", "hash"))).alias("breaks")
+    return merge_join(breaks, recurring, ["hash"], "left_semi").groupBy(*KEY).agg(in_order)
 
 
 def _rolling_hashes(lines: Column) -> Column:
@@ -72,11 +86,22 @@ def _rolling_hashes(lines: Column) -> Column:
     return between(F.transform(lines, lambda line: F.xxhash64(line)), roll)
 
 
-def _boundaries(hashes: Column) -> Column:
-    """The numbers of the lines that follow a strict local minimum of the hashes."""
+def _chunk_spans(breaks: Column) -> Column:
+    """The stretches of lines that recurring breaks hold together, cut at minima and in ties."""
+
+    def holds(here: Column, index: Column) -> Column:
+        before, after = F.get(breaks, index - 1), F.get(breaks, index + 1)
+        enclosed = (after["line"] - before["line"]).eqNullSafe(2)
+        lowest = here["hash"] < F.least(before["hash"], after["hash"])
+        tied = (here["hash"] == before["hash"]) & (here["hash"] == after["hash"])
+        return ~(enclosed & (lowest | (tied & (here["line"] % 2 == 1))))
 
-    def line_after(value: Column, index: Column) -> Column:
-        lowest = (value < F.get(hashes, index - 1)) & (value < F.get(hashes, index + 1))
-        return F.when(lowest, index + 1)
+    def stretches(upper: Column) -> Column:
+        lower = F.transform(upper, lambda line: line + 1)
+        return F.zip_with(
+            F.array_except(upper, lower),
+            F.array_except(lower, upper),
+            lambda first, last: F.struct(first.alias("start"), (last + 1).alias("stop")),
+        )
 
-    return F.array_compact(F.transform(hashes, line_after))
+    return let(F.filter(breaks, holds)["line"], stretches)

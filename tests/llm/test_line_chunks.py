@@ -1,6 +1,8 @@
 """Content-defined chunks of lines, and the removal of those that repeat."""
 
 import re
+from collections import Counter
+from itertools import pairwise
 
 import xxhash
 
@@ -10,19 +12,31 @@ from tests.compare import dicts
 from tests.llm.corpora import corpus, has_its_extra_columns, in_order, prose, tuples
 
 
-def chunks_of(text):
-    lines = re.split(r"\n(?=[ \t\r]*\S)", text, flags=re.ASCII)
+def lines_of(text):
+    return re.split(r"\n(?=[ \t\r]*\S)", text, flags=re.ASCII)
+
+
+def chunks_of(lines, pair_counts):
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
-    rolled = [((a << 1 | a >> 63) % 2**64 ^ b) ^ 2**63 for a, b in zip(hashes, hashes[1:])]
-    cuts = [n + 1 for n in range(1, len(rolled) - 1) if rolled[n - 1] > rolled[n] < rolled[n + 1]]
-    return [lines[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(lines)])]
+    rolled = [((a << 1 | a >> 63) % 2**64 ^ b) ^ 2**63 for a, b in pairwise(hashes)]
+    recurs = [pair_counts[pair] > 1 for pair in pairwise(lines)]
+
+    def is_cut(n):
+        if 0 < n < len(rolled) - 1 and all(recurs[n - 1 : n + 2]):
+            before, here, after = rolled[n - 1 : n + 2]
+            return before > here < after or (before == here == after and n % 2 == 1)
+        return not recurs[n]
+
+    cuts = [n + 1 for n in range(len(rolled)) if is_cut(n)]
+    return [lines[start:stop] for start, stop in pairwise([0, *cuts, len(lines)])]
 
 
 def brute_force(texts):
+    pair_counts = Counter(pair for text in texts.values() for pair in pairwise(lines_of(text)))
     seen, expected = set(), []
     for doc_id, text in sorted(texts.items()):
         kept, removed = [], 0
-        for chunk in map(tuple, chunks_of(text)):
+        for chunk in map(tuple, chunks_of(lines_of(text), pair_counts)):
             if len(chunk) > 1 and chunk in seen:
                 removed += len(chunk)
             else:
@@ -48,12 +62,33 @@ def test_a_block_is_found_however_many_lines_were_put_before_it(spark):
     assert tuples(found, "doc_id", "text", "n_removed_lines") == brute_force(texts)
     removed = dict(tuples(found, "doc_id", "n_removed_lines"))
     assert removed[1] == removed[31] == 0
-    assert all(removed[n] >= 30 for n in range(2, 31)) and removed[32] > 29_990
+    assert all(removed[n] == 40 for n in range(2, 30))
+    assert removed[30] >= 30 and removed[32] == 30_000
+
+
+def test_short_blocks_go_whole_and_leave_the_lines_around_them(spark):
+    texts, expected = {}, []
+    for size in range(2, 7):
+        block = prose(f"block {size}", 4 * size, 4).split("\n")
+        for place in range(5):
+            doc_id = 10 * size + place
+            own = prose(doc_id, 16, 4).split("\n")
+            texts[doc_id] = "\n".join([*own[:place], *block, *own[place:]])
+            expected.append((doc_id, "\n".join(own), size) if place else (doc_id, texts[doc_id], 0))
+    for deliveries in (1, 2):
+        found = dicts(remove_repeated_chunks(corpus(spark, [*texts.items()] * deliveries)))
+        assert tuples(found, "doc_id", "text", "n_removed_lines") == in_order(expected * deliveries)
+
+
+def test_a_run_of_equal_lines_shrinks_to_its_first_pair(spark):
+    found = remove_repeated_chunks(corpus(spark, [(1, "Buy now.\n" * 10_000 + "The end.")])).first()
+    assert (found.text, found.n_removed_lines) == ("Buy now.\nBuy now.\nThe end.", 9_998)
 
 
-def test_chunks_cover_a_text_and_have_at_least_two_lines(spark):
+def test_chunks_cover_a_repeated_text_and_have_at_least_two_lines(spark):
     text = prose(1, 300, 3).replace("a.\n", "a.\n\n \n")
-    chunks = sorted(line_chunks(corpus(spark, [(1, text)])).collect(), key=lambda c: c.start)
+    copies = line_chunks(corpus(spark, [(1, text), (2, text)]))
+    chunks = copies.where("doc_id = 1").orderBy("start").collect()
     assert "\n".join(chunk.content for chunk in chunks) == text
     assert len(chunks) > 20 and all(len(chunk.content.split(".\n")) > 1 for chunk in chunks)
 
