@@ -3,6 +3,9 @@
 Between unit vectors a high cosine is a short distance. Each hash table projects the vectors on a
 few Gaussian directions and quantises the results, so that close vectors tend to share a bucket.
 Within buckets the exact cosines are computed, and a pair counts in the first table where it meets.
+
+A large corpus needs hundreds of tables, and each takes a copy of the vectors. They are therefore
+searched a few at a time, which bounds the disk space and what a lost executor sets back.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.tiles import SLICE_ROWS, deal_tiles, forest_roots, map_tiles
 from hashmark.operators.components import connected_components
-from hashmark.operators.joins import lookup
-from hashmark.storage import materialize
+from hashmark.operators.joins import append, lookup
+from hashmark.storage import materialize, staged
 
 # Comparing a vector with this many others costs about as much as shuffling it for one more table.
 _BUCKET_ROWS = 256
@@ -37,6 +40,7 @@ def near_copy_vectors(
     recall: float = 0.99,
     seed: int = 0,
     slice_rows: int = SLICE_ROWS,
+    tables_at_once: int = 4,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``min_cosine``.
 
@@ -48,6 +52,7 @@ def near_copy_vectors(
         vectors: ``vec_id`` and ``embedding``.
         recall: the chance of finding a pair right at the threshold; closer pairs are found more
             surely, and equal vectors always.
+        tables_at_once: how many tables share a shuffle. It does not change the result.
 
     Returns:
         For every row ``vec_id``, the number of directly linked others ``n_links``, the smallest
@@ -56,6 +61,8 @@ def near_copy_vectors(
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall lie strictly between 0 and 1")
+    if tables_at_once < 1:
+        raise ValueError("at least one table is searched at a time")
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = finite & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select(
@@ -68,7 +75,11 @@ def near_copy_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     tables = HashTables.tuned(points.count(), min_cosine, recall, seed)
-    links = materialize(_link_points(points.drop("first_id"), tables, min_cosine, slice_rows))
+    passes = (slice(at, at + tables_at_once) for at in range(0, tables.count, tables_at_once))
+    links = append(
+        _link_points(points.drop("first_id"), tables, chosen, min_cosine, slice_rows)
+        for chosen in passes
+    )
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = lookup(lookup(points, degrees, ["node"]), connected_components(links), ["node"])
@@ -103,20 +114,20 @@ class HashTables:
         found = _collision_chance(_RELATIVE_WIDTH) ** depth
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-found)), depth, width, seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """Each unit vector's bucket in each table."""
+    def buckets(self, units: np.ndarray, chosen: slice = slice(None)) -> np.ndarray:
+        """Each unit vector's bucket in each of the chosen tables."""
         length = units.shape[1]
         if length not in self._drawn:
             random = np.random.default_rng([self.seed, length])
             self._drawn[length] = (
-                np.rint(random.standard_normal((length, self.count * self.depth)) * _GRID),
-                random.random(self.count * self.depth),
+                np.rint(random.standard_normal((length, self.count, self.depth)) * _GRID),
+                random.random((self.count, self.depth)),
                 random.integers(1 << 63, size=(self.count, self.depth + 1)) | 1,
             )
         directions, shifts, mix = self._drawn[length]
-        steps = np.floor(np.rint(units * _GRID) @ directions / (_GRID**2 * self.width) + shifts)
-        steps = steps.astype(np.int64).reshape(len(units), self.count, self.depth)
-        return (steps * mix[:, 1:]).sum(axis=2) + mix[:, 0]
+        projections = np.tensordot(np.rint(units * _GRID), directions[:, chosen], axes=1)
+        steps = np.floor(projections / (_GRID**2 * self.width) + shifts[chosen]).astype(np.int64)
+        return (steps * mix[chosen, 1:]).sum(axis=2) + mix[chosen, 0]
 
 
 def _collision_chance(ratio: float) -> float:
@@ -126,17 +137,21 @@ def _collision_chance(ratio: float) -> float:
 
 
 def _link_points(
-    points: DataFrame, tables: HashTables, min_cosine: float, slice_rows: int
+    points: DataFrame, tables: HashTables, chosen: slice, min_cosine: float, slice_rows: int
 ) -> DataFrame:
-    """Edges ``node``, ``neighbour`` of spanning forests, with a part of the node's ``links``."""
+    """Stored spanning forests of the pairs that meet first in one of the chosen tables.
+
+    Each edge, ``node`` and ``neighbour``, carries a part of the node's ``links``.
+    """
 
     def hash_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, slice_rows):
                 part = batch.slice(start, slice_rows)
                 for rows, units in _unit_vectors(part["vector"]):
-                    node = part["node"].to_numpy()[rows].repeat(tables.count)
-                    yield pa.record_batch({"node": node, "bucket": tables.buckets(units).ravel()})
+                    buckets = tables.buckets(units, chosen)
+                    node = part["node"].to_numpy()[rows].repeat(buckets.shape[1])
+                    yield pa.record_batch({"node": node, "bucket": buckets.ravel()})
 
     def compare(batch: pa.RecordBatch, tile: np.ndarray) -> pa.RecordBatch:
         node, copies, side, bucket = (
@@ -153,10 +168,10 @@ def _link_points(
         root = node[forest_roots(len(node), left, right)]
         return pa.record_batch({"node": node, "neighbour": root, "links": links}).filter(links > 0)
 
-    members = materialize(points.mapInArrow(hash_points, "node long, bucket long"))
-    tiles = lookup(deal_tiles(members, slice_rows), points, ["node"], "inner")
-    forests = map_tiles(tiles, compare, "node long, neighbour long, links long")
-    return forests.groupBy("node", "neighbour").agg(F.sum("links").alias("links"))
+    with staged(points.mapInArrow(hash_points, "node long, bucket long")) as members:
+        tiles = lookup(deal_tiles(members, slice_rows), points, ["node"], "inner")
+        forests = map_tiles(tiles, compare, "node long, neighbour long, links long")
+        return materialize(forests.groupBy("node", "neighbour").agg(F.sum("links").alias("links")))
 
 
 def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

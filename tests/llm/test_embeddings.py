@@ -70,3 +70,14 @@ def test_odd_rows_have_defined_results(spark):
         (n, links, group, n == group) for n, _, links, group in expected
     )
     assert near_copy_vectors(vectors(spark, [])).isEmpty()
+
+
+def test_the_number_of_tables_searched_at_once_changes_nothing(spark):
+    random = np.random.default_rng(5)
+    centres = random.standard_normal((20, 16)).repeat(10, axis=0)
+    points = centres + 0.3 * random.standard_normal(centres.shape)
+    vectors = frame(spark, "vec_id long, embedding array<double>", enumerate(points.tolist()))
+    in_passes, at_once = (
+        sorted(near_copy_vectors(vectors, tables_at_once=count).collect()) for count in (2, 1000)
+    )
+    assert in_passes == at_once and sum(row.n_links for row in at_once) > 500
