@@ -15,14 +15,20 @@ from hashmark.session import build_session
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line with the given arguments, by default those of the process."""
-    jobs = all_jobs()
-    parser = _parser()
+    run_command("hashmark", "College football analytics.", all_jobs(), argv)
+
+
+def run_command(
+    program: str, description: str, jobs: dict[str, Job], argv: Sequence[str] | None
+) -> None:
+    """List the given jobs or run one of them, as the arguments say."""
+    parser = _parser(program, description)
     args = parser.parse_args(argv)
     if args.command == "list":
         print(_catalogue(jobs))
         return
     if args.job not in jobs:
-        parser.error(f"there is no job named {args.job}; see 'hashmark list'")
+        parser.error(f"there is no job named {args.job}; see '{program} list'")
     job, parameters = jobs[args.job], dict(args.parameters)
     try:
         inspect.signature(job).bind(None, args.data_dir, **parameters)
@@ -38,13 +44,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hashmark", description="College football analytics.")
+def _parser(program: str, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and their parameters")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job")
-    run.add_argument("data_dir", help="the folder that holds the feeds")
+    run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument(
         "parameters",
         nargs="*",

@@ -16,6 +16,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +26,11 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Every job by its name."""
     packages = pkgutil.iter_modules(__path__, f"{__name__}.")
-    subjects = (importlib.import_module(package.name) for package in packages)
+    return jobs_in(*(importlib.import_module(package.name) for package in packages))
+
+
+def jobs_in(*subjects: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
         for subject in subjects
