@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark import storage
 from hashmark.llm import (
+    chat,
     decontamination,
     documents,
     embeddings,
@@ -20,18 +19,7 @@ from hashmark.llm import (
     simhash,
     substrings,
 )
-
-TOKENIZER_NAME = "byte_bpe_50k.json"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table of the data folder."""
-    return spark.read.parquet(storage.escape(f"{data_dir}/{name}.parquet"))
-
-
-def default_tokenizer() -> str:
-    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+from hashmark.llm.inputs import default_tokenizer, read_table
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +40,11 @@ def packed_pieces(
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with a loss mask over what the assistant says."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the known forms of secret, and all spans."""
     scanned = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hashmark.llm.chat import digest_conversations, format_conversations, parse, render
-from hashmark.llm.jobs import read_table
+from hashmark.llm.inputs import read_table
 from tests.builders import frame
 from tests.compare import dicts, keyed
 

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hashmark.llm import jobs
+from hashmark.llm.inputs import default_tokenizer
 from hashmark.llm.packing import Penalties, assemble_sequences, cheapest_cuts, pack_documents
 from hashmark.llm.tokens import Encoder
 from tests.compare import assert_same_rows, dicts
@@ -18,7 +19,7 @@ from tests.llm.corpora import corpus, in_order, prose
 
 
 def ids_of(texts, path=None):
-    tokenizer = Tokenizer.from_file(path or jobs.default_tokenizer())
+    tokenizer = Tokenizer.from_file(path or default_tokenizer())
     return [e.ids for e in tokenizer.encode_batch(list(texts), add_special_tokens=False)]
 
 
@@ -93,7 +94,7 @@ def test_cuts_fall_between_sentences_whatever_the_partitions(spark):
     rows = [(n**5, prose(n, 8 * (n % 9), 4).replace("\n", " ")) for n in range(-150, 150)]
 
     def packed(docs):
-        tokenizer = jobs.default_tokenizer()
+        tokenizer = default_tokenizer()
         return pack_documents(docs, tokenizer, 128, lane_documents=40, run_bytes=5000)
 
     pieces, _ = in_stream_order(packed(corpus(spark, rows)), 128)
@@ -108,7 +109,7 @@ def test_a_high_penalty_keeps_documents_whole(spark):
     docs = corpus(spark, [(n, "One. Two. Three.") for n in range(10)])
 
     def shape(penalty):
-        packed = pack_documents(docs, jobs.default_tokenizer(), 12, penalties=Penalties(penalty))
+        packed = pack_documents(docs, default_tokenizer(), 12, penalties=Penalties(penalty))
         pieces, sequences = in_stream_order(packed, 12)
         return len(pieces), sequences
 
@@ -117,7 +118,7 @@ def test_a_high_penalty_keeps_documents_whole(spark):
 
 
 def test_pieces_are_assembled_into_padded_sequences(spark):
-    pieces = pack_documents(corpus(spark, enumerate(["a", "b", ""])), jobs.default_tokenizer(), 8)
+    pieces = pack_documents(corpus(spark, enumerate(["a", "b", ""])), default_tokenizer(), 8)
     [sequence] = assemble_sequences(pieces, 8, pad_id=50256).collect()
     [a], [b] = ids_of("ab")
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [a, 1, b, 1, 1, 50256, 50256, 50256]
@@ -127,7 +128,7 @@ def test_pieces_are_assembled_into_padded_sequences(spark):
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, None), (2, ""), (3, "Twice."), (3, "Twice."), (3, "Other."), (None, "No id.")]
     rows += [(4, prose(1, 100_000)), (5, "\n" * 5000)]
-    pieces, _ = in_stream_order(pack_documents(corpus(spark, rows), jobs.default_tokenizer()), 2048)
+    pieces, _ = in_stream_order(pack_documents(corpus(spark, rows), default_tokenizer()), 2048)
     expected = ids_of(text or "" for _, text in rows)
     assert in_order(unpacked(pieces)) == in_order((n, [*i, 1]) for (n, _), i in zip(rows, expected))
-    assert pack_documents(corpus(spark, []), jobs.default_tokenizer()).isEmpty()
+    assert pack_documents(corpus(spark, []), default_tokenizer()).isEmpty()

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from hashmark.llm.jobs import read_table
+from hashmark.llm.inputs import read_table
 from hashmark.storage import materialize
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hashmark.llm import evidence, jobs
+from hashmark.llm.inputs import read_table
 from hashmark.llm.quality import QualityRules, drop_rejected, judge_documents, with_posteriors
 from tests.builders import frame
 from tests.compare import dicts, keyed
@@ -17,7 +18,7 @@ SCORED = "name string, host string, path string, log_odds array<double>"
 
 
 def test_held_out_documents_are_judged_as_labelled(spark, large_data):
-    docs, labels = (jobs.read_table(spark, large_data, name) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, large_data, name) for name in ("documents", "labels"))
     # Holding out by text keeps the copies of a document on one side.
     labelled = labels.join(docs, "doc_id").withColumn("held_out", F.hash("text") % 2 == 0)
     judged = judge_documents(docs, labelled.where("NOT held_out"), QualityRules(max_examples=1500))
@@ -32,7 +33,7 @@ def test_held_out_documents_are_judged_as_labelled(spark, large_data):
 
 def test_a_few_labels_are_enough_to_keep_clean_documents(spark, small_data):
     judged = jobs.quality_verdicts(spark, small_data).select("doc_id", "keep")
-    labelled = judged.join(jobs.read_table(spark, small_data, "labels"), "doc_id").toPandas()
+    labelled = judged.join(read_table(spark, small_data, "labels"), "doc_id").toPandas()
     assert (labelled.keep == ((labelled.quality == 1) & (labelled.toxic == 0))).mean() > 0.95
 
 
