@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hashmark.llm import jobs
-from hashmark.llm.inputs import default_tokenizer
+from hashmark.llm.inputs import TOKENIZER_NAME, default_tokenizer
 from hashmark.llm.packing import Penalties, assemble_sequences, cheapest_cuts, pack_documents
 from hashmark.llm.tokens import Encoder
 from tests.compare import assert_same_rows, dicts
@@ -43,7 +43,7 @@ def unpacked(pieces):
     return docs
 
 
-@pytest.mark.parametrize("name", [jobs.TOKENIZER_NAME, "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", [TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_batches_get_the_ids_that_the_tokenizer_gives_each_text(name):
     chance, path = random.Random(1), os.path.join(os.environ["TOKENIZER_DIR"], name)
     pieces = [*"    \n\n\t\r'sé.!1<\u00a0\u0085\u2003\u3000\x1c\x00語😀"]
