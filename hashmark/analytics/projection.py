@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.analytics import elo
@@ -14,8 +15,9 @@ from hashmark.analytics.games import (
     sides_of,
     win_credit,
 )
-from hashmark.functions.numbers import sum_where
-from hashmark.operators.joins import append, lookup
+from hashmark.functions.numbers import pick, sum_where
+from hashmark.operators.joins import lookup
+from hashmark.operators.trials import combine, pack, spread, unpack
 from hashmark.storage import materialize
 
 # With so many trials the standard error of a chance is at most 0.011.
@@ -47,16 +49,11 @@ def project_seasons(games: DataFrame, week: int = 8, trials: int = TRIALS) -> Da
     )
 
     seasons = materialize(_play_out(teams, sides.where(is_open), trials))
-    race, share = ["year", "conference", "trial"], F.col("conference_share")
-    chances = (
-        lookup(seasons, seasons.groupBy(*race).agg(F.max(share).alias("best")), race)
-        .groupBy(*_TEAM)
-        .agg(
-            F.avg(F.col("is_winning").cast("int")).alias("winning_chance"),
-            F.avg((share == F.col("best")).cast("int")).alias("first_place_chance"),
-        )
+    return (
+        teams.select(*_TEAM, "wins", "open_games", "expected_wins")
+        .join(seasons.select(*_TEAM, "winning_chance"), _TEAM)
+        .join(_first_place_chances(seasons), _TEAM, "left")
     )
-    return teams.select(*_TEAM, "wins", "open_games", "expected_wins").join(chances, _TEAM)
 
 
 def _season_sides(games: DataFrame, week: int) -> DataFrame:
@@ -79,26 +76,47 @@ def _season_sides(games: DataFrame, week: int) -> DataFrame:
 
 
 def _play_out(teams: DataFrame, open_sides: DataFrame, trials: int) -> DataFrame:
-    """One row per team and trial, with its completed season."""
-    trial = F.explode(F.sequence(F.lit(1), F.lit(trials)))
-    draw = (F.shiftrightunsigned(F.xxhash64("game_id", "trial"), 12) + 0.5) / 2**52
-    won = (F.when(F.col("is_home"), draw).otherwise(1 - draw) < F.col("chance")).cast("double")
-    played = open_sides.withColumn("trial", trial).select(
-        *_TEAM,
-        "trial",
-        won.alias("credit"),
-        F.when(F.col("in_conference"), won).alias("conference_credit"),
-    )
-    credits = ["credit", "conference_credit"]
+    """Each team's ``winning_chance``, and a vector of its ``conference_share`` in every trial."""
+
+    def wins_in(trial: Column) -> Column:
+        draw = (F.shiftrightunsigned(F.xxhash64("game_id", trial), 12) + 0.5) / 2**52
+        return F.when(F.col("is_home"), draw).otherwise(1 - draw) < F.col("chance")
+
+    @F.udf("double", useArrow=False)
+    def winning_chance(inside: bytes, outside: bytes, credit: float, games: int) -> float:
+        return float(np.mean(2 * (credit + unpack(inside) + unpack(outside)) > games))
+
+    @F.udf("binary", useArrow=False)
+    def share(won: bytes, credit: float, games: int) -> bytes | None:
+        return pack((credit + unpack(won)) / games) if games else None
+
+    kind, in_conference = [*_TEAM, "in_conference"], F.col("in_conference")
+    sides = open_sides.select(*kind, "game_id", "is_home", "chance").fillna(False, "in_conference")
+    outcomes = F.transform(F.sequence(F.lit(1), F.lit(trials)), wins_in)
+    played = spread(sides, [*kind, "game_id"]).withColumn("won", outcomes)
     totals = (
-        append([played, teams.select(*_TEAM, *credits).withColumn("trial", trial)])
-        .groupBy(*_TEAM, "trial")
-        .agg(*(F.sum(name).alias(name) for name in credits))
+        combine(played, kind, "won", np.add)
+        .groupBy(*_TEAM)
+        .agg(pick(in_conference, "won").alias("inside"), pick(~in_conference, "won").alias("other"))
     )
-    return lookup(totals, teams.drop(*credits), _TEAM).select(
+    return lookup(teams, totals.hint("merge"), _TEAM).select(
         *_TEAM,
-        "trial",
         "conference",
-        (2 * F.col("credit") > F.col("games")).alias("is_winning"),
-        F.try_divide("conference_credit", "conference_games").alias("conference_share"),
+        winning_chance("inside", "other", "credit", "games").alias("winning_chance"),
+        share("inside", "conference_credit", "conference_games").alias("conference_share"),
+    )
+
+
+def _first_place_chances(seasons: DataFrame) -> DataFrame:
+    """For each team with conference games, the share of the trials in which no rival did better."""
+
+    @F.udf("double", useArrow=False)
+    def chance(shares: bytes, best: bytes) -> float:
+        return float(np.mean(unpack(shares) == unpack(best)))
+
+    race, share = ["year", "conference"], "conference_share"
+    rivals = seasons.select(*race, "team", share).where(F.col(share).isNotNull())
+    best = combine(spread(rivals, [*race, "team"]), race, share, np.maximum)
+    return lookup(rivals, best.withColumnRenamed(share, "best").hint("merge"), race).select(
+        *_TEAM, chance(share, "best").alias("first_place_chance")
     )
