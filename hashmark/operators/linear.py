@@ -3,7 +3,8 @@
 A system is two tables. ``nodes`` has the ``by`` columns, ``node`` and that node's own numbers, and
 ``links`` the ``by`` columns, ``node``, ``source`` and ``weight``. A node's inflow is the sum of
 ``weight * value[source]`` over its links. Each ``by`` group is a system of its own, and all are
-solved in the same steps. Only a few sums are collected.
+solved in the same steps. Only a few sums are collected, and the steps' joins are never broadcast,
+which would take all values through the driver once per step.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def solve_contraction(
     """Solve ``value = constant + inflow`` by power iteration; the weights must form a contraction.
 
     Args:
-        nodes: with a first guess as ``value``.
+        nodes: with a first guess as ``value``; without one, the constants serve as such.
         tolerance: the steps end once eight of them move no value by more than this share of
             itself, or of 1.
 
@@ -85,7 +86,8 @@ def solve_contraction(
         The ``by`` columns, ``node`` and ``value``. Raises ``RuntimeError`` if that is not reached.
     """
     keys, value = [*by, "node"], F.col("value")
-    state, links = materialize(nodes.select(*keys, "constant", "value")), materialize(links)
+    guess = value if "value" in nodes.columns else F.col("constant").alias("value")
+    state, links = materialize(nodes.select(*keys, "constant", guess)), materialize(links)
     movement = F.max(F.abs(value - F.col("before")) / F.greatest(F.abs(value), F.lit(1.0)))
 
     with rolling_stage() as stage:
@@ -115,7 +117,7 @@ def _with_new_directions(state: DataFrame, links: DataFrame, by: Sequence[str])
         own = {name: f"max(if(is_loop, {name}, NULL))" for name in [before, *held]}
         sums = [f"{own[name]} AS {name}" for name in held]
         sums.append(f"2 * sum(weight * {term}) / {own['diagonal']} - {own[before]} AS {after}")
-        arrived = lookup(links, chain, [*by, "source"], "inner")
+        arrived = lookup(links, chain.hint("shuffle_hash"), [*by, "source"], "inner")
         chain = arrived.groupBy(*by, F.col("node").alias("source")).agg(*map(F.expr, sums))
         held.append(after)
 
@@ -127,7 +129,8 @@ def _with_new_directions(state: DataFrame, links: DataFrame, by: Sequence[str])
         f"array({', '.join(images)}) AS new_images",
     )
     both = (F.concat(f"new_{name}", name).alias(name) for name in ("directions", "images"))
-    return lookup(state, fresh, keys, "inner").select(*keys, "diagonal", "residual", "value", *both)
+    extended = lookup(state, fresh.hint("shuffle_hash"), keys, "inner")
+    return extended.select(*keys, "diagonal", "residual", "value", *both)
 
 
 def _inner_products(block: DataFrame) -> np.ndarray:
@@ -172,7 +175,7 @@ def _with_inflow(
     """Add to the nodes the ``inflow`` of an amount of the senders; a hub's is summed in parts."""
     keys = [*by, "node"]
     sent = senders.select(*by, F.col("node").alias("source"), amount.alias("amount"))
-    arrived = lookup(links, sent, [*by, "source"], "inner").select(
+    arrived = lookup(links, sent.hint("shuffle_hash"), [*by, "source"], "inner").select(
         *keys, (F.col("weight") * F.col("amount")).alias("inflow")
     )
     own = (F.max(name).alias(name) for name in nodes.columns if name not in keys)
