@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashmark.operators.sieve import sift
+
 
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("fetched_at",)
@@ -21,6 +23,17 @@ def latest(
     return numbered.where(F.col("_recency") == 1).drop("_recency")
 
 
+def latest_wide(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``latest``, for a stored table whose rows are much wider than their keys.
+
+    The keys are counted first, so that most rows without a second version are neither sorted nor
+    shuffled. The table is read three times and must give the same rows each time.
+    """
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_versions")).where("_versions > 1")
+    single, rivals = sift(rows, repeated.select(*keys))
+    return single.unionByName(latest(rivals, keys))
+
+
 def newer_than(
     changes: DataFrame, current: DataFrame, keys: Sequence[str], version: str = "fetched_at"
 ) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.analytics.audits import missing_downloads, week_checksums
-from hashmark.operators.joins import append_labelled, lookup
-from hashmark.operators.versions import latest
+from hashmark.operators.joins import append, append_labelled, lookup
+from hashmark.operators.versions import latest_wide
 from hashmark.sources import schemas
 from hashmark.sources.feeds import feed_dataset, feed_table, read_feed
 from hashmark.sources.responses import load
@@ -111,7 +111,9 @@ def _upsert_feed(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str
     # A correction may move a row to another week, so the table is keyed rather than partitioned.
     table = feed_table(spark, output_dir, feed)
     if not table.exists():
-        table.replace(latest(read_feed(spark, data_dir, feed), feed.keys))
+        table.replace(latest_wide(read_feed(spark, data_dir, feed), feed.keys))
     intake = load(read_feed(spark, data_dir, RESPONSES), feed, output_dir)
     actions = upsert(table, intake.records(feed))
-    return table.read().join(actions, list(feed.keys), "left").fillna({"action": "kept"})
+    untouched, merged = table.read_apart()
+    labelled = merged.join(actions.hint("merge"), list(feed.keys), "left")
+    return append([untouched, labelled]).select(*labelled.columns).fillna({"action": "kept"})

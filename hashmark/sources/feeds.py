@@ -42,7 +42,7 @@ def feed_dataset(
 
 def feed_table(spark: SparkSession, data_dir: str, feed: Feed) -> Table:
     """Like ``feed_dataset``, for a feed that is kept current by merging rows into it."""
-    return Table(spark, _path(data_dir, feed, "parquet"), feed.schema, feed.keys)
+    return Table(spark, _path(data_dir, feed, "parquet"), feed.schema, feed.keys, wide=True)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

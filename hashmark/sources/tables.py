@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from hashmark import storage
 from hashmark.operators.joins import append
+from hashmark.operators.sieve import sift
 from hashmark.operators.versions import latest
 from hashmark.sources.datasets import MARK_SUCCESS, no_rows
 
@@ -51,6 +52,8 @@ class Table:
         sort_by: the columns that each step is sorted by, so that a filter on them skips most of it.
         fold_every: so many appends or merges are folded into one, and so many folds in turn. A long
             stream thus leaves few folders to read and rewrites each row only a few times.
+        wide: whether the rows are much wider than their keys. Reading then scans the first folder
+            twice, to keep the rows that no merge has touched out of the shuffle.
     """
 
     spark: SparkSession
@@ -59,6 +62,7 @@ class Table:
     keys: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     fold_every: int = 16
+    wide: bool = False
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -86,6 +90,15 @@ class Table:
         """The rows of the table now, or as they were before a version."""
         return self._combine(sorted(self._newest_first(before)))
 
+    def read_apart(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the table in two parts: those that no merge has written, and the others."""
+        writes = sorted(self._newest_first())
+        kinds = {write.kind for write in writes}
+        if kinds == {_REPLACE, _MERGE}:
+            return self._untouched_and_changed(writes)
+        rows = self._combine(writes)
+        return (rows.limit(0), rows) if _MERGE in kinds else (rows, rows.limit(0))
+
     def superseded(self) -> list[str]:
         """The folders that neither the current version nor the one before it needs."""
         newest = next(self._newest_first(), None)
@@ -143,19 +156,21 @@ class Table:
         if not writes:
             return no_rows(self.spark, self.path, self.schema)
         if len(writes) > 1 and writes[-1].kind == _MERGE:
-            return self._newest_rows(writes)
+            untouched, changed = self._untouched_and_changed(writes)
+            return untouched.unionByName(changed)
         return self._scan(writes)
 
-    def _newest_rows(self, writes: Sequence[_Write]) -> DataFrame:
+    def _untouched_and_changed(self, writes: Sequence[_Write]) -> tuple[DataFrame, DataFrame]:
         """The first folder, which is the large one, is only filtered and never aggregated."""
         if not self.keys:
             raise ValueError(f"reading {self.path} needs its keys")
         oldest, *later = writes
         merged = append(self._scan([w]).withColumn("_version", F.lit(w.last)) for w in later)
-        base = self._scan([oldest])
-        untouched = base.join(merged.select(*self.keys), list(self.keys), "left_anti")
+        base, keys = self._scan([oldest]), merged.select(*self.keys)
+        clear, doubtful = sift(base, keys) if self.wide else (base.limit(0), base)
+        untouched = clear.unionByName(doubtful.join(keys, list(self.keys), "left_anti"))
         changed = latest(merged, self.keys, ["_version"]) if len(later) > 1 else merged
-        return untouched.unionByName(changed.drop("_version")).select(*base.columns)
+        return untouched, changed.drop("_version")
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         paths = [storage.escape(write.folder) for write in writes]

@@ -42,6 +42,23 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame, column):
+    """Run a DataFrame and count the rows that its shuffles carried with a column in them."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        below = sum(count(node.children().apply(at)) for at in range(node.children().size()))
+        if node.nodeName() == "Exchange" and column in node.schema().json():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Assert equal column names, types and rows of two DataFrames or Arrow tables."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
