@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,13 @@ from hashmark.analytics.betting import market_lines
 from hashmark.analytics.expected_points import VALUED_COLUMNS, points_added
 from hashmark.analytics.games import SIDE_COLUMNS, current_games, sides_of
 from hashmark.analytics.players import players_by_role
-from hashmark.analytics.plays import current, with_verdict
-from hashmark.operators.joins import lookup
-from hashmark.operators.versions import latest
+from hashmark.analytics.plays import with_verdict
+from hashmark.operators.filters import column
+from hashmark.operators.joins import append, attach_in_order, lookup
+from hashmark.operators.ranges import range_number
+from hashmark.operators.series import BLOCK_ROWS
+from hashmark.operators.versions import latest_wide
+from hashmark.sources.schemas import SEASON_WEEK
 from hashmark.storage import materialize
 
 ANNOTATIONS = (
@@ -41,31 +47,61 @@ def annotate(
     """The latest version of every play, followed by ``ANNOTATIONS``; null where a feed has none.
 
     Every feed is first reduced to one row per key, so none can drop or multiply a play. They are
-    joined to narrow rows, and the wide ones are shuffled only once, for the last join.
+    joined to narrow rows. The wide ones meet them in one shuffle, which leaves the result sorted
+    by week, so that it can be stored by week without another.
     """
-    columns = [*VALUED_COLUMNS, "drive_number", "success", "kept"]
-    narrow = materialize(current(with_verdict(plays), *columns))
+    newest = latest_wide(plays.dropna(subset=["play_id", "fetched_at"]), ["play_id"])
+    valued = materialize(_with_values(newest, grid))
+    # Cutting at quantiles of the ids keeps even an endless drive out of a single task.
+    valued = valued.withColumn("_ids", range_number(valued, F.col("play_id"), BLOCK_ROWS))
+    block = [*(name for name in SEASON_WEEK if name in plays.columns), *drives.DRIVE_KEYS, "_ids"]
+
+    per_block = _drive_notes(valued, block, games, lines)
+    per_play = _play_notes(valued.select(*block, "play_id"), chances, play_stats)
+    annotated = attach_in_order(valued, block, "play_id", per_block, per_play)
+    sided = annotated.withColumn("_side", F.try_element_at("_drive._sides", "offense"))
+    unpacked = sided.select("*", "_drive.*", "_side.*", "_point.*", "_players.*")
+    return unpacked.select("play_id", *map(column, plays.drop("play_id").columns), *ANNOTATIONS)
+
+
+def _with_values(plays: DataFrame, grid: DataFrame) -> DataFrame:
+    """The plays, unrepaired, with ``success`` and ``points_added`` where ``prepare`` keeps them."""
+    judged = with_verdict(plays.withColumn("_play", F.struct("*")))
+    carried = ("_play", "success", "kept")
+    valued = points_added(judged.select("play_id", *VALUED_COLUMNS, *carried), grid, *carried)
+    values = (F.when(F.col("kept"), F.col(n)).alias(n) for n in ("success", "points_added"))
+    return valued.select("_play.*", *values)
+
+
+def _drive_notes(
+    plays: DataFrame, block: Sequence[str], games: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """Each block of current plays with ``_drive``: how its drive and game ended, and the spread."""
     listings = materialize(current_games(games, *SIDE_COLUMNS, "start_time"))
+    endings = drives.summaries(plays, are_current=True).withColumnRenamed("result", "drive_result")
+    side = F.struct("team", F.struct("conference", F.col("result").alias("game_result")))
+    outcomes = (
+        sides_of(listings)
+        .dropna(subset="result")
+        .groupBy("game_id")
+        .agg(F.map_from_entries(F.collect_list(side)).alias("_sides"))
+    )
+    notes = plays.select(*block).distinct()
+    notes = lookup(notes, endings.select(*drives.DRIVE_KEYS, "drive_result"), drives.DRIVE_KEYS)
+    for table in (market_lines(lines, listings).select("game_id", "spread"), outcomes):
+        notes = lookup(notes, table, ["game_id"])
+    return notes.select(*block, F.struct("drive_result", "spread", "_sides").alias("_drive"))
+
 
-    endings = drives.summaries(plays).withColumnRenamed("result", "drive_result")
-    sides = sides_of(listings).withColumnsRenamed({"team": "offense", "result": "game_result"})
-    outcomes = sides.dropna(subset="game_result")
-    first_point = F.min_by(F.struct("win_prob", "home_wpa"), "play_number").alias("point")
+def _play_notes(plays: DataFrame, chances: DataFrame, play_stats: DataFrame) -> DataFrame:
+    """A row for each play that has a win probability ``_point``, and one if it has ``_players``."""
     points = (
         win_probability.changes(chances.where(F.col("spread_adjusted") == "false"))
-        .groupBy("game_id", "play_id")
-        .agg(first_point)
-        .select("game_id", "play_id", "point.*")
+        .groupBy(F.col("game_id").alias("_game"), "play_id")
+        .agg(F.min_by(F.struct("win_prob", "home_wpa"), "play_number").alias("_point"))
     )
-    notes = narrow.withColumn("success", F.when(F.col("kept"), F.col("success")))
-    for table, keys in (
-        (endings, drives.DRIVE_KEYS),
-        (outcomes, ["game_id", "offense"]),
-        (market_lines(lines, listings), ["game_id"]),
-        (points, ["game_id", "play_id"]),
-        (points_added(narrow.where("kept"), grid), ["play_id"]),
-        (players_by_role(play_stats), ["play_id"]),
-    ):
-        known = (name for name in ANNOTATIONS if name in table.columns)
-        notes = lookup(notes, table.select(*keys, *known), keys)
-    return latest(plays, ["play_id"]).join(notes.select("play_id", *ANNOTATIONS), "play_id")
+    roles = players_by_role(play_stats)
+    players = roles.select("play_id", F.struct(*roles.drop("play_id").columns).alias("_players"))
+    placed = lookup(append([points, players]), plays.hint("merge"), ["play_id"], "inner")
+    is_own = F.col("_point").isNull() | F.col("_game").eqNullSafe(F.col("game_id"))
+    return placed.where(is_own).drop("_game")

@@ -30,14 +30,18 @@ _CHANCE_COLUMNS = {
 }
 
 
-def summaries(plays: DataFrame) -> DataFrame:
-    """One row per drive with its first snap's situation, its length and its result."""
+def summaries(plays: DataFrame, are_current: bool = False) -> DataFrame:
+    """One row per drive with its first snap's situation, its length and its result.
+
+    Args:
+        are_current: whether the plays hold only their latest versions already.
+    """
     start = F.struct(
         "offense", F.col("period").alias("start_period"), football.spot().alias("start_yard")
     )
     yards = F.when(has_type(*_ADVANCING_TYPES), F.col("yards_gained"))
     return (
-        _snaps(plays, start.alias("start"), yards.alias("yards"))
+        _snaps(plays, start.alias("start"), yards.alias("yards"), are_current=are_current)
         .groupBy(*DRIVE_KEYS)
         .agg(
             F.min_by("start", "play_id").alias("start"),
@@ -79,9 +83,11 @@ def scoring_chances(plays: DataFrame) -> DataFrame:
     return plays.sparkSession.createDataFrame(chances, schema)
 
 
-def _snaps(plays: DataFrame, *columns: Column) -> DataFrame:
+def _snaps(plays: DataFrame, *columns: Column, are_current: bool = False) -> DataFrame:
     """The current snaps of all drives, each with the ``result`` if the drive ended there."""
     is_snap = has_type(*football.SNAP_TYPES) & F.col("drive_number").isNotNull()
+    if are_current:
+        return plays.where(is_snap).select("play_id", *DRIVE_KEYS, _result(), *columns)
     return current(plays, *DRIVE_KEYS, _result(), *columns, where=is_snap)
 
 

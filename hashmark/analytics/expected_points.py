@@ -47,8 +47,12 @@ def with_points(rows: DataFrame, grid: DataFrame, **situations: Column) -> DataF
     return rows
 
 
-def points_added(prepared: DataFrame, grid: DataFrame) -> DataFrame:
-    """The points before and after every prepared play, from the offense's point of view."""
+def points_added(prepared: DataFrame, grid: DataFrame, *carried: str) -> DataFrame:
+    """The points before and after every prepared play, from the offense's point of view.
+
+    Args:
+        carried: further columns of the plays to keep in the result.
+    """
     down, distance, yard_line, gain = map(wide, (*CELL, "yards_gained"))
     reached = yard_line + gain
     taken_away = football.has_type("Pass Interception Return", "Fumble Recovery (Opponent)")
@@ -72,4 +76,5 @@ def points_added(prepared: DataFrame, grid: DataFrame) -> DataFrame:
         "points_before",
         after.alias("points_after"),
         (after - F.col("points_before")).alias("points_added"),
+        *carried,
     )

@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashmark.operators.filters import column
+
+# So many wide rows are sorted in memory with ease, and still make a file of a useful size.
+_TASK_ROWS = 250_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Attach a table with one row per key to rows in which one key may be very frequent.
@@ -22,6 +27,46 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def attach_in_order(
+    rows: DataFrame,
+    block: Sequence[str],
+    key: str,
+    per_block: DataFrame,
+    per_row: DataFrame,
+) -> DataFrame:
+    """Attach notes to stored wide rows in the one shuffle that also sorts them by block and key.
+
+    Joins would shuffle the rows once per kind of key, and sorting them once more. Here the notes
+    are sorted in among the rows and handed over by a window, so a block must be small enough for a
+    task. A null in ``block`` matches a null, and what has no note is null.
+
+    Args:
+        key: identifies a row within its block, and is never null.
+        per_block: the ``block`` columns and notes for all its rows; one row per block at most.
+        per_row: the ``block`` columns, the ``key`` and notes; of the rows for one key, at most one
+            has a value in each column.
+    """
+    shared, own = per_block.drop(*block).columns, per_row.drop(*block, key).columns
+    in_order = Window.partitionBy(*block).orderBy(F.asc_nulls_first(key))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_key = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _TASK_ROWS)
+    rest = F.struct(*map(column, rows.drop(*block, key).columns)).alias("_row")
+    return (
+        append([rows.select(*block, key, rest), per_block, per_row])
+        .repartitionByRange(tasks, *block)
+        .select(
+            *block,
+            key,
+            "_row",
+            *(F.first(name).over(so_far).alias(name) for name in shared),
+            *(F.first(name, ignorenulls=True).over(same_key).alias(name) for name in own),
+        )
+        .where(F.col("_row").isNotNull())
+        .select(*block, key, "_row.*", *shared, *own)
+    )
+
+
 def append(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of all batches, matched by column name; a column that a batch lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)

@@ -45,7 +45,8 @@ def annotated_plays(spark: SparkSession, data_dir: str, output_dir: str | None =
     feeds = (GAMES, BETTING_LINES, PREDICTED_POINTS, WIN_PROBABILITY, PLAY_STATS)
     others = (read_feed(spark, data_dir, feed) for feed in feeds)
     annotated = annotation.annotate(read_as_stored(spark, data_dir, PLAYS), *others)
-    stored = store(annotated, f"{output_dir}/annotated_plays.parquet", PLAYS.partition_by)
+    path = f"{output_dir}/annotated_plays.parquet"
+    stored = store(annotated, path, PLAYS.partition_by, presorted=True)
     return stored.select("play_id", "game_id", "year", "offense", *annotation.ANNOTATIONS)
 
 

@@ -49,6 +49,7 @@ class Dataset:
         schema: the columns to read; Parquet that holds rows can do without.
         partition_by: the columns that name the folders of a run.
         format: "parquet", or "json" for one object per line.
+        presorted: whether the rows to write come sorted by ``partition_by``, and need no shuffle.
     """
 
     spark: SparkSession
@@ -56,6 +57,7 @@ class Dataset:
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    presorted: bool = False
     _made_here: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def write(self, rows: DataFrame, part: str = "all") -> None:
@@ -114,17 +116,20 @@ class Dataset:
         return [f"{self.path}/{n}" for n in storage.find(self.spark, self.path, "run-[0-9]*-*")]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.partition_by:
+        if self.partition_by and not self.presorted:
             # Gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by:
             rows = rows.replace("", _EMPTY_TEXT, list(self.partition_by))
         options = FORMAT_OPTIONS[self.format] | MARK_SUCCESS
         return rows.write.format(self.format).options(**options).partitionBy(*self.partition_by)
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), presorted: bool = False
+) -> DataFrame:
     """Make rows the content of the Parquet dataset at a path, and return them as read back."""
-    dataset = Dataset(rows.sparkSession, path, rows.schema, partition_by)
+    dataset = Dataset(rows.sparkSession, path, rows.schema, partition_by, presorted=presorted)
     dataset.write(rows)
     return dataset.read()
 
