@@ -185,12 +185,22 @@ def missing_downloads(
 
 def week_checksums(plays: DataFrame) -> DataFrame:
     """Figures per week that a copy of the plays must share with its source."""
-    return plays.groupBy(*SEASON_WEEK).agg(
+    # Each id is one bit of a 64-bit word, so neighbouring ids share a row of the shuffle.
+    word, place = F.shiftright("play_id", 6), F.col("play_id").bitwiseAND(63).cast("int")
+    totals = {
+        "yards": F.sum("yards_gained"),
+        "text_chars": F.sum(F.length("play_text")),
+        "ppa_count": F.count("ppa"),
+        "null_clocks": F.count_if(F.col("clock").isNull()),
+    }
+    parts = plays.groupBy(*SEASON_WEEK, word).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("play_id").alias("distinct_plays"),
-        F.coalesce(F.sum("yards_gained"), F.lit(0)).alias("yards"),
-        F.coalesce(F.sum(F.length("play_text")), F.lit(0)).alias("text_chars"),
-        F.count("ppa").alias("ppa_count"),
-        F.count_if(F.col("clock").isNull()).alias("null_clocks"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("ids"),
+        *(total.alias(name) for name, total in totals.items()),
         F.max("fetched_at").alias("last_fetched_at"),
     )
+    sums = {"row_count": "row_count", "distinct_plays": F.bit_count("ids")} | {n: n for n in totals}
+    return parts.groupBy(*SEASON_WEEK).agg(
+        *(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()),
+        F.max("last_fetched_at").alias("last_fetched_at"),
+    )

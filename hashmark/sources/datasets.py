@@ -36,6 +36,8 @@ FORMAT_OPTIONS = {
     },
 }
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Plain JSON is many times the size of Parquet. Beyond level 4, gzip costs much and gains little.
+_COMPRESSION = {"parquet": {}, "json": {"compression": "gzip", "zlib.compress.level": "FOUR"}}
 
 # The folder name for empty text, which Spark would otherwise file under null.
 _EMPTY_TEXT = "__EMPTY__"
@@ -121,7 +123,7 @@ class Dataset:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.partition_by:
             rows = rows.replace("", _EMPTY_TEXT, list(self.partition_by))
-        options = FORMAT_OPTIONS[self.format] | MARK_SUCCESS
+        options = FORMAT_OPTIONS[self.format] | _COMPRESSION[self.format] | MARK_SUCCESS
         return rows.write.format(self.format).options(**options).partitionBy(*self.partition_by)
 
 
